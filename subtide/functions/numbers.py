@@ -20,6 +20,16 @@ def money_or_zero(value: Column | str) -> Column:
     return money(F.coalesce(value, F.lit(0)))
 
 
+def sum_money(amount: Column | str) -> Column:
+    """The exact sum of source amounts, which have at most ten digits; null if there is none.
+
+    It adds whole cents. Spark would keep a sum of this width in a BigDecimal, which makes a pass over
+    a log about half as slow again. A sum beyond 9e16 is an error, as any overflow is.
+    """
+    cents = F.rint(_column(amount).cast("double") * 100).cast("bigint")
+    return money(F.sum(cents) * F.expr("0.01"))
+
+
 def or_zero(value: Column | str) -> Column:
     """`value`, with 0 for null."""
     return F.coalesce(value, F.lit(0))

@@ -1,4 +1,4 @@
-"""Moving small tables between Python and Spark, and running Spark jobs side by side."""
+"""Small conveniences around DataFrames: naming aggregates, moving summaries, running jobs side by side."""
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,8 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,12 +21,18 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def collect_bounded(summary: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a summary that should be small; fails rather than truncate or exhaust memory."""
-    rows = summary.coalesce(1).take(limit + 1)
+    rows = summary.take(limit + 1)
     if len(rows) > limit:
         raise ValueError(f"more than {limit:,} {what}")
     return rows
 
 
+def aggregate(rows: DataFrame, by: Sequence[Column | str], **measures: Column | str) -> DataFrame:
+    """`groupBy(by).agg(...)` with the measures named by keyword; a string is a SQL expression."""
+    named = [F.expr(f"{how} AS {name}") if isinstance(how, str) else how.alias(name) for name, how in measures.items()]
+    return rows.groupBy(*by).agg(*named)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -3,35 +3,33 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from subtide.operators.frames import aggregate
 from subtide.operators.skew import hot_keys, mark_hot
 
+MAX_PIECES_PER_DAY = 1_024
 
-def consecutive_pairs(events: DataFrame, key: str, day: str, event_id: str, state: str) -> DataFrame:
-    """One row per distinct event, with its `state`, the `previous` state of its key and `is_last`.
+
+def count_steps(events: DataFrame, key: str, day: str, event_id: str, state: str) -> DataFrame:
+    """How many `steps` lead from a `previous` state to a `state`, over the sequences of all keys.
 
     A key's events are ordered by `day` (null first), then `event_id`; `previous` is null for the first.
-    `state` is never null, and rows with the same id are copies.
+    `key` and `state` are never null, and copies of a row count once.
 
     A hot key's sequence is cut into pieces by day and by id range, which are ordered in parallel. Only
     the two ends of each piece then meet in one task to be linked. An ordinary key is a single piece.
     """
     events = events.select(key, day, event_id, state)
     hot = hot_keys(events, [key], F.min(event_id).alias("lowest_id"), F.max(event_id).alias("highest_id"))
-    id_range = f"width_bucket({event_id}, lowest_id, highest_id, slices)"
+    id_range = f"width_bucket({event_id}, lowest_id, highest_id, least(slices, {MAX_PIECES_PER_DAY}))"
     piece = F.expr(f"if(slices IS NULL, NULL, struct({day}, {id_range} AS id_range))")
     pieces = mark_hot(events.distinct(), hot, [key]).withColumn("piece", piece)
 
     in_piece = Window.partitionBy(key, "piece").orderBy(day, event_id)
-    linked = pieces.withColumns(
-        {"previous": F.lag(state).over(in_piece), "is_last": F.lead(state).over(in_piece).isNull()}
-    )
-    is_piece_end = F.expr("piece IS NOT NULL AND (previous IS NULL OR is_last)")
-
-    in_sequence = Window.partitionBy(key).orderBy(day, event_id)
-    relinked = linked.where(is_piece_end).withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(state).over(in_sequence)),
-            "is_last": F.lead(state).over(in_sequence).isNull(),
-        }
-    )
-    return linked.where(~is_piece_end).union(relinked).select(key, "previous", state, "is_last")
+    linked = pieces.withColumns({"previous": F.lag(state).over(in_piece), "next": F.lead(key).over(in_piece)})
+    is_seam = "piece IS NOT NULL AND (previous IS NULL OR next IS NULL)"
+    seam = F.expr(f"if({is_seam}, struct({key}, {day}, {event_id}), NULL) AS seam")
+    counted = aggregate(linked, [seam, "previous", state], steps="count(*)")
+
+    across_seam = F.lag(state).over(Window.partitionBy(f"seam.{key}").orderBy("seam"))
+    relinked = counted.withColumn("previous", F.coalesce("previous", F.when(F.col("seam").isNotNull(), across_seam)))
+    return aggregate(relinked, ["previous", state], steps="sum(steps)")

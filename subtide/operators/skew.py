@@ -8,20 +8,25 @@ already partitioned by the key, which is the usual shape here.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 1_000
 SLICES_PER_PARTITION = 8
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """The heaviest keys, null included, with the number of `slices` to cut each into.
 
     There are at most eight per shuffle partition, which makes the list safe to broadcast and means
     that no key outside it can hold more than an eighth of an average partition, or one slice.
     """
-    limit = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"), *measures)
     heaviest = sizes.where(f"size > {ROWS_PER_SLICE}").orderBy(F.desc("size"), *keys).limit(limit)
     slices = F.expr(f"int(least(ceil(size / {ROWS_PER_SLICE}), {limit}))")

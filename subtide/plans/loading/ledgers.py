@@ -1,0 +1,91 @@
+"""Stored revenue tables that take in newly recorded rows without being rebuilt."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from subtide.functions.dates import month_start
+from subtide.functions.numbers import money, money_or_zero, sum_money
+from subtide.operators.frames import aggregate, union_all
+from subtide.plans.economics.value import revenue_totals
+from subtide.storage.warehouse import Warehouse
+
+TOTALS = "customer_revenue_totals"
+BOOKS = "monthly_revenue"
+
+
+def _recorded_before(moment: date | str) -> Column:
+    return F.expr(f"recorded_at < TIMESTAMP_NTZ '{moment}'")
+
+
+def end_of_log(revenue: DataFrame) -> str | None:
+    """The first moment after the latest recorded row, or None if there is no row."""
+    return revenue.selectExpr("string(max(recorded_at) + INTERVAL 1 MICROSECOND)").first()[0]
+
+
+def add_to_totals(warehouse: Warehouse, revenue: DataFrame, until: date | str) -> None:
+    """Add the rows recorded since the last batch and before `until` to their customers' stored totals.
+
+    The batch's end is committed with the totals, so no row counts twice, whether a run stops or a batch
+    is offered again. A batch is final: rows must not be recorded into it afterwards.
+    """
+    end = f"{until} 00:00:00" if isinstance(until, date) else until
+    finished = warehouse.notes.setdefault("revenue_batches", [])
+    if finished and end <= finished[-1]:
+        return
+    is_new = ~_recorded_before(finished[-1]) if finished else F.lit(True)
+    totals = revenue_totals(revenue.where(is_new & _recorded_before(end)))
+    if finished:
+        merged = aggregate(
+            union_all([warehouse.read(TOTALS), totals.withColumn("is_changed", F.lit(True))]),
+            ["customer_id"],
+            total_revenue=money(F.sum("total_revenue")),
+            payment_count="sum(payment_count)",
+            first_payment_date="min(first_payment_date)",
+            last_payment_date="max(last_payment_date)",
+            is_changed="bool_or(is_changed)",
+        )
+        totals = merged.where("is_changed").drop("is_changed")
+    warehouse.upsert(TOTALS, totals, "customer_id")
+    finished.append(end)
+    warehouse.commit()
+
+
+def _entries(revenue: DataFrame, as_of: date) -> DataFrame:
+    return revenue.where(F.col("event_date") <= as_of).distinct().withColumn("revenue_month", month_start("event_date"))
+
+
+def _is_late(as_of: date) -> Column:
+    return ~_recorded_before(as_of + timedelta(days=1))
+
+
+def close_books(warehouse: Warehouse, revenue: DataFrame, as_of: date) -> None:
+    """Store, by month, the distinct rows that were dated and recorded by the end of `as_of`, unless that is done."""
+    if warehouse.notes.get("books_closed_on") != str(as_of):
+        warehouse.notes["books_closed_on"] = str(as_of)
+        warehouse.publish(BOOKS, _entries(revenue.where(~_is_late(as_of)), as_of), partition_by="revenue_month")
+
+
+def restate_books(warehouse: Warehouse, revenue: DataFrame, as_of: date) -> list[date]:
+    """Add the late rows that the books lack, and return the months that had to be rewritten for them."""
+    books = warehouse.read(BOOKS)
+    missing = _entries(revenue.where(_is_late(as_of)), as_of).join(books.where(_is_late(as_of)), "event_id", "left_anti")
+    months = sorted(row.revenue_month for row in missing.select("revenue_month").distinct().collect())
+    if months:
+        restated = books.where(F.col("revenue_month").isin(months)).unionByName(missing)
+        warehouse.replace_partitions(BOOKS, restated, "revenue_month")
+        warehouse.commit()
+    return months
+
+
+def restatement_report(books: DataFrame, as_of: date) -> DataFrame:
+    """Each month's revenue as it was closed and as it stands now."""
+    return aggregate(
+        books.withColumn("is_late", _is_late(as_of)),
+        ["revenue_month"],
+        closed_revenue=money_or_zero(sum_money(F.expr("if(is_late, NULL, amount)"))),
+        late_count="count_if(is_late)",
+        restated_revenue=money_or_zero(sum_money("amount")),
+        is_restated="bool_or(is_late)",
+    )

@@ -5,6 +5,9 @@ from datetime import date
 # The day on which customers are observed unless a job is given another one.
 AS_OF = date(2024, 6, 30)
 
+# The day on which reports over the whole history begin.
+HISTORY_START = date(2023, 1, 1)
+
 # The plan tiers on sale, cheapest first.
 PLAN_TIERS = ("Starter", "Growth", "Enterprise")
 
@@ -12,5 +15,12 @@ PLAN_TIERS = ("Starter", "Growth", "Enterprise")
 SUBSCRIPTION_EVENTS = ("new", "upgrade", "downgrade", "cancellation")
 PLAN_CHANGES = ("upgrade", "downgrade")
 
+# The churn risk bands, and the highest scores of the first two.
+RISK_BANDS = ("Low", "Medium", "High")
+BAND_LIMITS = (30, 60)
+
 # Bills fall due at this interval, and the churn model counts tenure in months of this length.
 BILLING_DAYS = 30
+
+# Distinct-count sketches have 2^14 registers, which gives a standard error of 0.8%.
+SKETCH_BITS = 14

@@ -78,6 +78,12 @@ class Crm:
         in_parallel(self.spark, [partial(check, table, self.paths(table)) for table in tables])
         return self
 
+    def fingerprint(self, *tables: Table) -> str:
+        """A value that changes whenever a file of these tables does. Only names, sizes and times are read."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listed = files.load([path for table in tables for path in self.paths(table)])
+        return listed.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
     @cached_property
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.data_dir)

@@ -1,18 +1,26 @@
-"""The tables that the CRM exports."""
+"""The tables that the CRM exports, and the score table that goes back to it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql.types import StructType
 
+from subtide.settings import PLAN_TIERS, RISK_BANDS, SUBSCRIPTION_EVENTS
+
 
 @dataclass(frozen=True)
 class Table:
-    """A source table. Its first column is its id; in the logs, rows with the same id are exact copies."""
+    """A declared table. Its first column is its id; in the logs, rows with the same id are exact copies.
+
+    `optional` and `allowed` say which columns may be null and which values others may take. Reading
+    doesn't enforce them; the quality checks count the rows that break them.
+    """
 
     name: str
     columns: dict[str, str]
     date_column: str | None = None
     money_column: str | None = None
+    optional: tuple[str, ...] = ()
+    allowed: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
     @property
     def id_column(self) -> str:
@@ -47,7 +55,13 @@ CUSTOMER_DETAILS = {
     "churn_date": "date",
 }
 
-CUSTOMERS = Table("customers", {"customer_id": "bigint", **CUSTOMER_DETAILS}, date_column="signup_date")
+CUSTOMERS = Table(
+    "customers",
+    {"customer_id": "bigint", **CUSTOMER_DETAILS},
+    date_column="signup_date",
+    optional=("churn_date",),
+    allowed={"plan_tier": PLAN_TIERS},
+)
 
 SUBSCRIPTIONS = Table(
     "subscriptions",
@@ -62,6 +76,7 @@ SUBSCRIPTIONS = Table(
     },
     date_column="event_date",
     money_column="mrr_amount",
+    allowed={"plan_tier": PLAN_TIERS, "event_type": SUBSCRIPTION_EVENTS},
 )
 
 TOUCHES = Table(
@@ -97,5 +112,12 @@ CUSTOMER_UPDATES = Table(
     {"update_id": "bigint", "customer_id": "bigint", "op": "string", "changed_at": "timestamp_ntz", **CUSTOMER_DETAILS},
 )
 
+RISK_SCORES = Table(
+    "churn_risk_scores",
+    {"customer_id": "bigint", "churn_risk_score": "int", "risk_band": "string", "scored_date": "date"},
+    date_column="scored_date",
+    allowed={"risk_band": RISK_BANDS},
+)
+
 LOGS = (SUBSCRIPTIONS, TOUCHES, REVENUE)
 CRM_TABLES = (CUSTOMERS, *LOGS)

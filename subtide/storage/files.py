@@ -17,6 +17,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """Bytes in all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def subfolders(self) -> list[str]:
         """Names of the folders directly below this one."""
         entries = self._file_system.listStatus(self._hadoop_path)
@@ -51,4 +55,5 @@ class OwnFolder(Location):
         self._file_system.delete(self._hadoop_path, True)
 
     def remove_when_spark_stops(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
         self._file_system.deleteOnExit(self._hadoop_path)

@@ -1,8 +1,4 @@
-"""Intermediate tables in the cluster's shared checkpoint folder.
-
-A result that several steps read is written once as Parquet. Unlike cached blocks, the files outlive
-any executor, and later steps get column pruning and true size statistics from them.
-"""
+"""Intermediate results that several steps read, kept so that losing an executor loses no job."""
 
 import tempfile
 from collections.abc import Iterator
@@ -27,30 +23,37 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """`output_dir`, or a new folder on shared storage for a run that names none."""
-    return output_dir or OwnFolder(spark, shared_root(spark), "subtide-output").path
+def session_folder(spark: SparkSession) -> str:
+    """A new, empty folder on shared storage that lasts until Spark stops."""
+    folder = OwnFolder(spark, shared_root(spark), "subtide")
+    folder.remove_when_spark_stops()
+    return folder.path
 
 
-def _write(spark: SparkSession, rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+def _write(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and keep them until Spark stops, for results that are returned lazily."""
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, shared_root(spark), "subtide-scratch")
-    stored = _write(spark, rows, folder)
-    folder.remove_when_spark_stops()
-    return stored
+    """Write `rows` to shared storage now and keep them until Spark stops, for results returned lazily."""
+    return _write(rows.sparkSession, rows, f"{session_folder(rows.sparkSession)}/rows")
 
 
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute `rows` now and keep them, as a table of `spark`, for the length of a `with` block."""
-    folder = OwnFolder(spark, shared_root(spark), "subtide-scratch")
+    """Write `rows` to shared storage now and offer them, as a table of `spark`, to a `with` block."""
+    folder = OwnFolder(spark, shared_root(spark), "subtide")
     try:
-        yield _write(spark, rows, folder)
+        yield _write(spark, rows, folder.path)
     finally:
         folder.remove()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache `rows` for a `with` block. They keep their partitioning, and lost blocks are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

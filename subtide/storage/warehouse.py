@@ -1,47 +1,58 @@
-"""Parquet tables that change together or not at all.
+"""Publishing Parquet tables so that they change together or not at all.
 
 Every write goes to a new folder, and a small numbered manifest says which folders make up each table.
 Creating the next manifest is the only step that readers can notice, so a job that stops at any other
 point has published nothing and can simply run again. No file is overwritten or removed.
 
     <root>/_manifests/00000002.json
-    <root>/<table>/write=<position>-<random>/[<partition column>=<value>/]part-*.parquet
+    <root>/<table>/write=<random>/[<partition column>=<value>/]part-*.parquet
 
 One job at a time writes to a warehouse; any number may read it.
 """
 
+import dataclasses
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from subtide.operators.frames import in_parallel, local_frame
 from subtide.storage.files import Location
-from subtide.storage.scratch import output_folder
+from subtide.storage.scratch import session_folder
 
-# Once a table has gathered this many upserts, it is rewritten as one folder.
+# Once a table has gathered more upserts than this, they are folded together.
 MAX_PENDING_UPSERTS = 8
 
 
+@dataclasses.dataclass(frozen=True)
+class Entry:
+    """What a manifest says about one table. `upserts` replace the rows in `folders` that share their `key`."""
+
+    columns: dict[str, str]
+    folders: Sequence[str] = ()
+    partition_by: str | None = None
+    key: str | None = None
+    upserts: Sequence[str] = ()
+
+
 class Warehouse:
     """One version of a warehouse, plus the changes made through this object since it was opened.
 
-    `root` defaults to a new folder on shared storage and `version` to the latest. A `draft` name
-    selects a separate series of manifests, for work in progress that ordinary readers must not see.
-    `notes` holds small JSON values, such as finished batches, that are committed with the tables.
+    Without a `root`, the warehouse is a trial that lasts until Spark stops. `version` defaults to the
+    latest. A `draft` name selects a separate series of manifests, for work in progress that ordinary
+    readers must not see. `notes` holds small JSON values that are committed with the tables.
     """
 
     def __init__(self, spark: SparkSession, root: str | None, version: int | None = None, draft: str | None = None):
         self.spark = spark
-        self.root = output_folder(spark, root).rstrip("/")
+        self.root = (root or session_folder(spark)).rstrip("/")
         self._series = f"{self.root}/_drafts/{draft}" if draft else f"{self.root}/_manifests"
         self.version = self._latest_version() if version is None else version
         manifest = json.loads(self._manifest(self.version).read_text()) if self.version else {}
-        self._tables: dict[str, dict] = manifest.get("tables", {})
+        self._tables = {name: Entry(**entry) for name, entry in manifest.get("tables", {}).items()}
         self.notes: dict = manifest.get("notes", {})
 
     def __contains__(self, name: str) -> bool:
@@ -52,23 +63,27 @@ class Warehouse:
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up a table in this version."""
-        return [f"{self.root}/{name}/{folder}" for folder in self._tables[name]["folders"]]
+        table = self._tables[name]
+        return [f"{self.root}/{folder}" for folder in (*table.folders, *table.upserts)]
 
     def read(self, name: str) -> DataFrame:
         table = self._tables[name]
-        schema = StructType.fromJson(table["schema"])
-        folders = self.folders(name)
-        if "key" not in table or len(folders) == 1:
-            return self._scan(name, folders, schema).select(schema.names)
-        upserts = self._scan(name, folders[1:], StructType(list(schema)).add("is_kept", "boolean"))
-        newest = upserts.withColumn("newest", F.max("write").over(Window.partitionBy(table["key"])))
-        untouched = self._scan(name, folders[:1], schema).join(upserts, table["key"], "left_anti")
-        return untouched.select(schema.names).union(newest.where("write = newest AND is_kept").select(schema.names))
-
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": self._write(name, rows, 0, partition_by)}
-        return self.read(name)
+        rows = self._scan(table.folders, table.columns, name if table.partition_by else None)
+        if not table.upserts:
+            return rows
+        upserts = self._latest_upserts(table)
+        untouched = rows.join(upserts, table.key, "left_anti").select(*table.columns)
+        return untouched.union(upserts.where("is_kept").select(*table.columns))
+
+    def view(self, name: str, view_name: str | None = None) -> DataFrame:
+        """Offer a table to SQL in this session, replacing any earlier view of that name."""
+        stored = self.read(name)
+        stored.createOrReplaceTempView(view_name or name)
+        return stored
+
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Make `rows` the whole table."""
+        self._tables[name] = Entry(dict(rows.dtypes), self._write(name, rows, partition_by), partition_by)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, with their Spark jobs running side by side."""
@@ -76,56 +91,59 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table, and return just them as stored."""
-        if name not in self:
-            return self.replace(name, rows)
-        folders = self._tables[name]["folders"]
-        folders += self._write(name, rows, len(folders))
-        return self._scan(name, self.folders(name)[-1:], rows.schema).select(rows.columns)
+        written = self._write(name, rows)
+        self._tables[name] = Entry(dict(rows.dtypes), self._stored_folders(name) + written)
+        return self._scan(written, dict(rows.dtypes))
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, emptied: tuple = ()) -> None:
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, emptied: Sequence = ()) -> None:
         """Replace the partitions that occur in `rows` or are listed in `emptied`; leave the rest alone."""
-        written = self._write(name, rows, 0, partition_by)
-        replaced = {folder.split("/")[1] for folder in written} | {f"{partition_by}={value}" for value in emptied}
-        earlier = self._tables.get(name, {}).get("folders", [])
-        kept = [folder for folder in earlier if folder.split("/")[1] not in replaced]
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": kept + written}
-
-    def upsert(self, name: str, rows: DataFrame, key: str, keep: Column | None = None) -> None:
+        written = self._write(name, rows, partition_by)
+        replaced = {_partition_of(folder) for folder in written} | {str(value) for value in emptied}
+        kept = [folder for folder in self._stored_folders(name) if _partition_of(folder) not in replaced]
+        self._tables[name] = Entry(dict(rows.dtypes), kept + written, partition_by)
+
+    def split(self, rows: DataFrame, by: str, tables: Mapping[str, Sequence[str]], append: bool = False) -> None:
+        """Fill several tables in one pass. Column `by` names each row's table; `tables` lists their columns."""
+        written = self._write(next(iter(tables)), rows, by)
+        types = dict(rows.dtypes)
+        for name, columns in tables.items():
+            earlier = self._stored_folders(name) if append else []
+            added = [folder for folder in written if _partition_of(folder) == name]
+            self._tables[name] = Entry({column: types[column] for column in columns}, earlier + added)
+
+    def upsert(self, name: str, rows: DataFrame, key: str, keep: str = "true") -> None:
         """Let `rows` take the place of all stored rows with the same `key`, writing only `rows`.
 
-        A row for which `keep` is not true clears its key without being added itself.
+        A row that fails the condition `keep` clears its key without being added itself.
         """
-        keep = F.lit(True) if keep is None else keep
-        if name not in self:
-            self.replace(name, rows.where(keep))
-        else:
-            folders = self._tables[name]["folders"]
-            folders += self._write(name, rows.withColumn("is_kept", keep), len(folders))
-            self._tables[name]["key"] = key
-            if len(folders) > MAX_PENDING_UPSERTS:
-                self.replace(name, self.read(name))
+        if not self._stored_folders(name):
+            return self.replace(name, rows.where(keep))
+        table = self._tables[name]
+        marked = rows.selectExpr("*", f"{keep} AS is_kept", f"{len(table.upserts)} AS upsert_no")
+        upserts = [*table.upserts, *self._write(name, marked)]
+        self._tables[name] = dataclasses.replace(table, key=key, upserts=upserts)
+        if len(upserts) > MAX_PENDING_UPSERTS:
+            self._fold_upserts(name)
+
+    def declare(self, name: str, like: DataFrame) -> None:
+        """Start a table without rows, unless it exists."""
+        self._tables.setdefault(name, Entry(dict(like.dtypes)))
 
     def adopt(self, other: "Warehouse", *names: str) -> None:
         """Take tables from a draft or an earlier version of the same warehouse, without copying data."""
-        for name in names:
-            self._tables[name] = json.loads(json.dumps(other._tables[name]))
+        self._tables.update({name: other._tables[name] for name in names})
 
     def commit(self) -> None:
         """Show all changes to readers at once; fails if another writer has committed in the meantime."""
-        self._manifest(self.version + 1).create_text(json.dumps({"tables": self._tables, "notes": self.notes}))
+        tables = {name: dataclasses.asdict(entry) for name, entry in self._tables.items()}
+        self._manifest(self.version + 1).create_text(json.dumps({"tables": tables, "notes": self.notes}, indent=1))
         self.version += 1
 
     def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace one table, commit, and return the stored rows."""
-        stored = self.replace(name, rows, partition_by)
+        self.replace(name, rows, partition_by)
         self.commit()
-        return stored
-
-    def view(self, name: str, view_name: str | None = None) -> DataFrame:
-        """Offer a table to SQL in this session, replacing any earlier view of that name."""
-        stored = self.read(name)
-        stored.createOrReplaceTempView(view_name or name)
-        return stored
+        return self.read(name)
 
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self._series}/{version:08d}.json")
@@ -140,15 +158,46 @@ class Warehouse:
             present, absent = (middle, absent) if self._manifest(middle).exists() else (present, middle)
         return present
 
-    def _write(self, name: str, rows: DataFrame, position: int, partition_by: str | None = None) -> list[str]:
-        folder = f"write=n{position:08d}-{uuid4().hex}"
-        path = f"{self.root}/{name}/{folder}"
-        rows.write.parquet(path, partitionBy=partition_by)
+    def _stored_folders(self, name: str) -> list[str]:
+        return list(self._tables[name].folders) if name in self else []
+
+    def _latest_upserts(self, table: Entry) -> DataFrame:
+        upserts = self._scan(table.upserts, {**table.columns, "is_kept": "boolean", "upsert_no": "int"})
+        if len(table.upserts) == 1:
+            return upserts
+        latest = F.max("upsert_no").over(Window.partitionBy(table.key))
+        return upserts.withColumn("latest_no", latest).where("upsert_no = latest_no").drop("latest_no")
+
+    def _fold_upserts(self, name: str) -> None:
+        """Merge the upserts with each other, and into the table only once they rival it in size."""
+        table = self._tables[name]
+        if 2 * self._size(table.upserts) >= self._size(table.folders):
+            self.replace(name, self.read(name))
+        else:
+            merged = self._latest_upserts(table).withColumn("upsert_no", F.lit(0))
+            self._tables[name] = dataclasses.replace(table, upserts=self._write(name, merged))
+
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(Location(self.spark, f"{self.root}/{folder}").size() for folder in folders)
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> list[str]:
+        folder = f"{name}/write=w{uuid4().hex}"
+        rows = rows.coalesce(1) if rows.isLocal() else rows
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
         if partition_by is None:
             return [folder]
-        return [f"{folder}/{partition}" for partition in Location(self.spark, path).subfolders()]
+        return [f"{folder}/{partition}" for partition in Location(self.spark, f"{self.root}/{folder}").subfolders()]
 
-    def _scan(self, name: str, folders: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Sequence[str], columns: Mapping[str, str], partitions_under: str | None = None) -> DataFrame:
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in columns.items())
         if not folders:
             return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*folders)
+        reader = self.spark.read.schema(schema)
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        if partitions_under is None:
+            return reader.parquet(*paths)
+        return reader.option("basePath", f"{self.root}/{partitions_under}").parquet(*paths).select(*columns)
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
