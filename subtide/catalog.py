@@ -1,7 +1,8 @@
 """All jobs by name, and the SQL that restates their results."""
 
 import inspect
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Mapping
 from importlib import resources
 
 from pyspark.sql import DataFrame
@@ -33,8 +34,15 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def specifications() -> dict[str, str]:
     """DuckDB queries over views named like the CRM tables, by the job whose default result each states."""
-    return {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for module in JOB_MODULES
-        for file in sorted((resources.files(module.__package__) / "sql").iterdir(), key=str)
-    }
+    files = [file for module in JOB_MODULES for file in (resources.files(module.__package__) / "sql").iterdir()]
+    texts = {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
+    return {name: _standalone(name, texts) for name in sorted(texts)}
+
+
+def _standalone(name: str, texts: Mapping[str, str]) -> str:
+    """A SQL file may select from others by their names; they are put in front of it as common table expressions."""
+    used = sorted(texts.keys() & set(re.findall(r"(?:FROM|JOIN) (\w+)", texts[name])))
+    if not used:
+        return texts[name]
+    definitions = ",\n".join(f"{other} AS (\n{_standalone(other, texts)})" for other in used)
+    return f"WITH {definitions}\nSELECT * FROM (\n{texts[name]})\n"

@@ -49,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
             _add_parameter(command, parameter)
         shared = command.add_argument_group("for every job")
         shared.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-        shared.add_argument("--save", metavar="FOLDER", help="publish the result in this warehouse, under the job's name")
+        shared.add_argument("--save", metavar="FOLDER", help="publish the result here, under the job's name")
         shared.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print; default: 20")
     return parser
 

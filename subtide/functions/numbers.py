@@ -46,5 +46,5 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 
 
 def whole_part(value: Column | str) -> Column:
-    """Truncate a computed double, so that three thirds that add up to 0.9999999 still give 1."""
-    return F.round(value, 6).cast("bigint")
+    """Round a double of at least 0 to six decimals and truncate it, so that three thirds always give 1."""
+    return F.floor(_column(value) + 0.0000005)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -9,45 +10,84 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtide.learning.scaling import TrainingSummary, sql_double
-from subtide.operators.frames import in_parallel
+from subtide.operators.frames import aggregate, in_parallel
 from subtide.storage.scratch import cached
 
 RESTARTS = 3
 ROWS_PER_TASK = 200_000
+MIN_TASKS = 4
 MAX_TASKS = 100_000
 
+# Points closer than this differ by rounding only.
+SAME_POINT = 1e-12
+
 Point = Sequence[float]
 
 
-def fit_centres(rows: DataFrame, key: str, summary: TrainingSummary, k: int) -> list[Point]:
-    """Up to `k` centres of the standardised rows, in ascending order: the best of a few seeded runs.
+@dataclass(frozen=True)
+class Clustering:
+    """Clusters in the space of some columns. Each holds the points nearest to its anchor; its centre is their mean."""
+
+    coordinates: Sequence[str]
+    anchors: Sequence[Point]
+    centres: Sequence[Point]
+    sizes: Sequence[int]
+
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Add each point's `cluster`, numbered from 0, and its Euclidean `distance` from the centre."""
+        assigned = points.withColumn("cluster", _nearest(self.coordinates, self.anchors))
+        return assigned.withColumn("distance", _distances(self.coordinates, self.centres)[F.col("cluster")])
+
+
+def _distances(coordinates: Sequence[str], others: Sequence[Point]) -> Column:
+    """An array with a row's distance from each of `others`."""
+    squares = [" + ".join(f"pow({name} - ({at!r}D), 2)" for name, at in zip(coordinates, other)) for other in others]
+    return F.array(*[F.expr(f"sqrt({square})") for square in squares]).cast("array<double>")
 
-    A seed alone doesn't make k-means repeatable, since the start is drawn partition by partition. The
-    rows are therefore first laid out in a way that depends on nothing but their number and their `key`.
-    """
-    if not summary.rows:
-        return []
-    tasks = min(math.ceil(summary.rows / ROWS_PER_TASK), MAX_TASKS)
-    features = array_to_vector(F.expr(f"array({', '.join(summary.scaling.expressions())})"))
-    laid_out = rows.repartition(tasks, key).sortWithinPartitions(key).select(features.alias("features"))
-    solvers = [KMeans(k=k, seed=seed, initSteps=3, maxIter=100, tol=2e-3) for seed in range(RESTARTS)]
-    with cached(laid_out) as points:
-        runs = in_parallel(rows.sparkSession, [partial(solver.fit, points) for solver in solvers])
-    best = min(runs, key=lambda run: round(run.summary.trainingCost / summary.rows, 9))
-    return sorted({tuple(round(value, 9) for value in centre.tolist()) for centre in best.clusterCenters()})
 
+def _nearest(coordinates: Sequence[str], anchors: Sequence[Point]) -> Column:
+    """The position of the nearest anchor; the first, in a tie."""
+    distances = _distances(coordinates, anchors)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
-def distances(coordinates: Sequence[str], centres: Sequence[Point]) -> Column:
-    """An array with the Euclidean distance from the point at the SQL `coordinates` to each centre."""
 
-    def distance(centre: Point) -> str:
-        return f"sqrt({' + '.join(f'pow({own} - {sql_double(other)}, 2)' for own, other in zip(coordinates, centre))})"
+def _gather(points: DataFrame, coordinates: Sequence[str], anchors: Sequence[Point]) -> Clustering:
+    """The clusters around `anchors`, in ascending order of these and without the empty ones."""
+    anchors = sorted(anchors, key=lambda anchor: [round(value, 9) for value in anchor])
+    cluster = _nearest(coordinates, anchors).alias("cluster")
+    found = sorted(aggregate(points, [cluster], centre=F.array(*map(F.avg, coordinates)), size="count(*)").collect())
+    return Clustering(
+        coordinates, [anchors[row.cluster] for row in found], [row.centre for row in found], [row.size for row in found]
+    )
 
-    return F.expr(f"cast(array({', '.join(map(distance, centres))}) AS array<double>)")
 
+def _best_anchors(points: DataFrame, key: str, coordinates: Sequence[str], size: int, k: int) -> list[Point]:
+    """The centres of the best of a few seeded runs.
 
-def nearest_centre(coordinates: Sequence[str], centres: Sequence[Point]) -> Column:
-    """The position in `centres` of the nearest one; the first, in a tie."""
-    to_all = distances(coordinates, centres)
-    return (F.array_position(to_all, F.array_min(to_all)) - 1).cast("int")
+    A seed alone doesn't make k-means repeatable, since the start is drawn partition by partition. The
+    points are therefore first laid out in a way that depends on nothing but their number and their `key`.
+    """
+    tasks = min(max(math.ceil(size / ROWS_PER_TASK), MIN_TASKS), MAX_TASKS)
+    laid_out = points.repartition(tasks, key).sortWithinPartitions(key)
+    solvers = [KMeans(k=k, seed=seed, initSteps=3, maxIter=100, tol=2e-3) for seed in range(RESTARTS)]
+    with cached(laid_out.select(array_to_vector(F.array(*coordinates)).alias("features"))) as vectors:
+        runs = in_parallel(points.sparkSession, [partial(solver.fit, vectors) for solver in solvers])
+    best = min(runs, key=lambda run: round(run.summary.trainingCost / size, 9))
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
+def k_means(points: DataFrame, key: str, coordinates: Sequence[str], size: int, k: int) -> Clustering:
+    """Divide the `size` rows of `points` into `k` clusters, or into as many as there are different points.
+
+    Spark ML may leave clusters unused. Each of those is started at the point that is served worst.
+    """
+    if not size:
+        return Clustering(coordinates, [], [], [])
+    clustering = _gather(points, coordinates, _best_anchors(points, key, coordinates, size, k))
+    while len(clustering.centres) < k:
+        from_nearest = F.array_min(_distances(coordinates, clustering.centres))
+        distance, *farthest = points.select(F.max(F.struct(from_nearest, *coordinates))).first()[0]
+        if distance < SAME_POINT:
+            break
+        clustering = _gather(points, coordinates, [*clustering.centres, farthest])
+    return clustering

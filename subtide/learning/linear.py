@@ -6,23 +6,28 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtide.learning.scaling import sql_double, summarize
+from subtide.learning.scaling import TrainingSummary, summary_measures
 
 
 def ridge_prediction(rows: DataFrame, predictors: Sequence[str], target: str) -> Column:
-    """Fit on the rows that have a `target` and return the prediction, which is null if none has.
+    """Fit in one pass on the rows that have a `target` and return the prediction, which is null if none has.
 
     The objective is the summed squared error plus the summed squared weights of the standardised
     predictors. Spark ML's `LinearRegression` would also scale that penalty by the target's deviation.
     """
     training = rows.where(F.col(target).isNotNull())
-    summary = summarize(training, predictors)
-    if not summary.rows:
+    measured = training.agg(
+        *summary_measures(predictors, label=None),
+        F.avg(F.col(target).cast("double")).alias("target_mean"),
+        F.array(*[F.covar_pop(name, target) for name in predictors]).alias("with_target"),
+        F.array(*[F.covar_pop(left, right) for left in predictors for right in predictors]).alias("with_each_other"),
+    ).first()
+    if not measured.row_count:
         return F.lit(None).cast("double")
-    scaled = summary.scaling.expressions()
-    products = [f"covar_pop({left}, {right})" for left in scaled for right in (*scaled, target)]
-    intercept, *covariances = training.selectExpr(f"avg(double({target}))", *products).first()
-    moments = np.reshape(covariances, (len(scaled), -1))
-    weights = np.linalg.solve(moments[:, :-1] + np.eye(len(scaled)) / summary.rows, moments[:, -1])
-    terms = [f"{sql_double(weight)} * {value}" for weight, value in zip(weights, scaled)]
-    return F.expr(" + ".join([sql_double(intercept), *terms]))
+
+    scaling = TrainingSummary.from_row(measured, predictors).scaling
+    factors = np.array(scaling.factors)
+    correlations = np.reshape(measured.with_each_other, (len(factors), -1)) * np.outer(factors, factors)
+    penalty = np.eye(len(factors)) / measured.row_count
+    weights = np.linalg.solve(correlations + penalty, factors * measured.with_target)
+    return scaling.linear(measured.target_mean, weights.tolist())

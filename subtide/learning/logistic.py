@@ -12,12 +12,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtide.learning.scaling import Scaling, TrainingSummary, sql_double, summarize
+from subtide.learning.scaling import Scaling, TrainingSummary, summarize
 from subtide.operators.frames import local_frame
 
 INTERCEPT = "intercept"
 
 
+def sigmoid(margin: Column) -> Column:
+    """The probability for log odds of `margin`. Extreme ones give 0 or 1, not an error."""
+    return 1 / (1 + F.exp(-margin))
+
+
 @dataclass(frozen=True)
 class LogisticModel:
     """A fitted model with its scaling. Trained on a single label, its intercept is infinite."""
@@ -49,13 +54,11 @@ class LogisticModel:
 
     def probability(self) -> Column:
         """The chance of label 1, from the unscaled predictor columns."""
-        scaled = self.scaling.expressions()
-        terms = [f"{sql_double(weight)} * {value}" for weight, value in zip(self.weights, scaled, strict=True)]
-        return F.expr(f"1 / (1 + exp(-({' + '.join([sql_double(self.intercept), *terms])})))")
+        return sigmoid(self.scaling.linear(self.intercept, self.weights))
 
     def unscaled(self) -> tuple[float, list[float]]:
         """The intercept and weights that give the same probabilities from unscaled predictors."""
-        weights = [weight / spread if spread else 0.0 for weight, spread in zip(self.weights, self.scaling.deviations)]
+        weights = [weight * factor for weight, factor in zip(self.weights, self.scaling.factors)]
         return self.intercept - sum(weight * mean for weight, mean in zip(weights, self.scaling.means)), weights
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -68,14 +71,20 @@ class LogisticModel:
         return frame.withColumn("odds_ratio", F.when(F.lit(self.saw_both_labels), F.exp("weight")))
 
 
+def penalised_solver(rows: int, tolerance: float = 1e-7) -> LogisticRegression:
+    """Spark ML's solver, set to this module's objective on so many rows.
+
+    It minimises the mean loss, so the penalty is divided by the number of rows as well.
+    """
+    return LogisticRegression(regParam=1 / rows, standardization=False, maxIter=1000, tol=tolerance)
+
+
 def fit_logistic(rows: DataFrame, predictors: Sequence[str], label: str) -> LogisticModel:
     """Fit the scaling and the model on `rows`, with Spark ML."""
     summary = summarize(rows, predictors, label)
     baseline = LogisticModel.base_rate(summary)
     if not baseline.saw_both_labels:
         return baseline
-    features = array_to_vector(F.expr(f"array({', '.join(summary.scaling.expressions())})"))
-    # Spark ML minimises the mean loss, so the penalty is divided by the number of rows as well.
-    solver = LogisticRegression(labelCol=label, regParam=1 / summary.rows, standardization=False, maxIter=1000, tol=1e-7)
-    fitted = solver.fit(rows.select(features.alias("features"), label))
+    examples = rows.select(array_to_vector(F.array(*summary.scaling.columns())), label).toDF("features", "label")
+    fitted = penalised_solver(summary.rows).fit(examples)
     return LogisticModel(summary.scaling, fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))

@@ -1,121 +1,78 @@
-"""Many logistic regressions in the same passes over the data.
+"""The arithmetic of Newton's method for a logistic regression with a squared penalty.
 
-Spark ML fits one model per twenty or more passes, and stops when predictions have settled although a
-weakly determined weight may not have. Here every pass takes a Newton step for all models at once, and
-about eight passes reach each optimum to many digits. That suits one model per group, cross-validation,
-and reports of the weights themselves. Tasks add up each model's loss, gradient and curvature over their
-rows; only those sums leave the executors.
+A step needs the rows only as `loss_sums`, which add up over any split of the rows. The same code thus
+serves a model whose rows are spread over the cluster and one whose rows fit in a task.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+import sys
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark import cloudpickle
 
-from subtide.learning.logistic import LogisticModel
-from subtide.learning.scaling import TrainingSummary, summarize
-
-MAX_PASSES = 100
+MAX_STEPS = 100
 
 # A model has converged when a full step would lower its summed loss by less than this.
 TOLERANCE = 1e-7
 
+# Tasks receive this module with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def probabilities(x: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """The chance of label 1 for each row of `x`. `terms` holds the intercept, then the weights."""
+    return np.exp(-np.logaddexp(0, -(terms[0] + x @ terms[1:])))
 
-@dataclass(frozen=True)
-class Problem:
-    """One model: the `parts` of the examples that it trains on, and `c`, by which its penalty is divided."""
 
-    summary: TrainingSummary
-    parts: Sequence[int] = (0,)
-    c: float = 1.0
+def loss_sums(x: np.ndarray, labels: np.ndarray, copies: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """The summed log loss at `terms`, followed by its gradient and its flattened curvature."""
+    design = np.insert(x, 0, 1.0, axis=1)
+    margins = design @ terms
+    softplus = np.logaddexp(0, margins)
+    chances = np.exp(margins - softplus)
+    loss = copies @ (softplus - labels * margins)
+    gradient = (copies * (chances - labels)) @ design
+    curvature = (design.T * (copies * chances * (1 - chances))) @ design
+    return np.concatenate([[loss], gradient, curvature.ravel()])
 
 
-class _Descent:
-    """One model's way to its optimum. `trial` holds the intercept and weights to be measured next."""
+class Descent:
+    """One model's way to its optimum: until it `is_done`, measure `loss_sums` at `terms` and `advance`.
 
-    def __init__(self, problem: Problem):
-        start = LogisticModel.base_rate(problem.summary)
-        self.problem = problem
-        self.is_done = not start.saw_both_labels
-        self.trial = self._best = np.array([start.intercept, *start.weights])
-        self._best_objective = np.inf
-        self._penalty = np.array([0.0] + [1 / problem.c] * len(start.weights))
+    `c` divides the penalty. With an infinite intercept, as for a single label, there is nothing to do.
+    """
+
+    def __init__(self, intercept: float, predictors: int, c: float = 1.0):
+        self.terms = np.array([intercept] + [0.0] * predictors)
+        self.is_done = not np.isfinite(intercept)
+        self._penalty = np.array([0.0] + [1 / c] * predictors)
+        self._best_terms, self._best_objective = self.terms, np.inf
+        self._steps = 0
 
     def advance(self, sums: np.ndarray) -> None:
-        """Take a Newton step from the trial point, or go half way back if that point was no better."""
-        width = len(self.trial)
-        objective = sums[0] + self._penalty @ self.trial**2 / 2
+        """Take a Newton step, or go half way back if the last step has overshot."""
+        self._steps += 1
+        if self._steps > MAX_STEPS:
+            raise ArithmeticError(f"logistic regression did not converge in {MAX_STEPS} steps")
+        loss, slopes, bends = np.split(sums, [1, 1 + len(self.terms)])
+        objective = loss[0] + self._penalty @ self.terms**2 / 2
         if objective > self._best_objective * (1 + 1e-10):
-            self.trial = (self.trial + self._best) / 2
+            self.terms = (self.terms + self._best_terms) / 2
             return
-        gradient = sums[1 : 1 + width] + self._penalty * self.trial
-        curvature = sums[1 + width :].reshape(width, width) + np.diag(self._penalty)
+        gradient = slopes + self._penalty * self.terms
+        curvature = bends.reshape(len(self.terms), -1) + np.diag(self._penalty)
         step = np.linalg.solve(curvature, gradient)
-        self._best, self._best_objective = self.trial, objective
-        self.trial = self.trial - step
+        self._best_terms, self._best_objective = self.terms, objective
+        self.terms = self.terms - step
         self.is_done = gradient @ step / 2 < TOLERANCE
 
-    def model(self) -> LogisticModel:
-        intercept, *weights = self.trial.tolist()
-        return LogisticModel(self.problem.summary.scaling, intercept, tuple(weights))
-
-
-def _partial_sums(descents: Sequence[_Descent]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function. It closes over plain arrays only, so executors need not have this package."""
-    trials = np.array([descent.trial for descent in descents])
-    scalings = [descent.problem.summary.scaling for descent in descents]
-    means = np.array([[0.0, *scaling.means] for scaling in scalings])
-    factors = np.array([[1.0, *(1 / each if each else 0.0 for each in scaling.deviations)] for scaling in scalings])
-    models_of: dict[int, list[int]] = {}
-    for model, descent in enumerate(descents):
-        for part in descent.problem.parts:
-            models_of.setdefault(part, []).append(model)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = trials.shape[1]
-        sums = np.zeros((len(trials), 1 + width + width * width))
-        for batch in batches:
-            parts, labels, copies = (batch[name].to_numpy() for name in ("part", "label", "copies"))
-            values = np.insert(batch["x"].flatten().to_numpy().reshape(len(parts), width - 1), 0, 1.0, axis=1)
-            for part in np.unique(parts).tolist():
-                x, y, n = (column[parts == part] for column in (values, labels, copies))
-                for model in models_of.get(part, ()):
-                    scaled = (x - means[model]) * factors[model]
-                    margin = scaled @ trials[model]
-                    softplus = np.logaddexp(0, margin)
-                    p = np.exp(margin - softplus)
-                    sums[model, 0] += n @ (softplus - y * margin)
-                    sums[model, 1 : 1 + width] += (n * (p - y)) @ scaled
-                    sums[model, 1 + width :] += ((scaled.T * (n * p * (1 - p))) @ scaled).ravel()
-        yield pa.record_batch({"slot": np.arange(sums.size), "value": sums.ravel()})
-
-    return add_up
-
-
-def fit_together(examples: DataFrame, problems: Sequence[Problem]) -> list[LogisticModel]:
-    """Solve all `problems`. `examples` has the columns of `as_examples` and is read once per pass."""
-    descents = [_Descent(problem) for problem in problems]
-    for _ in range(MAX_PASSES):
-        active = [descent for descent in descents if not descent.is_done]
-        if not active:
-            return [descent.model() for descent in descents]
-        partial = examples.mapInArrow(_partial_sums(active), "slot bigint, value double")
-        totals = partial.groupBy("slot").agg(F.sum("value").alias("value")).toArrow().sort_by("slot")
-        for descent, sums in zip(active, totals["value"].to_numpy().reshape(len(active), -1)):
-            descent.advance(sums)
-    raise ArithmeticError(f"logistic regression did not converge in {MAX_PASSES} passes")
-
-
-def as_examples(rows: DataFrame, predictors: Sequence[str], label: str, part: Column) -> DataFrame:
-    """Rows as `part`, the unscaled predictors `x`, a `label` of 0 or 1, and the `copies` they stand for."""
-    x = F.expr(f"array({', '.join(f'double({name})' for name in predictors)})")
-    return rows.select(part.alias("part"), x.alias("x"), F.col(label).alias("label"), F.lit(1.0).alias("copies"))
-
-
-def fit_precisely(rows: DataFrame, predictors: Sequence[str], label: str) -> LogisticModel:
-    """The model of `fit_logistic`, for when its weights are the result rather than its predictions."""
-    problem = Problem(summarize(rows, predictors, label))
-    return fit_together(as_examples(rows, predictors, label, F.lit(0)), [problem])[0]
+
+def fit_and_predict(x: np.ndarray, labels: np.ndarray) -> np.ndarray | None:
+    """Each row's probability under a model of just these rows, standardised; None if all labels are equal."""
+    if labels.min() == labels.max():
+        return None
+    varies = x.min(axis=0) < x.max(axis=0)
+    scaled = (x[:, varies] - x[:, varies].mean(axis=0)) / x[:, varies].std(axis=0)
+    descent = Descent(np.log(labels.mean() / (1 - labels.mean())), scaled.shape[1])
+    while not descent.is_done:
+        descent.advance(loss_sums(scaled, labels, np.ones(len(labels)), descent.terms))
+    return probabilities(scaled, descent.terms)

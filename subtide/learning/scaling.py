@@ -6,16 +6,8 @@ Spark ML's `StandardScaler` divides by the sample deviation and handles one grou
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
-
-from subtide.operators.frames import aggregate, collect_bounded
-
-MAX_GROUPS = 100_000
-
-
-def sql_double(value: float) -> str:
-    """A SQL literal that keeps every bit of `value`, infinities included."""
-    return f"double('{float(value)!r}')"
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -30,12 +22,26 @@ class Scaling:
     def identity(cls, predictors: Sequence[str]) -> "Scaling":
         return cls(tuple(predictors), (0.0,) * len(predictors), (1.0,) * len(predictors))
 
-    def expressions(self) -> list[str]:
-        """The standardised predictors as SQL expressions."""
-        return [
-            f"((double({name}) - {sql_double(mean)}) / {sql_double(deviation)})" if deviation else "0D"
-            for name, mean, deviation in zip(self.predictors, self.means, self.deviations, strict=True)
-        ]
+    @property
+    def factors(self) -> list[float]:
+        """What each predictor is multiplied by once its mean is taken off."""
+        return [1 / deviation if deviation else 0.0 for deviation in self.deviations]
+
+    def columns(self) -> list[Column]:
+        """The standardised predictors."""
+        return self._centred_times(self.factors)
+
+    def linear(self, intercept: float, weights: Sequence[float]) -> Column:
+        """The intercept plus the weighted sum of the standardised predictors."""
+        slopes = [weight * factor for weight, factor in zip(weights, self.factors, strict=True)]
+        return sum(self._centred_times(slopes), start=F.lit(intercept))
+
+    def natural_units(self, point: Sequence[float]) -> list[float]:
+        """The predictor values behind standardised ones."""
+        return [mean + deviation * value for mean, deviation, value in zip(self.means, self.deviations, point)]
+
+    def _centred_times(self, factors: Sequence[float]) -> list[Column]:
+        return [(F.col(name) - mean) * factor for name, mean, factor in zip(self.predictors, self.means, factors)]
 
 
 @dataclass(frozen=True)
@@ -46,30 +52,26 @@ class TrainingSummary:
     positives: int
     scaling: Scaling
 
+    @classmethod
+    def from_row(cls, measured: Row, predictors: Sequence[str]) -> "TrainingSummary":
+        """Read the result of `summary_measures`."""
+        scaling = Scaling(tuple(predictors), tuple(measured.means), tuple(measured.deviations))
+        return cls(measured.row_count, measured.positives, scaling)
+
 
-def _measures(predictors: Sequence[str], label: str) -> dict[str, str]:
+def summary_measures(predictors: Sequence[str], label: str | None) -> list[Column]:
+    """The aggregates behind a `TrainingSummary`."""
+    means = [f"coalesce(avg(double({name})), 0)" for name in predictors]
     # Comparing the extremes tells a constant from rounding noise in its deviation.
     deviations = [f"if(min({name}) < max({name}), stddev_pop({name}), 0)" for name in predictors]
-    means = [f"coalesce(avg(double({name})), 0)" for name in predictors]
-    return {
-        "size": "count(*)",
-        "positives": f"count_if({label} = 1)",
-        "means": f"array({', '.join(means)})",
-        "deviations": f"array({', '.join(deviations)})",
-    }
+    return [
+        F.expr("count(*) AS row_count"),
+        F.expr(f"count_if({label or 0} = 1) AS positives"),
+        F.expr(f"array({', '.join(means)}) AS means"),
+        F.expr(f"array({', '.join(deviations)}) AS deviations"),
+    ]
 
 
-def _summary(measured: Row, predictors: Sequence[str]) -> TrainingSummary:
-    scaling = Scaling(tuple(predictors), tuple(measured.means), tuple(measured.deviations))
-    return TrainingSummary(measured.size, measured.positives, scaling)
-
-
-def summarize(rows: DataFrame, predictors: Sequence[str], label: str = "0") -> TrainingSummary:
+def summarize(rows: DataFrame, predictors: Sequence[str], label: str | None = None) -> TrainingSummary:
     """Measure `rows` in one pass."""
-    return _summary(aggregate(rows, [], **_measures(predictors, label)).first(), predictors)
-
-
-def summarize_groups(rows: DataFrame, by: str, predictors: Sequence[str], label: str) -> dict[object, TrainingSummary]:
-    """Measure every group of `rows` in one pass; null is a group of its own."""
-    groups = collect_bounded(aggregate(rows, [by], **_measures(predictors, label)), MAX_GROUPS, f"values of {by}")
-    return {group[by]: _summary(group, predictors) for group in groups}
+    return TrainingSummary.from_row(rows.agg(*summary_measures(predictors, label)).first(), predictors)

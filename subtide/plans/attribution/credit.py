@@ -81,13 +81,18 @@ def linear_credit(touches: DataFrame, revenue: DataFrame) -> DataFrame:
 
 
 def first_last_report(credit: DataFrame) -> DataFrame:
+    """The first-touch and last-touch models below each other, with exact revenue."""
     ends = _by_model(credit, ["channel"], {"first": "first_customers > 0", "last": "last_customers > 0"})
     return ends.select(
-        "model", "channel", F.col("customers").alias("attributed_customers"), money("revenue").alias("attributed_revenue")
+        "model",
+        "channel",
+        F.col("customers").alias("attributed_customers"),
+        money("revenue").alias("attributed_revenue"),
     )
 
 
 def linear_report(credit: DataFrame) -> DataFrame:
+    """The linear model per channel, with fractions of customers."""
     return aggregate(
         credit, ["channel"], weighted_conversions="sum(linear_customers)", attributed_revenue="sum(linear_revenue)"
     )

@@ -3,24 +3,18 @@
 An id has converted if it is a customer; the other ids in the touch log are leads.
 """
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtide.functions.numbers import money_or_zero
-from subtide.learning.newton import Problem, fit_together
-from subtide.learning.scaling import Scaling, TrainingSummary
-from subtide.operators.frames import aggregate, collect_bounded, local_frame
+from subtide.learning.indicators import odds_ratios
+from subtide.operators.frames import aggregate
 from subtide.plans.attribution import shares
 from subtide.plans.economics.value import revenue_totals
 from subtide.storage.scratch import materialize
 
 PATH_SEPARATOR = " > "
 
-# The lift model keeps a matrix of channels by channels in every task.
-MAX_LIFT_CHANNELS = 1_000
-
 
 def named_touches(touches: DataFrame) -> DataFrame:
     """The touches that say both who was reached and how."""
@@ -91,35 +85,13 @@ def shapley_values(customers: DataFrame, touches: DataFrame, revenue: DataFrame)
     )
 
 
-def _channel_mixes(customers: DataFrame, touches: DataFrame) -> DataFrame:
-    """How many ids, as `copies`, share each set of `channels` and each `label`, which is 1 for customers."""
-    reached = aggregate(named_touches(touches), ["customer_id"], channels="sort_array(collect_set(channel))")
-    labelled = reached.join(customers.selectExpr("customer_id", "1 AS label"), "customer_id", "left")
-    return aggregate(labelled.fillna({"label": 0}), ["channels", "label"], copies="count(*)")
-
-
 def conversion_lift(customers: DataFrame, touches: DataFrame) -> DataFrame:
     """The factor by which contact with a channel multiplies the odds of a signup, other channels held equal.
 
     Ids with the same channels and outcome make one weighted example, so the logistic regression
     iterates over a table much smaller than the log.
     """
-    mixes = materialize(_channel_mixes(customers, touches))
-    # A null channel is added to every mix, to count all ids in the same pass.
-    contacts = mixes.selectExpr("explode(array_append(channels, NULL)) AS channel", "label", "copies")
-    counts = aggregate(contacts, ["channel"], reached="sum(copies)", converted="sum(copies * label)")
-    reach = {row.channel: row[1:] for row in collect_bounded(counts, MAX_LIFT_CHANNELS + 1, "channels")}
-    everyone = reach.pop(None, (0, 0))
-    channels = sorted(reach)
-
-    indicators = F.transform(
-        F.lit(channels).cast("array<string>"), lambda channel: F.array_contains("channels", channel).cast("double")
-    )
-    examples = mixes.select(F.lit(0).alias("part"), indicators.alias("x"), "label", "copies")
-    (model,) = fit_together(examples, [Problem(TrainingSummary(*everyone, Scaling.identity(channels)))])
-    odds = [math.exp(weight) if model.saw_both_labels else None for weight in model.weights]
-    return local_frame(
-        touches.sparkSession,
-        [(channel, *reach[channel], factor) for channel, factor in zip(channels, odds)],
-        "channel string, reached_count bigint, converted_count bigint, odds_ratio double",
-    )
+    reached = aggregate(named_touches(touches), ["customer_id"], names="sort_array(collect_set(channel))")
+    labelled = reached.join(customers.selectExpr("customer_id", "1 AS label"), "customer_id", "left")
+    mixes = materialize(aggregate(labelled.fillna({"label": 0}), ["names", "label"], copies="count(*)"))
+    return odds_ratios(mixes).toDF("channel", "reached_count", "converted_count", "odds_ratio")

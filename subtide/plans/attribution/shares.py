@@ -50,7 +50,8 @@ def touch_days(touches: DataFrame, *also_by: str) -> DataFrame:
 def with_signups(days: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
     """Add what the time-decay rule needs to `touch_days`: the signup, and how near to it the journey ends."""
     accounts = customers.selectExpr("customer_id", "signup_date", "plan_tier", "true AS is_customer")
-    return days.join(accounts, "customer_id", how).withColumn("least_days", F.min(_days_before_signup()).over(_journey()))
+    least_days = F.min(_days_before_signup()).over(_journey())
+    return days.join(accounts, "customer_id", how).withColumn("least_days", least_days)
 
 
 def decay_weight(half_life_days: float, decimals: int | None = None) -> Column:

@@ -31,7 +31,8 @@ def schedule(customers: DataFrame, as_of: date = AS_OF, billing_days: int = BILL
     bills = _billed_customers(customers, as_of, billing_days).selectExpr(
         "*", "explode(sequence(1, periods_due)) AS billing_no"
     )
-    return bills.select("customer_id", "billing_no", _due_date(F.col("billing_no") - 1, billing_days).alias("event_date"))
+    due_date = _due_date(F.col("billing_no") - 1, billing_days)
+    return bills.select("customer_id", "billing_no", due_date.alias("event_date"))
 
 
 def reconciliation(
@@ -42,7 +43,8 @@ def reconciliation(
     The schedule is never unfolded. A payment's period follows from its date, and the unpaid periods
     are the gaps between the paid ones.
     """
-    paid_days = aggregate(revenue.where(is_payment()), ["customer_id", "event_date"], payments="count(DISTINCT event_id)")
+    payments = revenue.where(is_payment())
+    paid_days = aggregate(payments, ["customer_id", "event_date"], payments="count(DISTINCT event_id)")
     number = f"floor(datediff(event_date, signup_date) / {billing_days})"
     period = F.expr(f"if({number} BETWEEN 0 AND periods_due - 1, {number}, NULL) AS period")
     account = ["customer_id", "signup_date", "periods_due"]

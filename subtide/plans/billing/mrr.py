@@ -7,7 +7,7 @@ come from accumulating changes, so customers are never multiplied by the months
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from subtide.functions.dates import month_from_number, month_number, month_number_of
@@ -37,6 +37,19 @@ def daily_states(subscriptions: DataFrame) -> DataFrame:
     return days.select("customer_id", "event_date", "latest.*")
 
 
+def in_force_on(subscriptions: DataFrame, day: date) -> DataFrame:
+    """Each customer's `current_mrr` on `day`, for those who have a row by then."""
+    return aggregate(
+        subscriptions.where(sets_mrr() & (F.col("event_date") <= day)),
+        ["customer_id"],
+        current_mrr="max_by(mrr_amount, struct(event_date, subscription_id))",
+    )
+
+
+def _by_month() -> WindowSpec:
+    return Window.partitionBy("customer_id").orderBy("month")
+
+
 def _monthly_states(subscriptions: DataFrame, as_of: date) -> DataFrame:
     """Each customer's closing `mrr`, and the `previous_mrr`, for the months in which they have a row."""
     months = aggregate(
@@ -44,7 +57,7 @@ def _monthly_states(subscriptions: DataFrame, as_of: date) -> DataFrame:
         ["customer_id", month_number("event_date").alias("month")],
         mrr="max_by(mrr_amount, struct(event_date, subscription_id))",
     )
-    return months.withColumn("previous_mrr", F.lag("mrr", 1, 0).over(Window.partitionBy("customer_id").orderBy("month")))
+    return months.withColumn("previous_mrr", F.lag("mrr", 1, 0).over(_by_month()))
 
 
 def periods(subscriptions: DataFrame) -> DataFrame:
@@ -63,8 +76,8 @@ def periods(subscriptions: DataFrame) -> DataFrame:
 
 def waterfall(subscriptions: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Every month's opening MRR, its signed `MOVEMENTS` and its closing MRR."""
-    earlier = Window.partitionBy("customer_id").orderBy("month")
-    states = _monthly_states(subscriptions, as_of).withColumn("had_mrr", F.expr("bool_or(previous_mrr != 0)").over(earlier))
+    had_mrr = F.bool_or(F.col("previous_mrr") != 0).over(_by_month())
+    states = _monthly_states(subscriptions, as_of).withColumn("had_mrr", had_mrr)
     movements = {name: f"sum(mrr - previous_mrr) FILTER (WHERE {test})" for name, test in MOVEMENTS.items()}
     months = running_totals(
         aggregate(states, ["month"], change="sum(mrr - previous_mrr)", **movements),

@@ -9,63 +9,57 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtide.learning import clustering
+from subtide.learning.batched import Problem, as_examples, fit_together, predict_together
+from subtide.learning.clustering import k_means
+from subtide.learning.grouped import probabilities_per_group
 from subtide.learning.logistic import fit_logistic
 from subtide.learning.metrics import log_loss
-from subtide.learning.newton import Problem, as_examples, fit_together
-from subtide.learning.scaling import summarize, summarize_groups
+from subtide.learning.scaling import Scaling, TrainingSummary, summarize, summary_measures
 from subtide.operators.frames import aggregate, local_frame
-from subtide.plans.churn.features import FOLDS, LABEL, PREDICTORS, fold
+from subtide.plans.churn.features import FOLDS, LABEL, PREDICTORS, SCALED_PREDICTORS, fold
 from subtide.plans.churn.snapshots import OUTCOME
 
 PENALTY_DIVISORS = (0.01, 1.0, 100.0)
 SEGMENTS = 5
 
 
+def _summaries_without_each_fold(folded: DataFrame) -> list[TrainingSummary]:
+    trainers = folded.selectExpr("*", f"explode(array_remove(sequence(0, {FOLDS - 1}), fold)) AS held_out")
+    summaries = [TrainingSummary(0, 0, Scaling.identity(PREDICTORS))] * FOLDS
+    for measured in trainers.groupBy("held_out").agg(*summary_measures(PREDICTORS, LABEL)).collect():
+        summaries[measured.held_out] = TrainingSummary.from_row(measured, PREDICTORS)
+    return summaries
+
+
 def cross_validate(profiles: DataFrame, candidates: Sequence[float] = PENALTY_DIVISORS) -> tuple[DataFrame, DataFrame]:
     """Out-of-fold probabilities under the best `c`, which divides the penalty, and each candidate's loss.
 
     The models for all folds and candidates are fitted in the same passes.
     """
     folded = profiles.withColumn("fold", fold())
-    trainers = folded.selectExpr("*", f"explode(array_remove(sequence(0, {FOLDS - 1}), fold)) AS held_out")
-    measured = summarize_groups(trainers, "held_out", PREDICTORS, LABEL)
-    summaries = [measured.get(held_out) or summarize(folded.where("false"), PREDICTORS) for held_out in range(FOLDS)]
-    problems = [
-        Problem(summary, [part for part in range(FOLDS) if part != held_out], c)
-        for c in candidates
-        for held_out, summary in enumerate(summaries)
-    ]
-    models = iter(fit_together(as_examples(folded, PREDICTORS, LABEL, F.col("fold")), problems))
-    out_of_fold = {c: F.array(*[next(models).probability() for _ in range(FOLDS)])[F.col("fold")] for c in candidates}
-
-    losses = folded.agg(*[log_loss(probability, LABEL) for probability in out_of_fold.values()]).first()
-    best = min(zip(candidates, losses), key=lambda trial: trial[1] or 0)[0]
-    predictions = folded.select(
-        "customer_id", "fold", F.lit(float(best)).alias("best_c"), out_of_fold[best].alias("churn_probability")
+    summaries = _summaries_without_each_fold(folded)
+    trials = [(c, held_out) for c in candidates for held_out in range(FOLDS)]
+    problems = [Problem(summaries[held_out], sorted(set(range(FOLDS)) - {held_out}), c) for c, held_out in trials]
+    fitted = fit_together(as_examples(folded, PREDICTORS, LABEL, "fold"), problems)
+    models = [(held_out, model) for (_, held_out), model in zip(trials, fitted)]
+
+    candidate = F.expr(f"model_no div {FOLDS} AS candidate")
+    predicted = predict_together(folded, PREDICTORS, "fold", models)
+    losses = dict(aggregate(predicted, [candidate], loss=log_loss(F.col("probability"), LABEL)).collect())
+    best = min(range(len(candidates)), key=lambda number: losses.get(number, 0))
+
+    best_models = models[best * FOLDS : (best + 1) * FOLDS]
+    predictions = predict_together(folded, PREDICTORS, "fold", best_models).selectExpr(
+        "customer_id", "fold", f"{float(candidates[best])!r}D AS best_c", "probability AS churn_probability"
     )
-    trials = [(float(c), loss, c == best) for c, loss in zip(candidates, losses)]
-    return predictions, local_frame(profiles.sparkSession, trials, "c double, mean_log_loss double, is_best boolean")
+    report = [(float(c), losses.get(number), number == best) for number, c in enumerate(candidates)]
+    return predictions, local_frame(profiles.sparkSession, report, "c double, mean_log_loss double, is_best boolean")
 
 
 def per_plan_probabilities(profiles: DataFrame) -> DataFrame:
-    """Each customer's probability under a model of their tier alone; null if its labels are all equal.
-
-    The two broadcast tables have one row per tier, and `summarize_groups` has checked how many those are.
-    """
-    spark = profiles.sparkSession
-    summaries = summarize_groups(profiles, "plan_tier", PREDICTORS, LABEL)
-    parts = local_frame(spark, enumerate(summaries), "part int, tier string")
-    numbered = profiles.join(F.broadcast(parts), F.expr("plan_tier <=> tier"))
-    problems = [Problem(summary, [part]) for part, summary in enumerate(summaries.values())]
-    models = fit_together(as_examples(numbered, PREDICTORS, LABEL, F.col("part")), problems)
-
-    fitted = [(part, *model.unscaled()) for part, model in enumerate(models) if model.saw_both_labels]
-    weights = local_frame(spark, fitted, "part int, intercept double, weights array<double>")
-    margin = " + ".join(["intercept", *(f"weights[{index}] * {name}" for index, name in enumerate(PREDICTORS))])
-    return numbered.join(F.broadcast(weights), "part", "left").selectExpr(
-        "customer_id", "plan_tier", f"1 / (1 + exp(-({margin}))) AS churn_probability"
-    )
+    """Each customer's probability under a model of their tier alone; null if its labels are all equal."""
+    predicted = probabilities_per_group(profiles, "customer_id", "plan_tier", PREDICTORS, LABEL)
+    return predicted.withColumnRenamed("probability", "churn_probability")
 
 
 def backtest(snapshots: DataFrame, train_day: date, test_day: date) -> DataFrame:
@@ -81,18 +75,14 @@ def segment(profiles: DataFrame, k: int = SEGMENTS) -> tuple[DataFrame, DataFram
     Distances are between standardised predictors. Centres are given both in those and in natural units.
     """
     summary = summarize(profiles, PREDICTORS)
-    point = summary.scaling.expressions()
-    seeds = clustering.fit_centres(profiles, "customer_id", summary, k)
-    assigned = profiles.withColumn("segment", clustering.nearest_centre(point, seeds))
-    means = aggregate(
-        assigned,
-        ["segment"],
-        customer_count="count(*)",
-        scaled_centre=f"array({', '.join(f'avg({value})' for value in point)})",
-        **{name: f"avg(double({name}))" for name in PREDICTORS},
-    )
-    segments = means.collect()
-    centres = dict(enumerate(seeds)) | {row.segment: row.scaled_centre for row in segments}
-    distance = clustering.distances(point, list(centres.values()))[F.col("segment")]
-    members = assigned.select("customer_id", "segment", distance.alias("distance"))
-    return members, local_frame(profiles.sparkSession, segments, means.schema)
+    points = profiles.select("customer_id", *summary.scaling.columns()).toDF("customer_id", *SCALED_PREDICTORS)
+    clustering = k_means(points, "customer_id", SCALED_PREDICTORS, summary.rows, k)
+    members = clustering.assign(points).selectExpr("customer_id", "cluster AS segment", "distance")
+
+    centres = [
+        (number, size, centre, *summary.scaling.natural_units(centre))
+        for number, (size, centre) in enumerate(zip(clustering.sizes, clustering.centres))
+    ]
+    natural = ", ".join(f"{name} double" for name in PREDICTORS)
+    schema = f"segment int, customer_count bigint, scaled_centre array<double>, {natural}"
+    return members, local_frame(profiles.sparkSession, centres, schema)

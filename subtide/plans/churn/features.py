@@ -25,6 +25,7 @@ PREDICTORS = (
     "total_revenue",
     "days_since_last_payment",
 )
+SCALED_PREDICTORS = ("z_tenure", "z_plan", "z_changes", "z_mrr", "z_revenue", "z_days")
 LABEL = "label"
 
 FOLDS = 5

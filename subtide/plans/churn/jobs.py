@@ -4,14 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subtide.learning.batched import fit_precisely
 from subtide.learning.metrics import ranking_quality
-from subtide.learning.newton import fit_precisely
 from subtide.operators.frames import union_all
-from subtide.plans.churn import experiments, features, release, scoring, snapshots
+from subtide.plans.billing import mrr
+from subtide.plans.churn import drift, experiments, features, outreach, release, scoring, snapshots
 from subtide.plans.churn.features import LABEL, PREDICTORS
 from subtide.plans.churn.scoring import STANDING_WEIGHTS
 from subtide.reporting import log_table
-from subtide.settings import AS_OF, HISTORY_START
+from subtide.settings import AS_OF, BAND_LIMITS, HISTORY_START
 from subtide.sources.crm import Crm
 from subtide.sources.schemas import CUSTOMERS, REVENUE, RISK_SCORES, SUBSCRIPTIONS
 from subtide.storage.scratch import materialize, staged
@@ -41,14 +42,18 @@ def _freshly_scored(spark: SparkSession, data_dir: str, as_of: date) -> DataFram
     return scoring.score(profiles, scoring.train(profiles), as_of)
 
 
+def _scored_with(crm: Crm, weights: tuple[float, ...], as_of: date) -> DataFrame:
+    return scoring.score(_profiles(crm, as_of), scoring.fixed_model(weights), as_of)
+
+
 def _publish_report(spark: SparkSession, output_dir: str | None, name: str, rows: DataFrame) -> None:
     log_table(name, Warehouse(spark, output_dir).publish(name, rows))
 
 
-def train_and_score(crm: Crm, warehouse: Warehouse, as_of: date, extra_columns: tuple[str, ...] = ()) -> None:
+def train_and_score(crm: Crm, warehouse: Warehouse, as_of: date, by_plan: bool = False) -> None:
     """Write a newly trained model with its checked scores and reports; the caller commits."""
     with staged(crm.spark, _profiles(crm, as_of)) as profiles:
-        release.write_scores(warehouse, profiles, crm.customers, scoring.train(profiles), as_of, extra_columns)
+        release.write_scores(warehouse, profiles, crm.customers, scoring.train(profiles), as_of, by_plan)
 
 
 def churn_risk_scores(
@@ -65,6 +70,21 @@ def churn_risk_scores(
     return warehouse.view(release.SCORES).withColumn("is_holdout", features.is_holdout())
 
 
+def write_risk_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Replace the score table without training, by the model in use, and return the table as stored.
+
+    Until a model has been published in `output_dir`, the standing weights are used.
+    """
+    crm, warehouse = Crm(spark, data_dir).check_schemas(CUSTOMERS, SUBSCRIPTIONS, REVENUE), Warehouse(spark, output_dir)
+    model = release.model_in_use(warehouse) or scoring.fixed_model()
+    with staged(spark, _profiles(crm, as_of)) as profiles:
+        release.write_scores(warehouse, profiles, crm.customers, model, as_of)
+    warehouse.commit()
+    return warehouse.view(release.SCORES)
+
+
 def churn_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The churn model's six predictors and its label for every customer."""
     return _profiles(Crm(spark, data_dir), as_of).select("customer_id", *PREDICTORS[:2], "is_churned", *PREDICTORS[2:])
@@ -86,10 +106,26 @@ def risk_band_distribution(spark: SparkSession, data_dir: str, as_of: date = AS_
 
 
 def ltv_vs_churn_risk(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, percentile: int = scoring.PRIORITY_PERCENTILE
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, percentile: int = outreach.PRIORITY_PERCENTILE
 ) -> DataFrame:
     """Each customer's lifetime value against their churn risk, with valuable accounts at high risk flagged."""
-    return scoring.outreach_list(_freshly_scored(spark, data_dir, as_of), percentile)
+    return outreach.priorities(_freshly_scored(spark, data_dir, as_of), percentile)
+
+
+def churn_risk_reasons(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, weights: tuple[float, ...] = STANDING_WEIGHTS
+) -> DataFrame:
+    """For each active customer at medium or high risk, the predictor that raises their risk the most."""
+    model = scoring.fixed_model(weights)
+    return outreach.main_reasons(scoring.score(_stored_profiles(spark, data_dir, as_of), model, as_of), model)
+
+
+def revenue_at_risk(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, weights: tuple[float, ...] = STANDING_WEIGHTS
+) -> DataFrame:
+    """The recurring revenue of active customers per plan tier and risk band, and how much of it is expected to go."""
+    crm = Crm(spark, data_dir)
+    return outreach.mrr_at_stake(_scored_with(crm, weights, as_of), mrr.in_force_on(crm.subscriptions, as_of))
 
 
 def churn_model_coefficients(
@@ -109,7 +145,7 @@ def churn_rescore_fixed_model(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, weights: tuple[float, ...] = STANDING_WEIGHTS
 ) -> DataFrame:
     """Score and band every customer without training. `weights` holds the intercept, then one per predictor."""
-    scored = scoring.score(_profiles(Crm(spark, data_dir), as_of), scoring.fixed_model(weights), as_of)
+    scored = _scored_with(Crm(spark, data_dir), weights, as_of)
     return scored.select("customer_id", "churn_probability", "churn_risk_score", "risk_band", "scored_date")
 
 
@@ -117,8 +153,18 @@ def churn_score_calibration(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, weights: tuple[float, ...] = STANDING_WEIGHTS
 ) -> DataFrame:
     """A model's scores against real churn at every threshold, for choosing the band limits."""
-    profiles = _profiles(Crm(spark, data_dir), as_of)
-    return scoring.calibration(scoring.score(profiles, scoring.fixed_model(weights), as_of))
+    return scoring.calibration(_scored_with(Crm(spark, data_dir), weights, as_of))
+
+
+def risk_band(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    weights: tuple[float, ...] = STANDING_WEIGHTS,
+    limits: tuple[int, ...] = BAND_LIMITS,
+) -> DataFrame:
+    """The band of every score under the given limits, with its customers, to see what other limits would change."""
+    return scoring.band_table(_scored_with(Crm(spark, data_dir), weights, as_of), limits)
 
 
 def risk_band_migration(
@@ -155,6 +201,15 @@ def churn_feature_snapshots(
     return Warehouse(spark, output_dir).publish("churn_feature_snapshots", rows, partition_by="snapshot_date")
 
 
+def churn_feature_drift(
+    spark: SparkSession, data_dir: str, earlier: date = YEAR_END, later: date = QUARTER_END
+) -> DataFrame:
+    """How far each predictor's distribution has moved between two days, to tell when retraining is due."""
+    crm = Crm(spark, data_dir)
+    rows = snapshots.feature_snapshots(crm.customers, crm.subscriptions, crm.revenue, [earlier, later])
+    return drift.stability(rows, earlier, later)
+
+
 def churn_model_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -218,7 +273,6 @@ def churn_model_promotion(
     """Retrain on each day of a schedule, and promote the new model only if it beats the one in use.
 
     Days that have been reviewed are skipped, so a stopped run resumes. Returns the log of decisions.
-    `release.roll_back` undoes a promotion.
     """
     crm, warehouse = Crm(spark, data_dir), Warehouse(spark, output_dir)
     for day in sorted(schedule):
@@ -226,3 +280,10 @@ def churn_model_promotion(
             with staged(spark, _past_profiles(crm, day)) as profiles:
                 release.review(warehouse, profiles, crm.customers, day, min_gain)
     return release.decisions(warehouse)
+
+
+def churn_model_rollback(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Undo the latest promotion: put the earlier model and its scores back. Returns the log of decisions."""
+    warehouse = Warehouse(spark, output_dir)
+    release.roll_back(warehouse)
+    return release.decisions(warehouse)

@@ -11,16 +11,12 @@ from subtide.learning.logistic import LogisticModel, fit_logistic
 from subtide.learning.metrics import confusion_counts
 from subtide.learning.scaling import Scaling, summarize
 from subtide.operators.frames import aggregate
-from subtide.operators.ranks import exact_percentile
-from subtide.plans.churn.features import LABEL, PREDICTORS, is_holdout
+from subtide.plans.churn.features import LABEL, PREDICTORS, SCALED_PREDICTORS, is_holdout
 from subtide.settings import AS_OF, BAND_LIMITS, RISK_BANDS
 
 # The standing model for scoring between trainings: its intercept, then a weight per unscaled predictor.
 STANDING_WEIGHTS = (-2.3, 0.07, -0.25, 0.15, -0.001, -0.0001, 0.03)
 
-SCALED_NAMES = ("z_tenure", "z_plan", "z_changes", "z_mrr", "z_revenue", "z_days")
-PRIORITY_PERCENTILE = 75
-
 
 def fixed_model(weights: Sequence[float] = STANDING_WEIGHTS) -> LogisticModel:
     """A model from an intercept and one weight per unscaled predictor."""
@@ -37,12 +33,14 @@ def train(profiles: DataFrame) -> LogisticModel:
 def training_matrix(profiles: DataFrame) -> DataFrame:
     """All customers' predictors as `train` standardises them."""
     scaling = summarize(profiles.where(~is_holdout()), PREDICTORS).scaling
-    scaled = [F.expr(f"{value} AS {name}") for value, name in zip(scaling.expressions(), SCALED_NAMES)]
+    scaled = [value.alias(name) for value, name in zip(scaling.columns(), SCALED_PREDICTORS)]
     return profiles.select("customer_id", LABEL, is_holdout().alias("is_holdout"), *scaled)
 
 
 def risk_band(score: Column, limits: Sequence[int] = BAND_LIMITS) -> Column:
     """The band of a score. A score on one of the `limits` belongs to the lower band, and 0 is Low."""
+    if len(limits) != 2 or limits[0] > limits[1]:
+        raise ValueError(f"expected the highest Low score and the highest Medium score, got {limits}")
     low, medium, high = RISK_BANDS
     return F.when(score <= limits[0], low).when(score <= limits[1], medium).when(score > limits[1], high)
 
@@ -73,6 +71,12 @@ def band_counts(scored: DataFrame) -> DataFrame:
     return scored.selectExpr(f"map({counts}) AS counts").selectExpr("explode(counts) AS (risk_band, customer_count)")
 
 
+def band_table(scored: DataFrame, limits: Sequence[int] = BAND_LIMITS) -> DataFrame:
+    """Every score that occurs, with its band under `limits` and its number of customers."""
+    band = risk_band(F.col("churn_risk_score"), limits).alias("risk_band")
+    return aggregate(scored, ["churn_risk_score", band], customer_count="count(*)")
+
+
 def calibration(scored: DataFrame) -> DataFrame:
     """Observed churn per score, and what flagging everyone from that score up would catch. At most 101 rows."""
     scores = aggregate(scored, ["churn_risk_score"], customer_count="count(*)", churned_count=f"sum({LABEL})")
@@ -88,20 +92,6 @@ def calibration(scored: DataFrame) -> DataFrame:
     )
 
 
-def outreach_list(scored: DataFrame, percentile: int = PRIORITY_PERCENTILE) -> DataFrame:
-    """Value against risk. Priority goes to High risks whose revenue reaches that percentile of all customers'."""
-    cutoff = exact_percentile(scored, "lifetime_value", percentile).scalar()
-    is_priority = (F.col("risk_band") == RISK_BANDS[-1]) & (F.col("lifetime_value") >= cutoff)
-    return scored.select(
-        "customer_id",
-        "plan_tier",
-        F.col("lifetime_value").alias("total_revenue"),
-        "churn_risk_score",
-        "risk_band",
-        F.coalesce(is_priority, F.lit(False)).alias("is_priority"),
-    )
-
-
 def band_migration(history: DataFrame, earlier: date, later: date) -> DataFrame:
     """How the customers scored on `later` moved between bands; those without an earlier score are New."""
     before = history.where(F.col("scored_date") == earlier).selectExpr(

@@ -24,13 +24,18 @@ def month_ends(first_day: date, as_of: date) -> list[date]:
 
 
 def _by_first_snapshot(log: DataFrame, days: Sequence[date], **measures: Column | str) -> DataFrame:
-    dated = log.where("customer_id IS NOT NULL AND event_date IS NOT NULL")
-    known = dated.selectExpr("*", "greatest(event_date, date(recorded_at)) AS known_on").where(F.col("known_on") <= days[-1])
+    """The `measures` per customer and first of the sorted `days` on which their rows were known."""
+    is_known = (F.col("event_date") <= days[-1]) & (F.to_date("recorded_at") <= days[-1])
+    known = log.where(F.col("customer_id").isNotNull() & is_known).withColumn(
+        "known_on", F.greatest("event_date", F.to_date("recorded_at"))
+    )
     cases = " ".join(f"WHEN known_on <= DATE '{day}' THEN DATE '{day}'" for day in days)
     return aggregate(known, ["customer_id", F.expr(f"CASE {cases} END AS snapshot_date")], **measures)
 
 
-def feature_snapshots(customers: DataFrame, subscriptions: DataFrame, revenue: DataFrame, days: Sequence[date]) -> DataFrame:
+def feature_snapshots(
+    customers: DataFrame, subscriptions: DataFrame, revenue: DataFrame, days: Sequence[date]
+) -> DataFrame:
     """One row per day and customer active on it. The tier is that of their latest known subscription row."""
     if not days:
         raise ValueError("no day to take a snapshot on")
@@ -44,9 +49,8 @@ def feature_snapshots(customers: DataFrame, subscriptions: DataFrame, revenue: D
     plans = _by_first_snapshot(subscriptions, days, plan="max(struct(event_date, subscription_id, plan_tier))")
 
     # Log totals have no signup date, and so come before the customer's own row of the same snapshot.
-    so_far = (
-        Window.partitionBy("customer_id").orderBy("snapshot_date", "signup_date").rowsBetween(Window.unboundedPreceding, 0)
-    )
+    in_order = Window.partitionBy("customer_id").orderBy("snapshot_date", "signup_date")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     accumulated = union_all([active, totals, plans]).withColumns(
         {
             **{name: F.sum(name).over(so_far) for name in ("plan_changes", "mrr_total", "mrr_rows", "lifetime_value")},

@@ -1,28 +1,12 @@
-WITH plans AS (
-    SELECT customer_id, count(*) FILTER (event_type IN ('upgrade', 'downgrade')) AS changes,
-           avg(mrr_amount::DOUBLE) AS mrr
-    FROM subscriptions
-    GROUP BY ALL
-),
-paid AS (SELECT customer_id, sum(amount) AS revenue, max(event_date) AS last_paid FROM revenue_events GROUP BY ALL),
-features AS (
+WITH margins AS (
     SELECT customer_id,
-           coalesce(trunc((DATE '2024-06-30' - signup_date) / 30), 0)::INT AS tenure_months,
-           coalesce(list_position(['Starter', 'Growth', 'Enterprise'], plan_tier), 0) AS plan_numeric,
-           coalesce(is_churned, 0) AS is_churned,
-           coalesce(changes, 0) AS plan_change_count,
-           coalesce(mrr, 0) AS avg_mrr,
-           coalesce(revenue, 0)::DECIMAL(20, 2) AS total_revenue,
-           coalesce(DATE '2024-06-30' - last_paid, 0)::INT AS days_since_last_payment
-    FROM customers LEFT JOIN plans USING (customer_id) LEFT JOIN paid USING (customer_id)
-),
-scored AS (
-    SELECT *, -2.3 + 0.07 * tenure_months - 0.25 * plan_numeric + 0.15 * plan_change_count - 0.001 * avg_mrr
-              - 0.0001 * total_revenue + 0.03 * days_since_last_payment AS z,
-           1 / (1 + exp(least(-z, 700))) AS churn_probability,
-           trunc(round(100 * churn_probability, 6))::INT AS churn_risk_score,
-           if(churn_risk_score <= 30, 'Low', if(churn_risk_score <= 60, 'Medium', 'High')) AS risk_band
-    FROM features
+           -2.3 + 0.07 * tenure_months - 0.25 * plan_numeric + 0.15 * plan_change_count - 0.001 * avg_mrr
+           - 0.0001 * total_revenue + 0.03 * days_since_last_payment AS z
+    FROM churn_features
 )
-SELECT customer_id, churn_probability, churn_risk_score, risk_band, DATE '2024-06-30' AS scored_date
-FROM scored
+SELECT customer_id,
+       1 / (1 + exp(least(-z, 700))) AS churn_probability,
+       trunc(round(100 * churn_probability, 6))::INT AS churn_risk_score,
+       if(churn_risk_score <= 30, 'Low', if(churn_risk_score <= 60, 'Medium', 'High')) AS risk_band,
+       DATE '2024-06-30' AS scored_date
+FROM margins

@@ -5,6 +5,7 @@ of them. Drafts are named after the input files and the observation date. A run
 takes over the finished ones, and never one that was made from other input.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from subtide.operators.frames import aggregate, in_parallel, union_all
 from subtide.plans.attribution import jobs as attribution
 from subtide.plans.churn import jobs as churn
-from subtide.plans.churn.release import SCORES
+from subtide.plans.churn.release import SCORES, SCORES_BY_PLAN
 from subtide.plans.churn.scoring import risk_band
 from subtide.plans.economics import jobs as economics
 from subtide.plans.retention import jobs as retention
@@ -23,12 +24,12 @@ from subtide.sources.crm import Crm
 from subtide.sources.schemas import CRM_TABLES
 from subtide.storage.warehouse import Warehouse
 
-# The data sets, all of which have a column plan_tier, and the views through which SQL reaches them.
+# The tables behind the dashboard, all of which have a column plan_tier, and the views through which SQL reaches them.
 VIEWS = {
     retention.CURVE: retention.CURVE_VIEW,
     economics.SCORECARD: economics.SCORECARD_VIEW,
     attribution.COMPARISON: attribution.COMPARISON_VIEW,
-    SCORES: SCORES,
+    SCORES_BY_PLAN: "vw_churn_risk",
 }
 
 
@@ -38,7 +39,7 @@ def refresh(crm: Crm, warehouse: Warehouse, as_of: date) -> None:
         "retention": partial(retention.write_reports, as_of=as_of),
         "economics": partial(economics.write_reports, as_of=as_of),
         "attribution": attribution.write_reports,
-        "churn": partial(churn.train_and_score, as_of=as_of, extra_columns=("plan_tier", "lifetime_value")),
+        "churn": partial(churn.train_and_score, as_of=as_of, by_plan=True),
     }
     run = f"{warehouse.version + 1:08d}-{as_of}-{crm.fingerprint(*CRM_TABLES)}"
 
@@ -54,26 +55,27 @@ def refresh(crm: Crm, warehouse: Warehouse, as_of: date) -> None:
     for draft in in_parallel(crm.spark, [partial(finish, step) for step in steps]):
         warehouse.adopt(draft, *draft.table_names())
     warehouse.commit()
-    for name, view in VIEWS.items():
-        warehouse.view(name, view)
 
 
-def tier_slice(warehouse: Warehouse, name: str, *tiers: str) -> DataFrame:
-    """A published data set restricted to the chosen plan tiers; the filter reaches the files."""
-    return warehouse.read(name).where(F.col("plan_tier").isin(*tiers))
+def open_views(warehouse: Warehouse, tiers: Sequence[str] = ()) -> None:
+    """Create the `VIEWS` of the tables that are published, all from one version, optionally for some `tiers` only."""
+    for name, view in VIEWS.items():
+        if name in warehouse:
+            rows = warehouse.read(name)
+            (rows.where(F.col("plan_tier").isin(*tiers)) if tiers else rows).createOrReplaceTempView(view)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows and one checkable sum per data set and tier. For scores, that counts the properly banded ones."""
     score = F.col("churn_risk_score")
-    controls = {
-        retention.CURVE: F.col("retained_count"),
-        economics.SCORECARD: F.col("total_spend"),
-        attribution.COMPARISON: F.col("attributed_revenue"),
-        SCORES: F.when(score.between(0, 100) & (F.col("risk_band") == risk_band(score)), 1),
-    }
+    controls = [
+        (retention.CURVE, retention.CURVE, F.col("retained_count")),
+        (economics.SCORECARD, economics.SCORECARD, F.col("total_spend")),
+        (attribution.COMPARISON, attribution.COMPARISON, F.col("attributed_revenue")),
+        (SCORES, SCORES_BY_PLAN, F.when(score.between(0, 100) & (F.col("risk_band") == risk_band(score)), 1)),
+    ]
     rows = union_all(
-        warehouse.read(name).select(F.lit(name).alias("dataset"), "plan_tier", control.cast("double").alias("control"))
-        for name, control in controls.items()
+        warehouse.read(table).select(F.lit(name).alias("dataset"), "plan_tier", control.cast("double").alias("control"))
+        for name, table, control in controls
     )
     return aggregate(rows, ["dataset", "plan_tier"], row_count="count(*)", control_total="sum(control)")

@@ -1,29 +1,9 @@
-WITH members AS (
-    SELECT date_trunc('month', signup_date)::DATE AS cohort_month, plan_tier,
-           date_diff('month', signup_date, coalesce(churn_date, DATE '2024-06-30')) AS tenure
-    FROM customers
-),
-paid AS (SELECT customer_id, sum(amount) AS revenue FROM revenue_events GROUP BY ALL),
-shares AS (
-    SELECT channel, plan_tier, revenue,
-           (row_number() OVER (journey ORDER BY touchpoint_date NULLS FIRST, touchpoint_id) = 1)::DOUBLE AS opens,
-           (row_number() OVER (journey ORDER BY touchpoint_date DESC, touchpoint_id DESC) = 1)::DOUBLE AS closes,
-           1 / count(*) OVER journey AS even,
-           pow(0.5, (signup_date - touchpoint_date) / 7) AS weight,
-           weight / nullif(sum(weight) OVER journey, 0) AS decayed
-    FROM marketing_touchpoints JOIN paid USING (customer_id) JOIN customers USING (customer_id)
-    WINDOW journey AS (PARTITION BY customer_id)
-),
-published (dataset, plan_tier, control) AS (
-    SELECT 'cohort_retention_curve', plan_tier, count(*) FILTER (tenure >= months)
-    FROM (SELECT *, unnest(range(19)) AS months FROM members) GROUP BY plan_tier, cohort_month, months
+WITH published (dataset, plan_tier, control) AS (
+    SELECT 'cohort_retention_curve', plan_tier, retained_count::DOUBLE FROM cohort_retention_curve
     UNION ALL
-    SELECT 'unit_economics_by_channel_plan', plan_tier, sum(cost)::DOUBLE
-    FROM marketing_touchpoints JOIN customers USING (customer_id) GROUP BY plan_tier, channel
+    SELECT 'unit_economics_by_channel_plan', plan_tier, total_spend FROM unit_economics_by_channel_plan
     UNION ALL
-    SELECT 'attribution_comparison_by_plan', plan_tier, sum(share * revenue)
-    FROM (SELECT *, unnest([1, 2, 3, 4]) AS model, unnest([opens, closes, even, decayed]) AS share FROM shares)
-    WHERE model > 2 OR share = 1 GROUP BY plan_tier, channel, model
+    SELECT 'attribution_comparison_by_plan', plan_tier, attributed_revenue FROM attribution_comparison_by_plan
     UNION ALL
     SELECT 'churn_risk_scores', plan_tier, 1 FROM customers
 )

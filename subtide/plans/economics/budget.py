@@ -40,9 +40,10 @@ def reallocate(
             "can_take": money_or_zero(F.when(can_move, F.col("total_spend") * growth)),
         }
     ).withColumn("moved", F.least(F.sum("can_give").over(all_channels), F.sum("can_take").over(all_channels)))
-    change = _portion("can_take", "moved", F.desc("ltv_cac_ratio")) - _portion("can_give", "moved", F.asc("ltv_cac_ratio"))
+    taken = _portion("can_take", "moved", F.desc("ltv_cac_ratio"))
+    given = _portion("can_give", "moved", F.asc("ltv_cac_ratio"))
     current = money_or_zero("total_spend")
-    return offers.withColumn("spend_change", money(change)).select(
+    return offers.withColumn("spend_change", money(taken - given)).select(
         "channel",
         "health_status",
         "ltv_cac_ratio",

@@ -1,13 +1,3 @@
-WITH paid AS (SELECT customer_id, sum(amount) AS revenue FROM revenue_events GROUP BY ALL),
-totals AS (
-    SELECT channel, plan_tier, sum(cost)::DECIMAL(20, 2) AS total_spend,
-           count(DISTINCT customer_id) AS customers_acquired,
-           total_spend::DOUBLE / customers_acquired AS cac,
-           avg(revenue::DOUBLE) FILTER (channel IS NOT NULL AND plan_tier IS NOT NULL) AS avg_ltv
-    FROM marketing_touchpoints JOIN customers USING (customer_id) LEFT JOIN paid USING (customer_id)
-    WHERE plan_tier = 'Enterprise'
-    GROUP BY 1, 2
-)
-SELECT *, if(cac > 0, avg_ltv / cac, 0) AS ltv_cac_ratio,
-       if(ltv_cac_ratio >= 3, 'Healthy', if(ltv_cac_ratio >= 1, 'Warning', 'Unhealthy')) AS health_status
-FROM totals
+SELECT *
+FROM unit_economics_by_channel_plan
+WHERE plan_tier = 'Enterprise'

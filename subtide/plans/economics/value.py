@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtide.functions.dates import month_from_number, month_number, month_number_of, month_start, tenure_in_months
-from subtide.functions.events import sets_mrr, touch_in_order
+from subtide.functions.events import touch_in_order
 from subtide.functions.numbers import money, money_or_zero, or_zero, ratio, sum_money
 from subtide.operators.frames import aggregate, union_all
 from subtide.operators.ranks import rank_runs
 from subtide.operators.running import running_totals
+from subtide.plans.billing import mrr
 from subtide.settings import AS_OF
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
@@ -149,14 +150,9 @@ def account_overview(
         cost=sum_money("cost"),
         first_channel=F.min(touch_in_order())["channel"],
     )
-    plans = aggregate(
-        subscriptions.where(sets_mrr() & (F.col("event_date") <= as_of)),
-        ["customer_id"],
-        current_mrr="max_by(mrr_amount, struct(event_date, subscription_id))",
-    )
     joined = (
         customers.join(marketing, "customer_id", "left")
-        .join(plans, "customer_id", "left")
+        .join(mrr.in_force_on(subscriptions, as_of), "customer_id", "left")
         .join(revenue_totals(revenue), "customer_id", "left")
     )
     cost, paid = money_or_zero("cost"), money_or_zero("total_revenue")

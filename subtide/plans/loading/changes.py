@@ -16,8 +16,9 @@ VERSIONS = "customer_versions"
 
 def latest_changes(updates: DataFrame) -> DataFrame:
     """Each changed customer's newest row, with its `version` and `is_present`. `updates` may be a stream."""
-    newest = f"max(struct(struct(changed_at, update_id) AS version, op != 'delete' AS is_present, {', '.join(CUSTOMER_DETAILS)}))"
-    return aggregate(updates, ["customer_id"], newest=newest).select("customer_id", "newest.*")
+    version = F.struct("changed_at", "update_id").alias("version")
+    change = F.struct(version, (F.col("op") != "delete").alias("is_present"), *CUSTOMER_DETAILS)
+    return aggregate(updates, ["customer_id"], newest=F.max(change)).select("customer_id", "newest.*")
 
 
 def initial_versions(customers: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def merge_changes(warehouse: Warehouse, updates: DataFrame) -> None:
     stored = warehouse.read(VERSIONS).selectExpr("customer_id", "version AS stored_version")
     offered = latest_changes(updates).join(stored, "customer_id", "left")
     newer = offered.where("stored_version IS NULL OR version > stored_version").drop("stored_version")
-    warehouse.upsert(VERSIONS, newer, "customer_id")
+    warehouse.upsert(VERSIONS, newer, ["customer_id"])
     warehouse.commit()
 
 

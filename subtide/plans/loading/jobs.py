@@ -4,6 +4,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subtide.operators.frames import aggregate, in_parallel, union_all
 from subtide.plans.economics.value import revenue_totals
@@ -23,6 +24,7 @@ def quarantine_of(table: Table) -> str:
 
 
 def count_rows(crm: Crm) -> DataFrame:
+    """One row with the sizes of the four CRM tables."""
     return quality.row_counts(
         {
             "customer_count": crm.customers,
@@ -59,8 +61,9 @@ def crm_load_validated(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     def load(table: Table) -> DataFrame:
         judged = quality.judge_rows(table, crm.read(table), customers)
-        routed = judged.selectExpr("*", f"if(outcome = '{ACCEPTED}', '{table.name}', '{quarantine_of(table)}') AS target")
-        warehouse.split(routed, "target", {table.name: list(table.columns), quarantine_of(table): judged.columns})
+        target = F.when(F.col("outcome") == ACCEPTED, table.name).otherwise(quarantine_of(table))
+        outputs = {table.name: list(table.columns), quarantine_of(table): judged.columns}
+        warehouse.split(judged.withColumn("target", target), "target", outputs)
         name = f"'{table.name}' AS table_name"
         accepted = warehouse.read(table.name).selectExpr(name, f"'{ACCEPTED}' AS outcome")
         return accepted.union(warehouse.read(quarantine_of(table)).selectExpr(name, "outcome"))

@@ -47,7 +47,7 @@ def add_to_totals(warehouse: Warehouse, revenue: DataFrame, until: date | str) -
             is_changed="bool_or(is_changed)",
         )
         totals = merged.where("is_changed").drop("is_changed")
-    warehouse.upsert(TOTALS, totals, "customer_id")
+    warehouse.upsert(TOTALS, totals, ["customer_id"])
     finished.append(end)
     warehouse.commit()
 
@@ -70,7 +70,8 @@ def close_books(warehouse: Warehouse, revenue: DataFrame, as_of: date) -> None:
 def restate_books(warehouse: Warehouse, revenue: DataFrame, as_of: date) -> list[date]:
     """Add the late rows that the books lack, and return the months that had to be rewritten for them."""
     books = warehouse.read(BOOKS)
-    missing = _entries(revenue.where(_is_late(as_of)), as_of).join(books.where(_is_late(as_of)), "event_id", "left_anti")
+    late = _entries(revenue.where(_is_late(as_of)), as_of)
+    missing = late.join(books.where(_is_late(as_of)), "event_id", "left_anti")
     months = sorted(row.revenue_month for row in missing.select("revenue_month").distinct().collect())
     if months:
         restated = books.where(F.col("revenue_month").isin(months)).unionByName(missing)

@@ -26,7 +26,8 @@ def _observable(customers: DataFrame, as_of: date) -> DataFrame:
 def acceleration(customers: DataFrame) -> DataFrame:
     """Churned customers per month and tier, against the tier's previous month that had any."""
     churned = customers.where("is_churned = 1 AND churn_date IS NOT NULL")
-    monthly = aggregate(churned, [month_start("churn_date").alias("churn_month"), "plan_tier"], churned_count="count(*)")
+    churn_month = month_start("churn_date").alias("churn_month")
+    monthly = aggregate(churned, [churn_month, "plan_tier"], churned_count="count(*)")
     previous = F.lag("churned_count").over(Window.partitionBy("plan_tier").orderBy("churn_month"))
     return monthly.withColumn("prev_month_churn", previous).selectExpr(
         "*", "churned_count - prev_month_churn AS churn_acceleration"

@@ -48,6 +48,7 @@ def retention_counts(customers: DataFrame, as_of: date = AS_OF, last_month: int
 
 
 def with_retention_pct(counts: DataFrame) -> DataFrame:
+    """Turn `retention_counts` into the curve."""
     return counts.withColumn("retention_pct", percent("retained_count", "cohort_size"))
 
 
@@ -88,6 +89,7 @@ def first_channel_retention(
     )
     return (
         channels.selectExpr("*", "posexplode(eligible) AS (months_since_signup, eligible_count)")
-        .selectExpr("channel", "months_since_signup", "eligible_count", "retained[months_since_signup] AS retained_count")
+        .withColumn("retained_count", F.expr("retained[months_since_signup]"))
         .withColumn("retention_pct", percent("retained_count", "eligible_count"))
+        .drop("eligible", "retained")
     )

@@ -1,6 +1,6 @@
 """Publishing Parquet tables so that they change together or not at all.
 
-Every write goes to a new folder, and a small numbered manifest says which folders make up each table.
+Spark writes every result to a new folder, and a manifest says which folders make up each table.
 Creating the next manifest is the only step that readers can notice, so a job that stops at any other
 point has published nothing and can simply run again. No file is overwritten or removed.
 
@@ -11,31 +11,21 @@ One job at a time writes to a warehouse; any number may read it.
 """
 
 import dataclasses
-import json
 from collections.abc import Mapping, Sequence
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from subtide.operators import upserts
 from subtide.operators.frames import in_parallel, local_frame
 from subtide.storage.files import Location
+from subtide.storage.manifests import Manifest, ManifestSeries, StoredTable
 from subtide.storage.scratch import session_folder
 
-# Once a table has gathered more upserts than this, they are folded together.
-MAX_PENDING_UPSERTS = 8
-
-
-@dataclasses.dataclass(frozen=True)
-class Entry:
-    """What a manifest says about one table. `upserts` replace the rows in `folders` that share their `key`."""
-
-    columns: dict[str, str]
-    folders: Sequence[str] = ()
-    partition_by: str | None = None
-    key: str | None = None
-    upserts: Sequence[str] = ()
+# How many upserts, and how many appended folders, a table gathers before some are written again as one.
+MAX_UPSERTS = 8
+MAX_APPENDS = 64
 
 
 class Warehouse:
@@ -49,11 +39,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None, version: int | None = None, draft: str | None = None):
         self.spark = spark
         self.root = (root or session_folder(spark)).rstrip("/")
-        self._series = f"{self.root}/_drafts/{draft}" if draft else f"{self.root}/_manifests"
-        self.version = self._latest_version() if version is None else version
-        manifest = json.loads(self._manifest(self.version).read_text()) if self.version else {}
-        self._tables = {name: Entry(**entry) for name, entry in manifest.get("tables", {}).items()}
-        self.notes: dict = manifest.get("notes", {})
+        self._series = ManifestSeries(spark, self._path(f"_drafts/{draft}" if draft else "_manifests"))
+        self.version = self._series.latest_version() if version is None else version
+        manifest = self._series.read(self.version)
+        self._tables = manifest.tables
+        self.notes = manifest.notes
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -63,17 +53,22 @@ class Warehouse:
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up a table in this version."""
-        table = self._tables[name]
-        return [f"{self.root}/{folder}" for folder in (*table.folders, *table.upserts)]
+        return [self._path(folder) for folder in self._table(name).all_folders]
+
+    def superseded_folders(self, since: int = 1) -> list[str]:
+        """Folders that the versions from `since` on have used and this one doesn't, for a retention policy."""
+        used_before = {
+            self._path(folder)
+            for version in range(since, self.version)
+            for table in self._series.read(version).tables.values()
+            for folder in table.all_folders
+        }
+        return sorted(used_before.difference(*map(self.folders, self._tables)))
 
     def read(self, name: str) -> DataFrame:
-        table = self._tables[name]
+        table = self._table(name)
         rows = self._scan(table.folders, table.columns, name if table.partition_by else None)
-        if not table.upserts:
-            return rows
-        upserts = self._latest_upserts(table)
-        untouched = rows.join(upserts, table.key, "left_anti").select(*table.columns)
-        return untouched.union(upserts.where("is_kept").select(*table.columns))
+        return upserts.merge(rows, self._pending_upserts(table), table.key) if table.upserts else rows
 
     def view(self, name: str, view_name: str | None = None) -> DataFrame:
         """Offer a table to SQL in this session, replacing any earlier view of that name."""
@@ -81,62 +76,61 @@ class Warehouse:
         stored.createOrReplaceTempView(view_name or name)
         return stored
 
+    def declare(self, name: str, like: DataFrame) -> None:
+        """Start a table without rows, unless it exists."""
+        self._tables.setdefault(name, StoredTable(dict(like.dtypes)))
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make `rows` the whole table."""
-        self._tables[name] = Entry(dict(rows.dtypes), self._write(name, rows, partition_by), partition_by)
+        self._tables[name] = StoredTable(dict(rows.dtypes), self._write(name, rows, partition_by), partition_by)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, with their Spark jobs running side by side."""
         in_parallel(self.spark, [partial(self.replace, name, rows) for name, rows in tables.items()])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a table, and return just them as stored."""
-        written = self._write(name, rows)
-        self._tables[name] = Entry(dict(rows.dtypes), self._stored_folders(name) + written)
-        return self._scan(written, dict(rows.dtypes))
-
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, emptied: Sequence = ()) -> None:
         """Replace the partitions that occur in `rows` or are listed in `emptied`; leave the rest alone."""
         written = self._write(name, rows, partition_by)
         replaced = {_partition_of(folder) for folder in written} | {str(value) for value in emptied}
         kept = [folder for folder in self._stored_folders(name) if _partition_of(folder) not in replaced]
-        self._tables[name] = Entry(dict(rows.dtypes), kept + written, partition_by)
+        self._tables[name] = StoredTable(dict(rows.dtypes), kept + written, partition_by)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add `rows` to a table, and return just them as stored."""
+        written = self._write(name, rows)
+        self._add_folders(name, dict(rows.dtypes), written)
+        return self._scan(written, dict(rows.dtypes))
 
     def split(self, rows: DataFrame, by: str, tables: Mapping[str, Sequence[str]], append: bool = False) -> None:
         """Fill several tables in one pass. Column `by` names each row's table; `tables` lists their columns."""
         written = self._write(next(iter(tables)), rows, by)
-        types = dict(rows.dtypes)
         for name, columns in tables.items():
-            earlier = self._stored_folders(name) if append else []
-            added = [folder for folder in written if _partition_of(folder) == name]
-            self._tables[name] = Entry({column: types[column] for column in columns}, earlier + added)
+            if not append:
+                self._tables.pop(name, None)
+            own_folders = [folder for folder in written if _partition_of(folder) == name]
+            self._add_folders(name, dict(rows.select(*columns).dtypes), own_folders)
 
-    def upsert(self, name: str, rows: DataFrame, key: str, keep: str = "true") -> None:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], keep: str = "true") -> None:
         """Let `rows` take the place of all stored rows with the same `key`, writing only `rows`.
 
-        A row that fails the condition `keep` clears its key without being added itself.
+        A row that fails the SQL condition `keep` clears its key without being added itself.
         """
         if not self._stored_folders(name):
-            return self.replace(name, rows.where(keep))
+            self.replace(name, rows.where(keep))
+            return
         table = self._tables[name]
-        marked = rows.selectExpr("*", f"{keep} AS is_kept", f"{len(table.upserts)} AS upsert_no")
-        upserts = [*table.upserts, *self._write(name, marked)]
-        self._tables[name] = dataclasses.replace(table, key=key, upserts=upserts)
-        if len(upserts) > MAX_PENDING_UPSERTS:
+        written = self._write(name, upserts.as_batch(rows, len(table.upserts), keep))
+        self._tables[name] = dataclasses.replace(table, key=key, upserts=[*table.upserts, *written])
+        if len(table.upserts) >= MAX_UPSERTS:
             self._fold_upserts(name)
 
-    def declare(self, name: str, like: DataFrame) -> None:
-        """Start a table without rows, unless it exists."""
-        self._tables.setdefault(name, Entry(dict(like.dtypes)))
-
     def adopt(self, other: "Warehouse", *names: str) -> None:
         """Take tables from a draft or an earlier version of the same warehouse, without copying data."""
-        self._tables.update({name: other._tables[name] for name in names})
+        self._tables.update({name: other._table(name) for name in names})
 
     def commit(self) -> None:
         """Show all changes to readers at once; fails if another writer has committed in the meantime."""
-        tables = {name: dataclasses.asdict(entry) for name, entry in self._tables.items()}
-        self._manifest(self.version + 1).create_text(json.dumps({"tables": tables, "notes": self.notes}, indent=1))
+        self._series.create(self.version + 1, Manifest(self._tables, self.notes))
         self.version += 1
 
     def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -145,58 +139,60 @@ class Warehouse:
         self.commit()
         return self.read(name)
 
-    def _manifest(self, version: int) -> Location:
-        return Location(self.spark, f"{self._series}/{version:08d}.json")
-
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so a bisection finds the last without listing a long-lived stream's."""
-        present, absent = 0, 1
-        while self._manifest(absent).exists():
-            present, absent = absent, 2 * absent
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            present, absent = (middle, absent) if self._manifest(middle).exists() else (present, middle)
-        return present
+    def _table(self, name: str) -> StoredTable:
+        if name not in self:
+            raise LookupError(f"no table {name} in version {self.version} of {self.root}")
+        return self._tables[name]
 
     def _stored_folders(self, name: str) -> list[str]:
         return list(self._tables[name].folders) if name in self else []
 
-    def _latest_upserts(self, table: Entry) -> DataFrame:
-        upserts = self._scan(table.upserts, {**table.columns, "is_kept": "boolean", "upsert_no": "int"})
-        if len(table.upserts) == 1:
-            return upserts
-        latest = F.max("upsert_no").over(Window.partitionBy(table.key))
-        return upserts.withColumn("latest_no", latest).where("upsert_no = latest_no").drop("latest_no")
+    def _add_folders(self, name: str, columns: dict[str, str], added: list[str]) -> None:
+        """Extend a table. Once it has too many folders, the smaller half of them is written again as one."""
+        folders = self._stored_folders(name) + added
+        if len(folders) > MAX_APPENDS:
+            folders.sort(key=self._size)
+            smaller, larger = folders[: len(folders) // 2], folders[len(folders) // 2 :]
+            folders = larger + self._write(name, self._scan(smaller, columns))
+        self._tables[name] = StoredTable(columns, folders)
+
+    def _pending_upserts(self, table: StoredTable) -> DataFrame:
+        batches = self._scan(table.upserts, table.columns | upserts.BATCH_COLUMNS)
+        return batches if len(table.upserts) == 1 else upserts.newest_rows(batches, table.key)
 
     def _fold_upserts(self, name: str) -> None:
         """Merge the upserts with each other, and into the table only once they rival it in size."""
         table = self._tables[name]
-        if 2 * self._size(table.upserts) >= self._size(table.folders):
+        if 2 * sum(map(self._size, table.upserts)) >= sum(map(self._size, table.folders)):
             self.replace(name, self.read(name))
         else:
-            merged = self._latest_upserts(table).withColumn("upsert_no", F.lit(0))
-            self._tables[name] = dataclasses.replace(table, upserts=self._write(name, merged))
-
-    def _size(self, folders: Sequence[str]) -> int:
-        return sum(Location(self.spark, f"{self.root}/{folder}").size() for folder in folders)
+            self._tables[name] = dataclasses.replace(table, upserts=self._write(name, self._pending_upserts(table)))
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> list[str]:
+        """Write `rows` to a new folder and return it, or the folders of its partitions."""
         folder = f"{name}/write=w{uuid4().hex}"
+        # Rows that were made in Python, such as a model's terms, are few and belong in one file.
         rows = rows.coalesce(1) if rows.isLocal() else rows
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
+        rows.write.parquet(self._path(folder), partitionBy=partition_by)
         if partition_by is None:
             return [folder]
-        return [f"{folder}/{partition}" for partition in Location(self.spark, f"{self.root}/{folder}").subfolders()]
+        return [f"{folder}/{partition}" for partition in Location(self.spark, self._path(folder)).subfolders()]
 
-    def _scan(self, folders: Sequence[str], columns: Mapping[str, str], partitions_under: str | None = None) -> DataFrame:
+    def _scan(self, folders: Sequence[str], columns: Mapping[str, str], partition_root: str | None = None) -> DataFrame:
         schema = ", ".join(f"`{column}` {kind}" for column, kind in columns.items())
         if not folders:
             return local_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema)
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        if partitions_under is None:
+        paths = [self._path(folder) for folder in folders]
+        if partition_root is None:
             return reader.parquet(*paths)
-        return reader.option("basePath", f"{self.root}/{partitions_under}").parquet(*paths).select(*columns)
+        return reader.option("basePath", self._path(partition_root)).parquet(*paths).select(*columns)
+
+    def _size(self, folder: str) -> int:
+        return Location(self.spark, self._path(folder)).size()
+
+    def _path(self, folder: str) -> str:
+        return f"{self.root}/{folder}"
 
 
 def _partition_of(folder: str) -> str:

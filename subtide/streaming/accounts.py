@@ -67,7 +67,7 @@ def follow_retention(feed: Feed, as_of: date) -> DataFrame:
             curve = _moved_curve(warehouse.read(LIVE_CURVE), counted, present_customers(changed), as_of)
             writes = [
                 lambda: warehouse.replace(LIVE_CURVE, curve),
-                lambda: warehouse.upsert(APPLIED_CHANGES, changed, "customer_id"),
+                lambda: warehouse.upsert(APPLIED_CHANGES, changed, ["customer_id"]),
             ]
             in_parallel(feed.spark, writes)
 
@@ -87,7 +87,7 @@ def follow_churn_risk(feed: Feed, model: LogisticModel, as_of: date) -> DataFram
     def rescore(totals: DataFrame, how: str = "inner") -> None:
         scored = scoring.score(features.describe(active.join(totals, "customer_id", how), as_of), model, as_of)
         entries = scored.select("customer_id", "churn_risk_score", "risk_band")
-        warehouse.upsert(WATCH_LIST, entries, "customer_id", keep=f"risk_band != '{RISK_BANDS[0]}'")
+        warehouse.upsert(WATCH_LIST, entries, ["customer_id"], keep=f"risk_band != '{RISK_BANDS[0]}'")
 
     def store(batch: DataFrame) -> None:
         with staged(feed.spark, batch) as totals:

@@ -1,6 +1,6 @@
 """Running a streaming query into a warehouse, exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,7 +77,7 @@ class Feed:
         finally:
             query.stop()
 
-    def maintain(self, name: str, rows: DataFrame, key: str, keep: str = "true") -> DataFrame:
+    def maintain(self, name: str, rows: DataFrame, key: Sequence[str], keep: str = "true") -> DataFrame:
         """Keep a table equal to a streaming aggregate, writing only the keys that a batch changes."""
         self.warehouse.declare(name, rows)
         self.run(name, rows, "update", lambda batch: self.warehouse.upsert(name, batch, key, keep))

@@ -1,7 +1,6 @@
 """Streaming jobs. Each resumes from its `output_dir`; `Feed` explains `max_files` and `interval`."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,7 +38,7 @@ def stream_payment_gaps(
     feed = Feed(spark, data_dir, output_dir, max_files, interval)
     feed.pin("payment_gaps", as_of=str(as_of), max_gap_days=max_gap_days)
     gaps = payments.payment_gaps(feed.stream(REVENUE), as_of, max_gap_days)
-    return feed.maintain("payment_gaps", gaps, "customer_id", keep="gap_days IS NOT NULL")
+    return feed.maintain("payment_gaps", gaps, ["customer_id"], keep="gap_days IS NOT NULL")
 
 
 def stream_channel_spend(
@@ -50,11 +49,9 @@ def stream_channel_spend(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep marketing spend per channel current over sliding four-week periods."""
-    feed, table = Feed(spark, data_dir, output_dir, max_files, interval), "channel_period_spend"
+    feed = Feed(spark, data_dir, output_dir, max_files, interval)
     totals = marketing.period_spend(feed.stream(TOUCHES))
-    feed.warehouse.declare(table, totals)
-    feed.run(table, totals, "complete", partial(feed.warehouse.replace, table))
-    return feed.warehouse.read(table)
+    return feed.maintain("channel_period_spend", totals, ["period_start", "channel"])
 
 
 def stream_first_last_touch(
@@ -66,7 +63,7 @@ def stream_first_last_touch(
 ) -> DataFrame:
     """Keep each lead's and customer's first and last channel and their cost so far current."""
     feed = Feed(spark, data_dir, output_dir, max_files, interval)
-    return feed.maintain("journey_ends", marketing.journey_ends(feed.stream(TOUCHES)), "customer_id")
+    return feed.maintain("journey_ends", marketing.journey_ends(feed.stream(TOUCHES)), ["customer_id"])
 
 
 def stream_touch_to_signup(
@@ -89,7 +86,7 @@ def stream_current_mrr(
 ) -> DataFrame:
     """Keep every customer's current MRR and plan tier up to date."""
     feed = Feed(spark, data_dir, output_dir, max_files, interval)
-    return feed.maintain("current_mrr", accounts.current_plans(feed.stream(SUBSCRIPTIONS)), "customer_id")
+    return feed.maintain("current_mrr", accounts.current_plans(feed.stream(SUBSCRIPTIONS)), ["customer_id"])
 
 
 def stream_cohort_retention(

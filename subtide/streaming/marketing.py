@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from subtide.functions.events import touch_in_order
 from subtide.functions.numbers import money, money_or_zero, or_zero, sum_money
+from subtide.operators.copies import thin_copies
 from subtide.operators.frames import aggregate, union_all
 from subtide.operators.skew import hot_keys, salted_join
 from subtide.sources.schemas import SUBSCRIPTIONS, TOUCHES
@@ -15,13 +16,19 @@ PERIOD_DAYS = 28
 LATE_AFTER_DAYS = 7
 LOOKBACK_DAYS = 89
 
+CUSTOMER_DAY = ("customer_id", "event_date")
+
 SIGNUP_COSTS = "signup_costs"
 SIGNUP_TIMELINE = "signup_timeline"
 
 
+def _once_each(touches: DataFrame) -> DataFrame:
+    return thin_copies(touches, "touchpoint_id").dropDuplicates(["touchpoint_id"])
+
+
 def period_spend(touches: DataFrame) -> DataFrame:
     """Distinct touches and their cost per channel, in four-week periods that start on every Monday."""
-    dated = touches.where("touchpoint_date IS NOT NULL").dropDuplicates(["touchpoint_id"])
+    dated = _once_each(touches.where("touchpoint_date IS NOT NULL").drop("customer_id"))
     # Windows are counted from 1970-01-01, a Thursday.
     period = F.window(F.col("touchpoint_date").cast("timestamp_ntz"), f"{PERIOD_DAYS} days", "7 days", "4 days")
     totals = aggregate(
@@ -31,13 +38,13 @@ def period_spend(touches: DataFrame) -> DataFrame:
         total_spend=sum_money("cost"),
         late_count=f"count_if(datediff(date(recorded_at), touchpoint_date) > {LATE_AFTER_DAYS})",
     )
-    return totals.selectExpr("date(window.start) AS period_start", "channel", "touch_count", "total_spend", "late_count")
+    return totals.selectExpr("date(window.start) AS period_start", "* EXCEPT (window)")
 
 
 def journey_ends(touches: DataFrame) -> DataFrame:
     """Each id's first and last touch, and the number and cost of its distinct touches."""
     journeys = aggregate(
-        touches.where("customer_id IS NOT NULL").dropDuplicates(["touchpoint_id"]),
+        _once_each(touches.where("customer_id IS NOT NULL").drop("recorded_at")),
         ["customer_id"],
         opener=F.min(touch_in_order()),
         closer=F.max(touch_in_order()),
@@ -55,11 +62,17 @@ def journey_ends(touches: DataFrame) -> DataFrame:
     )
 
 
+def _signups_and_touches(subscriptions: DataFrame, touches: DataFrame) -> DataFrame:
+    """Both streams as one, with each row once that says whom it concerns and when."""
+    signups = subscriptions.where("event_type = 'new'").select(*CUSTOMER_DAY, "subscription_id")
+    contacts = touches.selectExpr("customer_id", "touchpoint_date AS event_date", "touchpoint_id", "cost")
+    events = union_all([thin_copies(signups, "subscription_id"), thin_copies(contacts, "touchpoint_id")])
+    return events.dropna(subset=CUSTOMER_DAY).dropDuplicates(["subscription_id", "touchpoint_id"])
+
+
 def _timeline_entries(events: DataFrame) -> DataFrame:
     """One row per signup, and one per id and day with its touches, which has no `subscription_id`."""
-    return aggregate(
-        events, ["customer_id", "event_date", "subscription_id"], touches="count(touchpoint_id)", cost=sum_money("cost")
-    )
+    return aggregate(events, [*CUSTOMER_DAY, "subscription_id"], touches="count(touchpoint_id)", cost=sum_money("cost"))
 
 
 def _signup_costs(timeline: DataFrame) -> DataFrame:
@@ -68,19 +81,21 @@ def _signup_costs(timeline: DataFrame) -> DataFrame:
     A sliding window over each id's days takes the place of a join of signups with touches, which would
     be quadratic in a busy account.
     """
-    day = ["customer_id", "event_date"]
-    days = aggregate(timeline, day, touches="sum(touches)", cost=money(F.sum("cost")), signups="count(subscription_id)")
+    days = aggregate(
+        timeline, CUSTOMER_DAY, touches="sum(touches)", cost=money(F.sum("cost")), signups="count(subscription_id)"
+    )
     before = Window.partitionBy("customer_id").orderBy(F.unix_date("event_date")).rangeBetween(-LOOKBACK_DAYS, -1)
     totals = days.select(
-        *day,
+        *CUSTOMER_DAY,
         "signups",
         or_zero(F.sum("touches").over(before)).alias("touch_count"),
         money_or_zero(F.sum("cost").over(before)).alias("touch_cost"),
         F.expr("max(if(touches > 0, event_date, NULL))").over(before).alias("last_touch_date"),
     )
-    signups = timeline.where("subscription_id IS NOT NULL").select("subscription_id", *day)
-    matched = salted_join(signups, totals.where("signups > 0"), hot_keys(signups, day), day, "subscription_id")
-    return matched.select("subscription_id", *day, "touch_count", "touch_cost", "last_touch_date")
+    signups = timeline.where("subscription_id IS NOT NULL").select("subscription_id", *CUSTOMER_DAY)
+    busy_days = hot_keys(signups, CUSTOMER_DAY)
+    matched = salted_join(signups, totals.where("signups > 0"), busy_days, CUSTOMER_DAY, "subscription_id")
+    return matched.select("subscription_id", *CUSTOMER_DAY, "touch_count", "touch_cost", "last_touch_date")
 
 
 def match_signups(feed: Feed) -> DataFrame:
@@ -89,18 +104,17 @@ def match_signups(feed: Feed) -> DataFrame:
     An outer join of two streams would need a watermark. Both are instead added to one stored timeline,
     and each batch recomputes the signups of just the ids that it mentions.
     """
-    signups = feed.stream(SUBSCRIPTIONS).where("event_type = 'new'").select("customer_id", "event_date", "subscription_id")
-    touches = feed.stream(TOUCHES).selectExpr("customer_id", "touchpoint_date AS event_date", "touchpoint_id", "cost")
-    events = union_all([signups, touches]).dropna(subset=["customer_id", "event_date"])
+    events = _signups_and_touches(feed.stream(SUBSCRIPTIONS), feed.stream(TOUCHES))
     warehouse = feed.warehouse
 
     def store(batch: DataFrame) -> None:
         added = warehouse.append(SIGNUP_TIMELINE, _timeline_entries(batch))
         mentioned = added.select("customer_id").distinct()
-        with staged(feed.spark, warehouse.read(SIGNUP_TIMELINE).join(mentioned, "customer_id", "left_semi")) as timeline:
-            warehouse.upsert(SIGNUP_COSTS, _signup_costs(timeline), "subscription_id")
+        their_entries = warehouse.read(SIGNUP_TIMELINE).join(mentioned, "customer_id", "left_semi")
+        with staged(feed.spark, their_entries) as timeline:
+            warehouse.upsert(SIGNUP_COSTS, _signup_costs(timeline), ["subscription_id"])
 
     warehouse.declare(SIGNUP_TIMELINE, _timeline_entries(events))
     warehouse.declare(SIGNUP_COSTS, _signup_costs(warehouse.read(SIGNUP_TIMELINE)))
-    feed.run(SIGNUP_COSTS, events.dropDuplicates(["subscription_id", "touchpoint_id"]), "append", store)
+    feed.run(SIGNUP_COSTS, events, "append", store)
     return warehouse.read(SIGNUP_COSTS)

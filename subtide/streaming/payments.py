@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from subtide.functions.events import is_payment
 from subtide.functions.numbers import sum_money
+from subtide.operators.copies import thin_copies
 from subtide.operators.frames import aggregate
 from subtide.operators.skew import hot_keys, salted_join
 from subtide.sources.schemas import REVENUE
@@ -20,10 +21,11 @@ MAX_GAP_DAYS = 45
 
 def ingest(feed: Feed) -> DataFrame:
     """Store each event once: complete ones with their customer's tier, others in quarantine. Returns the former."""
-    events = feed.stream(REVENUE).dropDuplicates(["event_id"])
+    events = thin_copies(feed.stream(REVENUE), "event_id").dropDuplicates(["event_id"])
     tiers = feed.crm.customers.select("customer_id", "plan_tier")
     tables = {CLEAN: [*REVENUE.columns, "plan_tier"], QUARANTINE: list(REVENUE.columns)}
-    target = F.expr(f"if(customer_id IS NULL OR event_date IS NULL OR amount IS NULL, '{QUARANTINE}', '{CLEAN}')")
+    is_complete = F.expr("customer_id IS NOT NULL AND event_date IS NOT NULL AND amount IS NOT NULL")
+    target = F.when(is_complete, CLEAN).otherwise(QUARANTINE)
 
     def store(batch: DataFrame) -> None:
         with staged(feed.spark, batch) as rows:
@@ -36,6 +38,7 @@ def ingest(feed: Feed) -> DataFrame:
 
 
 def daily_revenue(clean: DataFrame) -> DataFrame:
+    """Events and revenue in the clean table per day and tier."""
     return aggregate(clean, ["event_date", "plan_tier"], event_count="count(*)", revenue=sum_money("amount"))
 
 
