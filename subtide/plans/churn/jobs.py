@@ -52,6 +52,7 @@ def _publish_report(spark: SparkSession, output_dir: str | None, name: str, rows
 
 def train_and_score(crm: Crm, warehouse: Warehouse, as_of: date, by_plan: bool = False) -> None:
     """Write a newly trained model with its checked scores and reports; the caller commits."""
+    release.note_new_model(warehouse, as_of)
     with staged(crm.spark, _profiles(crm, as_of)) as profiles:
         release.write_scores(warehouse, profiles, crm.customers, scoring.train(profiles), as_of, by_plan)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from subtide.operators.frames import aggregate, in_parallel, union_all
 from subtide.plans.attribution import jobs as attribution
 from subtide.plans.churn import jobs as churn
-from subtide.plans.churn.release import SCORES, SCORES_BY_PLAN
+from subtide.plans.churn.release import SCORES, SCORES_BY_PLAN, note_new_model
 from subtide.plans.churn.scoring import risk_band
 from subtide.plans.economics import jobs as economics
 from subtide.plans.retention import jobs as retention
@@ -52,6 +52,7 @@ def refresh(crm: Crm, warehouse: Warehouse, as_of: date) -> None:
             draft.commit()
         return draft
 
+    note_new_model(warehouse, as_of)
     for draft in in_parallel(crm.spark, [partial(finish, step) for step in steps]):
         warehouse.adopt(draft, *draft.table_names())
     warehouse.commit()

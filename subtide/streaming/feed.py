@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtide.sources.crm import Crm
 from subtide.sources.schemas import Table
+from subtide.storage.files import Location
 from subtide.storage.warehouse import Warehouse
 
 FILES_PER_BATCH = 2_000
@@ -58,6 +59,9 @@ class Feed:
         stop, it is only read through, which Spark needs to rebuild its own state.
         """
         committed = self.warehouse.notes.setdefault("stream_batches", {})
+        checkpoint = Location(self.spark, f"{self.warehouse.root}/_checkpoints/{name}")
+        if name in committed and not checkpoint.exists():
+            raise RuntimeError(f"the checkpoint of {name} is missing, so it is unknown which files its tables hold")
 
         def commit_batch(batch: DataFrame, number: int) -> None:
             if number < committed.get(name, 0):
@@ -71,7 +75,7 @@ class Feed:
 
         writer = rows.writeStream.outputMode(mode).trigger(**self._trigger).foreachBatch(commit_batch)
         with _state_defaults(self.spark):
-            query = writer.option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{name}").start()
+            query = writer.option("checkpointLocation", checkpoint.path).start()
         try:
             query.awaitTermination()
         finally:

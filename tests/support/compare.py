@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from subtide.catalog import specifications
@@ -54,3 +55,7 @@ def assert_as_specified(result: DataFrame, name: str, folder: str) -> None:
 def keyed(rows: DataFrame, *key: str) -> dict:
     """Rows by the value of one column, or by the values of several."""
     return {row[key[0]] if len(key) == 1 else tuple(row[name] for name in key): row for row in rows.collect()}
+
+
+def by_customer(rows: DataFrame) -> pd.DataFrame:
+    return rows.toPandas().set_index("customer_id", verify_integrity=True).sort_index()

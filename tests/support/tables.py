@@ -55,15 +55,20 @@ def to_arrow(table: Table, rows: list[dict]) -> pa.Table:
     def typed(value, kind):
         return PARSERS[kind](str(value)) if kind in PARSERS and value is not None else value
 
-    columns = table.columns.items()
-    return pa.table({name: pa.array([typed(row.get(name), kind) for row in rows], ARROW_TYPES[kind]) for name, kind in columns})
+    def column(name, kind):
+        return pa.array([typed(row.get(name), kind) for row in rows], ARROW_TYPES[kind])
+
+    return pa.table({name: column(name, kind) for name, kind in table.columns.items()})
 
 
 def add_file(folder: Path | str, table: Table, rows: list[dict]) -> None:
     """Deliver one more file of a table."""
     home = Path(folder) / f"{table.name}.parquet"
     home.mkdir(parents=True, exist_ok=True)
-    pq.write_table(to_arrow(table, rows), home / f"part-{len(list(home.iterdir()))}.parquet")
+    name = f"part-{len(list(home.iterdir()))}.parquet"
+    # Spark skips names with a leading dot, so a running stream can't pick up half a file.
+    pq.write_table(to_arrow(table, rows), home / f".{name}")
+    (home / f".{name}").rename(home / name)
 
 
 def write_export(folder: Path, **tables: list[dict]) -> str:
@@ -116,10 +121,10 @@ def messy_tables(seed: int = 0, size: int = 400, hot_rows: int = 2_500) -> dict[
 
     def log(count, make):
         owners = dice.choices(list(signups), k=count) + [HOT_CUSTOMER] * hot_rows
-        numbers = dice.sample(range(-50, 3 * len(owners)), len(owners))
+        ids = dice.sample(range(-50, 3 * len(owners)), len(owners))
         days = [dice.day(signups[who]) for who in owners]
-        entries = zip(numbers, owners, days)
-        return dice.with_copies([make(n, dice.maybe(who), dice.maybe(day), dice.moment(day)) for n, who, day in entries])
+        rows = [make(n, dice.maybe(who), dice.maybe(day), dice.moment(day)) for n, who, day in zip(ids, owners, days)]
+        return dice.with_copies(rows)
 
     def any_subscription(number, who, day, recorded):
         kind = dice.choice(["new", "new", "upgrade", "downgrade", "cancellation", "Upgrade", None])
@@ -127,17 +132,21 @@ def messy_tables(seed: int = 0, size: int = 400, hot_rows: int = 2_500) -> dict[
 
     def any_touch(number, who, day, recorded):
         channel = dice.choice(CHANNELS)
-        return touch(number, who, channel, day, {"Forum": 0, "Fair": 2_000, "": None}.get(channel, dice.money()), recorded)
+        cost = {"Forum": 0, "Fair": 2_000, "": None}.get(channel, dice.money())
+        return touch(number, who, channel, day, cost, recorded)
 
     def any_payment(number, who, day, recorded):
-        return payment(number, who, day, dice.money(), dice.choice(["payment"] * 8 + ["refund", "PAYMENT", None]), recorded)
+        amount, kind = dice.money(), dice.choice(["payment"] * 8 + ["refund", "PAYMENT", None])
+        return payment(number, who, day, amount, kind, recorded)
 
     def any_update(number):
         who, changed_at = dice.choice(list(signups)), dice.moment(date(2024, 7, dice.randint(1, 4)))
-        return update(number, who, changed_at, dice.choice(["update", "update", "insert", "delete", "DELETE"]), **details(who))
+        op = dice.choice(["update", "update", "insert", "delete", "DELETE"])
+        return update(number, who, changed_at, op, **details(who))
 
+    customers = [customer(who, **details(who)) for who in signups if who == HOT_CUSTOMER or dice.random() < 0.8]
     return {
-        CUSTOMERS.name: [customer(who, **details(who)) for who in signups if who == HOT_CUSTOMER or dice.random() < 0.8],
+        CUSTOMERS.name: customers,
         SUBSCRIPTIONS.name: log(3 * size, any_subscription),
         TOUCHES.name: log(4 * size, any_touch),
         REVENUE.name: log(4 * size, any_payment),
