@@ -36,7 +36,7 @@ def specifications() -> dict[str, str]:
     """DuckDB queries over views named like the CRM tables, by the job whose default result each states."""
     files = [file for module in JOB_MODULES for file in (resources.files(module.__package__) / "sql").iterdir()]
     texts = {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
-    return {name: _standalone(name, texts) for name in sorted(texts)}
+    return {name: _standalone(name, texts) for name in jobs() if name in texts}
 
 
 def _standalone(name: str, texts: Mapping[str, str]) -> str:

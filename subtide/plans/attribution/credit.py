@@ -2,7 +2,7 @@
 
 A credit table has the columns `<rule>_customers` and `<rule>_revenue` per channel, or per finer group.
 They add up, so all reports can be rolled up from one small credit table. Only ids that have revenue
-rows give credit.
+`totals` give credit.
 """
 
 from collections.abc import Sequence
@@ -16,15 +16,14 @@ from subtide.operators.frames import aggregate, union_all
 from subtide.plans.attribution import shares
 from subtide.plans.attribution.shares import HALF_LIFE_DAYS
 from subtide.plans.economics.scorecard import channel_contacts
-from subtide.plans.economics.value import revenue_totals
 
 # The rules, and the names under which reports show them.
 MODELS = {"first": "First Touch", "last": "Last Touch", "linear": "Linear", "decay": "Time Decay"}
 SWEPT_HALF_LIVES = (3, 7, 14, 30, 60)
 
 
-def _paying_journeys(customers: DataFrame, touches: DataFrame, revenue: DataFrame, how: str = "inner") -> DataFrame:
-    days = shares.touch_days(touches, "channel").join(revenue_totals(revenue), "customer_id")
+def _paying_journeys(customers: DataFrame, touches: DataFrame, totals: DataFrame, how: str = "inner") -> DataFrame:
+    days = shares.touch_days(touches, "channel").join(totals, "customer_id")
     return shares.with_signups(days, customers, how)
 
 
@@ -46,14 +45,14 @@ def _by_model(credit: DataFrame, by: Sequence[str], covered: dict[str, str]) ->
 
 
 def full_credit(
-    customers: DataFrame, touches: DataFrame, revenue: DataFrame, half_life_days: float = HALF_LIFE_DAYS
+    customers: DataFrame, touches: DataFrame, totals: DataFrame, half_life_days: float = HALF_LIFE_DAYS
 ) -> DataFrame:
     """Credit under all four rules per channel and tier, from one pass over each log.
 
     Paying ids that are not customers are kept, with a null `is_customer`. They have no signup, and so
     no time-decay credit.
     """
-    rows = _paying_journeys(customers, touches, revenue, "left").withColumns(
+    rows = _paying_journeys(customers, touches, totals, "left").withColumns(
         {
             "first_share": shares.first_share(),
             "last_share": shares.last_share(),
@@ -64,19 +63,19 @@ def full_credit(
     return _add_up(rows, ["channel", "plan_tier", "is_customer"], list(MODELS))
 
 
-def end_credit(customers: DataFrame, touches: DataFrame, revenue: DataFrame) -> DataFrame:
+def end_credit(customers: DataFrame, touches: DataFrame, totals: DataFrame) -> DataFrame:
     """First-touch and last-touch credit from customers alone, which needs no window."""
     ends = aggregate(touches, ["customer_id"], opener=F.min(touch_in_order()), closer=F.max(touch_in_order()))
-    paying = ends.join(revenue_totals(revenue), "customer_id").join(customers, "customer_id")
+    paying = ends.join(totals, "customer_id").join(customers, "customer_id")
     rows = paying.selectExpr(
         "total_revenue", "stack(2, opener.channel, 1, 0, closer.channel, 0, 1) AS (channel, first_share, last_share)"
     )
     return _add_up(rows, ["channel"], ["first", "last"])
 
 
-def linear_credit(touches: DataFrame, revenue: DataFrame) -> DataFrame:
+def linear_credit(touches: DataFrame, totals: DataFrame) -> DataFrame:
     """Linear credit alone, which needs neither dates nor the customer table."""
-    contacts = channel_contacts(touches).join(revenue_totals(revenue), "customer_id")
+    contacts = channel_contacts(touches).join(totals, "customer_id")
     return _add_up(contacts.withColumn("linear_share", shares.linear_share()), ["channel"], ["linear"])
 
 
@@ -126,13 +125,13 @@ def return_on_spend(credit: DataFrame, touches: DataFrame) -> DataFrame:
 def decay_report(
     customers: DataFrame,
     touches: DataFrame,
-    revenue: DataFrame,
+    totals: DataFrame,
     half_life_days: float = HALF_LIFE_DAYS,
     weight_decimals: int | None = None,
 ) -> DataFrame:
     """Time-decay credit per channel, with weights optionally rounded to `weight_decimals`."""
     share = shares.decay_share(half_life_days, weight_decimals)
-    rows = _paying_journeys(customers, touches, revenue).withColumn("decay_share", share)
+    rows = _paying_journeys(customers, touches, totals).withColumn("decay_share", share)
     return _add_up(rows, ["channel"], ["decay"]).select(
         "channel",
         F.col("decay_revenue").alias("attributed_revenue"),
@@ -141,15 +140,15 @@ def decay_report(
 
 
 def half_life_sweep(
-    customers: DataFrame, touches: DataFrame, revenue: DataFrame, half_lives: Sequence[int] = SWEPT_HALF_LIVES
+    customers: DataFrame, touches: DataFrame, totals: DataFrame, half_lives: Sequence[int] = SWEPT_HALF_LIVES
 ) -> DataFrame:
     """Time-decay revenue per channel for several half-lives, which ride through the shuffles as columns."""
-    rows = _paying_journeys(customers, touches, revenue).withColumns(
+    rows = _paying_journeys(customers, touches, totals).withColumns(
         {f"share_{days}": shares.decay_share(days) for days in half_lives}
     )
-    totals = ", ".join(f"{days}, sum(share_{days} * total_revenue)" for days in half_lives)
-    swept = aggregate(rows, ["channel"], totals=f"map({totals})").selectExpr(
-        "channel", "explode(totals) AS (half_life_days, attributed_revenue)"
+    entries = ", ".join(f"{days}, sum(share_{days} * total_revenue)" for days in half_lives)
+    swept = aggregate(rows, ["channel"], by_half_life=f"map({entries})").selectExpr(
+        "channel", "explode(by_half_life) AS (half_life_days, attributed_revenue)"
     )
     share = ratio("attributed_revenue", F.sum("attributed_revenue").over(Window.partitionBy("half_life_days")))
     return swept.select("half_life_days", "channel", "attributed_revenue", share.alias("revenue_share"))

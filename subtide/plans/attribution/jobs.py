@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtide.plans.attribution import credit, journeys, markov, shares
 from subtide.plans.attribution.shares import HALF_LIFE_DAYS
+from subtide.plans.totals import revenue_totals
 from subtide.sources.crm import Crm
 from subtide.sources.schemas import CUSTOMERS, REVENUE, TOUCHES
 from subtide.storage.scratch import staged
@@ -13,9 +14,9 @@ COMPARISON = "attribution_comparison_by_plan"
 COMPARISON_VIEW = "vw_attribution_comparison"
 
 
-def write_reports(crm: Crm, warehouse: Warehouse, half_life_days: float = HALF_LIFE_DAYS) -> None:
-    """Write the comparison and its two companion reports from one pass over each log; the caller commits."""
-    with staged(crm.spark, credit.full_credit(crm.customers, crm.touches, crm.revenue, half_life_days)) as everyone:
+def write_reports(warehouse: Warehouse, crm: Crm, totals: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> None:
+    """Write the comparison and its two companion reports from one pass over each input; the caller commits."""
+    with staged(crm.spark, credit.full_credit(crm.customers, crm.touches, totals, half_life_days)) as everyone:
         of_customers = everyone.where("is_customer")
         warehouse.replace_all(
             {
@@ -34,8 +35,8 @@ def attribution_comparison_by_plan(
     The first/last-touch and linear reports are published with it, and the comparison becomes the view
     `vw_attribution_comparison`.
     """
-    warehouse = Warehouse(spark, output_dir)
-    write_reports(Crm(spark, data_dir).check_schemas(CUSTOMERS, TOUCHES, REVENUE), warehouse, half_life_days)
+    crm, warehouse = Crm(spark, data_dir).check_schemas(CUSTOMERS, TOUCHES, REVENUE), Warehouse(spark, output_dir)
+    write_reports(warehouse, crm, revenue_totals(crm.revenue), half_life_days)
     warehouse.commit()
     return warehouse.view(COMPARISON, COMPARISON_VIEW)
 
@@ -43,7 +44,8 @@ def attribution_comparison_by_plan(
 def attribution_comparison(spark: SparkSession, data_dir: str, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
     """The four attribution models side by side per channel, including paying ids that left the customer table."""
     crm = Crm(spark, data_dir)
-    return credit.comparison(credit.full_credit(crm.customers, crm.touches, crm.revenue, half_life_days), ["channel"])
+    credited = credit.full_credit(crm.customers, crm.touches, revenue_totals(crm.revenue), half_life_days)
+    return credit.comparison(credited, ["channel"])
 
 
 def attribution_return_on_spend(
@@ -51,26 +53,26 @@ def attribution_return_on_spend(
 ) -> DataFrame:
     """Each channel's credited revenue per unit of spend under all four models."""
     crm = Crm(spark, data_dir)
-    credited = credit.full_credit(crm.customers, crm.touches, crm.revenue, half_life_days)
+    credited = credit.full_credit(crm.customers, crm.touches, revenue_totals(crm.revenue), half_life_days)
     return credit.return_on_spend(credited, crm.touches)
 
 
 def first_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and their revenue credited to the channel of their first touch, and to that of their last."""
     crm = Crm(spark, data_dir)
-    return credit.first_last_report(credit.end_credit(crm.customers, crm.touches, crm.revenue))
+    return credit.first_last_report(credit.end_credit(crm.customers, crm.touches, revenue_totals(crm.revenue)))
 
 
 def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue spread evenly over each payer's touches and totalled per channel."""
     crm = Crm(spark, data_dir)
-    return credit.linear_report(credit.linear_credit(crm.touches, crm.revenue))
+    return credit.linear_report(credit.linear_credit(crm.touches, revenue_totals(crm.revenue)))
 
 
 def time_decay_attribution(spark: SparkSession, data_dir: str, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
     """Revenue credited with weights that halve for every seven days between a touch and the signup."""
     crm = Crm(spark, data_dir)
-    return credit.decay_report(crm.customers, crm.touches, crm.revenue, half_life_days)
+    return credit.decay_report(crm.customers, crm.touches, revenue_totals(crm.revenue), half_life_days)
 
 
 def time_decay_attribution_1dp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,7 @@ def time_decay_attribution_1dp(spark: SparkSession, data_dir: str) -> DataFrame:
     Touches 31 or more days before the signup weigh nothing here, so some revenue is credited nowhere.
     """
     crm = Crm(spark, data_dir)
-    return credit.decay_report(crm.customers, crm.touches, crm.revenue, weight_decimals=1)
+    return credit.decay_report(crm.customers, crm.touches, revenue_totals(crm.revenue), weight_decimals=1)
 
 
 def time_decay_half_life_sweep(
@@ -87,7 +89,7 @@ def time_decay_half_life_sweep(
 ) -> DataFrame:
     """How much each channel's time-decay credit depends on the half-life."""
     crm = Crm(spark, data_dir)
-    return credit.half_life_sweep(crm.customers, crm.touches, crm.revenue, half_lives)
+    return credit.half_life_sweep(crm.customers, crm.touches, revenue_totals(crm.revenue), half_lives)
 
 
 def touch_credits(
@@ -108,7 +110,7 @@ def conversion_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sequences of channels lead to signups and revenue."""
     crm = Crm(spark, data_dir)
-    return journeys.paths(crm.customers, crm.touches, crm.revenue)
+    return journeys.paths(crm.customers, crm.touches, revenue_totals(crm.revenue))
 
 
 def channel_funnel_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +122,7 @@ def channel_funnel_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def shapley_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers' revenue divided by Shapley value among the channels that won them together."""
     crm = Crm(spark, data_dir)
-    return journeys.shapley_values(crm.customers, crm.touches, crm.revenue)
+    return journeys.shapley_values(crm.customers, crm.touches, revenue_totals(crm.revenue))
 
 
 def channel_conversion_lift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from subtide.functions.numbers import money_or_zero
 from subtide.learning.indicators import odds_ratios
 from subtide.operators.frames import aggregate
 from subtide.plans.attribution import shares
-from subtide.plans.economics.value import revenue_totals
 from subtide.storage.scratch import materialize
 
 PATH_SEPARATOR = " > "
@@ -21,11 +20,11 @@ def named_touches(touches: DataFrame) -> DataFrame:
     return touches.where("customer_id IS NOT NULL AND channel IS NOT NULL")
 
 
-def _accounts(customers: DataFrame, revenue: DataFrame) -> DataFrame:
-    return customers.selectExpr("customer_id", "true AS converted").join(revenue_totals(revenue), "customer_id", "left")
+def _accounts(customers: DataFrame, totals: DataFrame) -> DataFrame:
+    return customers.selectExpr("customer_id", "true AS converted").join(totals, "customer_id", "left")
 
 
-def paths(customers: DataFrame, touches: DataFrame, revenue: DataFrame) -> DataFrame:
+def paths(customers: DataFrame, touches: DataFrame, totals: DataFrame) -> DataFrame:
     """Journeys, conversions and revenue per path, a journey's channels in order of first appearance.
 
     The list that is gathered per id holds each channel once, so it is no longer than the path itself.
@@ -36,7 +35,7 @@ def paths(customers: DataFrame, touches: DataFrame, revenue: DataFrame) -> DataF
     path = F.array_join(F.expr("sort_array(collect_list(struct(entry, channel))).channel"), PATH_SEPARATOR)
     journeys = aggregate(entries, ["customer_id"], path=path)
     return aggregate(
-        journeys.join(_accounts(customers, revenue), "customer_id", "left"),
+        journeys.join(_accounts(customers, totals), "customer_id", "left"),
         ["path"],
         journey_count="count(*)",
         converted_count="count(converted)",
@@ -67,14 +66,14 @@ def funnel_roles(customers: DataFrame, touches: DataFrame) -> DataFrame:
     )
 
 
-def shapley_values(customers: DataFrame, touches: DataFrame, revenue: DataFrame) -> DataFrame:
+def shapley_values(customers: DataFrame, touches: DataFrame, totals: DataFrame) -> DataFrame:
     """Exact Shapley values, where a set of channels is worth the customers that it wins without help.
 
     Each customer is a game that pays only if all their channels take part, and such a game's value is
     shared equally among them. Values add up over games, so no coalition has to be listed.
     """
     reached = named_touches(touches).select("customer_id", "channel").distinct()
-    teams = reached.join(_accounts(customers, revenue), "customer_id").withColumn(
+    teams = reached.join(_accounts(customers, totals), "customer_id").withColumn(
         "team_size", F.count("*").over(Window.partitionBy("customer_id"))
     )
     return aggregate(

@@ -1,21 +1,5 @@
-WITH paid AS (SELECT customer_id, sum(amount) AS revenue FROM revenue_events GROUP BY ALL),
-shares AS (
-    SELECT channel, revenue, customers.customer_id IS NOT NULL AS is_customer,
-           (row_number() OVER (journey ORDER BY touchpoint_date NULLS FIRST, touchpoint_id) = 1)::DOUBLE AS opens,
-           (row_number() OVER (journey ORDER BY touchpoint_date DESC, touchpoint_id DESC) = 1)::DOUBLE AS closes,
-           1 / count(*) OVER journey AS even,
-           pow(0.5, (signup_date - touchpoint_date) / 7) AS weight,
-           weight / nullif(sum(weight) OVER journey, 0) AS decayed
-    FROM marketing_touchpoints JOIN paid USING (customer_id) LEFT JOIN customers USING (customer_id)
-    WINDOW journey AS (PARTITION BY customer_id)
-),
-credited AS (
-    SELECT 'First Touch' AS attribution_model, opens AS share, * FROM shares WHERE opens = 1
-    UNION ALL SELECT 'Last Touch', closes, * FROM shares WHERE closes = 1
-    UNION ALL SELECT 'Linear', even, * FROM shares
-    UNION ALL SELECT 'Time Decay', decayed, * FROM shares WHERE is_customer
-)
+WITH paid AS (SELECT customer_id, sum(amount) AS revenue FROM revenue_events GROUP BY ALL)
 SELECT attribution_model, channel, sum(share * revenue) AS attributed_revenue,
        trunc(round(sum(share), 6))::BIGINT AS attributed_customers
-FROM credited
+FROM model_shares JOIN paid USING (customer_id)
 GROUP BY ALL

@@ -1,22 +1,16 @@
-WITH paid AS (
-    SELECT customer_id, signup_date, sum(amount) AS revenue
-    FROM revenue_events JOIN customers USING (customer_id)
-    GROUP BY ALL
+WITH spend AS (
+    SELECT channel, coalesce(sum(cost), 0)::DECIMAL(20, 2) AS total_spend,
+           if(total_spend > 0, total_spend, NULL) AS divisor
+    FROM marketing_touchpoints
+    GROUP BY channel
 ),
-shares AS (
-    SELECT channel, cost, revenue,
-           (row_number() OVER (journey ORDER BY touchpoint_date NULLS FIRST, touchpoint_id) = 1)::DOUBLE AS opens,
-           (row_number() OVER (journey ORDER BY touchpoint_date DESC, touchpoint_id DESC) = 1)::DOUBLE AS closes,
-           1 / count(*) OVER journey AS even,
-           pow(0.5, (signup_date - touchpoint_date) / 7) AS weight,
-           weight / nullif(sum(weight) OVER journey, 0) AS decayed
-    FROM marketing_touchpoints LEFT JOIN paid USING (customer_id)
-    WINDOW journey AS (PARTITION BY customer_id)
+credit AS (
+    SELECT channel, attribution_model AS model, attributed_revenue AS revenue FROM attribution_comparison_by_plan
 )
-SELECT channel, coalesce(sum(cost), 0)::DECIMAL(20, 2) AS total_spend,
-       coalesce(sum(opens * revenue), 0) / if(total_spend > 0, total_spend, NULL) AS first_touch_return,
-       coalesce(sum(closes * revenue), 0) / if(total_spend > 0, total_spend, NULL) AS last_touch_return,
-       coalesce(sum(even * revenue), 0) / if(total_spend > 0, total_spend, NULL) AS linear_return,
-       coalesce(sum(decayed * revenue), 0) / if(total_spend > 0, total_spend, NULL) AS time_decay_return
-FROM shares
-GROUP BY 1
+SELECT spend.channel, total_spend,
+       coalesce(sum(revenue) FILTER (model = 'First Touch'), 0) / divisor AS first_touch_return,
+       coalesce(sum(revenue) FILTER (model = 'Last Touch'), 0) / divisor AS last_touch_return,
+       coalesce(sum(revenue) FILTER (model = 'Linear'), 0) / divisor AS linear_return,
+       coalesce(sum(revenue) FILTER (model = 'Time Decay'), 0) / divisor AS time_decay_return
+FROM spend LEFT JOIN credit ON spend.channel IS NOT DISTINCT FROM credit.channel
+GROUP BY spend.channel, total_spend, divisor

@@ -1,10 +1,3 @@
-WITH paid AS (SELECT customer_id, sum(amount) AS revenue FROM revenue_events GROUP BY ALL),
-shares AS (
-    SELECT channel, revenue, pow(0.5, (signup_date - touchpoint_date) / 7) AS weight,
-           weight / nullif(sum(weight) OVER (PARTITION BY customer_id), 0) AS share
-    FROM marketing_touchpoints JOIN paid USING (customer_id) JOIN customers USING (customer_id)
-)
-SELECT channel, sum(share * revenue) AS attributed_revenue,
-       trunc(round(sum(share), 6))::BIGINT AS attributed_customers
-FROM shares
-GROUP BY ALL
+SELECT channel, attributed_revenue, attributed_customers
+FROM attribution_comparison
+WHERE attribution_model = 'Time Decay'

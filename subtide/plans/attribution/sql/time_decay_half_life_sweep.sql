@@ -1,14 +1,8 @@
 WITH paid AS (SELECT customer_id, sum(amount) AS revenue FROM revenue_events GROUP BY ALL),
-trials AS (
-    SELECT *, unnest([3, 7, 14, 30, 60]) AS half_life_days
-    FROM marketing_touchpoints JOIN paid USING (customer_id) JOIN customers USING (customer_id)
-),
 shares AS (
-    SELECT half_life_days, channel, revenue, pow(0.5, (signup_date - touchpoint_date) / half_life_days) AS weight,
-           weight / nullif(sum(weight) OVER (PARTITION BY half_life_days, customer_id), 0) AS share
-    FROM trials
-)
-SELECT half_life_days, channel, sum(share * revenue) AS attributed_revenue,
-       attributed_revenue / nullif(sum(attributed_revenue) OVER (PARTITION BY half_life_days), 0) AS revenue_share
-FROM shares
-GROUP BY 1, 2
+    SELECT *, weight / nullif(sum(weight) OVER (PARTITION BY customer_id, half_life_days), 0) AS share
+    FROM decay_weights JOIN paid USING (customer_id)
+),
+credit AS (SELECT half_life_days, channel, sum(share * revenue) AS attributed_revenue FROM shares GROUP BY ALL)
+SELECT *, attributed_revenue / nullif(sum(attributed_revenue) OVER (PARTITION BY half_life_days), 0) AS revenue_share
+FROM credit

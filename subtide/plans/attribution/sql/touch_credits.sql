@@ -1,14 +1,7 @@
-WITH shares AS (
-    SELECT touchpoint_id, customer_id, channel,
-           (row_number() OVER (journey ORDER BY touchpoint_date NULLS FIRST, touchpoint_id) = 1)::DOUBLE AS opens,
-           (row_number() OVER (journey ORDER BY touchpoint_date DESC, touchpoint_id DESC) = 1)::DOUBLE AS closes,
-           1 / count(*) OVER journey AS even,
-           pow(0.5, (signup_date - touchpoint_date) / 7) AS weight,
-           weight / nullif(sum(weight) OVER journey, 0) AS decayed
-    FROM marketing_touchpoints JOIN customers USING (customer_id)
-    WINDOW journey AS (PARTITION BY customer_id)
-)
-SELECT touchpoint_id, customer_id, channel, sum(opens) AS first_share, sum(closes) AS last_share,
-       sum(even) AS linear_share, sum(decayed) AS decay_share
-FROM shares
+SELECT touchpoint_id, customer_id, channel,
+       coalesce(sum(share) FILTER (attribution_model = 'First Touch'), 0) AS first_share,
+       coalesce(sum(share) FILTER (attribution_model = 'Last Touch'), 0) AS last_share,
+       sum(share) FILTER (attribution_model = 'Linear') AS linear_share,
+       sum(share) FILTER (attribution_model = 'Time Decay') AS decay_share
+FROM model_shares JOIN customers USING (customer_id)
 GROUP BY ALL

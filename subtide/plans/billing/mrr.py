@@ -29,12 +29,8 @@ MOVEMENTS = {
 
 def daily_states(subscriptions: DataFrame) -> DataFrame:
     """The row that counts for each customer and day."""
-    days = aggregate(
-        subscriptions.where(sets_mrr()),
-        ["customer_id", "event_date"],
-        latest="max_by(struct(event_type, plan_tier, mrr_amount), subscription_id)",
-    )
-    return days.select("customer_id", "event_date", "latest.*")
+    latest = {name: F.max_by(name, "subscription_id") for name in ("event_type", "plan_tier", "mrr_amount")}
+    return aggregate(subscriptions.where(sets_mrr()), ["customer_id", "event_date"], **latest)
 
 
 def in_force_on(subscriptions: DataFrame, day: date) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from subtide.functions.events import plan_number
 from subtide.functions.numbers import money_or_zero, or_zero, sum_money
 from subtide.operators.frames import aggregate, union_all
+from subtide.plans.totals import revenue_totals
 from subtide.settings import AS_OF, BILLING_DAYS, PLAN_CHANGES
 
 PREDICTORS = (
@@ -42,32 +43,29 @@ def is_holdout() -> Column:
     return fold() == 0
 
 
-def activity_events(subscriptions: DataFrame, revenue: DataFrame) -> DataFrame:
-    """Both logs as one, with the columns that `activity_measures` reads."""
-    shared = ("customer_id", "event_date", "recorded_at")
-    is_change = F.col("event_type").isin(*PLAN_CHANGES).alias("is_plan_change")
-    return union_all(
-        [
-            subscriptions.select(*shared, is_change, "mrr_amount"),
-            revenue.selectExpr(*shared, "amount", "event_date AS paid_on"),
-        ]
-    )
-
-
-def activity_measures() -> dict[str, Column | str]:
-    """The aggregates over `activity_events` from which `predictors` follow."""
+def plan_measures() -> dict[str, Column]:
+    """The activity totals that come from the subscription log."""
     return {
-        "plan_changes": "count_if(is_plan_change)",
+        "plan_changes": F.count_if(F.col("event_type").isin(*PLAN_CHANGES)),
         "mrr_total": sum_money("mrr_amount"),
-        "mrr_rows": "count(mrr_amount)",
-        "lifetime_value": sum_money("amount"),
-        "last_paid_on": "max(paid_on)",
+        "mrr_rows": F.count("mrr_amount"),
     }
 
 
-def activity(events: DataFrame) -> DataFrame:
-    """Each id's totals over `activity_events`, which may be a stream."""
-    return aggregate(events.where("customer_id IS NOT NULL"), ["customer_id"], **activity_measures())
+def payment_measures() -> dict[str, Column]:
+    """The activity totals that come from the revenue log."""
+    return {"lifetime_value": sum_money("amount"), "last_paid_on": F.max("event_date")}
+
+
+def activity(subscriptions: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Each id's totals from both logs in a single aggregation, so that the logs may be streams."""
+    events = union_all(
+        [
+            subscriptions.select("customer_id", "event_type", "mrr_amount"),
+            revenue.select("customer_id", "event_date", "amount"),
+        ]
+    )
+    return aggregate(events.where("customer_id IS NOT NULL"), ["customer_id"], **plan_measures(), **payment_measures())
 
 
 def predictors(day: Column) -> dict[str, Column]:
@@ -94,10 +92,11 @@ def describe(accounts: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def profiles(customers: DataFrame, subscriptions: DataFrame, revenue: DataFrame, as_of: date = AS_OF) -> DataFrame:
-    """Every customer's profile on `as_of`, from log rows of any date."""
-    totals = activity(activity_events(subscriptions, revenue))
-    return describe(customers.join(totals, "customer_id", "left"), as_of)
+def profiles(customers: DataFrame, subscriptions: DataFrame, totals: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """Every customer's profile on `as_of`, from subscription rows and revenue `totals` of any date."""
+    plans = aggregate(subscriptions, ["customer_id"], **plan_measures())
+    payments = totals.selectExpr("customer_id", "total_revenue AS lifetime_value", "last_payment_date AS last_paid_on")
+    return describe(customers.join(plans, "customer_id", "left").join(payments, "customer_id", "left"), as_of)
 
 
 def past_profiles(customers: DataFrame, subscriptions: DataFrame, revenue: DataFrame, day: date) -> DataFrame:
@@ -105,4 +104,4 @@ def past_profiles(customers: DataFrame, subscriptions: DataFrame, revenue: DataF
     had_churned = F.when(F.col("churn_date") > day, 0).otherwise(F.col("is_churned"))
     present = customers.where(F.col("signup_date") <= day).withColumn("is_churned", had_churned)
     is_past = F.col("event_date") <= day
-    return profiles(present, subscriptions.where(is_past), revenue.where(is_past), day)
+    return profiles(present, subscriptions.where(is_past), revenue_totals(revenue.where(is_past)), day)

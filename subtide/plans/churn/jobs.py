@@ -11,6 +11,7 @@ from subtide.plans.billing import mrr
 from subtide.plans.churn import drift, experiments, features, outreach, release, scoring, snapshots
 from subtide.plans.churn.features import LABEL, PREDICTORS
 from subtide.plans.churn.scoring import STANDING_WEIGHTS
+from subtide.plans.totals import revenue_totals
 from subtide.reporting import log_table
 from subtide.settings import AS_OF, BAND_LIMITS, HISTORY_START
 from subtide.sources.crm import Crm
@@ -26,7 +27,7 @@ SCORE_HISTORY = "churn_score_history"
 
 
 def _profiles(crm: Crm, as_of: date) -> DataFrame:
-    return features.profiles(crm.customers, crm.subscriptions, crm.revenue, as_of)
+    return features.profiles(crm.customers, crm.subscriptions, revenue_totals(crm.revenue), as_of)
 
 
 def _past_profiles(crm: Crm, day: date) -> DataFrame:
@@ -50,10 +51,10 @@ def _publish_report(spark: SparkSession, output_dir: str | None, name: str, rows
     log_table(name, Warehouse(spark, output_dir).publish(name, rows))
 
 
-def train_and_score(crm: Crm, warehouse: Warehouse, as_of: date, by_plan: bool = False) -> None:
+def train_and_score(warehouse: Warehouse, crm: Crm, totals: DataFrame, as_of: date, by_plan: bool = False) -> None:
     """Write a newly trained model with its checked scores and reports; the caller commits."""
     release.note_new_model(warehouse, as_of)
-    with staged(crm.spark, _profiles(crm, as_of)) as profiles:
+    with staged(crm.spark, features.profiles(crm.customers, crm.subscriptions, totals, as_of)) as profiles:
         release.write_scores(warehouse, profiles, crm.customers, scoring.train(profiles), as_of, by_plan)
 
 
@@ -65,8 +66,8 @@ def churn_risk_scores(
     The model, its hold-out accuracy and the customers per band are published with the scores. Nothing
     is, unless every score is complete and belongs to exactly one known customer.
     """
-    warehouse = Warehouse(spark, output_dir)
-    train_and_score(Crm(spark, data_dir).check_schemas(CUSTOMERS, SUBSCRIPTIONS, REVENUE), warehouse, as_of)
+    crm, warehouse = Crm(spark, data_dir).check_schemas(CUSTOMERS, SUBSCRIPTIONS, REVENUE), Warehouse(spark, output_dir)
+    train_and_score(warehouse, crm, revenue_totals(crm.revenue), as_of)
     warehouse.commit()
     return warehouse.view(release.SCORES).withColumn("is_holdout", features.is_holdout())
 

@@ -23,7 +23,7 @@ def month_ends(first_day: date, as_of: date) -> list[date]:
     return [day for day in days if (day + timedelta(days=1)).day == 1]
 
 
-def _by_first_snapshot(log: DataFrame, days: Sequence[date], **measures: Column | str) -> DataFrame:
+def _by_first_snapshot(log: DataFrame, days: Sequence[date], **measures: Column) -> DataFrame:
     """The `measures` per customer and first of the sorted `days` on which their rows were known."""
     is_known = (F.col("event_date") <= days[-1]) & (F.to_date("recorded_at") <= days[-1])
     known = log.where(F.col("customer_id").isNotNull() & is_known).withColumn(
@@ -45,13 +45,14 @@ def feature_snapshots(
         .where("signup_date <= snapshot_date")
         .where("churn_date IS NULL OR churn_date > snapshot_date")
     )
-    totals = _by_first_snapshot(features.activity_events(subscriptions, revenue), days, **features.activity_measures())
-    plans = _by_first_snapshot(subscriptions, days, plan="max(struct(event_date, subscription_id, plan_tier))")
+    latest_plan = F.max(F.struct("event_date", "subscription_id", "plan_tier"))
+    plans = _by_first_snapshot(subscriptions, days, plan=latest_plan, **features.plan_measures())
+    payments = _by_first_snapshot(revenue, days, **features.payment_measures())
 
     # Log totals have no signup date, and so come before the customer's own row of the same snapshot.
     in_order = Window.partitionBy("customer_id").orderBy("snapshot_date", "signup_date")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    accumulated = union_all([active, totals, plans]).withColumns(
+    accumulated = union_all([active, plans, payments]).withColumns(
         {
             **{name: F.sum(name).over(so_far) for name in ("plan_changes", "mrr_total", "mrr_rows", "lifetime_value")},
             "last_paid_on": F.max("last_paid_on").over(so_far),

@@ -5,7 +5,7 @@ of them. Drafts are named after the input files and the observation date. A run
 takes over the finished ones, and never one that was made from other input.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -19,9 +19,11 @@ from subtide.plans.churn.release import SCORES, SCORES_BY_PLAN, note_new_model
 from subtide.plans.churn.scoring import risk_band
 from subtide.plans.economics import jobs as economics
 from subtide.plans.retention import jobs as retention
+from subtide.plans.totals import revenue_totals
 from subtide.reporting import log
 from subtide.sources.crm import Crm
 from subtide.sources.schemas import CRM_TABLES
+from subtide.storage.scratch import staged
 from subtide.storage.warehouse import Warehouse
 
 # The tables behind the dashboard, all of which have a column plan_tier, and the views through which SQL reaches them.
@@ -33,28 +35,34 @@ VIEWS = {
 }
 
 
-def refresh(crm: Crm, warehouse: Warehouse, as_of: date) -> None:
-    """Run the four analyses side by side and publish their tables together."""
-    steps = {
-        "retention": partial(retention.write_reports, as_of=as_of),
-        "economics": partial(economics.write_reports, as_of=as_of),
-        "attribution": attribution.write_reports,
-        "churn": partial(churn.train_and_score, as_of=as_of, by_plan=True),
-    }
+def _finish(draft: Warehouse, write: Callable[..., None], *inputs: object, **options: object) -> Warehouse:
+    """Have `write` fill the draft, unless a stopped run has done so."""
+    if draft.version:
+        log.info("taken over from a stopped run: %s", ", ".join(draft.table_names()))
+    else:
+        write(draft, *inputs, **options)
+        draft.commit()
+    return draft
+
+
+def refresh(warehouse: Warehouse, crm: Crm, as_of: date) -> None:
+    """Run the four analyses side by side, on one pass over the revenue log, and publish their tables together."""
     run = f"{warehouse.version + 1:08d}-{as_of}-{crm.fingerprint(*CRM_TABLES)}"
 
-    def finish(step: str) -> Warehouse:
-        draft = Warehouse(crm.spark, warehouse.root, draft=f"{run}/{step}")
-        if draft.version:
-            log.info("%s: taken over from a stopped run", step)
-        else:
-            steps[step](crm, draft)
-            draft.commit()
-        return draft
+    def draft(step: str) -> Warehouse:
+        return Warehouse(crm.spark, warehouse.root, draft=f"{run}/{step}")
 
+    with staged(crm.spark, revenue_totals(crm.revenue)) as totals:
+        steps = [
+            partial(_finish, draft("churn"), churn.train_and_score, crm, totals, as_of, by_plan=True),
+            partial(_finish, draft("attribution"), attribution.write_reports, crm, totals),
+            partial(_finish, draft("economics"), economics.write_reports, crm, totals, as_of),
+            partial(_finish, draft("retention"), retention.write_reports, crm, as_of),
+        ]
+        finished = in_parallel(crm.spark, steps)
     note_new_model(warehouse, as_of)
-    for draft in in_parallel(crm.spark, [partial(finish, step) for step in steps]):
-        warehouse.adopt(draft, *draft.table_names())
+    for step in finished:
+        warehouse.adopt(step, *step.table_names())
     warehouse.commit()
 
 

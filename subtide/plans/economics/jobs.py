@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtide.plans.economics import budget, prediction, scorecard, uncertainty, value
+from subtide.plans.totals import revenue_totals
 from subtide.settings import AS_OF
 from subtide.sources.crm import Crm
 from subtide.sources.schemas import CUSTOMERS, REVENUE, TOUCHES
@@ -17,12 +18,15 @@ SCORECARD_VIEW = "vw_unit_economics"
 
 
 def _values(crm: Crm, as_of: date = AS_OF) -> DataFrame:
-    return value.lifetime_values(crm.customers, crm.revenue, as_of)
+    return value.lifetime_values(crm.customers, revenue_totals(crm.revenue), as_of)
 
 
-def write_reports(crm: Crm, warehouse: Warehouse, as_of: date) -> None:
-    """Write the scorecard and its two companion reports from one pass over each log; the caller commits."""
-    with cached(_values(crm, as_of)) as values, cached(scorecard.acquisition_cells(crm.touches, values)) as cells:
+def write_reports(warehouse: Warehouse, crm: Crm, totals: DataFrame, as_of: date) -> None:
+    """Write the scorecard and its two companion reports from one pass over each input; the caller commits."""
+    with (
+        cached(value.lifetime_values(crm.customers, totals, as_of)) as values,
+        cached(scorecard.acquisition_cells(crm.touches, values)) as cells,
+    ):
         warehouse.replace_all(
             {
                 SCORECARD: scorecard.unit_economics(cells, ["channel", "plan_tier"]),
@@ -40,8 +44,8 @@ def unit_economics_by_channel_plan(
     The monthly cost and plan value reports are published with it, and the scorecard becomes the view
     `vw_unit_economics`.
     """
-    warehouse = Warehouse(spark, output_dir)
-    write_reports(Crm(spark, data_dir).check_schemas(CUSTOMERS, TOUCHES, REVENUE), warehouse, as_of)
+    crm, warehouse = Crm(spark, data_dir).check_schemas(CUSTOMERS, TOUCHES, REVENUE), Warehouse(spark, output_dir)
+    write_reports(warehouse, crm, revenue_totals(crm.revenue), as_of)
     warehouse.commit()
     return warehouse.view(SCORECARD, SCORECARD_VIEW)
 
@@ -106,7 +110,7 @@ def account_summary(
 ) -> DataFrame:
     """Publish one row per account with its acquisition cost, current recurring revenue and revenue to date."""
     crm = Crm(spark, data_dir)
-    accounts = value.account_overview(crm.customers, crm.subscriptions, crm.touches, crm.revenue, as_of)
+    accounts = value.account_overview(crm.customers, crm.subscriptions, crm.touches, revenue_totals(crm.revenue), as_of)
     return Warehouse(spark, output_dir).publish("account_summary", accounts)
 
 

@@ -18,21 +18,9 @@ from subtide.settings import AS_OF
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
 
-def revenue_totals(revenue: DataFrame) -> DataFrame:
-    """Each id's revenue rows of any type, summed up. `total_revenue` is null if none has an amount."""
-    return aggregate(
-        revenue.where("customer_id IS NOT NULL"),
-        ["customer_id"],
-        total_revenue=sum_money("amount"),
-        payment_count="count(*)",
-        first_payment_date="min(event_date)",
-        last_payment_date="max(event_date)",
-    )
-
-
-def lifetime_values(customers: DataFrame, revenue: DataFrame, as_of: date = AS_OF) -> DataFrame:
-    """One row per customer, with or without revenue."""
-    return customers.join(revenue_totals(revenue), "customer_id", "left").select(
+def lifetime_values(customers: DataFrame, totals: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """One row per customer, with or without revenue `totals`."""
+    return customers.join(totals, "customer_id", "left").select(
         "customer_id",
         "plan_tier",
         "signup_date",
@@ -140,7 +128,7 @@ def payback_curve(customers: DataFrame, touches: DataFrame, revenue: DataFrame,
 
 
 def account_overview(
-    customers: DataFrame, subscriptions: DataFrame, touches: DataFrame, revenue: DataFrame, as_of: date = AS_OF
+    customers: DataFrame, subscriptions: DataFrame, touches: DataFrame, totals: DataFrame, as_of: date = AS_OF
 ) -> DataFrame:
     """One row per customer with what they cost, what they pay on `as_of` and what they have paid."""
     marketing = aggregate(
@@ -153,7 +141,7 @@ def account_overview(
     joined = (
         customers.join(marketing, "customer_id", "left")
         .join(mrr.in_force_on(subscriptions, as_of), "customer_id", "left")
-        .join(revenue_totals(revenue), "customer_id", "left")
+        .join(totals, "customer_id", "left")
     )
     cost, paid = money_or_zero("cost"), money_or_zero("total_revenue")
     return joined.select(

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtide.operators.frames import aggregate, in_parallel, union_all
-from subtide.plans.economics.value import revenue_totals
 from subtide.plans.loading import changes, ledgers, quality
 from subtide.plans.loading.quality import ACCEPTED
+from subtide.plans.totals import revenue_totals
 from subtide.settings import AS_OF
 from subtide.sources.crm import Crm
 from subtide.sources.schemas import CRM_TABLES, Table

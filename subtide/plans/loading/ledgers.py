@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from subtide.functions.dates import month_start
 from subtide.functions.numbers import money, money_or_zero, sum_money
 from subtide.operators.frames import aggregate, union_all
-from subtide.plans.economics.value import revenue_totals
+from subtide.plans.totals import revenue_totals
 from subtide.storage.warehouse import Warehouse
 
 TOTALS = "customer_revenue_totals"

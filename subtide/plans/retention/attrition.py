@@ -9,7 +9,6 @@ from subtide.functions.dates import month_from_number, month_number, month_numbe
 from subtide.functions.numbers import money_or_zero, percent, ratio
 from subtide.operators.frames import aggregate
 from subtide.operators.running import running_totals
-from subtide.plans.economics.value import revenue_totals
 from subtide.settings import AS_OF, PLAN_CHANGES
 
 CANCELLATION_HORIZON_DAYS = 90
@@ -85,10 +84,10 @@ def survival_curve(customers: DataFrame, as_of: date = AS_OF) -> DataFrame:
     )
 
 
-def plan_industry_cube(customers: DataFrame, revenue: DataFrame) -> DataFrame:
+def plan_industry_cube(customers: DataFrame, totals: DataFrame) -> DataFrame:
     """Churn and revenue by tier and industry, with subtotals that are rolled up from the finest cells."""
     cells = aggregate(
-        customers.join(revenue_totals(revenue), "customer_id", "left"),
+        customers.join(totals, "customer_id", "left"),
         ["plan_tier", "industry"],
         size="count(*)",
         churned="count_if(is_churned = 1)",

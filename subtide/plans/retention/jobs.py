@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from subtide.plans.retention import attrition, cohorts
+from subtide.plans.totals import revenue_totals
 from subtide.settings import AS_OF
 from subtide.sources.crm import Crm
 from subtide.sources.schemas import CUSTOMERS
@@ -14,7 +15,7 @@ CURVE = "cohort_retention_curve"
 CURVE_VIEW = "vw_cohort_retention"
 
 
-def write_reports(crm: Crm, warehouse: Warehouse, as_of: date) -> None:
+def write_reports(warehouse: Warehouse, crm: Crm, as_of: date) -> None:
     """Write the retention curve and the two reports that go with it; the caller commits."""
     warehouse.replace_all(
         {
@@ -34,7 +35,7 @@ def cohort_retention_curve(
     `vw_cohort_retention`.
     """
     warehouse = Warehouse(spark, output_dir)
-    write_reports(Crm(spark, data_dir).check_schemas(CUSTOMERS), warehouse, as_of)
+    write_reports(warehouse, Crm(spark, data_dir).check_schemas(CUSTOMERS), as_of)
     warehouse.commit()
     return warehouse.view(CURVE, CURVE_VIEW)
 
@@ -80,7 +81,7 @@ def monthly_churn_rate(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 def churn_by_plan_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn and revenue by plan tier and industry, with subtotals."""
     crm = Crm(spark, data_dir)
-    return attrition.plan_industry_cube(crm.customers, crm.revenue)
+    return attrition.plan_industry_cube(crm.customers, revenue_totals(crm.revenue))
 
 
 def churn_after_plan_change(

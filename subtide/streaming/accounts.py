@@ -82,7 +82,7 @@ def follow_churn_risk(feed: Feed, model: LogisticModel, as_of: date) -> DataFram
     """
     warehouse = feed.warehouse
     active = feed.crm.customers.where("NOT is_churned <=> 1")
-    activity = features.activity(features.activity_events(feed.stream(SUBSCRIPTIONS), feed.stream(REVENUE)))
+    activity = features.activity(feed.stream(SUBSCRIPTIONS), feed.stream(REVENUE))
 
     def rescore(totals: DataFrame, how: str = "inner") -> None:
         scored = scoring.score(features.describe(active.join(totals, "customer_id", how), as_of), model, as_of)

@@ -4,7 +4,7 @@ from itertools import count
 import pytest
 
 from subtide.session import build_session
-from tests.support.tables import messy_tables, write_export
+from tests.support.tables import extreme_tables, messy_tables, write_export
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +32,11 @@ def messy(tmp_path_factory):
     return write_export(tmp_path_factory.mktemp("messy"), **messy_tables())
 
 
+@pytest.fixture(scope="session")
+def extreme(tmp_path_factory):
+    return write_export(tmp_path_factory.mktemp("extreme"), **extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return write_export(tmp_path_factory.mktemp("empty"))

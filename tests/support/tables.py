@@ -152,3 +152,30 @@ def messy_tables(seed: int = 0, size: int = 400, hot_rows: int = 2_500) -> dict[
         REVENUE.name: log(4 * size, any_payment),
         CUSTOMER_UPDATES.name: dice.with_copies([any_update(number) for number in range(2 * size)]),
     }
+
+
+def extreme_tables() -> dict[str, list[dict]]:
+    """A few rows with the largest ids and amounts, placeholder dates, and nothing but nulls."""
+    lowest, highest, most = -(2**63), 2**63 - 1, Decimal("99999999.99")
+    cases = [
+        (lowest, lowest, "1900-01-01", most),
+        (highest, highest, "9999-12-31", -most),
+        (1, lowest, "2024-06-30", most),
+        (2, highest, "2024-06-30", Decimal("0.01")),
+        (3, 0, "1969-12-31", 0),
+        (4, None, None, None),
+    ]
+    odd_text = "it's a \"name\"\n%/=\\ " * 200
+    return {
+        CUSTOMERS.name: [
+            customer(lowest, "1900-01-01", odd_text),
+            customer(highest, "9999-12-01", churn="9999-12-31"),
+            customer(0, "2024-06-30", churn="1900-01-01"),
+            customer(1, "2023-02-28", churn="2024-02-29"),
+            {"customer_id": 2},
+        ],
+        SUBSCRIPTIONS.name: [subscription(*case) for case in cases],
+        TOUCHES.name: [touch(number, who, odd_text, day, amount) for number, who, day, amount in cases],
+        REVENUE.name: [payment(*case, recorded=case[2] or "0001-01-01") for case in cases],
+        CUSTOMER_UPDATES.name: [update(highest, lowest, "1900-01-01"), update(lowest, 1, "9999-12-31", "delete")],
+    }

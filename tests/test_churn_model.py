@@ -109,7 +109,8 @@ def test_cross_validation_picks_the_penalty_with_the_least_loss(spark, data_dir,
 
 def test_each_tier_is_scored_by_its_own_optimum(spark, data_dir, features):
     result = by_customer(jobs.churn_model_per_plan(spark, data_dir))
-    assert result.plan_tier.to_dict() == {row["customer_id"]: row["plan_tier"] for row in read_rows(data_dir, CUSTOMERS)}
+    stored_tiers = {row["customer_id"]: row["plan_tier"] for row in read_rows(data_dir, CUSTOMERS)}
+    assert result.plan_tier.to_dict() == stored_tiers
     for _, tier in result.groupby("plan_tier", dropna=False):
         members = features.loc[tier.index]
         if members.label.nunique() == 1:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from subtide.functions.numbers import sum_money, whole_part
 from subtide.learning.indicators import odds_ratios
-from subtide.operators.copies import repeat_rows, thin_copies
+from subtide.operators.copies import count_copies, repeat_rows, thin_copies
 from subtide.operators.frames import collect_bounded, local_frame
 from subtide.operators.ranks import exact_percentile
 from subtide.operators.running import running_totals
@@ -85,7 +85,13 @@ def test_running_totals_fill_the_steps_without_a_change(spark):
 def test_rows_are_repeated_across_chunks(spark):
     counts = {"none": 0, "one": 1, "a full chunk": 4, "several chunks": 9}
     repeated = repeat_rows(local_frame(spark, counts.items(), "name string, times bigint"), "times", chunk_size=4)
-    assert Counter(row.name for row in repeated.collect()) == +Counter(counts)
+    assert_same_rows(repeated.collect(), [(name, copy + 1) for name, times in counts.items() for copy in range(times)])
+
+
+def test_copies_are_counted_over_the_whole_range_of_ids(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+    rows = local_frame(spark, [(number,) for number in [*ids, *ids, -1, None, None]], "id bigint")
+    assert count_copies(rows, "id").first().surplus == len(ids) + 1
 
 
 def test_thinning_leaves_every_id_and_few_copies(spark):

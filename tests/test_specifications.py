@@ -1,16 +1,26 @@
-"""Every job that has SQL beside it returns what that SQL says."""
+"""Every job that has SQL beside it returns what that SQL says, and no job fails for lack of ordinary rows."""
+
+import inspect
+import math
 
 import pytest
 
 from subtide.catalog import jobs, specifications
 from tests.support.compare import assert_as_specified
 
+ON_TABLES = [name for name, job in jobs().items() if "data_dir" in inspect.signature(job).parameters]
+
 
+@pytest.mark.parametrize("tables", ["sample", "messy", "extreme", "empty"])
 @pytest.mark.parametrize("name", specifications())
-def test_job_agrees_with_its_sql(spark, data_dir, name):
-    assert_as_specified(jobs()[name](spark, data_dir), name, data_dir)
+def test_job_agrees_with_its_sql(spark, request, name, tables):
+    folder = request.getfixturevalue(tables)
+    assert_as_specified(jobs()[name](spark, folder), name, folder)
 
 
-@pytest.mark.parametrize("name", specifications())
-def test_job_agrees_with_its_sql_on_empty_tables(spark, empty, name):
-    assert_as_specified(jobs()[name](spark, empty), name, empty)
+@pytest.mark.parametrize("tables", ["extreme", "empty"])
+@pytest.mark.parametrize("name", sorted(ON_TABLES - specifications().keys()))
+def test_job_without_sql_gives_finite_numbers(spark, request, name, tables):
+    rows = jobs()[name](spark, request.getfixturevalue(tables)).collect()
+    assert rows or tables == "empty"
+    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))

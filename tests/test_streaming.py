@@ -44,7 +44,8 @@ def test_a_copy_that_comes_in_a_later_run_is_not_stored_again(spark, export, out
 
 def test_a_late_payment_withdraws_an_alert(spark, export, output_dir):
     folder = export(revenue_events=[payment(1, 1, "2024-04-01"), payment(2, 1, "2024-06-01")])
-    assert jobs.stream_payment_gaps(spark, folder, output_dir).collect() == [(1, date(2024, 4, 1), date(2024, 6, 1), 61)]
+    alert = (1, date(2024, 4, 1), date(2024, 6, 1), 61)
+    assert jobs.stream_payment_gaps(spark, folder, output_dir).collect() == [alert]
     add_file(folder, REVENUE, [payment(3, 1, "2024-05-01")])
     assert jobs.stream_payment_gaps(spark, folder, output_dir).collect() == []
 
@@ -60,7 +61,8 @@ def test_a_touch_may_arrive_after_its_signup(spark, export, output_dir):
 def test_a_cohort_that_loses_its_last_customer_is_dropped(spark, export, output_dir):
     moved = update(1, 1, "2024-07-02", tier="Enterprise")
     folder = export(customers=[customer(1, tier="Starter")], customer_updates=[moved])
-    assert {row.plan_tier for row in jobs.stream_cohort_retention(spark, folder, output_dir).collect()} == {"Enterprise"}
+    curve = jobs.stream_cohort_retention(spark, folder, output_dir)
+    assert {row.plan_tier for row in curve.collect()} == {"Enterprise"}
 
 
 def test_a_payment_takes_a_customer_off_the_watch_list(spark, export, output_dir):
