@@ -1,22 +1,22 @@
-"""Repeatable k-means with Spark ML."""
+"""Repeatable k-means. Each pass over the points is one aggregation.
+
+Spark ML's `KMeans` draws its start partition by partition, so its result changes with the layout of the
+input, and it can't be given a start. It also needs dozens of passes for every restart.
+"""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtide.operators.frames import aggregate, in_parallel
-from subtide.storage.scratch import cached
+from subtide.learning.seeding import starting_centres
+from subtide.operators.frames import aggregate
+
+MAX_PASSES = 100
 
-RESTARTS = 3
-ROWS_PER_TASK = 200_000
-MIN_TASKS = 4
-MAX_TASKS = 100_000
+# Clusters are settled when at most this share of the points is nearer to another centre than their own.
+MAX_MISPLACED = 0.005
 
 # Points closer than this differ by rounding only.
 SAME_POINT = 1e-12
@@ -29,65 +29,60 @@ class Clustering:
     """Clusters in the space of some columns. Each holds the points nearest to its anchor; its centre is their mean."""
 
     coordinates: Sequence[str]
-    anchors: Sequence[Point]
-    centres: Sequence[Point]
-    sizes: Sequence[int]
+    anchors: Sequence[Point] = ()
+    centres: Sequence[Point] = ()
+    sizes: Sequence[int] = ()
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add each point's `cluster`, numbered from 0, and its Euclidean `distance` from the centre."""
-        assigned = points.withColumn("cluster", _nearest(self.coordinates, self.anchors))
-        return assigned.withColumn("distance", _distances(self.coordinates, self.centres)[F.col("cluster")])
-
-
-def _distances(coordinates: Sequence[str], others: Sequence[Point]) -> Column:
-    """An array with a row's distance from each of `others`."""
-    squares = [" + ".join(f"pow({name} - ({at!r}D), 2)" for name, at in zip(coordinates, other)) for other in others]
-    return F.array(*[F.expr(f"sqrt({square})") for square in squares]).cast("array<double>")
-
-
-def _nearest(coordinates: Sequence[str], anchors: Sequence[Point]) -> Column:
-    """The position of the nearest anchor; the first, in a tie."""
-    distances = _distances(coordinates, anchors)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _gather(points: DataFrame, coordinates: Sequence[str], anchors: Sequence[Point]) -> Clustering:
-    """The clusters around `anchors`, in ascending order of these and without the empty ones."""
-    anchors = sorted(anchors, key=lambda anchor: [round(value, 9) for value in anchor])
-    cluster = _nearest(coordinates, anchors).alias("cluster")
-    found = sorted(aggregate(points, [cluster], centre=F.array(*map(F.avg, coordinates)), size="count(*)").collect())
-    return Clustering(
-        coordinates, [anchors[row.cluster] for row in found], [row.centre for row in found], [row.size for row in found]
-    )
-
-
-def _best_anchors(points: DataFrame, key: str, coordinates: Sequence[str], size: int, k: int) -> list[Point]:
-    """The centres of the best of a few seeded runs.
-
-    A seed alone doesn't make k-means repeatable, since the start is drawn partition by partition. The
-    points are therefore first laid out in a way that depends on nothing but their number and their `key`.
-    """
-    tasks = min(max(math.ceil(size / ROWS_PER_TASK), MIN_TASKS), MAX_TASKS)
-    laid_out = points.repartition(tasks, key).sortWithinPartitions(key)
-    solvers = [KMeans(k=k, seed=seed, initSteps=3, maxIter=100, tol=2e-3) for seed in range(RESTARTS)]
-    with cached(laid_out.select(array_to_vector(F.array(*coordinates)).alias("features"))) as vectors:
-        runs = in_parallel(points.sparkSession, [partial(solver.fit, vectors) for solver in solvers])
-    best = min(runs, key=lambda run: round(run.summary.trainingCost / size, 9))
-    return [centre.tolist() for centre in best.clusterCenters()]
+        assigned = points.withColumn("cluster", self._nearest(self.anchors))
+        return assigned.withColumn("distance", self._distances(self.centres)[F.col("cluster")])
+
+    def regroup(self, points: DataFrame, anchors: Sequence[Point]) -> tuple["Clustering", int]:
+        """The non-empty clusters around new `anchors`, and how many points have changed their cluster."""
+        placed = points.withColumns({"cluster": self._nearest(anchors), "before": self._nearest(self.anchors)})
+        clusters = aggregate(
+            placed,
+            ["cluster"],
+            centre=F.array(*map(F.avg, self.coordinates)),
+            size="count(*)",
+            arrivals="count_if(NOT cluster <=> before)",
+        )
+        numbers, centres, sizes, arrivals = zip(*sorted(clusters.collect()))
+        return Clustering(self.coordinates, [anchors[number] for number in numbers], centres, sizes), sum(arrivals)
+
+    def worst_served(self, points: DataFrame) -> Point | None:
+        """The point farthest from all centres; None if every point lies on one."""
+        from_nearest = F.array_min(self._distances(self.centres))
+        distance, *point = points.select(F.max(F.struct(from_nearest, *self.coordinates))).first()[0]
+        return point if distance > SAME_POINT else None
+
+    def _distances(self, others: Sequence[Point]) -> Column:
+        """An array with a row's distance from each of `others`."""
+
+        def distance(other: Point) -> Column:
+            squares = (f"pow({name} - ({value!r}D), 2)" for name, value in zip(self.coordinates, other))
+            return F.expr(f"sqrt({' + '.join(squares)})")
+
+        return F.array(*map(distance, others)).cast("array<double>")
+
+    def _nearest(self, others: Sequence[Point]) -> Column:
+        """The position of the nearest of `others`; the first, in a tie."""
+        distances = self._distances(others)
+        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def k_means(points: DataFrame, key: str, coordinates: Sequence[str], size: int, k: int) -> Clustering:
-    """Divide the `size` rows of `points` into `k` clusters, or into as many as there are different points.
-
-    Spark ML may leave clusters unused. Each of those is started at the point that is served worst.
-    """
+    """Divide `size` standardised `points` into `k` clusters, or into as many as there are different points."""
+    clustering = Clustering(coordinates)
     if not size:
-        return Clustering(coordinates, [], [], [])
-    clustering = _gather(points, coordinates, _best_anchors(points, key, coordinates, size, k))
-    while len(clustering.centres) < k:
-        from_nearest = F.array_min(_distances(coordinates, clustering.centres))
-        distance, *farthest = points.select(F.max(F.struct(from_nearest, *coordinates))).first()[0]
-        if distance < SAME_POINT:
-            break
-        clustering = _gather(points, coordinates, [*clustering.centres, farthest])
-    return clustering
+        return clustering
+    anchors = starting_centres(points, key, coordinates, size, k)
+    for _ in range(MAX_PASSES):
+        following, moved = clustering.regroup(points, anchors)
+        if moved <= MAX_MISPLACED * size and len(anchors) == len(clustering.centres):
+            return clustering
+        clustering, anchors = following, following.centres
+        if len(anchors) < k and (outlier := clustering.worst_served(points)):
+            anchors = [*anchors, outlier]
+    raise ArithmeticError(f"the clusters did not settle in {MAX_PASSES} passes")
