@@ -40,6 +40,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser that takes its subcommands, their help and their options from the job functions."""
     parser = argparse.ArgumentParser(prog="subtide", description="Subscription analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs().items():
@@ -55,6 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job and show the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
     name, cores, save, show = (options.pop(option) for option in ("job", "local", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -12,7 +12,7 @@ from subtide.plans.loading.quality import ACCEPTED
 from subtide.plans.totals import revenue_totals
 from subtide.settings import AS_OF
 from subtide.sources.crm import Crm
-from subtide.sources.schemas import CRM_TABLES, Table
+from subtide.sources.schemas import CRM_TABLES, REVENUE, Table
 from subtide.storage.warehouse import Warehouse
 
 BATCH_STARTS = (date(2024, 1, 1), date(2024, 6, 1))
@@ -95,12 +95,16 @@ def customer_ltv_incremental(
     """Bring the stored revenue totals per customer up to date with the rows recorded since the last run.
 
     The backlog is worked off in batches, with a new one starting on each of the days in `batch_starts`.
+    Files that a finished run has taken in are not read again.
     """
-    revenue, warehouse = Crm(spark, data_dir).revenue, Warehouse(spark, output_dir)
+    crm, warehouse = Crm(spark, data_dir), Warehouse(spark, output_dir)
+    files = crm.files(REVENUE)
+    has_run = ledgers.TOTALLED_FILES in warehouse
+    revenue = crm.read_changed(REVENUE, warehouse.read(ledgers.TOTALLED_FILES)) if has_run else crm.revenue
     warehouse.declare(ledgers.TOTALS, revenue_totals(revenue))
-    if end := ledgers.end_of_log(revenue):
-        for until in [*(day for day in sorted(batch_starts) if str(day) < end), end]:
-            ledgers.add_to_totals(warehouse, revenue, until)
+    for end in ledgers.batch_ends(revenue, batch_starts):
+        ledgers.add_to_totals(warehouse, revenue, end)
+    warehouse.publish(ledgers.TOTALLED_FILES, files)
     return warehouse.read(ledgers.TOTALS)
 
 

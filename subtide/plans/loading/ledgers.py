@@ -1,5 +1,6 @@
 """Stored revenue tables that take in newly recorded rows without being rebuilt."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,11 @@ from subtide.functions.dates import month_start
 from subtide.functions.numbers import money, money_or_zero, sum_money
 from subtide.operators.frames import aggregate, union_all
 from subtide.plans.totals import revenue_totals
+from subtide.storage.scratch import staged
 from subtide.storage.warehouse import Warehouse
 
 TOTALS = "customer_revenue_totals"
+TOTALLED_FILES = "totalled_revenue_files"
 BOOKS = "monthly_revenue"
 
 
@@ -19,18 +22,21 @@ def _recorded_before(moment: date | str) -> Column:
     return F.expr(f"recorded_at < TIMESTAMP_NTZ '{moment}'")
 
 
-def end_of_log(revenue: DataFrame) -> str | None:
-    """The first moment after the latest recorded row, or None if there is no row."""
-    return revenue.selectExpr("string(max(recorded_at) + INTERVAL 1 MICROSECOND)").first()[0]
+def batch_ends(revenue: DataFrame, batch_starts: Sequence[date]) -> list[str]:
+    """The moments that cut the log into batches, as text that sorts in time; the last follows the latest row."""
+    end_of_log = revenue.selectExpr("string(max(recorded_at) + INTERVAL 1 MICROSECOND)").first()[0]
+    if end_of_log is None:
+        return []
+    midnights = [f"{day} 00:00:00" for day in sorted(batch_starts)]
+    return [*(midnight for midnight in midnights if midnight < end_of_log), end_of_log]
 
 
-def add_to_totals(warehouse: Warehouse, revenue: DataFrame, until: date | str) -> None:
-    """Add the rows recorded since the last batch and before `until` to their customers' stored totals.
+def add_to_totals(warehouse: Warehouse, revenue: DataFrame, end: str) -> None:
+    """Add the rows recorded since the last batch and before `end` to their customers' stored totals.
 
     The batch's end is committed with the totals, so no row counts twice, whether a run stops or a batch
     is offered again. A batch is final: rows must not be recorded into it afterwards.
     """
-    end = f"{until} 00:00:00" if isinstance(until, date) else until
     finished = warehouse.notes.setdefault("revenue_batches", [])
     if finished and end <= finished[-1]:
         return
@@ -67,17 +73,16 @@ def close_books(warehouse: Warehouse, revenue: DataFrame, as_of: date) -> None:
         warehouse.publish(BOOKS, _entries(revenue.where(~_is_late(as_of)), as_of), partition_by="revenue_month")
 
 
-def restate_books(warehouse: Warehouse, revenue: DataFrame, as_of: date) -> list[date]:
-    """Add the late rows that the books lack, and return the months that had to be rewritten for them."""
+def restate_books(warehouse: Warehouse, revenue: DataFrame, as_of: date) -> None:
+    """Add the late rows that the books lack, writing only the months again that those belong to."""
     books = warehouse.read(BOOKS)
     late = _entries(revenue.where(_is_late(as_of)), as_of)
-    missing = late.join(books.where(_is_late(as_of)), "event_id", "left_anti")
-    months = sorted(row.revenue_month for row in missing.select("revenue_month").distinct().collect())
-    if months:
-        restated = books.where(F.col("revenue_month").isin(months)).unionByName(missing)
-        warehouse.replace_partitions(BOOKS, restated, "revenue_month")
-        warehouse.commit()
-    return months
+    with staged(warehouse.spark, late.join(books.where(_is_late(as_of)), "event_id", "left_anti")) as missing:
+        months = [row.revenue_month for row in missing.select("revenue_month").distinct().collect()]
+        if months:
+            restated = books.where(F.col("revenue_month").isin(months)).unionByName(missing)
+            warehouse.replace_partitions(BOOKS, restated, "revenue_month")
+            warehouse.commit()
 
 
 def restatement_report(books: DataFrame, as_of: date) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading the CRM tables from Parquet."""
 
 from functools import cached_property, partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,9 @@ from subtide.storage.warehouse import Warehouse
 # By default a file stream skips files that are a week older than the newest it has seen.
 NEVER_TOO_OLD = "36500d"
 
+# Spark would start a task per large file even to report its name and size.
+LISTING_TASKS = 64
+
 
 class Crm:
     """The CRM tables under `data_dir`, each read with its declared schema.
@@ -46,6 +50,7 @@ class Crm:
         return self.read(CUSTOMER_UPDATES)
 
     def read(self, table: Table) -> DataFrame:
+        """The whole table."""
         if table.name not in self._frames:
             if table.name in self._warehouse:
                 self._frames[table.name] = self._warehouse.read(table.name).select(*table.columns)
@@ -62,6 +67,7 @@ class Crm:
         return reader.parquet(f"{self.data_dir}/{{{table.name}.parquet}}")
 
     def paths(self, table: Table) -> list[str]:
+        """The files or folders that hold a table."""
         if table.name in self._warehouse:
             return self._warehouse.folders(table.name)
         return [f"{self.data_dir}/{table.name}.parquet"]
@@ -78,11 +84,21 @@ class Crm:
         in_parallel(self.spark, [partial(check, table, self.paths(table)) for table in tables])
         return self
 
+    def files(self, *tables: Table) -> DataFrame:
+        """The path, size and modification time of each file of these tables, as they are now. None is opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listed = reader.load([path for table in tables for path in self.paths(table)])
+        details = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        return listed.select(*details).coalesce(LISTING_TASKS)
+
     def fingerprint(self, *tables: Table) -> str:
-        """A value that changes whenever a file of these tables does. Only names, sizes and times are read."""
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listed = files.load([path for table in tables for path in self.paths(table)])
-        return listed.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+        """A value that changes whenever a file of these tables does."""
+        return self.files(*tables).selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").first()[0]
+
+    def read_changed(self, table: Table, known_files: DataFrame) -> DataFrame:
+        """The rows in those of a table's files that are new or have changed since `files` gave `known_files`."""
+        paths = [unquote(file.file_path) for file in self.files(table).subtract(known_files).collect()]
+        return self.spark.read.schema(table.ddl).parquet(*paths)
 
     @cached_property
     def _warehouse(self) -> Warehouse:

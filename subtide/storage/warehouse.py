@@ -66,6 +66,7 @@ class Warehouse:
         return sorted(used_before.difference(*map(self.folders, self._tables)))
 
     def read(self, name: str) -> DataFrame:
+        """A table's rows as they are now; later changes don't affect the DataFrame."""
         table = self._table(name)
         rows = self._scan(table.folders, table.columns, name if table.partition_by else None)
         return upserts.merge(rows, self._pending_upserts(table), table.key) if table.upserts else rows

@@ -44,6 +44,7 @@ class Feed:
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def stream(self, table: Table) -> DataFrame:
+        """A table as a stream, with its declared schema."""
         return self.crm.stream(table, self._max_files)
 
     def pin(self, name: str, **parameters: object) -> None:

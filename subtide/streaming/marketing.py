@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from subtide.functions.events import touch_in_order
 from subtide.functions.numbers import money, money_or_zero, or_zero, sum_money
 from subtide.operators.copies import thin_copies
-from subtide.operators.frames import aggregate, union_all
+from subtide.operators.frames import aggregate, local_frame, union_all
 from subtide.operators.skew import hot_keys, salted_join
 from subtide.sources.schemas import SUBSCRIPTIONS, TOUCHES
 from subtide.storage.scratch import staged
@@ -18,8 +18,10 @@ LOOKBACK_DAYS = 89
 
 CUSTOMER_DAY = ("customer_id", "event_date")
 
-SIGNUP_COSTS = "signup_costs"
 SIGNUP_TIMELINE = "signup_timeline"
+SIGNUP_COSTS = "signup_costs"
+SIGNUP_COST_COLUMNS = """subscription_id bigint, customer_id bigint, event_date date,
+                         touch_count bigint, touch_cost decimal(20,2), last_touch_date date"""
 
 
 def _once_each(touches: DataFrame) -> DataFrame:
@@ -71,30 +73,41 @@ def _signups_and_touches(subscriptions: DataFrame, touches: DataFrame) -> DataFr
 
 
 def _timeline_entries(events: DataFrame) -> DataFrame:
-    """One row per signup, and one per id and day with its touches, which has no `subscription_id`."""
-    return aggregate(events, [*CUSTOMER_DAY, "subscription_id"], touches="count(touchpoint_id)", cost=sum_money("cost"))
+    """One row per id and day with that day's totals and no `subscription_id`, and one more for each signup."""
+    day_and_signup = F.explode(F.array_distinct(F.array(F.lit(None), "subscription_id")))
+    return aggregate(
+        events.withColumn("subscription_id", day_and_signup),
+        [*CUSTOMER_DAY, "subscription_id"],
+        signups="count_if(touchpoint_id IS NULL)",
+        touches="count(touchpoint_id)",
+        cost=sum_money("cost"),
+    )
 
 
-def _signup_costs(timeline: DataFrame) -> DataFrame:
-    """Each signup with the touches of the days before it.
+def _signup_days(timeline: DataFrame, added: DataFrame) -> DataFrame:
+    """The days with signups of the ids in `added`, each with the touches of the days before it.
 
     A sliding window over each id's days takes the place of a join of signups with touches, which would
     be quadratic in a busy account.
     """
-    days = aggregate(
-        timeline, CUSTOMER_DAY, touches="sum(touches)", cost=money(F.sum("cost")), signups="count(subscription_id)"
-    )
+    mentioned = added.select("customer_id").distinct()
+    entries = timeline.where("subscription_id IS NULL").join(mentioned, "customer_id", "left_semi")
+    days = aggregate(entries, CUSTOMER_DAY, signups="sum(signups)", touches="sum(touches)", cost=money(F.sum("cost")))
     before = Window.partitionBy("customer_id").orderBy(F.unix_date("event_date")).rangeBetween(-LOOKBACK_DAYS, -1)
-    totals = days.select(
+    return days.select(
         *CUSTOMER_DAY,
         "signups",
         or_zero(F.sum("touches").over(before)).alias("touch_count"),
         money_or_zero(F.sum("cost").over(before)).alias("touch_cost"),
         F.expr("max(if(touches > 0, event_date, NULL))").over(before).alias("last_touch_date"),
-    )
+    ).where("signups > 0")
+
+
+def _signup_costs(timeline: DataFrame, signup_days: DataFrame) -> DataFrame:
+    """Each signup on one of the `signup_days`, with that day's figures."""
     signups = timeline.where("subscription_id IS NOT NULL").select("subscription_id", *CUSTOMER_DAY)
-    busy_days = hot_keys(signups, CUSTOMER_DAY)
-    matched = salted_join(signups, totals.where("signups > 0"), busy_days, CUSTOMER_DAY, "subscription_id")
+    busy_days = hot_keys(signup_days, CUSTOMER_DAY, size="sum(signups)")
+    matched = salted_join(signups, signup_days, busy_days, CUSTOMER_DAY, "subscription_id")
     return matched.select("subscription_id", *CUSTOMER_DAY, "touch_count", "touch_cost", "last_touch_date")
 
 
@@ -109,12 +122,10 @@ def match_signups(feed: Feed) -> DataFrame:
 
     def store(batch: DataFrame) -> None:
         added = warehouse.append(SIGNUP_TIMELINE, _timeline_entries(batch))
-        mentioned = added.select("customer_id").distinct()
-        their_entries = warehouse.read(SIGNUP_TIMELINE).join(mentioned, "customer_id", "left_semi")
-        with staged(feed.spark, their_entries) as timeline:
-            warehouse.upsert(SIGNUP_COSTS, _signup_costs(timeline), ["subscription_id"])
+        timeline = warehouse.read(SIGNUP_TIMELINE)
+        with staged(feed.spark, _signup_days(timeline, added)) as signup_days:
+            warehouse.upsert(SIGNUP_COSTS, _signup_costs(timeline, signup_days), ["subscription_id"])
 
-    warehouse.declare(SIGNUP_TIMELINE, _timeline_entries(events))
-    warehouse.declare(SIGNUP_COSTS, _signup_costs(warehouse.read(SIGNUP_TIMELINE)))
+    warehouse.declare(SIGNUP_COSTS, local_frame(feed.spark, [], SIGNUP_COST_COLUMNS))
     feed.run(SIGNUP_COSTS, events, "append", store)
     return warehouse.read(SIGNUP_COSTS)

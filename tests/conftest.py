@@ -51,9 +51,9 @@ def data_dir(request):
 def export(tmp_path):
     """Write the given tables as a new export and return its folder."""
     numbers = count()
-    return lambda **tables: write_export(tmp_path / f"export-{next(numbers)}", **tables)
+    return lambda **tables: write_export(tmp_path / f"export {next(numbers)}", **tables)
 
 
 @pytest.fixture
 def output_dir(tmp_path):
-    return str(tmp_path / "output")
+    return str(tmp_path / "output folder")

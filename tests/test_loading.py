@@ -10,6 +10,7 @@ import pytest
 
 from subtide.plans.loading import changes, jobs, ledgers
 from subtide.plans.retention.jobs import churn_by_plan_industry
+from subtide.sources.crm import Crm
 from subtide.sources.schemas import CRM_TABLES, LOGS, REVENUE, SchemaError
 from subtide.storage.warehouse import Warehouse
 from tests.support.compare import assert_as_specified, assert_same_rows
@@ -98,12 +99,15 @@ def test_a_stopped_merge_shows_no_change(spark, export, output_dir):
     assert jobs.customer_upsert(spark, folder, output_dir).count() == 0
 
 
-def test_totals_resume_after_a_stop_and_ignore_repeated_batches(spark, messy, output_dir):
+def test_totals_resume_after_a_stop_and_ignore_repeated_batches(spark, messy, export, output_dir):
     with stop_at(Warehouse, "commit", call=2):
         jobs.customer_ltv_incremental(spark, messy, output_dir)
     assert_as_specified(jobs.customer_ltv_incremental(spark, messy, output_dir), "customer_ltv_incremental", messy)
-    jobs.customer_ltv_incremental(spark, messy, output_dir)
-    assert Warehouse(spark, output_dir).version == 3
+    stored = Warehouse(spark, output_dir).folders(ledgers.TOTALS)
+    for folder in (messy, export(**messy_tables())):
+        jobs.customer_ltv_incremental(spark, folder, output_dir)
+        warehouse = Warehouse(spark, output_dir)
+        assert warehouse.folders(ledgers.TOTALS) == stored and len(warehouse.notes["revenue_batches"]) == 3
 
 
 def test_totals_take_in_rows_recorded_since_the_last_run(spark, export, output_dir):
@@ -116,6 +120,16 @@ def test_totals_take_in_rows_recorded_since_the_last_run(spark, export, output_d
     )
 
 
+def test_only_new_and_rewritten_files_count_as_changed(spark, export):
+    folder = export(revenue_events=[payment(1, 1, None)])
+    add_file(folder, REVENUE, [payment(2, 1, None)])
+    known_files = Crm(spark, folder).files(REVENUE)
+    add_file(folder, REVENUE, [payment(3, 1, None)])
+    rewritten = to_arrow(REVENUE, [payment(1, 1, None), payment(4, 1, None)])
+    pq.write_table(rewritten, f"{folder}/revenue_events.parquet/part-0.parquet")
+    assert {row.event_id for row in Crm(spark, folder).read_changed(REVENUE, known_files).collect()} == {1, 3, 4}
+
+
 def test_restating_rewrites_only_months_with_late_rows_and_only_once(spark, export, output_dir):
     late = payment(3, 1, "2024-02-10", 7, recorded="2024-07-01")
     folder = export(revenue_events=[payment(1, 1, "2024-01-10"), payment(2, 1, "2024-02-10"), late, late])
