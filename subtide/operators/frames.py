@@ -40,6 +40,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def in_parallel(spark: SparkSession, actions: Sequence[Callable]) -> list:
     """Run independent actions at the same time, in the caller's job group, and return their results."""
-    inherit = inheritable_thread_target(spark)
+    # Each thread needs its own copy of the caller's properties, since a running query keeps its settings in them.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        return [future.result() for future in [pool.submit(inherit(action)) for action in actions]]
+        return [future.result() for future in [pool.submit(target) for target in targets]]

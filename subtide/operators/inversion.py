@@ -1,0 +1,72 @@
+"""Chosen entries of the inverse of a sparse matrix (Erisman and Tinney, 1975).
+
+A matrix is a DataFrame of cells `i`, `j`, `value`, whose rows and columns are named by the same states.
+It has to be diagonally dominant, as that of a Markov chain is, and so needs no pivoting.
+
+A small matrix is inverted in memory. Of a larger one, Spark first eliminates the states with the fewest
+links, and afterwards works out their entries from those of their neighbours. That is exact for any
+matrix, and quick if a long tail of rare states is what makes it large.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from subtide.operators.frames import aggregate, union_all
+from subtide.storage.scratch import materialize
+
+# The most states and cells that are inverted in memory.
+MAX_DENSE_STATES = 4_000
+MAX_DENSE_CELLS = 4_000_000
+
+
+def _invert_densely(cells: pa.Table) -> pa.Table:
+    states = cells["i"].unique()
+    i, j = (pc.index_in(cells[name], states).to_numpy() for name in ("i", "j"))
+    matrix = np.zeros((len(states), len(states)))
+    matrix[i, j] = cells["value"].to_numpy()
+    return cells.append_column("inverse", pa.array(np.linalg.inv(matrix)[j, i]))
+
+
+def _pivots(cells: DataFrame) -> DataFrame:
+    """Each `state` that has fewer links than all its neighbours, with its `diagonal`. No two of them are linked."""
+    links = cells.where("i != j").selectExpr("stack(2, i, j, j, i) AS (state, neighbour)")
+    ranks = aggregate(links, ["state"], rank="struct(count(*), xxhash64(state), state)")
+    compared = links.join(ranks, "state").join(ranks.toDF("neighbour", "neighbour_rank"), "neighbour")
+    diagonal = cells.where("i = j").selectExpr("i AS state", "value AS diagonal")
+    return diagonal.join(compared.where("rank > neighbour_rank").select("state").distinct(), "state", "left_anti")
+
+
+def _detours(cells: DataFrame, pivots: DataFrame) -> DataFrame:
+    """The ways from `i` through a pivot `state` to `j`, with both links relative to the pivot's `diagonal`."""
+    links = cells.where("i != j")
+    ways = pivots.join(links.toDF("i", "state", "entering"), "state").join(links.toDF("state", "j", "leaving"), "state")
+    return ways.withColumns({link: ways[link] / ways["diagonal"] for link in ("entering", "leaving")})
+
+
+def with_inverse(cells: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+    """Add to each cell (i, j) the entry (j, i) of the `inverse`. Cells with value 0 ask for further entries."""
+    cells = cells.select("i", "j", "value")
+    head = cells.limit(MAX_DENSE_CELLS + 1).toArrow()
+    if len(head) <= MAX_DENSE_CELLS and len(head["i"].unique()) <= max_dense_states:
+        return cells.sparkSession.createDataFrame(_invert_densely(head))
+
+    cells = materialize(cells)
+    pivots = materialize(_pivots(cells))
+    detours = _detours(cells, pivots)
+    remaining = cells
+    for end in ("i", "j"):
+        remaining = remaining.join(pivots.selectExpr(f"state AS {end}"), end, "left_anti")
+    shortcuts = detours.selectExpr("i", "j", "-entering * diagonal * leaving AS value")
+    reduced = aggregate(union_all([remaining, shortcuts]), ["i", "j"], value="sum(value)")
+    solved = with_inverse(reduced, max_dense_states).drop("value")
+
+    around_pivots = detours.join(solved, ["i", "j"]).selectExpr(
+        """stack(3, i, state, -leaving * inverse,
+                    state, j, -entering * inverse,
+                    state, state, entering * leaving * inverse) AS (i, j, inverse)"""
+    )
+    terms = [cells, solved, around_pivots, pivots.selectExpr("state AS i", "state AS j", "1 / diagonal AS inverse")]
+    summed = aggregate(union_all(terms), ["i", "j"], value="sum(value)", inverse="coalesce(sum(inverse), 0)")
+    return materialize(summed.where("value IS NOT NULL"))

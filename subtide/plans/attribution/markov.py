@@ -1,67 +1,79 @@
 """Attribution by removal effect in a first-order Markov chain over channels.
 
 See Anderl et al., "Mapping the customer journey", 2016. Spark reduces the touch log to counts of moves
-between channels. The chain has one state per channel however large the log is, and is solved exactly.
+between channels, so the chain has one state per channel however large the log is.
+
+Removing a channel loses exactly the signups that pass through it. With N the chain's fundamental matrix,
+their chance is N[start, channel] / N[channel, channel] * N[channel, won]. One inversion thus gives the
+effects of all channels.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from subtide.operators.frames import collect_bounded, local_frame, union_all
+from subtide.functions.numbers import ratio
+from subtide.operators.frames import aggregate, union_all
+from subtide.operators.inversion import with_inverse
 from subtide.operators.sequences import count_steps
 from subtide.plans.attribution.journeys import named_touches
 
-MAX_CHANNELS = 4_000
-MAX_MOVES = 2_000_000
 AFTER_ALL_DAYS = 2**31 - 1
-REPORT_COLUMNS = "channel string, removal_effect double, attribution_share double, attributed_customers double"
 
 
 def channel_moves(customers: DataFrame, touches: DataFrame) -> DataFrame:
-    """The number of `steps` from `source` to `target`. A null source is the start, a null target a signup.
+    """The number of `steps` from `source` to `target`. States are 'start', 'won', and '#' followed by a channel.
 
     A customer's signup is appended to their touches as one more event, which spares a join. Journeys
     that enter a channel and never leave it were lost there.
     """
-    events = union_all(
-        [
-            named_touches(touches).selectExpr(
-                "customer_id", "unix_date(touchpoint_date) AS day", "touchpoint_id", "struct(channel) AS state"
-            ),
-            customers.selectExpr("customer_id", f"{AFTER_ALL_DAYS} AS day", "struct(string(NULL) AS channel) AS state"),
-        ]
+    contacts = named_touches(touches).selectExpr(
+        "customer_id", "unix_date(touchpoint_date) AS day", "touchpoint_id", "'#' || channel AS state"
     )
-    steps = count_steps(events, "customer_id", "day", "touchpoint_id", "state")
-    moves = steps.selectExpr("previous.channel AS source", "state.channel AS target", "steps")
-    return moves.where("source IS NOT NULL OR target IS NOT NULL")
+    signups = customers.selectExpr("customer_id", f"{AFTER_ALL_DAYS} AS day", "'won' AS state")
+    steps = count_steps(union_all([contacts, signups]), "customer_id", "day", "touchpoint_id", "state")
+    moves = steps.selectExpr("coalesce(previous, 'start') AS source", "state AS target", "steps")
+    return moves.where("source != 'start' OR target != 'won'")
 
 
-def _removal_effects(moves: list[Row], channels: list[str]) -> np.ndarray:
-    """The share of signups that pass through each channel, all from one fundamental matrix.
+def _flow_matrix(moves: DataFrame) -> DataFrame:
+    """The entries into each state on the diagonal, less the moves, with zeros that ask for the entries of N.
 
-    Removing a channel loses the chance of ever reaching it times the chance of signing up from there.
+    Counts in the place of chances only scale the columns of N, which cancels out of the effects.
     """
-    position = {channel: index for index, channel in enumerate([*channels, None])}
-    counts = np.zeros((len(position), len(position)))
-    for move in moves:
-        counts[position[move.source], position[move.target]] += move.steps
-    entries = counts[:, :-1].sum(axis=0)
-    opening = counts[-1, :-1] / counts[-1].sum()
-    visits = np.linalg.inv(np.eye(len(channels)) - counts[:-1, :-1] / entries[:, None])
-    signup_chance = visits @ (counts[:-1, -1] / entries)
-    reach_chance = opening @ visits / visits.diagonal()
-    return reach_chance * signup_chance / (opening @ signup_chance)
+    cells = moves.selectExpr(
+        """stack(6, source, target, -steps,
+                    target, target, steps,
+                    'start', 'start', if(source = 'start', steps, 0),
+                    target, 'start', 0L,
+                    'won', target, 0L,
+                    'won', 'won', 1L) AS (i, j, value)"""
+    )
+    return aggregate(cells, ["i", "j"], value="double(sum(value))")
 
 
 def removal_attribution(customers: DataFrame, touches: DataFrame) -> DataFrame:
     """Each channel's removal effect, and its share of the signups in proportion; null if there are none."""
-    moves = collect_bounded(channel_moves(customers, touches), MAX_MOVES, "kinds of move between channels")
-    channels = sorted({move.target for move in moves} - {None})
-    if len(channels) > MAX_CHANNELS:
-        raise ValueError(f"more than {MAX_CHANNELS:,} channels")
-    signups = sum(move.steps for move in moves if move.target is None)
-    if not signups:
-        return local_frame(touches.sparkSession, [(channel, None, None, None) for channel in channels], REPORT_COLUMNS)
-    effects = _removal_effects(moves, channels)
-    credit = effects / effects.sum()
-    return local_frame(touches.sparkSession, zip(channels, effects, credit, credit * signups), REPORT_COLUMNS)
+    states = aggregate(
+        with_inverse(_flow_matrix(channel_moves(customers, touches))),
+        [F.expr("if(i = 'won', j, i) AS state")],
+        signups="-sum(value) FILTER (WHERE i != j AND j = 'won')",
+        passing="""max(inverse) FILTER (WHERE i != 'won' AND j = 'start')
+                   / max(inverse) FILTER (WHERE i = j)
+                   * max(inverse) FILTER (WHERE i = 'won')""",
+    )
+    is_channel = F.col("state").startswith("#")
+    totals = aggregate(
+        states,
+        [],
+        signups="sum(signups)",
+        passing_start="max(passing) FILTER (WHERE state = 'start')",
+        passing_channels=F.sum(F.when(is_channel, F.col("passing"))),
+    )
+    overall = totals.where("signups > 0").select(F.struct("*")).scalar()
+    share = ratio("passing", overall["passing_channels"])
+    return states.where(is_channel).select(
+        F.expr("substr(state, 2) AS channel"),
+        ratio("passing", overall["passing_start"]).alias("removal_effect"),
+        share.alias("attribution_share"),
+        (share * overall["signups"]).alias("attributed_customers"),
+    )

@@ -74,6 +74,14 @@ def open_views(warehouse: Warehouse, tiers: Sequence[str] = ()) -> None:
             (rows.where(F.col("plan_tier").isin(*tiers)) if tiers else rows).createOrReplaceTempView(view)
 
 
+def register_views(warehouse: Warehouse, database: str) -> None:
+    """Point lasting `VIEWS` in a database of the session's catalog at the published tables, one after another."""
+    for name, view in VIEWS.items():
+        if name in warehouse:
+            (folder,) = warehouse.folders(name)
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS SELECT * FROM parquet.`{folder}`")
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows and one checkable sum per data set and tier. For scores, that counts the properly banded ones."""
     score = F.col("churn_risk_score")

@@ -14,6 +14,10 @@ class Location:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def absolute(self) -> str:
+        """The path in a form that means the same in any session and working directory."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 

@@ -40,7 +40,7 @@ class ManifestSeries:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
 
     def read(self, version: int) -> Manifest:
         if version == 0:
@@ -63,4 +63,4 @@ class ManifestSeries:
         return present
 
     def _file(self, version: int) -> Location:
-        return Location(self._spark, f"{self._folder}/{version:08d}.json")
+        return Location(self._spark, f"{self.folder}/{version:08d}.json")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtide.operators import upserts
 from subtide.operators.frames import in_parallel, local_frame
+from subtide.reporting import log
 from subtide.storage.files import Location
 from subtide.storage.manifests import Manifest, ManifestSeries, StoredTable
 from subtide.storage.scratch import session_folder
@@ -38,7 +39,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None, version: int | None = None, draft: str | None = None):
         self.spark = spark
-        self.root = (root or session_folder(spark)).rstrip("/")
+        self.root = Location(spark, root or session_folder(spark)).absolute()
         self._series = ManifestSeries(spark, self._path(f"_drafts/{draft}" if draft else "_manifests"))
         self.version = self._series.latest_version() if version is None else version
         manifest = self._series.read(self.version)
@@ -133,6 +134,7 @@ class Warehouse:
         """Show all changes to readers at once; fails if another writer has committed in the meantime."""
         self._series.create(self.version + 1, Manifest(self._tables, self.notes))
         self.version += 1
+        log.info("%s, version %d: %s", self._series.folder, self.version, ", ".join(self.table_names()))
 
     def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace one table, commit, and return the stored rows."""

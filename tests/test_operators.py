@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
+from functools import partial
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -11,7 +13,8 @@ from pyspark.sql import functions as F
 from subtide.functions.numbers import sum_money, whole_part
 from subtide.learning.indicators import odds_ratios
 from subtide.operators.copies import count_copies, repeat_rows, thin_copies
-from subtide.operators.frames import collect_bounded, local_frame
+from subtide.operators.frames import collect_bounded, in_parallel, local_frame
+from subtide.operators.inversion import with_inverse
 from subtide.operators.ranks import exact_percentile
 from subtide.operators.running import running_totals
 from subtide.operators.sequences import count_steps
@@ -106,6 +109,28 @@ def test_a_summary_beyond_its_bound_is_an_error_rather_than_cut_short(spark):
         collect_bounded(spark.range(4), 3, "things")
 
 
+def test_actions_run_side_by_side_without_sharing_their_properties(spark):
+    both_have_written = Barrier(2, timeout=60)
+
+    def action(name):
+        spark.sparkContext.setLocalProperty("action", name)
+        both_have_written.wait()
+        return spark.sparkContext.getLocalProperty("action")
+
+    assert in_parallel(spark, [partial(action, "left"), partial(action, "right")]) == ["left", "right"]
+
+
+@pytest.mark.parametrize("max_dense_states", [100, 12], ids=["in memory", "by elimination"])
+def test_chosen_entries_of_the_inverse(spark, max_dense_states):
+    dice = np.random.default_rng(0)
+    is_linked = dice.random((40, 40)) < 0.05
+    matrix = -1.0 * is_linked * dice.integers(0, 5, (40, 40))
+    matrix += np.diag(1 - matrix.sum(axis=1))
+    cells = [(i, j, matrix[i, j]) for i, j in np.argwhere(is_linked | np.eye(40, dtype=bool)).tolist()]
+    found = with_inverse(local_frame(spark, cells, "i int, j int, value double"), max_dense_states)
+    assert_same_rows(found.collect(), [(i, j, value, np.linalg.inv(matrix)[j, i]) for i, j, value in cells])
+
+
 def test_money_sums_are_exact_over_the_whole_range_of_amounts(spark):
     amounts = spark.range(200_000).selectExpr("cast(xxhash64(id) % 10000000000 * 0.01 AS decimal(10,2)) AS amount")
     fast, plain = amounts.agg(sum_money("amount"), F.sum("amount")).first()
