@@ -27,7 +27,7 @@ def _dense_weights(examples: DataFrame, names: Sequence[str], size: int, positiv
 
 def _sparse_weights(examples: DataFrame, names: Sequence[str], size: int) -> Sequence[float]:
     encoder = CountVectorizerModel.from_vocabulary(list(names), inputCol="names", outputCol="features")
-    solver = penalised_solver(size, tolerance=1e-12).setWeightCol("copies")
+    solver = penalised_solver(size, tolerance=1e-9).setWeightCol("copies")
     return solver.fit(encoder.transform(examples)).coefficients.toArray().tolist()
 
 

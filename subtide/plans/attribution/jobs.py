@@ -96,7 +96,7 @@ def touch_credits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, half_life_days: float = HALF_LIFE_DAYS
 ) -> DataFrame:
     """Publish every touch's share of its customer under the four models, for tracing channel totals."""
-    crm = Crm(spark, data_dir)
+    crm = Crm(spark, data_dir).check_schemas(CUSTOMERS, TOUCHES)
     credits = shares.touch_shares(crm.customers, crm.touches, half_life_days)
     return Warehouse(spark, output_dir).publish("touch_credits", credits)
 

@@ -26,6 +26,10 @@ QUARTER_END = date(2024, 3, 31)
 SCORE_HISTORY = "churn_score_history"
 
 
+def _checked_crm(spark: SparkSession, data_dir: str) -> Crm:
+    return Crm(spark, data_dir).check_schemas(CUSTOMERS, SUBSCRIPTIONS, REVENUE)
+
+
 def _profiles(crm: Crm, as_of: date) -> DataFrame:
     return features.profiles(crm.customers, crm.subscriptions, revenue_totals(crm.revenue), as_of)
 
@@ -35,7 +39,7 @@ def _past_profiles(crm: Crm, day: date) -> DataFrame:
 
 
 def _stored_profiles(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    return materialize(_profiles(Crm(spark, data_dir), as_of))
+    return materialize(_profiles(_checked_crm(spark, data_dir), as_of))
 
 
 def _freshly_scored(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
@@ -66,7 +70,7 @@ def churn_risk_scores(
     The model, its hold-out accuracy and the customers per band are published with the scores. Nothing
     is, unless every score is complete and belongs to exactly one known customer.
     """
-    crm, warehouse = Crm(spark, data_dir).check_schemas(CUSTOMERS, SUBSCRIPTIONS, REVENUE), Warehouse(spark, output_dir)
+    crm, warehouse = _checked_crm(spark, data_dir), Warehouse(spark, output_dir)
     train_and_score(warehouse, crm, revenue_totals(crm.revenue), as_of)
     warehouse.commit()
     return warehouse.view(release.SCORES).withColumn("is_holdout", features.is_holdout())
@@ -79,7 +83,7 @@ def write_risk_scores(
 
     Until a model has been published in `output_dir`, the standing weights are used.
     """
-    crm, warehouse = Crm(spark, data_dir).check_schemas(CUSTOMERS, SUBSCRIPTIONS, REVENUE), Warehouse(spark, output_dir)
+    crm, warehouse = _checked_crm(spark, data_dir), Warehouse(spark, output_dir)
     model = release.model_in_use(warehouse) or scoring.fixed_model()
     with staged(spark, _profiles(crm, as_of)) as profiles:
         release.write_scores(warehouse, profiles, crm.customers, model, as_of)
@@ -137,7 +141,7 @@ def churn_model_coefficients(
 
     `LogisticModel.from_frame` turns the stored table back into a model that can score.
     """
-    with staged(spark, _profiles(Crm(spark, data_dir), as_of)) as profiles:
+    with staged(spark, _profiles(_checked_crm(spark, data_dir), as_of)) as profiles:
         model = fit_precisely(profiles, PREDICTORS, LABEL)
     stored = Warehouse(spark, output_dir).publish("churn_model_coefficients", model.to_frame(spark))
     return stored.select("term", "mean", "deviation", "odds_ratio")
@@ -181,7 +185,7 @@ def risk_band_migration(
 
     The scores go to a history table, in which all other days stay as they are.
     """
-    crm, warehouse, model = Crm(spark, data_dir), Warehouse(spark, output_dir), scoring.fixed_model(weights)
+    crm, warehouse, model = _checked_crm(spark, data_dir), Warehouse(spark, output_dir), scoring.fixed_model(weights)
     days = sorted({earlier, as_of})
     scores = union_all(scoring.score(_past_profiles(crm, day), model, day) for day in days)
     warehouse.replace_partitions(SCORE_HISTORY, scores.select(*RISK_SCORES.columns), "scored_date", emptied=days)
@@ -197,7 +201,7 @@ def churn_feature_snapshots(
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Publish the predictors as they were known at each month end, with the churn of the next 90 days."""
-    crm = Crm(spark, data_dir)
+    crm = _checked_crm(spark, data_dir)
     days = snapshots.month_ends(first_day, as_of)
     rows = snapshots.feature_snapshots(crm.customers, crm.subscriptions, crm.revenue, days)
     return Warehouse(spark, output_dir).publish("churn_feature_snapshots", rows, partition_by="snapshot_date")
@@ -223,7 +227,7 @@ def churn_model_backtest(
 
     How well the probabilities rank the churn that followed is published as `churn_backtest_quality`.
     """
-    crm = Crm(spark, data_dir)
+    crm = _checked_crm(spark, data_dir)
     rows = snapshots.feature_snapshots(crm.customers, crm.subscriptions, crm.revenue, [train_day, test_day])
     predictions = experiments.backtest(materialize(rows), train_day, test_day)
     quality = ranking_quality(predictions, "churn_probability", snapshots.OUTCOME)
@@ -276,7 +280,7 @@ def churn_model_promotion(
 
     Days that have been reviewed are skipped, so a stopped run resumes. Returns the log of decisions.
     """
-    crm, warehouse = Crm(spark, data_dir), Warehouse(spark, output_dir)
+    crm, warehouse = _checked_crm(spark, data_dir), Warehouse(spark, output_dir)
     for day in sorted(schedule):
         if not release.is_reviewed(warehouse, day):
             with staged(spark, _past_profiles(crm, day)) as profiles:

@@ -9,7 +9,7 @@ from subtide.plans.economics import budget, prediction, scorecard, uncertainty,
 from subtide.plans.totals import revenue_totals
 from subtide.settings import AS_OF
 from subtide.sources.crm import Crm
-from subtide.sources.schemas import CUSTOMERS, REVENUE, TOUCHES
+from subtide.sources.schemas import CRM_TABLES, CUSTOMERS, REVENUE, TOUCHES
 from subtide.storage.scratch import cached
 from subtide.storage.warehouse import Warehouse
 
@@ -72,7 +72,7 @@ def cac_by_channel_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cac_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish mergeable summaries per channel and signup month, and estimate cost per customer for all subtotals."""
-    crm = Crm(spark, data_dir)
+    crm = Crm(spark, data_dir).check_schemas(CUSTOMERS, TOUCHES)
     sketches = scorecard.acquisition_sketches(crm.touches, crm.customers)
     return scorecard.sketch_rollup(Warehouse(spark, output_dir).publish("acquisition_sketches", sketches))
 
@@ -109,7 +109,7 @@ def account_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Publish one row per account with its acquisition cost, current recurring revenue and revenue to date."""
-    crm = Crm(spark, data_dir)
+    crm = Crm(spark, data_dir).check_schemas(*CRM_TABLES)
     accounts = value.account_overview(crm.customers, crm.subscriptions, crm.touches, revenue_totals(crm.revenue), as_of)
     return Warehouse(spark, output_dir).publish("account_summary", accounts)
 

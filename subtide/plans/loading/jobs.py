@@ -12,7 +12,7 @@ from subtide.plans.loading.quality import ACCEPTED
 from subtide.plans.totals import revenue_totals
 from subtide.settings import AS_OF
 from subtide.sources.crm import Crm
-from subtide.sources.schemas import CRM_TABLES, REVENUE, Table
+from subtide.sources.schemas import CRM_TABLES, CUSTOMER_UPDATES, CUSTOMERS, REVENUE, Table
 from subtide.storage.warehouse import Warehouse
 
 BATCH_STARTS = (date(2024, 1, 1), date(2024, 6, 1))
@@ -41,7 +41,7 @@ def row_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count violations of the key, reference, not-null and allowed-value rules."""
+    """Count violations of the key, foreign-key, not-null and allowed-value rules."""
     crm = Crm(spark, data_dir)
     return quality.violations([(table, crm.read(table)) for table in CRM_TABLES], crm.customers)
 
@@ -75,7 +75,7 @@ def crm_load_validated(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the change feed into the stored customer table, which the first run creates from the export."""
-    crm, warehouse = Crm(spark, data_dir), Warehouse(spark, output_dir)
+    crm, warehouse = Crm(spark, data_dir).check_schemas(CUSTOMERS, CUSTOMER_UPDATES), Warehouse(spark, output_dir)
     if changes.VERSIONS not in warehouse:
         warehouse.publish(changes.VERSIONS, changes.initial_versions(crm.customers))
     changes.merge_changes(warehouse, crm.customer_updates)
@@ -84,7 +84,7 @@ def customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def customer_plan_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a dated history of each customer's plan tier, so that reports can use the tier of the time."""
-    crm = Crm(spark, data_dir)
+    crm = Crm(spark, data_dir).check_schemas(CUSTOMERS, CUSTOMER_UPDATES)
     history = changes.plan_history(crm.customers, crm.customer_updates)
     return Warehouse(spark, output_dir).publish("customer_plan_history", history)
 
@@ -97,7 +97,7 @@ def customer_ltv_incremental(
     The backlog is worked off in batches, with a new one starting on each of the days in `batch_starts`.
     Files that a finished run has taken in are not read again.
     """
-    crm, warehouse = Crm(spark, data_dir), Warehouse(spark, output_dir)
+    crm, warehouse = Crm(spark, data_dir).check_schemas(REVENUE), Warehouse(spark, output_dir)
     files = crm.files(REVENUE)
     has_run = ledgers.TOTALLED_FILES in warehouse
     revenue = crm.read_changed(REVENUE, warehouse.read(ledgers.TOTALLED_FILES)) if has_run else crm.revenue
@@ -112,7 +112,7 @@ def revenue_restatement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Correct the monthly revenue table for rows recorded after the books closed, and report what changed."""
-    revenue, warehouse = Crm(spark, data_dir).revenue, Warehouse(spark, output_dir)
+    revenue, warehouse = Crm(spark, data_dir).check_schemas(REVENUE).revenue, Warehouse(spark, output_dir)
     ledgers.close_books(warehouse, revenue, as_of)
     ledgers.restate_books(warehouse, revenue, as_of)
     return ledgers.restatement_report(warehouse.read(ledgers.BOOKS), as_of)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtide.operators.frames import in_parallel
 from subtide.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS, REVENUE, SUBSCRIPTIONS, TOUCHES, Table
+from subtide.storage.files import Location
 from subtide.storage.warehouse import Warehouse
 
 # By default a file stream skips files that are a week older than the newest it has seen.
@@ -59,7 +60,12 @@ class Crm:
         return self._frames[table.name]
 
     def stream(self, table: Table, max_files: int | None = None) -> DataFrame:
-        """An exported table as a stream of its files, at most `max_files` of them in a batch."""
+        """An exported table as a stream of its files, at most `max_files` in a batch. Its folder may be empty."""
+        exported = Location(self.spark, f"{self.data_dir}/{table.name}.parquet")
+        if not exported.exists():
+            raise FileNotFoundError(exported.path)
+        if exported.size():
+            self.check_schemas(table)
         reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", NEVER_TOO_OLD)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)

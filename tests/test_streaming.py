@@ -72,6 +72,13 @@ def test_a_payment_takes_a_customer_off_the_watch_list(spark, export, output_dir
     assert jobs.stream_churn_risk(spark, folder, output_dir).collect() == []
 
 
+def test_a_missing_table_is_an_error_but_an_empty_folder_is_not(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="subscriptions.parquet"):
+        jobs.stream_current_mrr(spark, str(tmp_path))
+    (tmp_path / "subscriptions.parquet").mkdir()
+    assert jobs.stream_current_mrr(spark, str(tmp_path)).collect() == []
+
+
 def test_a_stream_is_not_resumed_with_other_parameters(spark, empty, output_dir):
     jobs.stream_payment_gaps(spark, empty, output_dir)
     with pytest.raises(ValueError, match="use a new output folder"):
