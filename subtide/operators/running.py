@@ -23,6 +23,8 @@ def running_totals(
     """
     amounts = [name for name in changes.columns if name not in (*by, step)]
     in_order = Window.partitionBy(*by).orderBy(step)
+
+    # Each change is repeated for the run of steps up to the next one, and a group's first also back to `first`.
     own_step = F.col(step)
     start = own_step if first is None else F.when(F.lag(step).over(in_order).isNull(), first).otherwise(own_step)
     runs = changes.select(

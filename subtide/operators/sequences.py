@@ -9,6 +9,14 @@ from subtide.operators.skew import hot_keys, mark_hot
 MAX_PIECES_PER_DAY = 1_024
 
 
+def _in_pieces(events: DataFrame, key: str, day: str, event_id: str) -> DataFrame:
+    """The distinct events with their `piece`: a day and a range of ids for a hot key, and null for any other."""
+    hot = hot_keys(events, [key], F.min(event_id).alias("lowest_id"), F.max(event_id).alias("highest_id"))
+    id_range = F.width_bucket(event_id, "lowest_id", "highest_id", F.least("slices", F.lit(MAX_PIECES_PER_DAY)))
+    piece = F.when(F.col("slices").isNotNull(), F.struct(day, id_range.alias("id_range")))
+    return mark_hot(events.distinct(), hot, [key]).select(*events.columns, piece.alias("piece"))
+
+
 def count_steps(events: DataFrame, key: str, day: str, event_id: str, state: str) -> DataFrame:
     """How many `steps` lead from a `previous` state to a `state`, over the sequences of all keys.
 
@@ -18,18 +26,17 @@ def count_steps(events: DataFrame, key: str, day: str, event_id: str, state: str
     A hot key's sequence is cut into pieces by day and by id range, which are ordered in parallel. Only
     the two ends of each piece then meet in one task to be linked. An ordinary key is a single piece.
     """
-    events = events.select(key, day, event_id, state)
-    hot = hot_keys(events, [key], F.min(event_id).alias("lowest_id"), F.max(event_id).alias("highest_id"))
-    id_range = f"width_bucket({event_id}, lowest_id, highest_id, least(slices, {MAX_PIECES_PER_DAY}))"
-    piece = F.expr(f"if(slices IS NULL, NULL, struct({day}, {id_range} AS id_range))")
-    pieces = mark_hot(events.distinct(), hot, [key]).withColumn("piece", piece)
-
     in_piece = Window.partitionBy(key, "piece").orderBy(day, event_id)
-    linked = pieces.withColumns({"previous": F.lag(state).over(in_piece), "next": F.lead(key).over(in_piece)})
-    is_seam = "piece IS NOT NULL AND (previous IS NULL OR next IS NULL)"
-    seam = F.expr(f"if({is_seam}, struct({key}, {day}, {event_id}), NULL) AS seam")
-    counted = aggregate(linked, [seam, "previous", state], steps="count(*)")
-
-    across_seam = F.lag(state).over(Window.partitionBy(f"seam.{key}").orderBy("seam"))
-    relinked = counted.withColumn("previous", F.coalesce("previous", F.when(F.col("seam").isNotNull(), across_seam)))
-    return aggregate(relinked, ["previous", state], steps="sum(steps)")
+    linked = _in_pieces(events.select(key, day, event_id, state), key, day, event_id).withColumns(
+        {"previous": F.lag(state).over(in_piece), "following": F.lead(state).over(in_piece)}
+    )
+
+    # The ends of the pieces keep their place in the sequence and stay single rows; all other steps are counted.
+    is_end = F.col("piece").isNotNull() & (F.col("previous").isNull() | F.col("following").isNull())
+    place = F.when(is_end, F.struct(key, day, event_id)).alias("place")
+    counted = aggregate(linked, [place, "previous", state], steps="count(*)")
+
+    # The first event of a piece follows the last one of the piece before it.
+    end_before = F.lag(state).over(Window.partitionBy(f"place.{key}").orderBy("place"))
+    previous = F.coalesce("previous", F.when(F.col("place").isNotNull(), end_before))
+    return aggregate(counted.withColumn("previous", previous), ["previous", state], steps="sum(steps)")

@@ -20,6 +20,11 @@ def named_touches(touches: DataFrame) -> DataFrame:
     return touches.where("customer_id IS NOT NULL AND channel IS NOT NULL")
 
 
+def _channel_sets(touches: DataFrame) -> DataFrame:
+    """Each id's distinct `channels`. A set is no larger than the list of channels, however long the journey is."""
+    return aggregate(named_touches(touches), ["customer_id"], channels="sort_array(collect_set(channel))")
+
+
 def _accounts(customers: DataFrame, totals: DataFrame) -> DataFrame:
     return customers.selectExpr("customer_id", "true AS converted").join(totals, "customer_id", "left")
 
@@ -72,16 +77,11 @@ def shapley_values(customers: DataFrame, touches: DataFrame, totals: DataFrame)
     Each customer is a game that pays only if all their channels take part, and such a game's value is
     shared equally among them. Values add up over games, so no coalition has to be listed.
     """
-    reached = named_touches(touches).select("customer_id", "channel").distinct()
-    teams = reached.join(_accounts(customers, totals), "customer_id").withColumn(
-        "team_size", F.count("*").over(Window.partitionBy("customer_id"))
-    )
-    return aggregate(
-        teams,
-        ["channel"],
-        customers_touched="count(*)",
-        attributed_revenue="sum(coalesce(double(total_revenue), 0) / team_size)",
+    teams = _channel_sets(touches).join(_accounts(customers, totals), "customer_id")
+    members = teams.selectExpr(
+        "explode(channels) AS channel", "coalesce(double(total_revenue), 0) / size(channels) AS equal_share"
     )
+    return aggregate(members, ["channel"], customers_touched="count(*)", attributed_revenue="sum(equal_share)")
 
 
 def conversion_lift(customers: DataFrame, touches: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def conversion_lift(customers: DataFrame, touches: DataFrame) -> DataFrame:
     Ids with the same channels and outcome make one weighted example, so the logistic regression
     iterates over a table much smaller than the log.
     """
-    reached = aggregate(named_touches(touches), ["customer_id"], names="sort_array(collect_set(channel))")
+    reached = _channel_sets(touches).withColumnRenamed("channels", "names")
     labelled = reached.join(customers.selectExpr("customer_id", "1 AS label"), "customer_id", "left")
     mixes = materialize(aggregate(labelled.fillna({"label": 0}), ["names", "label"], copies="count(*)"))
     return odds_ratios(mixes).toDF("channel", "reached_count", "converted_count", "odds_ratio")

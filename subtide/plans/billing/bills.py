@@ -35,6 +35,15 @@ def schedule(customers: DataFrame, as_of: date = AS_OF, billing_days: int = BILL
     return bills.select("customer_id", "billing_no", due_date.alias("event_date"))
 
 
+def _payments_per_period(billed: DataFrame, revenue: DataFrame, billing_days: int) -> DataFrame:
+    """The distinct `payments` per billed customer and paid `period`, from 0; it is null for payments outside of all."""
+    payments = revenue.where(is_payment())
+    paid_days = aggregate(payments, ["customer_id", "event_date"], payments="count(DISTINCT event_id)")
+    number = F.floor(F.datediff("event_date", "signup_date") / billing_days)
+    period = F.when(number.between(0, F.col("periods_due") - 1), number).alias("period")
+    return aggregate(billed.join(paid_days, "customer_id", "left"), [*billed.columns, period], payments="sum(payments)")
+
+
 def reconciliation(
     customers: DataFrame, revenue: DataFrame, as_of: date = AS_OF, billing_days: int = BILLING_DAYS
 ) -> DataFrame:
@@ -43,20 +52,12 @@ def reconciliation(
     The schedule is never unfolded. A payment's period follows from its date, and the unpaid periods
     are the gaps between the paid ones.
     """
-    payments = revenue.where(is_payment())
-    paid_days = aggregate(payments, ["customer_id", "event_date"], payments="count(DISTINCT event_id)")
-    number = f"floor(datediff(event_date, signup_date) / {billing_days})"
-    period = F.expr(f"if({number} BETWEEN 0 AND periods_due - 1, {number}, NULL) AS period")
-    account = ["customer_id", "signup_date", "periods_due"]
-    periods = aggregate(
-        _billed_customers(customers, as_of, billing_days).join(paid_days, "customer_id", "left"),
-        [*account, period],
-        payments="sum(payments)",
-    )
+    billed = _billed_customers(customers, as_of, billing_days)
+    periods = _payments_per_period(billed, revenue, billing_days)
     after_previous = F.lag("period").over(Window.partitionBy("customer_id").orderBy("period")) + 1
     accounts = aggregate(
         periods.withColumn("gap_start", or_zero(after_previous)),
-        account,
+        billed.columns,
         paid="count(period)",
         paid_twice="count_if(period IS NOT NULL AND payments > 1)",
         longest_gap="max(period - gap_start)",

@@ -20,53 +20,51 @@ RESAMPLES = 1_000
 MIN_CUSTOMERS = 30
 
 
-def _poisson_draw(seed: str) -> Column:
-    """A Poisson count with mean 1 that follows from a hash of `seed`, so that reruns and retries agree."""
-    limits = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(9)))
-    cases = " ".join(f"WHEN {seed} < {int(2**64 * (limit - 0.5))} THEN {count}" for count, limit in enumerate(limits))
-    return F.expr(f"CASE {cases} ELSE {len(limits)} END")
+def _poisson_draw(*seed: str) -> Column:
+    """A Poisson count with mean 1 that follows from a hash of the columns `seed`, so that reruns and retries agree."""
+    uniform = F.xxhash64(*seed) / 2.0**64 + 0.5
+    chances_up_to = accumulate(math.exp(-1) / math.factorial(count) for count in range(9))
+    return sum((uniform > chance).cast("int") for chance in chances_up_to)
 
 
-def ratio_intervals(touches: DataFrame, values: DataFrame, confidence: float = 0.9) -> DataFrame:
-    """Each named channel's ratio among paying customers, with an interval unless they are too few."""
-    contacts = channel_contacts(touches.where("channel IS NOT NULL")).join(
-        values.where("total_revenue IS NOT NULL"), "customer_id"
-    )
-    buckets = aggregate(
-        contacts,
-        ["channel", F.expr(f"pmod(xxhash64(customer_id), {BUCKETS}) AS bucket")],
+def _buckets(touches: DataFrame, values: DataFrame) -> DataFrame:
+    """The four sums per channel and bucket. Money is in whole cents, which doubles add up exactly in any order."""
+    paying = values.where("total_revenue IS NOT NULL")
+    return aggregate(
+        channel_contacts(touches.where("channel IS NOT NULL")).join(paying, "customer_id"),
+        ["channel", F.pmod(F.xxhash64("customer_id"), BUCKETS).alias("bucket")],
         size="count(*)",
         spend="double(coalesce(sum(spend), 0) * 100)",
         touches="sum(touches)",
         value="double(sum(touches * total_revenue) * 100)",
     )
-    # Resample 0 takes every bucket once and gives the observed figures. Money is in whole cents, which
-    # doubles add up exactly in any order.
-    draws = (
-        buckets.repartition(shuffle_partitions(touches.sparkSession), "bucket")
-        .selectExpr("*", f"explode(sequence(0, {RESAMPLES})) AS resample")
-        .selectExpr("*", "xxhash64(bucket, resample) AS seed")
-        .withColumn("times", F.when(F.col("resample") == 0, 1).otherwise(_poisson_draw("seed")))
-    )
+
+
+def _resamples(buckets: DataFrame) -> DataFrame:
+    """Each channel's `size` and `ratio` in every `resample`. Number 0 takes each bucket once, as it was observed."""
+    spread = buckets.repartition(shuffle_partitions(buckets.sparkSession), "bucket")
+    times = F.when(F.col("resample") == 0, 1).otherwise(_poisson_draw("bucket", "resample"))
+    draws = spread.selectExpr("*", f"explode(sequence(0, {RESAMPLES})) AS resample").withColumn("times", times)
     resamples = aggregate(
-        draws.where("times > 0"),
+        draws,
         ["channel", "resample"],
         size="sum(times * size)",
-        cac="sum(times * spend) / sum(times * size)",
-        ltv="sum(times * value) / sum(times * touches)",
+        cac="try_divide(sum(times * spend), sum(times * size))",
+        ltv="try_divide(sum(times * value), sum(times * touches))",
     )
-    tail = (1 - confidence) / 2
-    channels = aggregate(
-        resamples.selectExpr("*", "if(cac > 0, ltv / cac, 0) AS ratio"),
+    return resamples.selectExpr("*", "if(cac > 0, ltv / cac, 0) AS ratio")
+
+
+def ratio_intervals(touches: DataFrame, values: DataFrame, confidence: float = 0.9) -> DataFrame:
+    """Each named channel's ratio among paying customers, with an interval unless they are too few."""
+    is_observed = F.col("resample") == 0
+    customer_count = F.max(F.when(is_observed, F.col("size")))
+    resampled_ratio = F.when(~is_observed, F.col("ratio"))
+    return aggregate(
+        _resamples(_buckets(touches, values)),
         ["channel"],
-        customer_count="max(size) FILTER (WHERE resample = 0)",
-        ltv_cac_ratio="max(ratio) FILTER (WHERE resample = 0)",
-        bounds=f"percentile(ratio, array({tail}D, {1 - tail}D)) FILTER (WHERE resample > 0)",
-    )
-    return channels.selectExpr(
-        "channel",
-        "customer_count",
-        "ltv_cac_ratio",
-        f"if(customer_count >= {MIN_CUSTOMERS}, bounds[0], NULL) AS ratio_low",
-        f"if(customer_count >= {MIN_CUSTOMERS}, bounds[1], NULL) AS ratio_high",
+        customer_count=customer_count,
+        ltv_cac_ratio=F.max(F.when(is_observed, F.col("ratio"))),
+        ratio_low=F.when(customer_count >= MIN_CUSTOMERS, F.percentile(resampled_ratio, (1 - confidence) / 2)),
+        ratio_high=F.when(customer_count >= MIN_CUSTOMERS, F.percentile(resampled_ratio, (1 + confidence) / 2)),
     )

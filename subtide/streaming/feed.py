@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = Lock()
 
 
 class Feed:
@@ -75,7 +77,7 @@ class Feed:
                 self.warehouse.commit()
 
         writer = rows.writeStream.outputMode(mode).trigger(**self._trigger).foreachBatch(commit_batch)
-        with _state_defaults(self.spark):
+        with _SETTINGS_LOCK, _state_defaults(self.spark):
             query = writer.option("checkpointLocation", checkpoint.path).start()
         try:
             query.awaitTermination()

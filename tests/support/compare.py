@@ -49,7 +49,11 @@ def assert_as_specified(result: DataFrame, name: str, folder: str) -> None:
     expected = specified(name, folder)
     types = [str(kind).lower() for kind in expected.types]
     assert result.dtypes == [(column, SPARK_TYPES.get(kind, kind)) for column, kind in zip(expected.columns, types)]
-    assert_same_rows(result.collect(), expected.fetchall())
+    try:
+        assert_same_rows(result.collect(), expected.fetchall())
+    except AssertionError as mismatch:
+        mismatch.add_note(f"for {name} on {folder}")
+        raise
 
 
 def keyed(rows: DataFrame, *key: str) -> dict:

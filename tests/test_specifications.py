@@ -2,25 +2,30 @@
 
 import inspect
 import math
+from functools import partial
 
 import pytest
 
 from subtide.catalog import jobs, specifications
+from subtide.operators.frames import in_parallel
 from tests.support.compare import assert_as_specified
 
-ON_TABLES = [name for name, job in jobs().items() if "data_dir" in inspect.signature(job).parameters]
+ON_TABLES = {name for name, job in jobs().items() if "data_dir" in inspect.signature(job).parameters}
 
 
-@pytest.mark.parametrize("tables", ["sample", "messy", "extreme", "empty"])
 @pytest.mark.parametrize("name", specifications())
-def test_job_agrees_with_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_as_specified(jobs()[name](spark, folder), name, folder)
+def test_job_agrees_with_its_sql(spark, sample, messy, extreme, empty, name):
+    def compare(folder):
+        assert_as_specified(jobs()[name](spark, folder), name, folder)
+
+    in_parallel(spark, [partial(compare, folder) for folder in (sample, messy, extreme, empty)])
 
 
-@pytest.mark.parametrize("tables", ["extreme", "empty"])
 @pytest.mark.parametrize("name", sorted(ON_TABLES - specifications().keys()))
-def test_job_without_sql_gives_finite_numbers(spark, request, name, tables):
-    rows = jobs()[name](spark, request.getfixturevalue(tables)).collect()
-    assert rows or tables == "empty"
-    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
+def test_job_without_sql_gives_finite_numbers(spark, extreme, empty, name):
+    def check(folder):
+        rows = jobs()[name](spark, folder).collect()
+        assert rows or folder == empty
+        assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float)), folder
+
+    in_parallel(spark, [partial(check, folder) for folder in (extreme, empty)])
