@@ -20,14 +20,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], *measures: Column, size: str = "count(*)") -> DataFrame:
-    """The keys with the greatest `size`, null included, with any `measures` and the `slices` to cut each into.
+def hot_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """The heaviest keys, null included, with any `measures` and the `slices` to cut each into.
 
     There are at most eight per shuffle partition, which makes the list safe to broadcast and means
     that no key outside it can hold more than an eighth of an average partition, or one slice.
     """
     limit = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(*keys).agg(F.expr(size).alias("size"), *measures)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"), *measures)
     heaviest = sizes.where(f"size > {ROWS_PER_SLICE}").orderBy(F.desc("size"), *keys).limit(limit)
     slices = F.expr(f"int(least(ceil(size / {ROWS_PER_SLICE}), {limit}))")
     return heaviest.withColumn("slices", slices).drop("size")

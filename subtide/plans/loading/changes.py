@@ -37,7 +37,8 @@ def merge_changes(warehouse: Warehouse, updates: DataFrame) -> None:
 
     Deleted customers stay as versions that are not present, so an older change can't bring them back.
     """
-    stored = warehouse.read(VERSIONS).selectExpr("customer_id", "version AS stored_version")
+    changed_before = warehouse.read(VERSIONS).where("version IS NOT NULL")
+    stored = changed_before.selectExpr("customer_id", "version AS stored_version")
     offered = latest_changes(updates).join(stored, "customer_id", "left")
     newer = offered.where("stored_version IS NULL OR version > stored_version").drop("stored_version")
     warehouse.upsert(VERSIONS, newer, ["customer_id"])

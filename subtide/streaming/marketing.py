@@ -7,7 +7,6 @@ from subtide.functions.events import touch_in_order
 from subtide.functions.numbers import money, money_or_zero, or_zero, sum_money
 from subtide.operators.copies import thin_copies
 from subtide.operators.frames import aggregate, local_frame, union_all
-from subtide.operators.skew import hot_keys, salted_join
 from subtide.sources.schemas import SUBSCRIPTIONS, TOUCHES
 from subtide.storage.scratch import staged
 from subtide.streaming.feed import Feed
@@ -104,11 +103,14 @@ def _signup_days(timeline: DataFrame, added: DataFrame) -> DataFrame:
 
 
 def _signup_costs(timeline: DataFrame, signup_days: DataFrame) -> DataFrame:
-    """Each signup on one of the `signup_days`, with that day's figures."""
+    """Each signup on one of the `signup_days`, with that day's figures.
+
+    Both sides are stored tables, so Spark knows their sizes: it broadcasts the days of a small batch,
+    and for a large one adaptive execution splits a day with very many signups.
+    """
     signups = timeline.where("subscription_id IS NOT NULL").select("subscription_id", *CUSTOMER_DAY)
-    busy_days = hot_keys(signup_days, CUSTOMER_DAY, size="sum(signups)")
-    matched = salted_join(signups, signup_days, busy_days, CUSTOMER_DAY, "subscription_id")
-    return matched.select("subscription_id", *CUSTOMER_DAY, "touch_count", "touch_cost", "last_touch_date")
+    matched = signups.join(signup_days, list(CUSTOMER_DAY))
+    return matched.select(*signups.columns, "touch_count", "touch_cost", "last_touch_date")
 
 
 def match_signups(feed: Feed) -> DataFrame:

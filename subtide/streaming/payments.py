@@ -19,18 +19,24 @@ QUARANTINE = "incomplete_revenue"
 MAX_GAP_DAYS = 45
 
 
+def _with_tiers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the plan tier. The batch's own customers are picked first, so that a small batch doesn't shuffle them all."""
+    payers = rows.select("customer_id").distinct()
+    tiers = customers.select("customer_id", "plan_tier").join(payers, "customer_id", "left_semi")
+    return salted_join(rows, tiers, hot_keys(rows, ["customer_id"]), ["customer_id"], "event_id", "left")
+
+
 def ingest(feed: Feed) -> DataFrame:
     """Store each event once: complete ones with their customer's tier, others in quarantine. Returns the former."""
     events = thin_copies(feed.stream(REVENUE), "event_id").dropDuplicates(["event_id"])
-    tiers = feed.crm.customers.select("customer_id", "plan_tier")
     tables = {CLEAN: [*REVENUE.columns, "plan_tier"], QUARANTINE: list(REVENUE.columns)}
     is_complete = F.expr("customer_id IS NOT NULL AND event_date IS NOT NULL AND amount IS NOT NULL")
     target = F.when(is_complete, CLEAN).otherwise(QUARANTINE)
 
     def store(batch: DataFrame) -> None:
         with staged(feed.spark, batch) as rows:
-            tiered = salted_join(rows, tiers, hot_keys(rows, ["customer_id"]), ["customer_id"], "event_id", "left")
-            feed.warehouse.split(tiered.withColumn("target", target), "target", tables, append=True)
+            routed = _with_tiers(rows, feed.crm.customers).withColumn("target", target)
+            feed.warehouse.split(routed, "target", tables, append=True)
 
     feed.warehouse.declare(CLEAN, events.selectExpr("*", "string(NULL) AS plan_tier"))
     feed.run(CLEAN, events, "append", store)
