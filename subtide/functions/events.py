@@ -1,5 +1,7 @@
 """What the rows of the CRM logs mean."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def sets_mrr() -> Column:
     return F.expr("customer_id IS NOT NULL AND event_date IS NOT NULL AND mrr_amount IS NOT NULL")
 
 
+def recorded_before(moment: date | str) -> Column:
+    """A log row that the source stored before that day or time, whatever the session's time zone."""
+    return F.col("recorded_at") < F.lit(str(moment)).cast("timestamp_ntz")
+
+
 def touch_in_order() -> Column:
     """A touch as a struct that sorts in journey order: by date, undated first, then by id.
 

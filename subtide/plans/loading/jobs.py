@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtide.operators.frames import aggregate, in_parallel, union_all
-from subtide.plans.loading import changes, ledgers, quality
+from subtide.plans.loading import books, changes, increments, quality
 from subtide.plans.loading.quality import ACCEPTED
-from subtide.plans.totals import revenue_totals
 from subtide.settings import AS_OF
 from subtide.sources.crm import Crm
 from subtide.sources.schemas import CRM_TABLES, CUSTOMER_UPDATES, CUSTOMERS, REVENUE, Table
@@ -97,15 +96,9 @@ def customer_ltv_incremental(
     The backlog is worked off in batches, with a new one starting on each of the days in `batch_starts`.
     Files that a finished run has taken in are not read again.
     """
-    crm, warehouse = Crm(spark, data_dir).check_schemas(REVENUE), Warehouse(spark, output_dir)
-    files = crm.files(REVENUE)
-    has_run = ledgers.TOTALLED_FILES in warehouse
-    revenue = crm.read_changed(REVENUE, warehouse.read(ledgers.TOTALLED_FILES)) if has_run else crm.revenue
-    warehouse.declare(ledgers.TOTALS, revenue_totals(revenue))
-    for end in ledgers.batch_ends(revenue, batch_starts):
-        ledgers.add_to_totals(warehouse, revenue, end)
-    warehouse.publish(ledgers.TOTALLED_FILES, files)
-    return warehouse.read(ledgers.TOTALS)
+    warehouse = Warehouse(spark, output_dir)
+    increments.update_totals(warehouse, Crm(spark, data_dir).check_schemas(REVENUE), batch_starts)
+    return warehouse.read(increments.TOTALS)
 
 
 def revenue_restatement(
@@ -113,6 +106,6 @@ def revenue_restatement(
 ) -> DataFrame:
     """Correct the monthly revenue table for rows recorded after the books closed, and report what changed."""
     revenue, warehouse = Crm(spark, data_dir).check_schemas(REVENUE).revenue, Warehouse(spark, output_dir)
-    ledgers.close_books(warehouse, revenue, as_of)
-    ledgers.restate_books(warehouse, revenue, as_of)
-    return ledgers.restatement_report(warehouse.read(ledgers.BOOKS), as_of)
+    books.close(warehouse, revenue, as_of)
+    books.restate(warehouse, revenue, as_of)
+    return books.restatement_report(warehouse.read(books.BOOKS), as_of)

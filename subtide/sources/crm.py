@@ -101,9 +101,9 @@ class Crm:
         """A value that changes whenever a file of these tables does."""
         return self.files(*tables).selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").first()[0]
 
-    def read_changed(self, table: Table, known_files: DataFrame) -> DataFrame:
-        """The rows in those of a table's files that are new or have changed since `files` gave `known_files`."""
-        paths = [unquote(file.file_path) for file in self.files(table).subtract(known_files).collect()]
+    def read_files(self, table: Table, files: DataFrame) -> DataFrame:
+        """The rows in some of a table's `files`."""
+        paths = [unquote(file.file_path) for file in files.select("file_path").collect()]
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
     @cached_property

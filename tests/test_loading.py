@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from subtide.plans.loading import changes, jobs, ledgers
+from subtide.plans.loading import books, changes, increments, jobs
 from subtide.plans.retention.jobs import churn_by_plan_industry
 from subtide.sources.crm import Crm
 from subtide.sources.schemas import CRM_TABLES, LOGS, REVENUE, SchemaError
@@ -100,14 +100,14 @@ def test_a_stopped_merge_shows_no_change(spark, export, output_dir):
 
 
 def test_totals_resume_after_a_stop_and_ignore_repeated_batches(spark, messy, export, output_dir):
-    with stop_at(Warehouse, "commit", call=2):
+    with stop_at(Warehouse, "upsert", call=2, after=True):
         jobs.customer_ltv_incremental(spark, messy, output_dir)
     assert_as_specified(jobs.customer_ltv_incremental(spark, messy, output_dir), "customer_ltv_incremental", messy)
-    stored = Warehouse(spark, output_dir).folders(ledgers.TOTALS)
+    stored = Warehouse(spark, output_dir).folders(increments.TOTALS)
     for folder in (messy, export(**messy_tables())):
         jobs.customer_ltv_incremental(spark, folder, output_dir)
         warehouse = Warehouse(spark, output_dir)
-        assert warehouse.folders(ledgers.TOTALS) == stored and len(warehouse.notes["revenue_batches"]) == 3
+        assert warehouse.folders(increments.TOTALS) == stored and len(increments.finished_batches(warehouse)) == 3
 
 
 def test_totals_take_in_rows_recorded_since_the_last_run(spark, export, output_dir):
@@ -120,6 +120,17 @@ def test_totals_take_in_rows_recorded_since_the_last_run(spark, export, output_d
     )
 
 
+def test_totals_equal_one_pass_when_files_bring_rows_of_finished_batches(spark, export, output_dir):
+    log = messy_tables()["revenue_events"]
+    folder = export(revenue_events=log[::3])
+    with stop_at(Warehouse, "upsert", call=2):
+        jobs.customer_ltv_incremental(spark, folder, output_dir)
+    for rows in (log[1::3], log[2::3]):
+        add_file(folder, REVENUE, rows)
+        totals = jobs.customer_ltv_incremental(spark, folder, output_dir)
+        assert_as_specified(totals, "customer_ltv_incremental", folder)
+
+
 def test_only_new_and_rewritten_files_count_as_changed(spark, export):
     folder = export(revenue_events=[payment(1, 1, None)])
     add_file(folder, REVENUE, [payment(2, 1, None)])
@@ -127,7 +138,9 @@ def test_only_new_and_rewritten_files_count_as_changed(spark, export):
     add_file(folder, REVENUE, [payment(3, 1, None)])
     rewritten = to_arrow(REVENUE, [payment(1, 1, None), payment(4, 1, None)])
     pq.write_table(rewritten, f"{folder}/revenue_events.parquet/part-0.parquet")
-    assert {row.event_id for row in Crm(spark, folder).read_changed(REVENUE, known_files).collect()} == {1, 3, 4}
+    crm = Crm(spark, folder)
+    changed = crm.read_files(REVENUE, crm.files(REVENUE).subtract(known_files))
+    assert {row.event_id for row in changed.collect()} == {1, 3, 4}
 
 
 def test_restating_rewrites_only_months_with_late_rows_and_only_once(spark, export, output_dir):
@@ -135,11 +148,11 @@ def test_restating_rewrites_only_months_with_late_rows_and_only_once(spark, expo
     folder = export(revenue_events=[payment(1, 1, "2024-01-10"), payment(2, 1, "2024-02-10"), late, late])
     with stop_at(Warehouse, "commit", call=2):
         jobs.revenue_restatement(spark, folder, output_dir)
-    january, february = Warehouse(spark, output_dir).folders(ledgers.BOOKS)
+    january, february = Warehouse(spark, output_dir).folders(books.BOOKS)
 
     expected = [(date(2024, 1, 1), 100, 0, 100, False), (date(2024, 2, 1), 100, 1, 107, True)]
     for _ in range(2):
         assert_same_rows(jobs.revenue_restatement(spark, folder, output_dir).collect(), expected)
     restated = Warehouse(spark, output_dir)
     assert restated.version == 2
-    assert january in restated.folders(ledgers.BOOKS) and restated.superseded_folders() == [february]
+    assert january in restated.folders(books.BOOKS) and restated.superseded_folders() == [february]
