@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from subtide.functions.events import touch_in_order
 from subtide.functions.numbers import money, money_or_zero, or_zero, sum_money
-from subtide.operators.copies import thin_copies
+from subtide.operators.copies import drop_copies
 from subtide.operators.frames import aggregate, local_frame, union_all
 from subtide.sources.schemas import SUBSCRIPTIONS, TOUCHES
 from subtide.storage.scratch import staged
@@ -23,13 +23,9 @@ SIGNUP_COST_COLUMNS = """subscription_id bigint, customer_id bigint, event_date
                          touch_count bigint, touch_cost decimal(20,2), last_touch_date date"""
 
 
-def _once_each(touches: DataFrame) -> DataFrame:
-    return thin_copies(touches, "touchpoint_id").dropDuplicates(["touchpoint_id"])
-
-
 def period_spend(touches: DataFrame) -> DataFrame:
     """Distinct touches and their cost per channel, in four-week periods that start on every Monday."""
-    dated = _once_each(touches.where("touchpoint_date IS NOT NULL").drop("customer_id"))
+    dated = drop_copies(touches.where("touchpoint_date IS NOT NULL").drop("customer_id"), "touchpoint_id")
     # Windows are counted from 1970-01-01, a Thursday.
     period = F.window(F.col("touchpoint_date").cast("timestamp_ntz"), f"{PERIOD_DAYS} days", "7 days", "4 days")
     totals = aggregate(
@@ -45,7 +41,7 @@ def period_spend(touches: DataFrame) -> DataFrame:
 def journey_ends(touches: DataFrame) -> DataFrame:
     """Each id's first and last touch, and the number and cost of its distinct touches."""
     journeys = aggregate(
-        _once_each(touches.where("customer_id IS NOT NULL").drop("recorded_at")),
+        drop_copies(touches.where("customer_id IS NOT NULL").drop("recorded_at"), "touchpoint_id"),
         ["customer_id"],
         opener=F.min(touch_in_order()),
         closer=F.max(touch_in_order()),
@@ -67,8 +63,8 @@ def _signups_and_touches(subscriptions: DataFrame, touches: DataFrame) -> DataFr
     """Both streams as one, with each row once that says whom it concerns and when."""
     signups = subscriptions.where("event_type = 'new'").select(*CUSTOMER_DAY, "subscription_id")
     contacts = touches.selectExpr("customer_id", "touchpoint_date AS event_date", "touchpoint_id", "cost")
-    events = union_all([thin_copies(signups, "subscription_id"), thin_copies(contacts, "touchpoint_id")])
-    return events.dropna(subset=CUSTOMER_DAY).dropDuplicates(["subscription_id", "touchpoint_id"])
+    events = union_all([drop_copies(signups, "subscription_id"), drop_copies(contacts, "touchpoint_id")])
+    return events.dropna(subset=CUSTOMER_DAY)
 
 
 def _timeline_entries(events: DataFrame) -> DataFrame:

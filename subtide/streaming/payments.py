@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from subtide.functions.events import is_payment
 from subtide.functions.numbers import sum_money
-from subtide.operators.copies import thin_copies
+from subtide.operators.copies import drop_copies
 from subtide.operators.frames import aggregate
 from subtide.operators.skew import hot_keys, salted_join
 from subtide.sources.schemas import REVENUE
@@ -28,7 +28,7 @@ def _with_tiers(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
 def ingest(feed: Feed) -> DataFrame:
     """Store each event once: complete ones with their customer's tier, others in quarantine. Returns the former."""
-    events = thin_copies(feed.stream(REVENUE), "event_id").dropDuplicates(["event_id"])
+    events = drop_copies(feed.stream(REVENUE), "event_id")
     tables = {CLEAN: [*REVENUE.columns, "plan_tier"], QUARANTINE: list(REVENUE.columns)}
     is_complete = F.expr("customer_id IS NOT NULL AND event_date IS NOT NULL AND amount IS NOT NULL")
     target = F.when(is_complete, CLEAN).otherwise(QUARANTINE)
