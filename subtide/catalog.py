@@ -32,11 +32,17 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def specifications() -> dict[str, str]:
-    """DuckDB queries over views named like the CRM tables, by the job whose default result each states."""
+def sql_files() -> dict[str, str]:
+    """The DuckDB queries beside the jobs, by file name. They read views that are named like the CRM tables."""
     files = [file for module in JOB_MODULES for file in (resources.files(module.__package__) / "sql").iterdir()]
     texts = {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
-    return {name: _standalone(name, texts) for name in jobs() if name in texts}
+    return {name: _standalone(name, texts) for name in texts}
+
+
+def specifications() -> dict[str, str]:
+    """Those of the `sql_files` that are named after a job and state its result under the default parameters."""
+    statements = sql_files()
+    return {name: statements[name] for name in jobs() if name in statements}
 
 
 def _standalone(name: str, texts: Mapping[str, str]) -> str:

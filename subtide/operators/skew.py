@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# A key gets a slice for so many of its rows, up to so many slices for each shuffle partition.
 ROWS_PER_SLICE = 1_000
 SLICES_PER_PARTITION = 8
 

@@ -17,6 +17,7 @@ from subtide.operators.inversion import with_inverse
 from subtide.operators.sequences import count_steps
 from subtide.plans.attribution.journeys import named_touches
 
+# A day number that puts a signup behind every touch.
 AFTER_ALL_DAYS = 2**31 - 1
 
 

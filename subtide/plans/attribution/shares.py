@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from subtide.operators.frames import aggregate
 from subtide.operators.skew import hot_keys, salted_join
 
+# A touch this many days before the signup weighs half as much as one on the day.
 HALF_LIFE_DAYS = 7
 
 # Weights are kept below 2^900, well inside the range of a double.

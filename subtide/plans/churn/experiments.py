@@ -19,7 +19,9 @@ from subtide.operators.frames import aggregate, local_frame
 from subtide.plans.churn.features import FOLDS, LABEL, PREDICTORS, SCALED_PREDICTORS, fold
 from subtide.plans.churn.snapshots import OUTCOME
 
+# The values of c that cross-validation tries, from a strong penalty to a weak one.
 PENALTY_DIVISORS = (0.01, 1.0, 100.0)
+
 SEGMENTS = 5
 
 

@@ -18,6 +18,7 @@ from subtide.operators.frames import aggregate, union_all
 from subtide.plans.totals import revenue_totals
 from subtide.settings import AS_OF, BILLING_DAYS, PLAN_CHANGES
 
+# The model's predictors in the order of its weights, and their names once they are standardised.
 PREDICTORS = (
     "tenure_months",
     "plan_numeric",
@@ -29,6 +30,7 @@ PREDICTORS = (
 SCALED_PREDICTORS = ("z_tenure", "z_plan", "z_changes", "z_mrr", "z_revenue", "z_days")
 LABEL = "label"
 
+# One of the folds is held out, which splits the customers 80/20.
 FOLDS = 5
 SPLIT_SEED = 42
 

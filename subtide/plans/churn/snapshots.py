@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from subtide.operators.frames import aggregate, union_all
 from subtide.plans.churn import features
 
+# A snapshot's outcome is whether the customer leaves within this many days.
 HORIZON_DAYS = 90
 OUTCOME = "churned_90d"
 

@@ -17,6 +17,8 @@ from subtide.plans.economics.scorecard import channel_contacts
 
 BUCKETS = 512
 RESAMPLES = 1_000
+
+# With fewer customers than this, resampling says too little to give an interval.
 MIN_CUSTOMERS = 30
 
 

@@ -14,6 +14,7 @@ from subtide.sources.crm import Crm
 from subtide.sources.schemas import CRM_TABLES, CUSTOMER_UPDATES, CUSTOMERS, REVENUE, Table
 from subtide.storage.warehouse import Warehouse
 
+# The days at which a backlog of revenue rows is cut into batches, by the time of recording.
 BATCH_STARTS = (date(2024, 1, 1), date(2024, 6, 1))
 
 

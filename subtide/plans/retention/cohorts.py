@@ -19,6 +19,8 @@ from subtide.settings import AS_OF
 
 COHORT = ("cohort_month", "plan_tier")
 CURVE_KEY = ("cohort_month", "months_since_signup", "plan_tier")
+
+# The months since signup that the milestone report shows, and the last one of the curve.
 MILESTONES = (1, 3, 6, 12)
 LAST_MONTH = 18
 

@@ -11,6 +11,7 @@ from subtide.sources.schemas import Table
 from subtide.storage.files import Location
 from subtide.storage.warehouse import Warehouse
 
+# A long backlog is taken in over several batches, so that a stop loses the work of one only.
 FILES_PER_BATCH = 2_000
 
 # State grows with the ids seen, so it belongs on disk, and only its changes are uploaded with each batch.

@@ -11,8 +11,11 @@ from subtide.sources.schemas import SUBSCRIPTIONS, TOUCHES
 from subtide.storage.scratch import staged
 from subtide.streaming.feed import Feed
 
+# The length of a spending period, and the delay beyond which a touch counts as recorded late.
 PERIOD_DAYS = 28
 LATE_AFTER_DAYS = 7
+
+# A signup is matched with the touches of this many days before it.
 LOOKBACK_DAYS = 89
 
 CUSTOMER_DAY = ("customer_id", "event_date")

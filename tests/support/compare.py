@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from subtide.catalog import specifications
+from subtide.catalog import sql_files
 from tests.support.tables import ALL_TABLES
 
 SPARK_TYPES = {"varchar": "string", "integer": "int"}
@@ -22,8 +22,8 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def specified(name: str, folder: str) -> duckdb.DuckDBPyRelation:
-    """What the SQL beside a job says that it returns."""
-    return connect(folder).sql(specifications()[name])
+    """The result of the SQL file of this name."""
+    return connect(folder).sql(sql_files()[name])
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:

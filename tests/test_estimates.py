@@ -14,7 +14,7 @@ from subtide.plans.economics.scorecard import acquisition_sketches, sketch_rollu
 from subtide.sources.crm import Crm
 from subtide.sources.schemas import SUBSCRIPTIONS
 from subtide.storage.warehouse import Warehouse
-from tests.support.compare import assert_same_rows, by_customer, connect, keyed, specified
+from tests.support.compare import assert_same_rows, by_customer, keyed, specified
 from tests.support.models import standardise
 from tests.support.tables import customer, payment, read_rows, touch
 
@@ -26,12 +26,7 @@ def is_close_count(estimate: int, exact: int) -> bool:
 
 
 def assert_rollup_is_close(rollup, folder):
-    exact = connect(folder).sql(
-        """SELECT grouping(channel) = 1, grouping(month) = 1, channel, month, sum(cost), count(DISTINCT customer_id)
-           FROM marketing_touchpoints
-           JOIN (SELECT customer_id, date_trunc('month', signup_date)::DATE AS month FROM customers) USING (customer_id)
-           GROUP BY CUBE (channel, month)"""
-    )
+    exact = specified("exact_cac_rollup", folder)
     rows = keyed(rollup, *ROLLUP_KEY)
     assert len(rows) == len(exact)
     for *key, spend, customers in exact.fetchall():
@@ -64,14 +59,7 @@ def test_quantiles_have_about_the_right_rank(spark, data_dir):
 
 
 def test_rolling_revenue_is_exact_and_payers_are_close(spark, data_dir):
-    exact = connect(data_dir).sql(
-        """SELECT day, coalesce(sum(amount), 0), count(DISTINCT customer_id)
-           FROM (SELECT DATE '2023-01-01' + range::INT AS day FROM range(547))
-           LEFT JOIN (SELECT DISTINCT * FROM revenue_events
-                      WHERE event_type = 'payment' AND amount > 0 AND customer_id IS NOT NULL)
-           ON event_date BETWEEN day - 29 AND day
-           GROUP BY day"""
-    )
+    exact = specified("exact_rolling_payers", data_dir)
     rows = keyed(billing.approx_rolling_payers(spark, data_dir), "report_date")
     assert len(rows) == 547
     for day, revenue, payers in exact.fetchall():
@@ -79,21 +67,13 @@ def test_rolling_revenue_is_exact_and_payers_are_close(spark, data_dir):
 
 
 def test_ratio_intervals_agree_with_resampling_customers(spark, data_dir):
-    channels = connect(data_dir).sql(
-        """SELECT channel, list([spend, touches, touches * revenue]::DOUBLE[] ORDER BY customer_id)
-           FROM (SELECT channel, customer_id, coalesce(sum(cost), 0) AS spend, count(*) AS touches
-                 FROM marketing_touchpoints WHERE channel IS NOT NULL GROUP BY ALL)
-           JOIN (SELECT customer_id, sum(amount) AS revenue FROM revenue_events GROUP BY ALL) USING (customer_id)
-           JOIN customers USING (customer_id)
-           WHERE revenue IS NOT NULL
-           GROUP BY channel"""
-    )
+    channels = specified("paying_channel_members", data_dir).df().groupby("channel")
     rows, dice = keyed(economics.ltv_cac_ratio_intervals(spark, data_dir), "channel"), np.random.default_rng(0)
     assert len(rows) == len(channels)
-    for channel, members in channels.fetchall():
+    for channel, members in channels:
         size, row = len(members), rows[channel]
         draws = np.vstack([np.ones(size), dice.multinomial(size, np.full(size, 1 / size), 5_000)])
-        spend, touches, value = (draws @ np.array(members)).T
+        spend, touches, value = (draws @ members[["spend", "touches", "touch_value"]].to_numpy(float)).T
         observed, *resampled = np.divide(value / touches * size, spend, out=np.zeros(len(draws)), where=spend > 0)
         assert (row.customer_count, row.ltv_cac_ratio) == (size, pytest.approx(observed))
         if size < 30:
@@ -113,17 +93,7 @@ def test_identical_customers_leave_no_uncertainty(spark, export):
 
 
 def test_first_year_prediction_is_the_ridge_optimum(spark, data_dir):
-    examples = connect(data_dir).sql(
-        """SELECT customer_id,
-                  coalesce(sum(amount) FILTER (event_date - signup_date BETWEEN 0 AND 89), 0) AS early_revenue,
-                  count(*) FILTER (event_date - signup_date BETWEEN 0 AND 89) AS early_count,
-                  if(signup_date <= DATE '2023-07-01',
-                     coalesce(sum(amount) FILTER (event_date - signup_date BETWEEN 0 AND 364), 0), NULL) AS year_revenue
-           FROM customers LEFT JOIN revenue_events USING (customer_id)
-           WHERE signup_date <= DATE '2024-04-01'
-           GROUP BY customer_id, signup_date"""
-    )
-    expected = examples.df().set_index("customer_id").sort_index()
+    expected = specified("early_revenue", data_dir).df().set_index("customer_id").sort_index()
     x, trains = expected[["early_revenue", "early_count"]].to_numpy(float), expected.year_revenue.notna()
     scaled, target = standardise(x, x[trains]), expected.year_revenue[trains]
     weights = np.linalg.solve(scaled[trains].T @ scaled[trains] + np.eye(2), scaled[trains].T @ target)
