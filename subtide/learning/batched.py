@@ -1,10 +1,9 @@
 """Many logistic regressions in the same passes over the data.
 
-Spark ML fits one model per twenty or more passes, and stops when predictions have settled although a
-weakly determined weight may not have. Here every pass takes a Newton step for all models at once, and
-about eight passes reach each optimum to many digits. That suits one model per group, cross-validation,
-and reports of the weights themselves. Tasks add up each model's loss, gradient and curvature over their
-rows; only those sums leave the executors.
+Spark ML needs twenty or more passes for each model. Here every pass takes a Newton step for all models
+at once, and about eight passes reach each optimum to many digits. That suits one model per group,
+cross-validation, and reports of the weights themselves. Tasks add up each model's loss, gradient and
+curvature over their rows; only those sums leave the executors.
 """
 
 from collections import defaultdict
@@ -20,6 +19,7 @@ from subtide.learning.logistic import LogisticModel, sigmoid
 from subtide.learning.newton import Descent, loss_sums
 from subtide.learning.scaling import TrainingSummary, summarize
 from subtide.operators.frames import local_frame
+from subtide.storage.scratch import cached
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -39,8 +39,25 @@ def as_examples(rows: DataFrame, predictors: Sequence[str], label: str, part: st
     return rows.selectExpr(f"{part or 0} AS part", f"array({x}) AS x", f"{label} AS label", "1D AS copies")
 
 
+def _in_blocks(examples: DataFrame) -> DataFrame:
+    """The examples of each part and Arrow batch as one binary `block`: a matrix of labels, copies and predictors.
+
+    Handing single rows to Python takes far longer than the arithmetic, so it is done only this once.
+    """
+
+    def pack(batches: Batches) -> Batches:
+        for unsorted in batches:
+            batch = unsorted.sort_by("part")
+            x = batch["x"].flatten().to_numpy().reshape(len(batch), -1)
+            matrix = np.column_stack([batch["label"], batch["copies"], x])
+            parts, starts = np.unique(batch["part"], return_index=True)
+            yield pa.record_batch({"part": parts, "block": [rows.tobytes() for rows in np.split(matrix, starts[1:])]})
+
+    return examples.mapInArrow(pack, "part int, block binary")
+
+
 def _sum_task(descents: dict[Problem, Descent]) -> Callable[[Batches], Batches]:
-    """The function that turns a task's examples into `loss_sums`, with one numbered `slot` per model and sum."""
+    """The function that turns a task's blocks into `loss_sums`, with one numbered `slot` per model and sum."""
     models_of_part = defaultdict(list)
     for number, (problem, descent) in enumerate(descents.items()):
         scaling = problem.summary.scaling
@@ -49,13 +66,11 @@ def _sum_task(descents: dict[Problem, Descent]) -> Callable[[Batches], Batches]:
 
     def add_up(batches: Batches) -> Batches:
         totals = defaultdict(float)
-        for unsorted in batches:
-            batch = unsorted.sort_by("part")
-            for part, start, size in zip(*np.unique(batch["part"], return_index=True, return_counts=True)):
-                rows = batch.slice(start, size)
-                x = rows["x"].flatten().to_numpy().reshape(size, -1)
-                labels, copies = rows["label"].to_numpy(), rows["copies"].to_numpy()
+        for batch in batches:
+            for part, block in zip(batch["part"].to_pylist(), batch["block"].to_pylist()):
                 for number, means, factors, terms in models_of_part[part]:
+                    rows = np.frombuffer(block).reshape(-1, 2 + len(means))
+                    labels, copies, x = rows[:, 0], rows[:, 1], rows[:, 2:]
                     totals[number] += loss_sums((x - means) * factors, labels, copies, terms)
         for number, sums in totals.items():
             yield pa.record_batch({"slot": number * len(sums) + np.arange(len(sums)), "value": sums})
@@ -64,14 +79,15 @@ def _sum_task(descents: dict[Problem, Descent]) -> Callable[[Batches], Batches]:
 
 
 def fit_together(examples: DataFrame, problems: Sequence[Problem]) -> list[LogisticModel]:
-    """Solve all `problems`. `examples` has the columns of `as_examples` and is read once per pass."""
+    """Solve all `problems` on `examples`, which have the columns of `as_examples`."""
     starts = {problem: LogisticModel.base_rate(problem.summary) for problem in problems}
     descents = {problem: Descent(start.intercept, len(start.weights), problem.c) for problem, start in starts.items()}
-    while running := {problem: descent for problem, descent in descents.items() if not descent.is_done}:
-        per_task = examples.mapInArrow(_sum_task(running), "slot bigint, value double")
-        totals = per_task.groupBy("slot").agg(F.sum("value").alias("value")).toArrow().sort_by("slot")
-        for descent, sums in zip(running.values(), totals["value"].to_numpy().reshape(len(running), -1)):
-            descent.advance(sums)
+    with cached(_in_blocks(examples)) as blocks:
+        while running := {problem: descent for problem, descent in descents.items() if not descent.is_done}:
+            per_task = blocks.mapInArrow(_sum_task(running), "slot bigint, value double")
+            totals = per_task.groupBy("slot").agg(F.sum("value").alias("value")).toArrow().sort_by("slot")
+            for descent, sums in zip(running.values(), totals["value"].to_numpy().reshape(len(running), -1)):
+                descent.advance(sums)
     return [
         LogisticModel(problem.summary.scaling, float(descent.terms[0]), tuple(descent.terms[1:].tolist()))
         for problem, descent in descents.items()
