@@ -41,9 +41,10 @@ def mark_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(F.broadcast(renamed), same_key, "left").drop(*[f"hot_{key}" for key in keys])
 
 
-def _salted(
+def salted(
     facts: DataFrame, lookup: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: str
 ) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `slice`: a fact falls into one slice of its key, and a lookup row is repeated for each."""
     one_slice = F.expr(f"coalesce(pmod(hash({spread_by}), slices), 0)")
     every_slice = F.expr("explode(sequence(0, coalesce(slices, 1) - 1))")
     return (
@@ -60,7 +61,7 @@ def salted_join(
     `spread_by` names a column of `facts` that varies within a key. Slices follow from its hash, not
     from a random number, so a task that is retried sends every row to the same place.
     """
-    facts, lookup = _salted(facts, lookup, hot, keys, spread_by)
+    facts, lookup = salted(facts, lookup, hot, keys, spread_by)
     return facts.join(lookup, [*keys, "slice"], how).drop("slice")
 
 
@@ -72,7 +73,7 @@ def as_of_join(
     `changes` has one non-null value per key and `when`. Both sides are sorted into one timeline and
     the value is carried forward, so the work is linear however many changes a key has.
     """
-    facts, changes = _salted(facts, changes.select(key, when, value), hot, [key], spread_by)
+    facts, changes = salted(facts, changes.select(key, when, value), hot, [key], spread_by)
     timeline = facts.withColumn("is_fact", F.lit(True)).unionByName(
         changes.withColumn("is_fact", F.lit(False)), allowMissingColumns=True
     )
