@@ -1,0 +1,125 @@
+"""Scoring the containers of one page, naming them by their paths, and reading the text of one."""
+
+import re
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
+
+from subtide.llm.extraction.markup import HEADINGS, Element, Markup
+
+# Elements that are parts of a text, and never its container.
+TEXT_PARTS = HEADINGS | frozenset(
+    "address blockquote caption dd dl dt figcaption figure li ol p pre summary table tbody tfoot th thead tr ul".split()
+)
+# The share of a container's prose that counts for the one around it, so that the tightest container wins.
+DECAY = 0.7
+HEADLINE_BONUS, ARTICLE_BONUS = 1.5, 3.0
+# A headline belongs to the nearest container with so many characters of prose.
+BODY_CHARS = 200
+MENU_LINK_SHARE = 0.6
+PATH_STEPS = 8
+NUMBERED = re.compile(r"\.[^./\d]*\d[^./]*")
+
+
+def generalise(path: str) -> str:
+    """The path without names that hold digits, which tend to differ from page to page."""
+    return NUMBERED.sub("", path)
+
+
+class Page:
+    """The containers of a page that may hold its article, with their `scores` and tag-class `paths`."""
+
+    def __init__(self, html: str):
+        markup = Markup(html)
+        self._blocks = markup.blocks
+        self._elements = _without_furniture(markup)
+        self.scores = self._score()
+        steps = {None: ()}
+        for element in self._elements:
+            steps[element] = (*steps[element.parent][1 - PATH_STEPS :], ".".join([element.tag, *element.names]))
+        self.paths = {
+            element: "/".join(steps[element]) for element in self._elements if element in self.scores or element.names
+        }
+
+    def best(self) -> Element:
+        """The container with the highest score; among equals, the last in the page."""
+        return max(self.scores, key=self.scores.get)
+
+    def follow(self, winning_paths: Sequence[str]) -> list[Element]:
+        """The containers at the first of the paths that the page has, or else the page's own best."""
+        for path in winning_paths:
+            exact = [element for element in self.scores if self.paths[element] == path]
+            # Containers of one class are parts of one article; nameless or generalised ones need not be related.
+            if exact and exact[0].names:
+                return exact
+            if similar := exact or [element for element in self.scores if generalise(self.paths[element]) == path]:
+                return [max(similar, key=self.scores.get)]
+        return [self.best()]
+
+    def text(self, containers: Collection[Element], skipped_paths: Collection[str] = ()) -> str:
+        inside = self._within(containers, skipped_paths)
+        return "\n".join(text for element, text, _ in self._blocks if element in inside)
+
+    def parts(self, container: Element) -> Iterator[tuple[str, str]]:
+        """The paths below `container`, each with the text that lies nearest to it."""
+        inside, nearest, texts = self._within([container]), {}, defaultdict(list)
+        for element in self._elements:
+            nearest[element] = element if element in self.paths else nearest[element.parent]
+        for element, text, _ in self._blocks:
+            if element in inside and nearest[element] is not container:
+                texts[self.paths[nearest[element]]].append(text)
+        return ((path, "\n".join(lines)) for path, lines in texts.items())
+
+    def _within(self, containers: Collection[Element], skipped_paths: Collection[str] = ()) -> set[Element]:
+        inside = set(containers)
+        for element in self._elements:
+            if element.parent in inside and self.paths.get(element) not in skipped_paths:
+                inside.add(element)
+        return inside
+
+    def _score(self) -> dict[Element, float]:
+        """Characters outside links, handed up from the leaves with decay."""
+        prose, headed, scores = defaultdict(float), set(), {}
+        for element, text, linked in self._blocks:
+            prose[element] += len(text) - linked
+        for element in reversed(self._elements):
+            is_container = element.tag not in TEXT_PARTS
+            prose[element.parent] += prose[element] * (DECAY if is_container else 1)
+            if element.tag == "h1" or (element in headed and not (is_container and prose[element] >= BODY_CHARS)):
+                headed.add(element.parent)
+            if is_container:
+                headline = HEADLINE_BONUS if element in headed and element.parent else 1
+                scores[element] = prose[element] * headline * (ARTICLE_BONUS if element.is_article else 1)
+        return scores
+
+
+def _without_furniture(markup: Markup) -> list[Element]:
+    """The elements outside menus, adverts, comments and the like.
+
+    A suspect name is overruled where the element wraps the headline and most of the page's prose, as a
+    layout class such as "with-sidebar" or a form around the whole page does.
+    """
+    chars, links, headed, furniture = defaultdict(int), defaultdict(int), set(), set()
+    for element, text, linked in markup.blocks:
+        chars[element] += len(text)
+        links[element] += linked
+    page_prose = sum(chars.values()) - sum(links.values())
+    all_prose = defaultdict(int, {element: size - links[element] for element, size in chars.items()})
+
+    for element in reversed(markup.elements[1:]):
+        all_prose[element.parent] += all_prose[element]
+        has_headline = element.tag in ("h1", "main") or element in headed
+        wraps_article = has_headline and 2 * all_prose[element] > page_prose
+        may_be_menu = not has_headline and (element.tag in ("ul", "ol") or element.tag not in TEXT_PARTS)
+        is_menu = may_be_menu and links[element] > MENU_LINK_SHARE * chars[element]
+        if element.is_furniture or is_menu or (element.is_suspect and not wraps_article):
+            furniture.add(element)
+            continue
+        chars[element.parent] += chars[element]
+        links[element.parent] += links[element]
+        if has_headline:
+            headed.add(element.parent)
+
+    for element in markup.elements:
+        if element.parent in furniture:
+            furniture.add(element)
+    return [element for element in markup.elements if element not in furniture]
