@@ -1,9 +1,9 @@
 """Many logistic regressions in the same passes over the data.
 
 Spark ML needs twenty or more passes for each model. Here every pass takes a Newton step for all models
-at once, and about eight passes reach each optimum to many digits. That suits one model per group,
-cross-validation, and reports of the weights themselves. Tasks add up each model's loss, gradient and
-curvature over their rows; only those sums leave the executors.
+at once, and about eight passes reach each optimum to many digits. That suits cross-validation and reports
+of the weights themselves. Tasks add up each model's loss, gradient and curvature over their rows; only
+those sums leave the executors.
 """
 
 from collections import defaultdict
@@ -34,13 +34,13 @@ class Problem:
 
 
 def as_examples(rows: DataFrame, predictors: Sequence[str], label: str, part: str | None = None) -> DataFrame:
-    """Rows as `part`, the unscaled predictors `x`, a `label` of 0 or 1, and the `copies` they stand for."""
+    """Rows as `part`, the unscaled predictors `x`, and a `label` of 0 or 1."""
     x = ", ".join(f"double({name})" for name in predictors)
-    return rows.selectExpr(f"{part or 0} AS part", f"array({x}) AS x", f"{label} AS label", "1D AS copies")
+    return rows.selectExpr(f"{part or 0} AS part", f"array({x}) AS x", f"{label} AS label")
 
 
 def _in_blocks(examples: DataFrame) -> DataFrame:
-    """The examples of each part and Arrow batch as one binary `block`: a matrix of labels, copies and predictors.
+    """The examples of each part and Arrow batch as one binary `block`: a matrix of labels and predictors.
 
     Handing single rows to Python takes far longer than the arithmetic, so it is done only this once.
     """
@@ -49,7 +49,7 @@ def _in_blocks(examples: DataFrame) -> DataFrame:
         for unsorted in batches:
             batch = unsorted.sort_by("part")
             x = batch["x"].flatten().to_numpy().reshape(len(batch), -1)
-            matrix = np.column_stack([batch["label"], batch["copies"], x])
+            matrix = np.column_stack([batch["label"], x])
             parts, starts = np.unique(batch["part"], return_index=True)
             yield pa.record_batch({"part": parts, "block": [rows.tobytes() for rows in np.split(matrix, starts[1:])]})
 
@@ -69,9 +69,8 @@ def _sum_task(descents: dict[Problem, Descent]) -> Callable[[Batches], Batches]:
         for batch in batches:
             for part, block in zip(batch["part"].to_pylist(), batch["block"].to_pylist()):
                 for number, means, factors, terms in models_of_part[part]:
-                    rows = np.frombuffer(block).reshape(-1, 2 + len(means))
-                    labels, copies, x = rows[:, 0], rows[:, 1], rows[:, 2:]
-                    totals[number] += loss_sums((x - means) * factors, labels, copies, terms)
+                    rows = np.frombuffer(block).reshape(-1, 1 + len(means))
+                    totals[number] += loss_sums((rows[:, 1:] - means) * factors, rows[:, 0], terms)
         for number, sums in totals.items():
             yield pa.record_batch({"slot": number * len(sums) + np.arange(len(sums)), "value": sums})
 
@@ -81,7 +80,10 @@ def _sum_task(descents: dict[Problem, Descent]) -> Callable[[Batches], Batches]:
 def fit_together(examples: DataFrame, problems: Sequence[Problem]) -> list[LogisticModel]:
     """Solve all `problems` on `examples`, which have the columns of `as_examples`."""
     starts = {problem: LogisticModel.base_rate(problem.summary) for problem in problems}
-    descents = {problem: Descent(start.intercept, len(start.weights), problem.c) for problem, start in starts.items()}
+    descents = {
+        problem: Descent([start.intercept, *start.weights], problem.c, is_done=not start.saw_both_labels)
+        for problem, start in starts.items()
+    }
     with cached(_in_blocks(examples)) as blocks:
         while running := {problem: descent for problem, descent in descents.items() if not descent.is_done}:
             per_task = blocks.mapInArrow(_sum_task(running), "slot bigint, value double")
@@ -89,7 +91,7 @@ def fit_together(examples: DataFrame, problems: Sequence[Problem]) -> list[Logis
             for descent, sums in zip(running.values(), totals["value"].to_numpy().reshape(len(running), -1)):
                 descent.advance(sums)
     return [
-        LogisticModel(problem.summary.scaling, float(descent.terms[0]), tuple(descent.terms[1:].tolist()))
+        LogisticModel(problem.summary.scaling, descent.terms[0], tuple(descent.terms[1:]))
         for problem, descent in descents.items()
     ]
 

@@ -77,7 +77,7 @@ def k_means(points: DataFrame, key: str, coordinates: Sequence[str], size: int,
     clustering = Clustering(coordinates)
     if not size:
         return clustering
-    anchors = starting_centres(points, key, coordinates, size, k)
+    anchors = starting_centres(points, key, coordinates, k)
     for _ in range(MAX_PASSES):
         following, moved = clustering.regroup(points, anchors)
         if moved <= MAX_MISPLACED * size and len(anchors) == len(clustering.centres):

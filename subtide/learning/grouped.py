@@ -1,42 +1,85 @@
-"""One logistic regression per group, for any number of groups of any size."""
+"""One logistic regression per group, for any number of groups of any size.
 
-from collections.abc import Sequence
+The models are a table with a row per group. Each pass joins it to the rows, sums every group's loss,
+gradient and curvature with a plain aggregation, and takes one Newton step per model. Large groups are cut
+into slices for the join, so no group is ever in one task, and no model leaves the cluster.
+"""
 
-import pandas as pd
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from subtide.learning.batched import Problem, as_examples, fit_together, predict_together
-from subtide.learning.newton import fit_and_predict
-from subtide.learning.scaling import TrainingSummary, summary_measures
-from subtide.operators.frames import local_frame
-from subtide.operators.skew import hot_keys, mark_hot
+from subtide.learning.logistic import sigmoid
+from subtide.learning.newton import Descent
+from subtide.learning.scaling import summary_measures
+from subtide.operators.frames import aggregate
+from subtide.operators.skew import hot_keys, mark_hot, salted
+from subtide.storage.scratch import cached, materialize
+
+SLICE = ["group", "slice"]
 
 
 def probabilities_per_group(rows: DataFrame, key: str, by: str, predictors: Sequence[str], label: str) -> DataFrame:
     """Each row's `key`, group and `probability` under a model of its group alone; null if its labels are all equal.
 
-    The few large groups are fitted together, with their rows spread over all tasks. Each of the others
-    is small enough to be fitted within one task.
+    Predictors are standardised within the group. `rows` is read several times, so it should be a stored table.
     """
-    large = hot_keys(rows, [by], *summary_measures(predictors, label)).collect()
-    numbering = StructType([rows.schema[by]]).add("part", "integer")
-    parts = local_frame(rows.sparkSession, [(group[by], part) for part, group in enumerate(large)], numbering)
-    marked = mark_hot(rows, parts, [by])
-
-    in_large = marked.where("part IS NOT NULL")
-    problems = [Problem(TrainingSummary.from_row(group, predictors), [part]) for part, group in enumerate(large)]
-    models = fit_together(as_examples(in_large, predictors, label, "part"), problems)
-    has_model = F.col("part").isin([part for part, model in enumerate(models) if model.saw_both_labels])
-    predicted = predict_together(in_large, predictors, "part", list(enumerate(models))).select(
-        key, by, F.when(has_model, F.col("probability")).alias("probability")
+    # Inside a struct, null is a key like any other.
+    grouped = rows.withColumn("group", F.struct(by))
+    hot = materialize(hot_keys(grouped, ["group"]))
+    summaries = materialize(grouped.groupBy("group").agg(*summary_measures(predictors, label)))
+
+    sliced, scalings = salted(grouped, summaries, hot, ["group"], key)
+    scaled = [f"coalesce(try_divide({name} - means[{at}], deviations[{at}]), 0)" for at, name in enumerate(predictors)]
+    x = f"array(1D, {', '.join(scaled)}) AS x"
+    examples = sliced.join(scalings, SLICE).selectExpr(*SLICE, key, f"{label} AS label", x)
+
+    terms = 1 + len(predictors)
+    models = mark_hot(_base_rates(summaries, terms), hot, ["group"])
+    with cached(examples.drop(key)) as training:
+        while not (running := models.where("NOT descent.is_done")).isEmpty():
+            advanced = _advance(running, _loss_sums(_with_margins(training, running, terms), terms))
+            models = materialize(advanced.unionByName(models.where("descent.is_done")))
+    predicted = _with_margins(examples, models, terms, "left")
+    return predicted.select(key, f"group.{by}", sigmoid(F.col("margin")).alias("probability"))
+
+
+def _base_rates(summaries: DataFrame, terms: int) -> DataFrame:
+    """The start of a `Descent` for each group that has both labels."""
+    start = f"array_prepend(array_repeat(0D, {terms - 1}), ln(positives / (row_count - positives)))"
+    return summaries.where("positives > 0 AND positives < row_count").selectExpr(
+        "group",
+        f"""struct({start} AS terms, 1D AS c, {start} AS best_terms, double('infinity') AS best_objective,
+                   0 AS steps, false AS is_done) AS descent""",
     )
 
-    def fit_small(group: pd.DataFrame) -> pd.DataFrame:
-        x, labels = group[list(predictors)].to_numpy(), group[label].to_numpy()
-        return group[[key, by]].assign(probability=fit_and_predict(x, labels))
 
-    doubles = [f"double({name}) AS {name}" for name in predictors]
-    in_small = marked.where("part IS NULL").selectExpr(key, by, label, *doubles)
-    return predicted.unionByName(in_small.groupBy(by).applyInPandas(fit_small, predicted.schema))
+def _with_margins(examples: DataFrame, models: DataFrame, terms: int, how: str = "inner") -> DataFrame:
+    per_slice = models.selectExpr("group", "explode(sequence(0, coalesce(slices, 1) - 1)) AS slice", "descent.terms")
+    margin = " + ".join(f"terms[{at}] * x[{at}]" for at in range(terms))
+    return examples.join(per_slice, SLICE, how).withColumn("margin", F.expr(margin))
+
+
+def _loss_sums(examples: DataFrame, terms: int) -> DataFrame:
+    """Per group, the `sums` that `newton.loss_sums` gives for its rows."""
+    loss = "greatest(margin, 0) + log1p(exp(-abs(margin))) - label * margin"
+    gradient = [f"(chance - label) * x[{i}]" for i in range(terms)]
+    # Written alike, the two halves of the symmetric curvature are summed only once.
+    curvature = [f"chance * (1 - chance) * x[{min(i, j)}] * x[{max(i, j)}]" for i in range(terms) for j in range(terms)]
+    sums = ", ".join(f"sum({part})" for part in [loss, *gradient, *curvature])
+    return aggregate(examples.withColumn("chance", sigmoid(F.col("margin"))), ["group"], sums=f"array({sums})")
+
+
+def _advance(models: DataFrame, sums: DataFrame) -> DataFrame:
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            descents = [Descent(**stored) for stored in batch["descent"].to_pylist()]
+            for descent, measured in zip(descents, batch["sums"].to_pylist()):
+                descent.advance(np.array(measured))
+            advanced = pa.array(map(vars, descents), batch["descent"].type)
+            yield pa.record_batch({"group": batch["group"], "descent": advanced, "slices": batch["slices"]})
+
+    return models.join(sums, "group").mapInArrow(advance, models.select("group", "descent", "slices").schema)

@@ -1,54 +1,29 @@
 """Logistic regression on sets of names: every name is a predictor that is 1 where a set holds it."""
 
-import math
-from collections.abc import Sequence
-
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from subtide.learning.batched import Problem, fit_together
 from subtide.learning.logistic import penalised_solver
-from subtide.learning.scaling import Scaling, TrainingSummary
-from subtide.operators.frames import aggregate, collect_bounded, local_frame
-
-# Newton's method keeps a matrix of names by names in every task. Beyond this many, Spark ML takes over.
-MAX_DENSE_NAMES = 200
-
-# A Spark ML model holds all its weights in one process.
-MAX_NAMES = 1_000_000
-
+from subtide.operators.frames import aggregate, local_frame
 
-def _dense_weights(examples: DataFrame, names: Sequence[str], size: int, positives: int) -> Sequence[float]:
-    x = F.transform(F.lit(list(names)), lambda name: F.array_contains("names", name).cast("double"))
-    problem = Problem(TrainingSummary(size, positives, Scaling.identity(names)))
-    return fit_together(examples.select(F.lit(0).alias("part"), x.alias("x"), "label", "copies"), [problem])[0].weights
+# The weights themselves are the result, so the solver goes on until the loss no longer changes.
+TOLERANCE = 1e-15
 
 
-def _sparse_weights(examples: DataFrame, names: Sequence[str], size: int) -> Sequence[float]:
-    encoder = CountVectorizerModel.from_vocabulary(list(names), inputCol="names", outputCol="features")
-    solver = penalised_solver(size, tolerance=1e-9).setWeightCol("copies")
-    return solver.fit(encoder.transform(examples)).coefficients.toArray().tolist()
-
-
-def odds_ratios(examples: DataFrame, max_dense_names: int = MAX_DENSE_NAMES) -> DataFrame:
+def odds_ratios(examples: DataFrame) -> DataFrame:
     """Each `name` with the `size` and the `positives` of the examples that hold it, and its `odds_ratio`.
 
     `examples` is a stored table of sets of `names`, each with a `label` and the `copies` it stands for.
-    The odds ratio is null if all labels are equal.
+    Spark ML fits them as sparse vectors. The odds ratio is null if all labels are equal.
     """
-    # A null name is added to every set, to count all examples in the same pass.
-    members = examples.selectExpr("explode(array_append(names, NULL)) AS name", "label", "copies")
+    members = examples.selectExpr("explode(names) AS name", "label", "copies")
     counted = aggregate(members, ["name"], size="sum(copies)", positives="sum(copies * label)")
-    counts = {row.name: (row.size, row.positives) for row in collect_bounded(counted, MAX_NAMES, "different names")}
-    size, positives = counts.pop(None, (0, 0))
-    names = sorted(counts)
-
+    size, positives = examples.selectExpr("sum(copies)", "sum(copies * label)").first()
     if positives in (0, size):
-        ratios = [None] * len(names)
-    elif len(names) <= max_dense_names:
-        ratios = map(math.exp, _dense_weights(examples, names, size, positives))
-    else:
-        ratios = map(math.exp, _sparse_weights(examples, names, size))
-    rows = [(name, *counts[name], ratio) for name, ratio in zip(names, ratios)]
-    return local_frame(examples.sparkSession, rows, "name string, size bigint, positives bigint, odds_ratio double")
+        return counted.selectExpr("*", "double(NULL) AS odds_ratio")
+
+    encoder = CountVectorizer(inputCol="names", outputCol="features", vocabSize=counted.count()).fit(examples)
+    model = penalised_solver(size, TOLERANCE).setWeightCol("copies").fit(encoder.transform(examples))
+    terms = zip(encoder.vocabulary, model.coefficients.toArray().tolist())
+    weights = local_frame(examples.sparkSession, terms, "name string, weight double")
+    return counted.join(weights, "name").selectExpr("* EXCEPT (weight)", "exp(weight) AS odds_ratio")

@@ -1,10 +1,11 @@
 """The arithmetic of Newton's method for a logistic regression with a squared penalty.
 
-A step needs the rows only as `loss_sums`, which add up over any split of the rows. The same code thus
-serves a model whose rows are spread over the cluster and one whose rows fit in a task.
+A step needs the rows only as `loss_sums`, which add up over any split of the rows.
 """
 
 import sys
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark import cloudpickle
@@ -18,61 +19,46 @@ TOLERANCE = 1e-7
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def probabilities(x: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """The chance of label 1 for each row of `x`. `terms` holds the intercept, then the weights."""
-    return np.exp(-np.logaddexp(0, -(terms[0] + x @ terms[1:])))
-
-
-def loss_sums(x: np.ndarray, labels: np.ndarray, copies: np.ndarray, terms: np.ndarray) -> np.ndarray:
+def loss_sums(x: np.ndarray, labels: np.ndarray, terms: Sequence[float]) -> np.ndarray:
     """The summed log loss at `terms`, followed by its gradient and its flattened curvature."""
     design = np.insert(x, 0, 1.0, axis=1)
     margins = design @ terms
     softplus = np.logaddexp(0, margins)
     chances = np.exp(margins - softplus)
-    loss = copies @ (softplus - labels * margins)
-    gradient = (copies * (chances - labels)) @ design
-    curvature = (design.T * (copies * chances * (1 - chances))) @ design
+    loss = (softplus - labels * margins).sum()
+    gradient = (chances - labels) @ design
+    curvature = (design.T * (chances * (1 - chances))) @ design
     return np.concatenate([[loss], gradient, curvature.ravel()])
 
 
+@dataclass
 class Descent:
     """One model's way to its optimum: until it `is_done`, measure `loss_sums` at `terms` and `advance`.
 
-    `c` divides the penalty. With an infinite intercept, as for a single label, there is nothing to do.
+    `terms` holds the intercept, then the weights, and `c` divides the penalty.
     """
 
-    def __init__(self, intercept: float, predictors: int, c: float = 1.0):
-        self.terms = np.array([intercept] + [0.0] * predictors)
-        self.is_done = not np.isfinite(intercept)
-        self._penalty = np.array([0.0] + [1 / c] * predictors)
-        self._best_terms, self._best_objective = self.terms, np.inf
-        self._steps = 0
+    terms: Sequence[float]
+    c: float = 1.0
+    best_terms: Sequence[float] = ()
+    best_objective: float = np.inf
+    steps: int = 0
+    is_done: bool = False
 
     def advance(self, sums: np.ndarray) -> None:
         """Take a Newton step, or go half way back if the last step has overshot."""
-        self._steps += 1
-        if self._steps > MAX_STEPS:
+        self.steps += 1
+        if self.steps > MAX_STEPS:
             raise ArithmeticError(f"logistic regression did not converge in {MAX_STEPS} steps")
-        loss, slopes, bends = np.split(sums, [1, 1 + len(self.terms)])
-        objective = loss[0] + self._penalty @ self.terms**2 / 2
-        if objective > self._best_objective * (1 + 1e-10):
-            self.terms = (self.terms + self._best_terms) / 2
+        terms = np.array(self.terms)
+        penalty = np.array([0.0] + [1 / self.c] * (len(terms) - 1))
+        loss, slopes, bends = np.split(sums, [1, 1 + len(terms)])
+        objective = loss[0] + penalty @ terms**2 / 2
+        if objective > self.best_objective * (1 + 1e-10):
+            self.terms = ((terms + self.best_terms) / 2).tolist()
             return
-        gradient = slopes + self._penalty * self.terms
-        curvature = bends.reshape(len(self.terms), -1) + np.diag(self._penalty)
-        step = np.linalg.solve(curvature, gradient)
-        self._best_terms, self._best_objective = self.terms, objective
-        self.terms = self.terms - step
-        self.is_done = gradient @ step / 2 < TOLERANCE
-
-
-def fit_and_predict(x: np.ndarray, labels: np.ndarray) -> np.ndarray | None:
-    """Each row's probability under a model of just these rows, standardised; None if all labels are equal."""
-    if labels.min() == labels.max():
-        return None
-    varies = x.min(axis=0) < x.max(axis=0)
-    scaled = (x[:, varies] - x[:, varies].mean(axis=0)) / x[:, varies].std(axis=0)
-    descent = Descent(np.log(labels.mean() / (1 - labels.mean())), scaled.shape[1])
-    while not descent.is_done:
-        descent.advance(loss_sums(scaled, labels, np.ones(len(labels)), descent.terms))
-    return probabilities(scaled, descent.terms)
+        gradient = slopes + penalty * terms
+        step = np.linalg.solve(bends.reshape(len(terms), -1) + np.diag(penalty), gradient)
+        self.best_terms, self.best_objective = self.terms, float(objective)
+        self.terms = (terms - step).tolist()
+        self.is_done = bool(gradient @ step / 2 < TOLERANCE)

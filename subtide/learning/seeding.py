@@ -1,56 +1,80 @@
 """Choosing where k-means starts.
 
-Many starts are tried on a small weighted summary of the points, a lightweight coreset (Bachem, Lucic and
-Krause, 2018). Unlike a uniform sample it holds the far-out points, such as a single huge account, that
-deserve a cluster of their own. The best start is then so near an optimum that few passes over all points remain.
+Several starts are drawn as in k-means++ and then moved to their means, all on every point and in the same
+passes. After each few passes the worse half is given up, until one start is left. A pass is one aggregation,
+and only the starts' centres are collected.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_POINTS = 2_000
-TRIALS = 32
-STEPS_PER_TRIAL = 25
+from subtide.operators.frames import aggregate
 
+TRIALS = 16
+PASSES_PER_HALVING = 2
 
-def _summary(points: DataFrame, key: str, coordinates: Sequence[str], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """About `SUMMARY_POINTS` of the standardised points, and how many points each stands for.
+# Rounding hides the last bits of a sum, which depend on the order in which tasks finish.
+DIGITS = 9
 
-    Half of a point's chance is equal for all, and half grows with its squared distance from the mean.
-    The draw is a hash of the key, so it doesn't depend on the order or the partitioning of the rows.
+Centres = list[list[float]]
+
+
+def starting_centres(points: DataFrame, key: str, coordinates: Sequence[str], k: int) -> Centres:
+    """Up to `k` centres for the standardised `points`, in ascending order and the same in every run."""
+    trials: list[Centres] = [[] for _ in range(TRIALS)]
+    for _ in range(k):
+        trials = _draw_next(points, key, coordinates, trials)
+    while len(trials) > 1:
+        for _ in range(PASSES_PER_HALVING):
+            trials = _move_to_means(points, coordinates, trials)
+        trials = trials[: len(trials) // 2]
+    return trials[0]
+
+
+def _measured(points: DataFrame, coordinates: Sequence[str], trials: Sequence[Centres]) -> DataFrame:
+    """Each point once per `trial`, with the `squares` of its distances from that trial's `centres`."""
+    all_centres = F.from_json(F.lit(json.dumps(trials)), "array<array<array<double>>>")
+    squares = [
+        " + ".join(f"pow({name} - get(centres, {number})[{at}], 2)" for at, name in enumerate(coordinates))
+        for number in range(max(1, *map(len, trials)))
+    ]
+    repeated = points.select("*", F.posexplode(all_centres).alias("trial", "centres"))
+    return repeated.withColumn("squares", F.expr(f"array({', '.join(squares)})"))
+
+
+def _draw_next(points: DataFrame, key: str, coordinates: Sequence[str], trials: Sequence[Centres]) -> list[Centres]:
+    """Add to each trial a point, drawn in proportion to its squared distance from the nearest centre so far.
+
+    The draw is a race of exponential waiting times, which come from a hash of the key. It therefore doesn't
+    depend on the order or the partitioning of the rows.
     """
-    mean_square = sum(F.col(name) * F.col(name) for name in coordinates) / len(coordinates)
-    chance = F.least((1 + mean_square) / 2 * (SUMMARY_POINTS / size), F.lit(1.0))
-    draw = F.xxhash64(key) / 2.0**64 + 0.5
-    chosen = points.where(draw <= chance).select(key, (1 / chance).alias("weight"), *coordinates)
-    # Rounding hides the last bits of the scaling, which depend on the order in which tasks finish.
-    summary = chosen.toArrow().sort_by(key).to_pandas().round(9)
-    return summary[list(coordinates)].to_numpy(), summary["weight"].to_numpy()
-
-
-def _squared_distances(x: np.ndarray, centres: Sequence[np.ndarray]) -> np.ndarray:
-    return np.array([((x - centre) ** 2).sum(axis=1) for centre in centres])
-
-
-def _trial(x: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[np.ndarray]:
-    """Up to `k` centres, drawn as in k-means++ and moved to their weighted means a few times."""
-    dice = np.random.default_rng(seed)
-    centres = [dice.choice(x, p=weights / weights.sum())]
-    while len(centres) < k and (pull := weights * _squared_distances(x, centres).min(axis=0)).any():
-        centres.append(dice.choice(x, p=pull / pull.sum()))
-    for _ in range(STEPS_PER_TRIAL):
-        nearest = _squared_distances(x, centres).argmin(axis=0)
-        membership = weights * (nearest == np.unique(nearest)[:, None])
-        centres = list(membership @ x / membership.sum(axis=1, keepdims=True))
-    return centres
-
-
-def starting_centres(points: DataFrame, key: str, coordinates: Sequence[str], size: int, k: int) -> list[list[float]]:
-    """Up to `k` centres for the `size` standardised `points`, in ascending order and the same in every run."""
-    x, weights = _summary(points, key, coordinates, size)
-    trials = (_trial(x, weights, k, seed) for seed in range(TRIALS))
-    best = min(trials, key=lambda centres: weights @ _squared_distances(x, centres).min(axis=0))
-    return sorted(centre.tolist() for centre in best)
+    pulled = _measured(points, coordinates, trials).selectExpr("*", "coalesce(array_min(squares), 1) AS pull")
+    chance = f"(shiftrightunsigned(xxhash64({key}, trial, size(centres)), 11) + 1) / {2**53}"
+    waiting = pulled.where("pull > 0").selectExpr("*", f"-ln({chance}) / pull AS wait")
+    winner = F.array(*[F.min_by(name, "wait") for name in coordinates])
+    drawn = dict(aggregate(waiting, ["trial"], point=winner).collect())
+    return [[*centres, drawn[trial]] if trial in drawn else centres for trial, centres in enumerate(trials)]
+
+
+def _move_to_means(points: DataFrame, coordinates: Sequence[str], trials: Sequence[Centres]) -> list[Centres]:
+    """The means of each trial's clusters, the trial with the least summed squared distance first."""
+    clusters = aggregate(
+        _measured(points, coordinates, trials),
+        ["trial", F.expr("array_position(squares, array_min(squares))")],
+        size="count(*)",
+        mean=F.array(*[F.round(F.avg(name), DIGITS) for name in coordinates]),
+    )
+    found = defaultdict(list)
+    for cluster in clusters.collect():
+        found[cluster.trial].append((cluster.mean, cluster.size))
+
+    def explained(clustering: list[tuple[list[float], int]]) -> float:
+        """The points' summed squares are fixed, so what their means explain is missing from the distances."""
+        return sum(size * value**2 for mean, size in clustering for value in mean)
+
+    clusterings = sorted((sorted(found[trial]) for trial in sorted(found)), key=explained, reverse=True)
+    return [[mean for mean, _ in clustering] for clustering in clusterings]

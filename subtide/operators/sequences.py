@@ -36,7 +36,8 @@ def count_steps(events: DataFrame, key: str, day: str, event_id: str, state: str
     place = F.when(is_end, F.struct(key, day, event_id)).alias("place")
     counted = aggregate(linked, [place, "previous", state], steps="count(*)")
 
-    # The first event of a piece follows the last one of the piece before it.
-    end_before = F.lag(state).over(Window.partitionBy(f"place.{key}").orderBy("place"))
+    # The first event of a piece follows the last one of the piece before it. Counted steps each stay alone.
+    counted_step = F.when(F.col("place").isNull(), F.struct("previous", state))
+    end_before = F.lag(state).over(Window.partitionBy(f"place.{key}", counted_step).orderBy("place"))
     previous = F.coalesce("previous", F.when(F.col("place").isNotNull(), end_before))
     return aggregate(counted.withColumn("previous", previous), ["previous", state], steps="sum(steps)")

@@ -4,18 +4,19 @@ See Anderl et al., "Mapping the customer journey", 2016. Spark reduces the touch
 between channels, so the chain has one state per channel however large the log is.
 
 Removing a channel loses exactly the signups that pass through it. With N the chain's fundamental matrix,
-their chance is N[start, channel] / N[channel, channel] * N[channel, won]. One inversion thus gives the
-effects of all channels.
+their chance is N[start, channel] / N[channel, channel] * N[channel, won]. One computation of N thus gives
+the effects of all channels.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtide.functions.numbers import ratio
 from subtide.operators.frames import aggregate, union_all
-from subtide.operators.inversion import with_inverse
 from subtide.operators.sequences import count_steps
+from subtide.operators.walks import expected_visits
 from subtide.plans.attribution.journeys import named_touches
+from subtide.storage.scratch import materialize
 
 # A day number that puts a signup behind every touch.
 AFTER_ALL_DAYS = 2**31 - 1
@@ -36,45 +37,28 @@ def channel_moves(customers: DataFrame, touches: DataFrame) -> DataFrame:
     return moves.where("source != 'start' OR target != 'won'")
 
 
-def _flow_matrix(moves: DataFrame) -> DataFrame:
-    """The entries into each state on the diagonal, less the moves, with zeros that ask for the entries of N.
-
-    Counts in the place of chances only scale the columns of N, which cancels out of the effects.
-    """
-    cells = moves.selectExpr(
-        """stack(6, source, target, -steps,
-                    target, target, steps,
-                    'start', 'start', if(source = 'start', steps, 0),
-                    target, 'start', 0L,
-                    'won', target, 0L,
-                    'won', 'won', 1L) AS (i, j, value)"""
-    )
-    return aggregate(cells, ["i", "j"], value="double(sum(value))")
+def _move_chances(moves: DataFrame) -> DataFrame:
+    """The `chance` of each move to another state. Staying in a channel decides nothing, so it is left out."""
+    onward = moves.where("source != target")
+    arrivals = onward.selectExpr("stack(2, target, steps, 'start', if(source = 'start', steps, 0)) AS (source, steps)")
+    entries = aggregate(arrivals, ["source"], entries="sum(steps)")
+    return onward.join(entries, "source").selectExpr("source", "target", "steps / entries AS chance")
 
 
 def removal_attribution(customers: DataFrame, touches: DataFrame) -> DataFrame:
     """Each channel's removal effect, and its share of the signups in proportion; null if there are none."""
-    states = aggregate(
-        with_inverse(_flow_matrix(channel_moves(customers, touches))),
-        [F.expr("if(i = 'won', j, i) AS state")],
-        signups="-sum(value) FILTER (WHERE i != j AND j = 'won')",
-        passing="""max(inverse) FILTER (WHERE i != 'won' AND j = 'start')
-                   / max(inverse) FILTER (WHERE i = j)
-                   * max(inverse) FILTER (WHERE i = 'won')""",
-    )
-    is_channel = F.col("state").startswith("#")
-    totals = aggregate(
-        states,
-        [],
-        signups="sum(signups)",
-        passing_start="max(passing) FILTER (WHERE state = 'start')",
-        passing_channels=F.sum(F.when(is_channel, F.col("passing"))),
-    )
-    overall = totals.where("signups > 0").select(F.struct("*")).scalar()
-    share = ratio("passing", overall["passing_channels"])
-    return states.where(is_channel).select(
+    moves = materialize(channel_moves(customers, touches))
+    visits = expected_visits(_move_chances(moves), "start", "won")
+    states = visits.selectExpr("state", "from_start / from_itself * to_end AS passing")
+    channels = states.where(F.col("state").startswith("#"))
+
+    def total(rows: DataFrame, column: str) -> Column:
+        return rows.select(F.sum(column)).scalar()
+
+    share = ratio("passing", total(channels, "passing"))
+    return channels.select(
         F.expr("substr(state, 2) AS channel"),
-        ratio("passing", overall["passing_start"]).alias("removal_effect"),
+        ratio("passing", total(states.where("state = 'start'"), "passing")).alias("removal_effect"),
         share.alias("attribution_share"),
-        (share * overall["signups"]).alias("attributed_customers"),
+        (share * total(moves.where("target = 'won'"), "steps")).alias("attributed_customers"),
     )

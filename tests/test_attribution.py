@@ -1,6 +1,7 @@
 """Attribution rules on journeys small enough to work out by hand, and the data-driven models by brute force."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import combinations, pairwise
@@ -117,13 +118,26 @@ def test_removal_effects_equal_solving_the_chain_without_each_channel(spark, dat
     assert_same_rows(jobs.markov_attribution(spark, data_dir).collect(), removal_report(data_dir))
 
 
-def test_lift_is_the_optimum_over_single_leads(spark, data_dir):
-    journeys = journeys_of(data_dir)
+def lift_report(folder: str) -> list[tuple]:
+    """Conversion lift with one example per id."""
+    journeys = journeys_of(folder)
     channels = sorted({channel for _, touched, _ in journeys for channel in touched})
     x = np.array([[channel in touched for channel in channels] for _, touched, _ in journeys], dtype=int)
     labels = np.array([won for _, _, won in journeys], dtype=int)
-    expected = zip(channels, x.sum(axis=0), labels @ x, np.exp(logistic_terms(x, labels)[1:]))
-    assert_same_rows(jobs.channel_conversion_lift(spark, data_dir).collect(), expected, tolerance=1e-6)
+    return list(zip(channels, x.sum(axis=0), labels @ x, np.exp(logistic_terms(x, labels)[1:])))
+
+
+def test_lift_is_the_optimum_over_single_leads(spark, data_dir):
+    assert_same_rows(jobs.channel_conversion_lift(spark, data_dir).collect(), lift_report(data_dir), tolerance=1e-6)
+
+
+def test_both_models_are_right_for_hundreds_of_channels(spark, export):
+    dice = random.Random(0)
+    channels = dice.choices(range(260), weights=[200] * 5 + [1] * 255, k=3_000) + list(range(260))
+    touches = [touch(n, dice.randrange(900), f"Campaign {name}", "2024-03-01") for n, name in enumerate(channels)]
+    folder = export(customers=[customer(number) for number in range(0, 900, 3)], marketing_touchpoints=touches)
+    assert_same_rows(jobs.markov_attribution(spark, folder).collect(), removal_report(folder))
+    assert_same_rows(jobs.channel_conversion_lift(spark, folder).collect(), lift_report(folder), tolerance=1e-6)
 
 
 def test_without_signups_no_channel_has_an_effect(spark, export):

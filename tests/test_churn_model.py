@@ -1,6 +1,7 @@
 """The trained churn models, against the optimum of the same objective computed in memory."""
 
 import math
+import random
 from datetime import date
 
 import numpy as np
@@ -119,6 +120,22 @@ def test_each_tier_is_scored_by_its_own_optimum(spark, data_dir, features):
             assert_allclose(tier.churn_probability, models.churn_chances(members, members), atol=1e-6)
 
 
+def test_tiers_of_very_different_sizes_each_reach_their_optimum(spark, export):
+    dice = random.Random(0)
+    tiers = ["Huge"] * 6_000 + [None] * 1_200 + [f"Small {number // 6}" for number in range(600)]
+    customers = [
+        customer(number, f"2023-{dice.randint(1, 12):02}-01", tier, "2024-03-01" if number % 3 == 0 else None)
+        for number, tier in enumerate(tiers)
+    ]
+    payments = [payment(who, who, f"2024-0{dice.randint(1, 3) + who % 3}-01", who % 97) for who in range(len(tiers))]
+    folder = export(customers=customers, revenue_events=payments)
+    result, features = by_customer(jobs.churn_model_per_plan(spark, folder)), models.feature_table(folder)
+    assert len(result) == len(tiers)
+    for _, tier in result.groupby("plan_tier", dropna=False):
+        members = features.loc[tier.index]
+        assert_allclose(tier.churn_probability, models.churn_chances(members, members), atol=1e-6)
+
+
 def test_a_tier_with_one_label_has_no_probabilities_whatever_its_size(spark, export):
     loyal = [customer(number, tier="Large" if number < 1_500 else None) for number in range(1_503)]
     mixed = [customer(2_000, tier="Mixed", churn="2024-03-01"), customer(2_001, tier="Mixed")]

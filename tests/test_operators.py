@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from subtide.functions.numbers import sum_money, whole_part
 from subtide.learning.indicators import odds_ratios
+from subtide.learning.metrics import ranking_quality
 from subtide.operators.copies import count_copies, repeat_rows, thin_copies
 from subtide.operators.frames import collect_bounded, in_parallel, local_frame
-from subtide.operators.inversion import with_inverse
 from subtide.operators.ranks import exact_percentile
 from subtide.operators.running import running_totals
 from subtide.operators.sequences import count_steps
 from subtide.operators.skew import as_of_join, hot_keys, salted_join
+from subtide.operators.walks import expected_visits
 from tests.support.compare import assert_same_rows
+from tests.support.models import logistic_terms
 
 
 @pytest.fixture(scope="module")
@@ -120,15 +122,30 @@ def test_actions_run_side_by_side_without_sharing_their_properties(spark):
     assert in_parallel(spark, [partial(action, "left"), partial(action, "right")]) == ["left", "right"]
 
 
-@pytest.mark.parametrize("max_dense_states", [100, 12], ids=["in memory", "by elimination"])
-def test_chosen_entries_of_the_inverse(spark, max_dense_states):
+@pytest.mark.parametrize("states_per_block", [100, 12], ids=["one block", "several blocks"])
+def test_expected_visits_are_entries_of_the_fundamental_matrix(spark, states_per_block):
     dice = np.random.default_rng(0)
-    is_linked = dice.random((40, 40)) < 0.05
-    matrix = -1.0 * is_linked * dice.integers(0, 5, (40, 40))
-    matrix += np.diag(1 - matrix.sum(axis=1))
-    cells = [(i, j, matrix[i, j]) for i, j in np.argwhere(is_linked | np.eye(40, dtype=bool)).tolist()]
-    found = with_inverse(local_frame(spark, cells, "i int, j int, value double"), max_dense_states)
-    assert_same_rows(found.collect(), [(i, j, value, np.linalg.inv(matrix)[j, i]) for i, j, value in cells])
+    steps = (dice.random((40, 40)) < 0.05) * dice.integers(0, 5, (40, 40)) + np.eye(40, k=1)
+    steps[7, 8] = steps[8, 7] = 10_000
+    chances = steps / (1 + steps.sum(axis=1, keepdims=True))
+    moves = [(str(i), str(j), chances[i, j]) for i, j in np.argwhere(steps).tolist()]
+    frame = local_frame(spark, moves, "source string, target string, chance double")
+    found = expected_visits(frame, "0", "39", states_per_block).select("state", "from_start", "from_itself", "to_end")
+    visits = np.linalg.inv(np.eye(40) - chances)
+    assert_same_rows(found.collect(), [(str(i), visits[0, i], visits[i, i], visits[i, 39]) for i in range(40)])
+
+
+def test_ranking_is_exact_for_ties_and_for_the_smallest_differences(spark):
+    dice = np.random.default_rng(0)
+    levels = dice.integers(0, 300, 1_000)
+    labels = (dice.random(1_000) < levels / 300).astype(int)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = local_frame(session, zip((0.2 + levels * 1e-12).tolist(), labels.tolist()), "chance double, label int")
+    area = (np.sign(levels[labels == 1][:, None] - levels[labels == 0]).mean() + 1) / 2
+    hit_rates = [labels[levels == level].mean() for level in np.sort(levels)[-100:]]
+    expected = (1_000, labels.sum(), area, sum(hit_rates) / labels.sum())
+    assert_same_rows(ranking_quality(rows, "chance", "label").collect(), [expected])
 
 
 def test_money_sums_are_exact_over_the_whole_range_of_amounts(spark):
@@ -142,8 +159,11 @@ def test_truncation_forgives_rounding_noise_only(spark):
     assert [row[0] for row in values.select(whole_part("value")).collect()] == [0, 0, 1, 2, None]
 
 
-def test_sparse_and_dense_fits_of_indicators_agree(spark):
+def test_weighted_sets_are_fitted_as_their_copies_would_be(spark):
     dice = random.Random(0)
     rows = [(dice.sample("abcdef", dice.randint(1, 3)), dice.randint(0, 1), dice.randint(1, 9)) for _ in range(200)]
-    examples = local_frame(spark, rows, "names array<string>, label int, copies bigint")
-    assert_same_rows(odds_ratios(examples, max_dense_names=2).collect(), odds_ratios(examples).collect(), 1e-5)
+    single = [row for row in rows for _ in range(row[2])]
+    x = np.array([[name in names for name in "abcdef"] for names, _, _ in single], dtype=int)
+    expected = np.exp(logistic_terms(x, np.array([label for _, label, _ in single]))[1:])
+    found = odds_ratios(local_frame(spark, rows, "names array<string>, label int, copies bigint"))
+    assert_same_rows(found.select("name", "odds_ratio").collect(), zip("abcdef", expected), 1e-6)
