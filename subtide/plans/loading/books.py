@@ -1,4 +1,8 @@
-"""The monthly revenue table: closed on a day, and corrected for rows that are recorded afterwards."""
+"""The monthly revenue table: closed period by period, and corrected for rows that are recorded afterwards.
+
+Each closing covers the days since the one before. A row is late if it was recorded after the closing that
+covered its date, and the table says so for good, so a later closing changes no earlier figure.
+"""
 
 from datetime import date, timedelta
 
@@ -15,37 +19,50 @@ from subtide.storage.warehouse import Warehouse
 BOOKS = "monthly_revenue"
 
 
-def _entries(revenue: DataFrame, as_of: date) -> DataFrame:
-    return revenue.where(F.col("event_date") <= as_of).distinct().withColumn("revenue_month", month_start("event_date"))
+def _closings(warehouse: Warehouse) -> list[date]:
+    return [date.fromisoformat(day) for day in warehouse.notes.get("book_closings", [])]
+
+
+def _entries(revenue: DataFrame, is_late: bool) -> DataFrame:
+    return revenue.distinct().withColumns({"is_late": F.lit(is_late), "revenue_month": month_start("event_date")})
 
 
-def _is_late(as_of: date) -> Column:
-    return ~recorded_before(as_of + timedelta(days=1))
+def _recorded_by(day: date) -> Column:
+    return recorded_before(day + timedelta(days=1))
 
 
 def close(warehouse: Warehouse, revenue: DataFrame, as_of: date) -> None:
-    """Store, by month, the distinct rows that were dated and recorded by the end of `as_of`, unless that is done."""
-    if warehouse.notes.get("books_closed_on") != str(as_of):
-        warehouse.notes["books_closed_on"] = str(as_of)
-        warehouse.publish(BOOKS, _entries(revenue.where(~_is_late(as_of)), as_of), partition_by="revenue_month")
+    """Store the distinct rows dated since the last closing and recorded by the end of `as_of`, unless that is done."""
+    closings = _closings(warehouse)
+    if closings and as_of <= closings[-1]:
+        return
+    open_days = revenue.where(F.col("event_date") > closings[-1]) if closings else revenue
+    punctual = open_days.where((F.col("event_date") <= as_of) & _recorded_by(as_of))
+    if not closings:
+        warehouse.drop(BOOKS)
+    warehouse.append(BOOKS, _entries(punctual, is_late=False), partition_by="revenue_month")
+    warehouse.notes["book_closings"] = [str(day) for day in (*closings, as_of)]
+    warehouse.commit()
 
 
-def restate(warehouse: Warehouse, revenue: DataFrame, as_of: date) -> None:
+def restate(warehouse: Warehouse, revenue: DataFrame) -> None:
     """Add the late rows that the books lack, writing only the months again that those belong to."""
-    books = warehouse.read(BOOKS)
-    late = _entries(revenue.where(_is_late(as_of)), as_of)
-    with staged(warehouse.spark, late.join(books.where(_is_late(as_of)), "event_id", "left_anti")) as missing:
+    books, closings = warehouse.read(BOOKS), _closings(warehouse)
+    own_closing = F.array_min(F.filter(F.lit(closings), lambda day: day >= F.col("event_date")))
+    candidates = revenue.where((F.col("event_date") <= closings[-1]) & ~_recorded_by(closings[0]))
+    late = _entries(candidates.where(F.to_date("recorded_at") > own_closing), is_late=True)
+    with staged(warehouse.spark, late.join(books.where("is_late"), "event_id", "left_anti")) as missing:
         months = [row.revenue_month for row in missing.select("revenue_month").distinct().collect()]
         if months:
-            restated = books.where(F.col("revenue_month").isin(months)).unionByName(missing)
+            restated = warehouse.read(BOOKS, partitions=months).unionByName(missing)
             warehouse.replace_partitions(BOOKS, restated, "revenue_month")
             warehouse.commit()
 
 
 def restatement_report(books: DataFrame, as_of: date) -> DataFrame:
-    """Each month's revenue as it was closed and as it stands now."""
+    """Each month's revenue up to `as_of`, as it was closed and as it stands now."""
     return aggregate(
-        books.withColumn("is_late", _is_late(as_of)),
+        books.where(F.col("event_date") <= as_of),
         ["revenue_month"],
         closed_revenue=money_or_zero(sum_money(F.expr("if(is_late, NULL, amount)"))),
         late_count="count_if(is_late)",

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from subtide.operators.frames import aggregate, union_all
 from subtide.sources.schemas import CUSTOMER_DETAILS, CUSTOMERS
+from subtide.storage.scratch import staged
 from subtide.storage.warehouse import Warehouse
 
+# For each customer whom the feed has changed since the last load, the version of the latest change.
 VERSIONS = "customer_versions"
 
 
@@ -21,27 +23,23 @@ def latest_changes(updates: DataFrame) -> DataFrame:
     return aggregate(updates, ["customer_id"], newest=F.max(change)).select("customer_id", "newest.*")
 
 
-def initial_versions(customers: DataFrame) -> DataFrame:
-    """Exported customers in the shape of `latest_changes`, older than any change."""
-    no_version = "cast(NULL AS struct<changed_at: timestamp_ntz, update_id: bigint>) AS version"
-    return customers.selectExpr("customer_id", no_version, "true AS is_present", *CUSTOMER_DETAILS)
-
-
 def present_customers(versions: DataFrame) -> DataFrame:
     """Versions as a plain customer table."""
     return versions.where("is_present").select(*CUSTOMERS.columns)
 
 
 def merge_changes(warehouse: Warehouse, updates: DataFrame) -> None:
-    """Merge any part of the feed into the stored versions, writing only the customers whom it changes.
+    """Merge any part of the feed into the stored customers, writing only those whom it changes.
 
-    Deleted customers stay as versions that are not present, so an older change can't bring them back.
+    Deleted customers keep their entry in `VERSIONS`, so an older change can't bring them back.
     """
-    changed_before = warehouse.read(VERSIONS).where("version IS NOT NULL")
-    stored = changed_before.selectExpr("customer_id", "version AS stored_version")
-    offered = latest_changes(updates).join(stored, "customer_id", "left")
-    newer = offered.where("stored_version IS NULL OR version > stored_version").drop("stored_version")
-    warehouse.upsert(VERSIONS, newer, ["customer_id"])
+    offered = latest_changes(updates)
+    warehouse.declare(VERSIONS, offered.select("customer_id", "version"))
+    stored = warehouse.read(VERSIONS).selectExpr("customer_id", "version AS stored_version")
+    compared = offered.join(stored, "customer_id", "left")
+    with staged(warehouse.spark, compared.where("stored_version IS NULL OR version > stored_version")) as newer:
+        warehouse.upsert(VERSIONS, newer.select("customer_id", "version"), ["customer_id"])
+        warehouse.upsert(CUSTOMERS.name, newer.select(*CUSTOMERS.columns, "is_present"), ["customer_id"], "is_present")
     warehouse.commit()
 
 

@@ -1,61 +1,68 @@
 """Keeping each customer's revenue totals current without reading the whole log again.
 
-Rows are added in batches by `recorded_at`. A batch's end is committed with the totals, so no row counts
-twice, whether a run stops or the log is offered again. Files that a finished run has taken in are skipped.
+The log is cut into batches by `recorded_at`. A ledger says how many rows each file holds of each batch, with
+their checksum, and the same digest of every batch is committed together with the totals. A run reads the
+files that are new or changed, and compares. A batch with the same digest is done, however its files were
+rearranged. One that has only gained files gets their rows added. Any other is totalled anew.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtide.functions.events import recorded_before
 from subtide.functions.numbers import money
 from subtide.operators.frames import aggregate, union_all
 from subtide.plans.totals import revenue_totals
-from subtide.sources.crm import Crm
+from subtide.sources.crm import FILE_DETAILS, Crm
 from subtide.sources.schemas import REVENUE
+from subtide.storage.scratch import materialize, staged
 from subtide.storage.warehouse import Warehouse
 
 TOTALS = "customer_revenue_totals"
+LEDGER = "revenue_file_ledger"
 
-# The log's files as the last run found them, and as the last finished run did.
-SEEN_FILES = "seen_revenue_files"
-TOTALLED_FILES = "totalled_revenue_files"
+# Each batch's part of the totals, from which they are added up again when one batch changes.
+PARTS = "batch_revenue_totals"
 
+NO_ROWS = "0:0"
 
-def finished_batches(warehouse: Warehouse) -> list[str]:
-    """The ends of the batches that the totals hold, as text that sorts in time."""
-    return warehouse.notes.setdefault("revenue_batches", [])
 
-
-def _add_rows(warehouse: Warehouse, revenue: DataFrame) -> None:
-    """Add rows to the totals, writing only their customers."""
-    added = revenue_totals(revenue)
-    merged = aggregate(
-        union_all([warehouse.read(TOTALS), added.withColumn("is_changed", F.lit(True))]),
-        ["customer_id"],
-        total_revenue=money(F.sum("total_revenue")),
-        payment_count="sum(payment_count)",
-        first_payment_date="min(first_payment_date)",
-        last_payment_date="max(last_payment_date)",
-        is_changed="bool_or(is_changed)",
-    )
-    warehouse.upsert(TOTALS, merged.where("is_changed").drop("is_changed"), ["customer_id"])
+def finished_batches(warehouse: Warehouse) -> dict[str, str]:
+    """The digest of each batch that the totals hold, by the batch's end, which is text that sorts in time."""
+    return warehouse.notes.setdefault("revenue_batch_digests", {})
 
 
-def _add_stragglers(warehouse: Warehouse, crm: Crm, files: DataFrame) -> None:
-    """Add the rows of new files that belong to finished batches, such as late copies.
-
-    That is sound only if the log has just grown. If it was exported anew, such rows have been counted.
-    """
-    finished, seen = finished_batches(warehouse), warehouse.read(SEEN_FILES)
-    if finished and seen.subtract(files).isEmpty():
-        stragglers = crm.read_files(REVENUE, files.subtract(seen)).where(recorded_before(finished[-1]))
-        if not stragglers.isEmpty():
-            _add_rows(warehouse, stragglers)
-    warehouse.publish(SEEN_FILES, files)
+def update_totals(warehouse: Warehouse, crm: Crm, batch_starts: Sequence[date]) -> None:
+    """Make the totals equal one pass over the log, with a new batch starting on each of the days in `batch_starts`."""
+    files, finished = materialize(crm.files(REVENUE)), finished_batches(warehouse)
+    if not finished:
+        warehouse.drop(TOTALS)
+    warehouse.declare(TOTALS, revenue_totals(crm.revenue))
+    warehouse.declare(LEDGER, _ledger(files, crm.read_files(REVENUE, files.limit(0)), []))
+
+    known = warehouse.read(LEDGER).join(files, FILE_DETAILS, "left_semi")
+    fresh = materialize(files.join(known, FILE_DETAILS, "left_anti"))
+    backlog = crm.read_files(REVENUE, fresh)
+    ends = sorted(finished)
+    ends += [end for end in _batch_ends(backlog, batch_starts) if not finished or end > max(finished)]
+    ledger = materialize(known.unionByName(_ledger(fresh, backlog, ends)))
+    in_known_files, in_all_files = _digests(known), _digests(ledger)
+
+    for batch, end in enumerate(ends):
+        stored, present = finished.get(end, NO_ROWS), in_all_files.get(batch, NO_ROWS)
+        finished[end] = present
+        if stored == present:
+            continue
+        if stored == in_known_files.get(batch, NO_ROWS):
+            _add_to_batch(warehouse, batch, backlog.where(_in_batch(batch, ends)))
+        else:
+            rows = crm.read_files(REVENUE, ledger.where(F.col("batch") == batch))
+            _replace_batch(warehouse, batch, rows.where(_in_batch(batch, ends)))
+        warehouse.commit()
+    warehouse.publish(LEDGER, ledger)
 
 
 def _batch_ends(backlog: DataFrame, batch_starts: Sequence[date]) -> list[str]:
@@ -63,30 +70,68 @@ def _batch_ends(backlog: DataFrame, batch_starts: Sequence[date]) -> list[str]:
     last_end = backlog.selectExpr("string(max(recorded_at) + INTERVAL 1 MICROSECOND)").first()[0]
     if last_end is None:
         return []
-    midnights = [f"{day} 00:00:00" for day in sorted(batch_starts)]
+    midnights = [f"{day} 00:00:00" for day in sorted(set(batch_starts))]
     return [*(midnight for midnight in midnights if midnight < last_end), last_end]
 
 
-def _add_batch(warehouse: Warehouse, backlog: DataFrame, end: str) -> None:
-    """Add the rows recorded since the last batch and before `end`, unless that is done."""
-    finished = finished_batches(warehouse)
-    if finished and end <= finished[-1]:
-        return
-    is_new = ~recorded_before(finished[-1]) if finished else F.lit(True)
-    _add_rows(warehouse, backlog.where(is_new & recorded_before(end)))
-    finished.append(end)
-    warehouse.commit()
+def _in_batch(batch: int, ends: Sequence[str]) -> Column:
+    return recorded_before(ends[batch]) & (~recorded_before(ends[batch - 1]) if batch else F.lit(True))
 
 
-def update_totals(warehouse: Warehouse, crm: Crm, batch_starts: Sequence[date]) -> None:
-    """Take in what the revenue log has gained, with a new batch starting on each of the days in `batch_starts`."""
-    files = crm.files(REVENUE)
-    warehouse.declare(SEEN_FILES, files)
-    warehouse.declare(TOTALLED_FILES, files)
-    backlog = crm.read_files(REVENUE, files.subtract(warehouse.read(TOTALLED_FILES)))
-    warehouse.declare(TOTALS, revenue_totals(backlog))
-
-    _add_stragglers(warehouse, crm, files)
-    for end in _batch_ends(backlog, batch_starts):
-        _add_batch(warehouse, backlog, end)
-    warehouse.publish(TOTALLED_FILES, files)
+def _batch_number(ends: Sequence[str], first: int = 0) -> Column:
+    """A row's batch, found by bisection among the `ends`."""
+    if len(ends) <= 1:
+        return F.lit(first)
+    half = len(ends) // 2
+    earlier, later = _batch_number(ends[:half], first), _batch_number(ends[half:], first + half)
+    return F.when(recorded_before(ends[half - 1]), earlier).otherwise(later)
+
+
+def _ledger(files: DataFrame, rows: DataFrame, ends: Sequence[str]) -> DataFrame:
+    """The number and checksum of the `rows` per file and batch. A file without rows has one entry without a batch."""
+    entries = aggregate(
+        rows,
+        ["file_path", _batch_number(ends).alias("batch")],
+        row_count="count(*)",
+        checksum=F.sum(F.xxhash64(*REVENUE.columns).cast("decimal(28,0)")),
+    )
+    return files.join(entries, "file_path", "left")
+
+
+def _digests(ledger: DataFrame) -> dict[int, str]:
+    return dict(aggregate(ledger, ["batch"], digest="sum(row_count) || ':' || sum(checksum)").collect())
+
+
+def _added_up(parts: Sequence[DataFrame]) -> DataFrame:
+    return aggregate(
+        union_all(parts),
+        ["customer_id"],
+        total_revenue=money(F.sum("total_revenue")),
+        payment_count="coalesce(sum(payment_count), 0)",
+        first_payment_date="min(first_payment_date)",
+        last_payment_date="max(last_payment_date)",
+    )
+
+
+def merged_totals(totals: DataFrame, added: DataFrame) -> DataFrame:
+    """The new totals of the customers in the stored table `added`.
+
+    Their old totals are picked first. Spark broadcasts the ids of a small batch, so the others are not shuffled.
+    """
+    return _added_up([totals.join(added, "customer_id", "left_semi"), added])
+
+
+def _add_to_batch(warehouse: Warehouse, batch: int, rows: DataFrame) -> None:
+    added = warehouse.append(PARTS, revenue_totals(rows).withColumn("batch", F.lit(batch)), partition_by="batch")
+    warehouse.upsert(TOTALS, merged_totals(warehouse.read(TOTALS), added), ["customer_id"])
+
+
+def _replace_batch(warehouse: Warehouse, batch: int, rows: DataFrame) -> None:
+    """Total one batch anew, and add up all batches again for the customers whose part in it has changed."""
+    before = warehouse.read(PARTS, partitions=[batch])
+    warehouse.replace_partitions(PARTS, revenue_totals(rows).withColumn("batch", F.lit(batch)), "batch", [batch])
+    after = warehouse.read(PARTS, partitions=[batch])
+    differences = before.exceptAll(after).union(after.exceptAll(before))
+    with staged(warehouse.spark, differences.select("customer_id").distinct()) as changed:
+        totals = _added_up([changed, warehouse.read(PARTS).join(changed, "customer_id", "left_semi")])
+        warehouse.upsert(TOTALS, totals, ["customer_id"], keep="payment_count > 0")

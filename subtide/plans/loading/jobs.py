@@ -50,6 +50,7 @@ def crm_load(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """Load the four CRM tables unchanged, all or none, and return control totals of what was stored."""
     crm, warehouse = Crm(spark, data_dir).check_schemas(*CRM_TABLES), Warehouse(spark, output_dir)
     warehouse.replace_all({table.name: crm.read(table) for table in CRM_TABLES})
+    warehouse.drop(changes.VERSIONS)
     warehouse.commit()
     return quality.table_profiles([(table, warehouse.read(table.name)) for table in CRM_TABLES])
 
@@ -69,17 +70,22 @@ def crm_load_validated(spark: SparkSession, data_dir: str, output_dir: str | Non
         return accepted.union(warehouse.read(quarantine_of(table)).selectExpr(name, "outcome"))
 
     outcomes = in_parallel(spark, [partial(load, table) for table in CRM_TABLES])
+    warehouse.drop(changes.VERSIONS)
     warehouse.commit()
     return aggregate(union_all(outcomes), ["table_name", "outcome"], row_count="count(*)")
 
 
 def customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the change feed into the stored customer table, which the first run creates from the export."""
+    """Merge the change feed into the stored customer table, which the first run creates from the export.
+
+    Every job that is given the warehouse as its `data_dir` then sees the merged customers.
+    """
     crm, warehouse = Crm(spark, data_dir).check_schemas(CUSTOMERS, CUSTOMER_UPDATES), Warehouse(spark, output_dir)
-    if changes.VERSIONS not in warehouse:
-        warehouse.publish(changes.VERSIONS, changes.initial_versions(crm.customers))
+    if CUSTOMERS.name not in warehouse:
+        warehouse.drop(changes.VERSIONS)
+        warehouse.publish(CUSTOMERS.name, crm.customers)
     changes.merge_changes(warehouse, crm.customer_updates)
-    return changes.present_customers(warehouse.read(changes.VERSIONS))
+    return warehouse.read(CUSTOMERS.name)
 
 
 def customer_plan_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,7 +101,7 @@ def customer_ltv_incremental(
     """Bring the stored revenue totals per customer up to date with the rows recorded since the last run.
 
     The backlog is worked off in batches, with a new one starting on each of the days in `batch_starts`.
-    Files that a finished run has taken in are not read again.
+    Files that a finished run has taken in are read again only if a batch in them has lost or changed rows.
     """
     warehouse = Warehouse(spark, output_dir)
     increments.update_totals(warehouse, Crm(spark, data_dir).check_schemas(REVENUE), batch_starts)
@@ -105,8 +111,11 @@ def customer_ltv_incremental(
 def revenue_restatement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Correct the monthly revenue table for rows recorded after the books closed, and report what changed."""
+    """Correct the monthly revenue table for rows recorded after the books closed, and report what changed.
+
+    A run with a later `as_of` closes only the days since the last closing; earlier figures stay as they are.
+    """
     revenue, warehouse = Crm(spark, data_dir).check_schemas(REVENUE).revenue, Warehouse(spark, output_dir)
     books.close(warehouse, revenue, as_of)
-    books.restate(warehouse, revenue, as_of)
+    books.restate(warehouse, revenue)
     return books.restatement_report(warehouse.read(books.BOOKS), as_of)

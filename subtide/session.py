@@ -1,7 +1,12 @@
 """A Spark session with the settings that the jobs run best with. Any other session works too."""
 
+import tempfile
+from functools import cache
+
 from pyspark.sql import SparkSession
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,3 +24,18 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder for intermediate results that the session names. Only a session in one process may do without."""
+    context = spark.sparkContext
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return _folder_of_this_process()
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="subtide-")

@@ -1,13 +1,15 @@
 """Reading the CRM tables from Parquet."""
 
 from functools import cached_property, partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subtide.operators.frames import in_parallel
+from subtide.sources.footers import check_files
 from subtide.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS, REVENUE, SUBSCRIPTIONS, TOUCHES, Table
 from subtide.storage.files import Location
+from subtide.storage.scratch import materialize
 from subtide.storage.warehouse import Warehouse
 
 # By default a file stream skips files that are a week older than the newest it has seen.
@@ -15,6 +17,7 @@ NEVER_TOO_OLD = "36500d"
 
 # Spark would start a task per large file even to report its name and size.
 LISTING_TASKS = 64
+FILE_DETAILS = ["file_path", "file_size", "file_modification_time"]
 
 
 class Crm:
@@ -69,8 +72,9 @@ class Crm:
         reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", NEVER_TOO_OLD)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        # As a glob, the path may name a single file as well as a folder.
-        return reader.parquet(f"{self.data_dir}/{{{table.name}.parquet}}")
+        # A stream takes a single file only as a glob, and finds partition folders only below a plain path.
+        path = exported.path if exported.is_folder() else f"{self.data_dir}/{{{table.name}.parquet}}"
+        return reader.parquet(path).select(*table.columns)
 
     def paths(self, table: Table) -> list[str]:
         """The files or folders that hold a table."""
@@ -79,32 +83,33 @@ class Crm:
         return [f"{self.data_dir}/{table.name}.parquet"]
 
     def check_schemas(self, *tables: Table) -> "Crm":
-        """Fail on a missing column or a wrong type, which a declared schema alone would let pass.
-
-        Spark reads a declared column that a file lacks as nulls. This check reads footers only.
-        """
-
-        def check(table: Table, paths: list[str]) -> None:
-            table.check(self.spark.read.option("mergeSchema", True).parquet(*paths).schema)
-
-        in_parallel(self.spark, [partial(check, table, self.paths(table)) for table in tables])
+        """Fail if any file misses a column or has a wrong type, which a declared schema alone would let pass."""
+        in_parallel(self.spark, [partial(check_files, self.spark, table, self.paths(table)) for table in tables])
         return self
 
     def files(self, *tables: Table) -> DataFrame:
         """The path, size and modification time of each file of these tables, as they are now. None is opened."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         listed = reader.load([path for table in tables for path in self.paths(table)])
-        details = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        return listed.select(*details).coalesce(LISTING_TASKS)
+        return listed.select(*[f"_metadata.{name}" for name in FILE_DETAILS]).coalesce(LISTING_TASKS)
 
     def fingerprint(self, *tables: Table) -> str:
         """A value that changes whenever a file of these tables does."""
         return self.files(*tables).selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").first()[0]
 
     def read_files(self, table: Table, files: DataFrame) -> DataFrame:
-        """The rows in some of a table's `files`."""
-        paths = [unquote(file.file_path) for file in files.select("file_path").collect()]
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+        """The rows in some of a table's `files`, each with its `file_path`. Files older than these are not opened.
+
+        List the `files` before the table is first read, so that none of them is missing from it.
+        """
+        oldest = files.select(F.unix_micros(F.min("file_modification_time"))).first()[0]
+        if oldest is None:
+            return self.read(table).limit(0).withColumn("file_path", F.lit(""))
+        is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest))
+        recent = self.read(table).where(is_recent).select("*", "_metadata.file_path")
+        # As hashes, the names of a million files are small enough for Spark to broadcast.
+        wanted = materialize(files.select(F.xxhash64("file_path").alias("wanted_file")))
+        return recent.join(wanted, F.xxhash64("file_path") == F.col("wanted_file"), "left_semi")
 
     @cached_property
     def _warehouse(self) -> Warehouse:

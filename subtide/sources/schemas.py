@@ -30,8 +30,8 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
-    def check(self, found: StructType) -> None:
-        """Fail if `found` lacks a declared column or holds it in another type."""
+    def check(self, found: StructType, file: str | None = None) -> None:
+        """Fail if `found`, the schema of the table or of one `file`, lacks a declared column or holds it in another type."""
         kinds = {field.name: field.dataType.simpleString() for field in found}
         problems = [
             f"{name} is {kinds.get(name, 'missing')}, expected {kind}"
@@ -39,7 +39,7 @@ class Table:
             if kinds.get(name) != kind
         ]
         if problems:
-            raise SchemaError(f"{self.name}: {'; '.join(problems)}")
+            raise SchemaError(f"{file or self.name}: {'; '.join(problems)}")
 
 
 class SchemaError(ValueError):

@@ -21,6 +21,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        return self._file_system.getFileStatus(self._hadoop_path).isDirectory()
+
     def size(self) -> int:
         """Bytes in all files below this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()

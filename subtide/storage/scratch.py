@@ -1,27 +1,13 @@
 """Intermediate results that several steps read, kept so that losing an executor loses no job."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subtide.session import shared_root
 from subtide.storage.files import OwnFolder
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-
-def shared_root(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints; a one-machine session may do without."""
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="subtide-"))
-    return context.getCheckpointDir()
-
 
 def session_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts until Spark stops."""

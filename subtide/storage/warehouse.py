@@ -11,8 +11,10 @@ One job at a time writes to a warehouse; any number may read it.
 """
 
 import dataclasses
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from subtide.storage.files import Location
 from subtide.storage.manifests import Manifest, ManifestSeries, StoredTable
 from subtide.storage.scratch import session_folder
 
-# How many upserts, and how many appended folders, a table gathers before some are written again as one.
+# How many upserts a table gathers, and how many appended folders a partition, before some are written again as one.
 MAX_UPSERTS = 8
 MAX_APPENDS = 64
 
@@ -66,10 +68,11 @@ class Warehouse:
         }
         return sorted(used_before.difference(*map(self.folders, self._tables)))
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows as they are now; later changes don't affect the DataFrame."""
+    def read(self, name: str, partitions: Sequence | None = None) -> DataFrame:
+        """A table's rows, or those of some `partitions`, as they are now; later changes don't affect the DataFrame."""
         table = self._table(name)
-        rows = self._scan(table.folders, table.columns, name if table.partition_by else None)
+        folders = table.folders if partitions is None else _of_partitions(table.folders, partitions)
+        rows = self._scan(folders, table.columns, name if table.partition_by else None)
         return upserts.merge(rows, self._pending_upserts(table), table.key) if table.upserts else rows
 
     def view(self, name: str, view_name: str | None = None) -> DataFrame:
@@ -82,6 +85,10 @@ class Warehouse:
         """Start a table without rows, unless it exists."""
         self._tables.setdefault(name, StoredTable(dict(like.dtypes)))
 
+    def drop(self, name: str) -> None:
+        """Leave a table, if there is one, out of the next version. Its files stay."""
+        self._tables.pop(name, None)
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make `rows` the whole table."""
         self._tables[name] = StoredTable(dict(rows.dtypes), self._write(name, rows, partition_by), partition_by)
@@ -93,32 +100,34 @@ class Warehouse:
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, emptied: Sequence = ()) -> None:
         """Replace the partitions that occur in `rows` or are listed in `emptied`; leave the rest alone."""
         written = self._write(name, rows, partition_by)
-        replaced = {_partition_of(folder) for folder in written} | {str(value) for value in emptied}
-        kept = [folder for folder in self._stored_folders(name) if _partition_of(folder) not in replaced]
+        replaced = set(_of_partitions(self._stored_folders(name), [*map(_partition_of, written), *emptied]))
+        kept = [folder for folder in self._stored_folders(name) if folder not in replaced]
         self._tables[name] = StoredTable(dict(rows.dtypes), kept + written, partition_by)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add `rows` to a table, and return just them as stored."""
-        written = self._write(name, rows)
-        self._add_folders(name, dict(rows.dtypes), written)
-        return self._scan(written, dict(rows.dtypes))
+        written = self._write(name, rows, partition_by)
+        self._add_folders(name, dict(rows.dtypes), written, partition_by)
+        return self._scan(written, dict(rows.dtypes), name if partition_by else None)
 
     def split(self, rows: DataFrame, by: str, tables: Mapping[str, Sequence[str]], append: bool = False) -> None:
         """Fill several tables in one pass. Column `by` names each row's table; `tables` lists their columns."""
         written = self._write(next(iter(tables)), rows, by)
         for name, columns in tables.items():
             if not append:
-                self._tables.pop(name, None)
+                self.drop(name)
             own_folders = [folder for folder in written if _partition_of(folder) == name]
             self._add_folders(name, dict(rows.select(*columns).dtypes), own_folders)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], keep: str = "true") -> None:
         """Let `rows` take the place of all stored rows with the same `key`, writing only `rows`.
 
-        A row that fails the SQL condition `keep` clears its key without being added itself.
+        A row that fails the SQL condition `keep` clears its key without being added itself. The
+        condition may use columns of `rows` that the table does not have.
         """
         if not self._stored_folders(name):
-            self.replace(name, rows.where(keep))
+            self.declare(name, rows)
+            self.replace(name, rows.where(keep).select(*self._tables[name].columns))
             return
         table = self._tables[name]
         written = self._write(name, upserts.as_batch(rows, len(table.upserts), keep))
@@ -150,14 +159,17 @@ class Warehouse:
     def _stored_folders(self, name: str) -> list[str]:
         return list(self._tables[name].folders) if name in self else []
 
-    def _add_folders(self, name: str, columns: dict[str, str], added: list[str]) -> None:
-        """Extend a table. Once it has too many folders, the smaller half of them is written again as one."""
-        folders = self._stored_folders(name) + added
-        if len(folders) > MAX_APPENDS:
-            folders.sort(key=self._size)
-            smaller, larger = folders[: len(folders) // 2], folders[len(folders) // 2 :]
-            folders = larger + self._write(name, self._scan(smaller, columns))
-        self._tables[name] = StoredTable(columns, folders)
+    def _add_folders(self, name: str, columns: dict[str, str], added: list[str], by: str | None = None) -> None:
+        """Extend a table, partitioned `by` a column or not. Of too many folders, the smaller half becomes one."""
+        partitions = defaultdict(list)
+        for folder in self._stored_folders(name) + added:
+            partitions[by and _partition_of(folder)].append(folder)
+        for folders in partitions.values():
+            if len(folders) > MAX_APPENDS:
+                folders.sort(key=self._size)
+                smaller = self._scan(folders[: len(folders) // 2], columns, name if by else None)
+                folders[: len(folders) // 2] = self._write(name, smaller, by)
+        self._tables[name] = StoredTable(columns, list(chain(*partitions.values())), by)
 
     def _pending_upserts(self, table: StoredTable) -> DataFrame:
         batches = self._scan(table.upserts, table.columns | upserts.BATCH_COLUMNS)
@@ -200,3 +212,8 @@ class Warehouse:
 
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
+
+
+def _of_partitions(folders: Sequence[str], values: Sequence) -> list[str]:
+    wanted = set(map(str, values))
+    return [folder for folder in folders if _partition_of(folder) in wanted]

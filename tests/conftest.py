@@ -4,7 +4,7 @@ from itertools import count
 import pytest
 
 from subtide.session import build_session
-from tests.support.tables import extreme_tables, messy_tables, write_export
+from tests.support.tables import extreme_tables, messy_tables, write_export, write_partitioned_export
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
+        "spark.checkpoint.dir": str(home / "shared"),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session(local_cores=8, settings=settings)
@@ -24,6 +25,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -32,6 +35,13 @@ def messy(tmp_path_factory):
     return write_export(tmp_path_factory.mktemp("messy"), **messy_tables())
 
 
+@pytest.fixture(scope="session")
+def partitioned(tmp_path_factory):
+    """A small export twice: with its logs in a folder per date, and flat."""
+    tables, home = messy_tables(size=12, hot_rows=0), tmp_path_factory.mktemp("partitioned")
+    return write_partitioned_export(home / "by date", **tables), write_export(home / "flat", **tables)
+
+
 @pytest.fixture(scope="session")
 def extreme(tmp_path_factory):
     return write_export(tmp_path_factory.mktemp("extreme"), **extreme_tables())

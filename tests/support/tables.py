@@ -79,6 +79,17 @@ def write_export(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_partitioned_export(folder: Path, **tables: list[dict]) -> str:
+    """An export whose logs lie in one folder per date, and have that date in the folder's name only."""
+    for table in ALL_TABLES:
+        if table in (SUBSCRIPTIONS, TOUCHES, REVENUE):
+            rows = to_arrow(table, tables[table.name])
+            pq.write_to_dataset(rows, folder / f"{table.name}.parquet", partition_cols=[table.date_column])
+        else:
+            add_file(folder, table, tables[table.name])
+    return str(folder)
+
+
 def read_rows(folder: str, table: Table) -> list[dict]:
     return pq.read_table(f"{folder}/{table.name}.parquet").to_pylist()
 

@@ -1,17 +1,21 @@
 """Loads are whole or absent, and can be repeated or resumed without harm."""
 
+import os
 import random
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from subtide.plans.loading import books, changes, increments, jobs
+from subtide.plans.loading import books, increments, jobs
 from subtide.plans.retention.jobs import churn_by_plan_industry
+from subtide.plans.totals import revenue_totals
 from subtide.sources.crm import Crm
 from subtide.sources.schemas import CRM_TABLES, LOGS, REVENUE, SchemaError
+from subtide.storage.scratch import materialize
 from subtide.storage.warehouse import Warehouse
 from tests.support.compare import assert_as_specified, assert_same_rows
 from tests.support.stops import stop_at
@@ -59,6 +63,38 @@ def test_a_source_with_other_columns_is_refused(spark, export, output_dir, damag
     assert Warehouse(spark, output_dir).table_names() == []
 
 
+@pytest.mark.parametrize("column", REVENUE.columns)
+def test_one_file_without_a_column_fails_the_load(spark, export, output_dir, column):
+    folder = export(revenue_events=[payment(1, 1, "2024-01-01")])
+    lacking = to_arrow(REVENUE, [payment(2, 1, "2024-01-02")]).drop_columns(column)
+    pq.write_table(lacking, f"{folder}/revenue_events.parquet/part-1.parquet")
+    add_file(folder, REVENUE, [payment(3, 1, "2024-01-03")])
+    with pytest.raises(SchemaError, match=f"part-1.parquet: {column} is missing"):
+        jobs.crm_load(spark, folder, output_dir)
+    assert Warehouse(spark, output_dir).table_names() == []
+
+
+def test_one_file_with_another_type_fails_the_load(spark, export, output_dir):
+    folder = export(revenue_events=[payment(1, 1, "2024-01-01")])
+    retyped = to_arrow(REVENUE, [payment(2, 1, "2024-01-02")]).set_column(3, "amount", pa.array([1.5]))
+    pq.write_table(retyped, f"{folder}/revenue_events.parquet/part-1.parquet")
+    with pytest.raises(Exception, match="CANNOT_MERGE"):
+        jobs.crm_load(spark, folder, output_dir)
+    assert Warehouse(spark, output_dir).table_names() == []
+
+
+def test_nulls_and_outlandish_values_are_not_taken_for_missing_columns(spark, export):
+    folder = export(revenue_events=[payment(1, None, None, None, None)])
+    add_file(folder, REVENUE, [payment(1 - 2**63, 1, "9999-12-30", "-99999999.98")])
+    assert_as_specified(jobs.crm_load(spark, folder), "crm_load", folder)
+
+
+@pytest.mark.parametrize("job", [jobs.crm_load, jobs.customer_ltv_incremental, jobs.revenue_restatement])
+def test_logs_in_date_folders_give_the_same_rows_as_flat_ones(spark, partitioned, job):
+    by_date, flat = partitioned
+    assert_as_specified(job(spark, by_date), job.__name__, flat)
+
+
 def test_every_row_ends_up_clean_or_whole_in_quarantine(spark, messy, output_dir):
     with stop_at(Warehouse, "commit"):
         jobs.crm_load_validated(spark, messy, output_dir)
@@ -95,10 +131,21 @@ def test_a_stopped_merge_shows_no_change(spark, export, output_dir):
     folder = export(customers=[customer(1)], customer_updates=[update(1, 1, "2024-07-09", "delete")])
     with stop_at(Warehouse, "upsert", after=True):
         jobs.customer_upsert(spark, folder, output_dir)
-    assert changes.present_customers(Warehouse(spark, output_dir).read(changes.VERSIONS)).count() == 1
+    assert Crm(spark, output_dir).customers.count() == 1
     assert jobs.customer_upsert(spark, folder, output_dir).count() == 0
 
 
+def test_reports_on_the_warehouse_see_the_merged_customers(spark, export, output_dir):
+    feed = [update(1, 1, "2024-07-09", "delete"), update(2, 3, "2024-07-09", "insert", tier="Starter")]
+    folder = export(customers=[customer(1), customer(2)], customer_updates=feed)
+    merged = export(customers=[customer(2), customer(3, tier="Starter")])
+    for _ in range(2):
+        jobs.crm_load(spark, folder, output_dir)
+        jobs.customer_upsert(spark, folder, output_dir)
+        assert_as_specified(churn_by_plan_industry(spark, output_dir), "churn_by_plan_industry", merged)
+    assert_as_specified(jobs.crm_load(spark, output_dir), "crm_load", merged)
+
+
 def test_totals_resume_after_a_stop_and_ignore_repeated_batches(spark, messy, export, output_dir):
     with stop_at(Warehouse, "upsert", call=2, after=True):
         jobs.customer_ltv_incremental(spark, messy, output_dir)
@@ -131,6 +178,47 @@ def test_totals_equal_one_pass_when_files_bring_rows_of_finished_batches(spark,
         assert_as_specified(totals, "customer_ltv_incremental", folder)
 
 
+def test_totals_equal_one_pass_however_the_files_change(spark, export, output_dir):
+    early, middle, late = (
+        payment(number, number, day, 10**number, recorded=day)
+        for number, day in enumerate(["2023-05-01", "2024-02-01", "2024-06-10"])
+    )
+    folder = export(revenue_events=[early, late])
+    first, second = (Path(folder, "revenue_events.parquet", f"part-{number}.parquet") for number in range(2))
+
+    def check():
+        totals = jobs.customer_ltv_incremental(spark, folder, output_dir)
+        assert_as_specified(totals, "customer_ltv_incremental", folder)
+        return Warehouse(spark, output_dir).folders(increments.TOTALS)
+
+    def export_anew(*rows):
+        pq.write_table(to_arrow(REVENUE, list(rows)), first)
+
+    check()
+    export_anew(early, early, middle, late)
+    check()
+
+    os.utime(first, (0, 1_000_000))
+    straggler = payment(7, 0, "2023-04-01", 50, recorded="2023-04-02")
+    add_file(folder, REVENUE, [straggler])
+    before_compaction = check()
+
+    second.unlink()
+    export_anew(late, straggler, early, middle, early)
+    assert check() == before_compaction
+
+    export_anew(early | {"amount": 3}, late)
+    check()
+
+
+def test_a_small_batch_does_not_shuffle_the_other_totals(spark, sample, capsys):
+    totals = materialize(revenue_totals(Crm(spark, sample).revenue))
+    increments.merged_totals(totals, materialize(totals.limit(3))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi, BuildRight")
+
+
 def test_only_new_and_rewritten_files_count_as_changed(spark, export):
     folder = export(revenue_events=[payment(1, 1, None)])
     add_file(folder, REVENUE, [payment(2, 1, None)])
@@ -156,3 +244,17 @@ def test_restating_rewrites_only_months_with_late_rows_and_only_once(spark, expo
     restated = Warehouse(spark, output_dir)
     assert restated.version == 2
     assert january in restated.folders(books.BOOKS) and restated.superseded_folders() == [february]
+
+
+def test_a_second_closing_keeps_the_first_figures_and_folders(spark, export, output_dir):
+    late = payment(3, 1, "2024-02-10", 7, recorded="2024-07-01")
+    folder = export(revenue_events=[payment(1, 1, "2024-01-10"), payment(2, 1, "2024-02-10"), late])
+    first_report = jobs.revenue_restatement(spark, folder, output_dir).collect()
+    first_folders = Warehouse(spark, output_dir).folders(books.BOOKS)
+
+    recorded = ["2024-07-31 23:59:59", "2024-08-01"]
+    add_file(folder, REVENUE, [payment(4 + n, 1, "2024-07-05", 20, recorded=moment) for n, moment in enumerate(recorded)])
+    report = jobs.revenue_restatement(spark, folder, output_dir, as_of=date(2024, 7, 31))
+    assert_same_rows(report.collect(), [*first_report, (date(2024, 7, 1), 20, 1, 40, True)])
+    assert set(first_folders) < set(Warehouse(spark, output_dir).folders(books.BOOKS))
+    assert_same_rows(jobs.revenue_restatement(spark, folder, output_dir).collect(), first_report)

@@ -91,6 +91,16 @@ def test_appends_do_not_pile_up_folders(spark, output_dir, frame, monkeypatch):
     assert len(warehouse.folders("table")) <= 3
 
 
+def test_appended_partitions_are_compacted_and_read_on_their_own(spark, output_dir, frame, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_APPENDS", 3)
+    warehouse, rows = Warehouse(spark, output_dir), [(f"row {number}", min(number, 1)) for number in range(7)]
+    for row in rows:
+        assert warehouse.append("table", frame(row), partition_by="value").collect() == [row]
+    assert_same_rows(warehouse.read("table").collect(), rows)
+    assert warehouse.read("table", partitions=[0, 5]).collect() == rows[:1]
+    assert len(warehouse.folders("table")) <= 1 + 3
+
+
 def test_staged_rows_lie_in_the_shared_folder_and_are_removed_after_a_failure(spark, frame):
     with pytest.raises(InterruptedError), scratch.staged(spark, frame(("a", 1))) as rows:
         file = urlparse(rows.inputFiles()[0]).path
