@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from subtide.functions.dates import month_number
 from subtide.functions.events import touch_in_order
 from subtide.functions.numbers import money, money_or_zero, or_zero, sum_money
 from subtide.operators.copies import drop_copies
@@ -73,32 +74,48 @@ def _signups_and_touches(subscriptions: DataFrame, touches: DataFrame) -> DataFr
 def _timeline_entries(events: DataFrame) -> DataFrame:
     """One row per id and day with that day's totals and no `subscription_id`, and one more for each signup."""
     day_and_signup = F.explode(F.array_distinct(F.array(F.lit(None), "subscription_id")))
-    return aggregate(
+    entries = aggregate(
         events.withColumn("subscription_id", day_and_signup),
         [*CUSTOMER_DAY, "subscription_id"],
         signups="count_if(touchpoint_id IS NULL)",
         touches="count(touchpoint_id)",
         cost=sum_money("cost"),
     )
+    return entries.withColumn("month", month_number("event_date")).hint("rebalance", "month")
+
+
+def _nearby_months(added: DataFrame) -> list[int]:
+    """The months of the signups that `added` may change, and of the touches that those look back on."""
+    reach = F.sequence(*[month_number(F.date_add("event_date", days)) for days in (-LOOKBACK_DAYS, LOOKBACK_DAYS)])
+    return [month for (month,) in added.select(F.explode(reach)).distinct().collect()]
 
 
 def _signup_days(timeline: DataFrame, added: DataFrame) -> DataFrame:
-    """The days with signups of the ids in `added`, each with the touches of the days before it.
+    """The days with signups that the entries in `added` may change, each with the touches of the days before it.
 
     A sliding window over each id's days takes the place of a join of signups with touches, which would
     be quadratic in a busy account.
     """
     mentioned = added.select("customer_id").distinct()
     entries = timeline.where("subscription_id IS NULL").join(mentioned, "customer_id", "left_semi")
-    days = aggregate(entries, CUSTOMER_DAY, signups="sum(signups)", touches="sum(touches)", cost=money(F.sum("cost")))
-    before = Window.partitionBy("customer_id").orderBy(F.unix_date("event_date")).rangeBetween(-LOOKBACK_DAYS, -1)
+    days = aggregate(
+        union_all([entries, added.selectExpr(*CUSTOMER_DAY, "true AS is_new")]),
+        CUSTOMER_DAY,
+        signups="sum(signups)",
+        touches="sum(touches)",
+        cost=money(F.sum("cost")),
+        is_new="max(is_new)",
+    )
+    by_day = Window.partitionBy("customer_id").orderBy(F.unix_date("event_date"))
+    before = by_day.rangeBetween(-LOOKBACK_DAYS, -1)
     return days.select(
         *CUSTOMER_DAY,
         "signups",
+        F.max("is_new").over(by_day.rangeBetween(-LOOKBACK_DAYS, 0)).alias("is_affected"),
         or_zero(F.sum("touches").over(before)).alias("touch_count"),
         money_or_zero(F.sum("cost").over(before)).alias("touch_cost"),
         F.expr("max(if(touches > 0, event_date, NULL))").over(before).alias("last_touch_date"),
-    ).where("signups > 0")
+    ).where("signups > 0 AND is_affected")
 
 
 def _signup_costs(timeline: DataFrame, signup_days: DataFrame) -> DataFrame:
@@ -116,14 +133,14 @@ def match_signups(feed: Feed) -> DataFrame:
     """Keep a table of signups with the touches that led to them, and return it.
 
     An outer join of two streams would need a watermark. Both are instead added to one stored timeline,
-    and each batch recomputes the signups of just the ids that it mentions.
+    partitioned by month. Each batch reads the months near its own dates, and recomputes the signups it affects.
     """
     events = _signups_and_touches(feed.stream(SUBSCRIPTIONS), feed.stream(TOUCHES))
     warehouse = feed.warehouse
 
     def store(batch: DataFrame) -> None:
-        added = warehouse.append(SIGNUP_TIMELINE, _timeline_entries(batch))
-        timeline = warehouse.read(SIGNUP_TIMELINE)
+        added = warehouse.append(SIGNUP_TIMELINE, _timeline_entries(batch), partition_by="month")
+        timeline = warehouse.read(SIGNUP_TIMELINE, partitions=_nearby_months(added))
         with staged(feed.spark, _signup_days(timeline, added)) as signup_days:
             warehouse.upsert(SIGNUP_COSTS, _signup_costs(timeline, signup_days), ["subscription_id"])
 

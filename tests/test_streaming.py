@@ -10,8 +10,8 @@ import pytest
 from subtide.catalog import jobs as all_jobs
 from subtide.sources.schemas import CUSTOMER_UPDATES, LOGS, REVENUE, SUBSCRIPTIONS, TOUCHES
 from subtide.storage.warehouse import Warehouse
-from subtide.streaming import jobs, payments
-from tests.support.compare import assert_as_specified
+from subtide.streaming import jobs, marketing, payments
+from tests.support.compare import assert_as_specified, keyed
 from tests.support.stops import stop_at
 from tests.support.tables import add_file, customer, messy_tables, payment, subscription, touch, update
 
@@ -33,6 +33,12 @@ def test_shuffled_batches_and_stops_change_nothing(spark, messy, export, output_
     assert_as_specified(STREAMS[name](spark, folder, output_dir, max_files=1), name, messy)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_logs_in_date_folders_give_the_same_rows_as_flat_ones(spark, partitioned, name):
+    by_date, flat = partitioned
+    assert_as_specified(STREAMS[name](spark, by_date), name, flat)
+
+
 def test_a_copy_that_comes_in_a_later_run_is_not_stored_again(spark, export, output_dir):
     events = [payment(1, 1, "2024-01-10", 49), payment(2, None, "2024-01-10")]
     folder = export(customers=[customer(1)], revenue_events=events)
@@ -58,6 +64,30 @@ def test_a_touch_may_arrive_after_its_signup(spark, export, output_dir):
     assert jobs.stream_touch_to_signup(spark, folder, output_dir).first()[3:] == (2, 20, date(2024, 3, 31))
 
 
+def test_a_batch_of_one_day_opens_only_nearby_months_however_late_it_is(spark, export, output_dir, monkeypatch):
+    days = [date(year, month, 15) for year in (2022, 2023) for month in range(1, 13)]
+    folder = export(
+        subscriptions=[subscription(number, 1, day, 49) for number, day in enumerate(days)],
+        marketing_touchpoints=[touch(number, 1, "Search", day) for number, day in enumerate(days)],
+    )
+    jobs.stream_touch_to_signup(spark, folder, output_dir)
+
+    opened, read = set(), Warehouse.read
+
+    def watched_read(warehouse, name, **options):
+        rows = read(warehouse, name, **options)
+        if name == marketing.SIGNUP_TIMELINE:
+            opened.update(divmod(int(file.split("month=")[1].split("/")[0]), 12) for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Warehouse, "read", watched_read)
+    add_file(folder, TOUCHES, [touch(99, 1, "Fair", "2022-06-10", 500, recorded="2024-06-01")])
+    costs = jobs.stream_touch_to_signup(spark, folder, output_dir)
+    assert opened == {(2022, month - 1) for month in range(3, 10)}
+    assert keyed(costs, "event_date")[date(2022, 6, 15)].touch_cost == 520
+    assert_as_specified(costs, "stream_touch_to_signup", folder)
+
+
 def test_a_cohort_that_loses_its_last_customer_is_dropped(spark, export, output_dir):
     moved = update(1, 1, "2024-07-02", tier="Enterprise")
     folder = export(customers=[customer(1, tier="Starter")], customer_updates=[moved])
