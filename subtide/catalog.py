@@ -2,8 +2,9 @@
 
 import inspect
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,12 +19,14 @@ from subtide.streaming import jobs as streaming
 
 JOB_MODULES = (delivery, loading, retention, economics, attribution, billing, churn, streaming)
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the `JOB_MODULES` that start from a Spark session."""
+
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> Jobs:
+    """The public functions of the `modules` that start from a Spark session."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -9,11 +9,13 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
-from subtide.catalog import jobs
-from subtide.reporting import log
+from subtide.catalog import Jobs, jobs
+from subtide.reporting import in_reading_order, log
 from subtide.session import build_session
 from subtide.storage.warehouse import Warehouse
 
+ABOUT = "Subscription analytics on Spark."
+
 
 def read_properties(path: str) -> dict[str, str]:
     """A file of `name=value` lines, which keeps passwords off the command line."""
@@ -39,13 +41,13 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None, about: str = ABOUT) -> argparse.ArgumentParser:
     """A parser that takes its subcommands, their help and their options from the job functions."""
-    parser = argparse.ArgumentParser(prog="subtide", description="Subscription analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="subtide", description=about)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+    for name, job in (offered or jobs()).items():
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
         shared = command.add_argument_group("for every job")
@@ -55,9 +57,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None, about: str = ABOUT) -> None:
+    """Run one of the jobs `offered`, by default the CRM's, and show the first rows of its result."""
+    offered = offered or jobs()
+    options = vars(build_parser(offered, about).parse_args(arguments))
     name, cores, save, show = (options.pop(option) for option in ("job", "local", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -65,8 +68,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         log.warning("no --output-dir: the job's tables are discarded when Spark stops")
 
     spark = build_session(cores)
-    result = jobs()[name](spark, **options)
+    result = offered[name](spark, **options)
     if save:
         result = Warehouse(spark, save).publish(name, result)
     if show:
-        result.show(show, truncate=40)
+        # A query that the user wrote has the order that they gave it.
+        (result if "query" in options else in_reading_order(name, result)).show(show, truncate=40)

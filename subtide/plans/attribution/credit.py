@@ -22,9 +22,8 @@ MODELS = {"first": "First Touch", "last": "Last Touch", "linear": "Linear", "dec
 SWEPT_HALF_LIVES = (3, 7, 14, 30, 60)
 
 
-def _paying_journeys(customers: DataFrame, touches: DataFrame, totals: DataFrame, how: str = "inner") -> DataFrame:
-    days = shares.touch_days(touches, "channel").join(totals, "customer_id")
-    return shares.with_signups(days, customers, how)
+def _paying_journeys(customers: DataFrame, touches: DataFrame, totals: DataFrame) -> DataFrame:
+    return shares.with_signups(shares.touch_days(touches, "channel").join(totals, "customer_id"), customers)
 
 
 def _add_up(rows: DataFrame, by: Sequence[str], rules: Sequence[str]) -> DataFrame:
@@ -52,7 +51,12 @@ def full_credit(
     Paying ids that are not customers are kept, with a null `is_customer`. They have no signup, and so
     no time-decay credit.
     """
-    rows = _paying_journeys(customers, touches, totals, "left").withColumns(
+    return credit_of_days(customers, shares.touch_days(touches, "channel"), totals, half_life_days)
+
+
+def credit_of_days(customers: DataFrame, days: DataFrame, totals: DataFrame, half_life_days: float) -> DataFrame:
+    """`full_credit` from touches that are already counted as `touch_days` by channel."""
+    rows = shares.with_signups(days.join(totals, "customer_id"), customers, "left").withColumns(
         {
             "first_share": shares.first_share(),
             "last_share": shares.last_share(),

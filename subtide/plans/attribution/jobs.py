@@ -5,18 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from subtide.plans.attribution import credit, journeys, markov, shares
 from subtide.plans.attribution.shares import HALF_LIFE_DAYS
 from subtide.plans.totals import revenue_totals
+from subtide.plans.views import COMPARISON, commit_and_show
 from subtide.sources.crm import Crm
 from subtide.sources.schemas import CUSTOMERS, REVENUE, TOUCHES
 from subtide.storage.scratch import staged
 from subtide.storage.warehouse import Warehouse
 
-COMPARISON = "attribution_comparison_by_plan"
-COMPARISON_VIEW = "vw_attribution_comparison"
 
-
-def write_reports(warehouse: Warehouse, crm: Crm, totals: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> None:
-    """Write the comparison and its two companion reports from one pass over each input; the caller commits."""
-    with staged(crm.spark, credit.full_credit(crm.customers, crm.touches, totals, half_life_days)) as everyone:
+def write_reports(
+    warehouse: Warehouse, crm: Crm, days: DataFrame, totals: DataFrame, half_life_days: float = HALF_LIFE_DAYS
+) -> None:
+    """Write the comparison and its two companion reports from `touch_days` by channel; the caller commits."""
+    with staged(crm.spark, credit.credit_of_days(crm.customers, days, totals, half_life_days)) as everyone:
         of_customers = everyone.where("is_customer")
         warehouse.replace_all(
             {
@@ -36,9 +36,10 @@ def attribution_comparison_by_plan(
     `vw_attribution_comparison`.
     """
     crm, warehouse = Crm(spark, data_dir).check_schemas(CUSTOMERS, TOUCHES, REVENUE), Warehouse(spark, output_dir)
-    write_reports(warehouse, crm, revenue_totals(crm.revenue), half_life_days)
-    warehouse.commit()
-    return warehouse.view(COMPARISON, COMPARISON_VIEW)
+    days = shares.touch_days(crm.touches, "channel")
+    write_reports(warehouse, crm, days, revenue_totals(crm.revenue), half_life_days)
+    commit_and_show(warehouse)
+    return warehouse.read(COMPARISON)
 
 
 def attribution_comparison(spark: SparkSession, data_dir: str, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:

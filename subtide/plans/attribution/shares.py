@@ -37,14 +37,15 @@ def _closing_id() -> Column:
     return F.expr("max_by(last_id, struct(touchpoint_date, last_id))")
 
 
-def touch_days(touches: DataFrame, *also_by: str) -> DataFrame:
-    """The number of touches per id and day, with the ids of the first and the last of them."""
+def touch_days(touches: DataFrame, *also_by: str, **measures: Column) -> DataFrame:
+    """The number of touches per id and day, with the ids of the first and the last of them and any `measures`."""
     return aggregate(
         touches,
         ["customer_id", "touchpoint_date", *also_by],
         touches="count(*)",
         first_id="min(touchpoint_id)",
         last_id="max(touchpoint_id)",
+        **measures,
     )
 
 

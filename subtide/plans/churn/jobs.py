@@ -1,6 +1,7 @@
 """Churn risk jobs."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from subtide.reporting import log_table
 from subtide.settings import AS_OF, BAND_LIMITS, HISTORY_START
 from subtide.sources.crm import Crm
 from subtide.sources.schemas import CUSTOMERS, REVENUE, RISK_SCORES, SUBSCRIPTIONS
-from subtide.storage.scratch import materialize, staged
+from subtide.storage.scratch import cached, materialize, staged
 from subtide.storage.warehouse import Warehouse
 
 # The two quarter ends before the default observation date.
@@ -55,11 +56,10 @@ def _publish_report(spark: SparkSession, output_dir: str | None, name: str, rows
     log_table(name, Warehouse(spark, output_dir).publish(name, rows))
 
 
-def train_and_score(warehouse: Warehouse, crm: Crm, totals: DataFrame, as_of: date, by_plan: bool = False) -> None:
+def train_and_score(warehouse: Warehouse, crm: Crm, totals: DataFrame, as_of: date) -> None:
     """Write a newly trained model with its checked scores and reports; the caller commits."""
-    release.note_new_model(warehouse, as_of)
     with staged(crm.spark, features.profiles(crm.customers, crm.subscriptions, totals, as_of)) as profiles:
-        release.write_scores(warehouse, profiles, crm.customers, scoring.train(profiles), as_of, by_plan)
+        release.write_trained(warehouse, profiles, crm.customers, as_of)
 
 
 def churn_risk_scores(
@@ -72,8 +72,7 @@ def churn_risk_scores(
     """
     crm, warehouse = _checked_crm(spark, data_dir), Warehouse(spark, output_dir)
     train_and_score(warehouse, crm, revenue_totals(crm.revenue), as_of)
-    warehouse.commit()
-    return warehouse.view(release.SCORES).withColumn("is_holdout", features.is_holdout())
+    return release.commit(warehouse).withColumn("is_holdout", features.is_holdout())
 
 
 def write_risk_scores(
@@ -81,14 +80,15 @@ def write_risk_scores(
 ) -> DataFrame:
     """Replace the score table without training, by the model in use, and return the table as stored.
 
-    Until a model has been published in `output_dir`, the standing weights are used.
+    Until a model has been published in `output_dir`, the standing weights are used. They are then published
+    as the model in use, with no training rows in its metrics.
     """
     crm, warehouse = _checked_crm(spark, data_dir), Warehouse(spark, output_dir)
-    model = release.model_in_use(warehouse) or scoring.fixed_model()
     with staged(spark, _profiles(crm, as_of)) as profiles:
-        release.write_scores(warehouse, profiles, crm.customers, model, as_of)
-    warehouse.commit()
-    return warehouse.view(release.SCORES)
+        if release.MODEL not in warehouse:
+            release.write_model(warehouse, scoring.fixed_model(), profiles, as_of, is_trained=False)
+        release.write_scores(warehouse, release.model_in_use(warehouse), profiles, crm.customers, as_of)
+    return release.commit(warehouse)
 
 
 def churn_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -275,16 +275,21 @@ def churn_model_promotion(
     output_dir: str | None = None,
     schedule: tuple[date, ...] = (YEAR_END, AS_OF),
     min_gain: float = release.MIN_GAIN,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Retrain on each day of a schedule, and promote the new model only if it beats the one in use.
 
+    After each review, the model in use scores all customers on `as_of`, or on the last day of a longer schedule.
     Days that have been reviewed are skipped, so a stopped run resumes. Returns the log of decisions.
     """
     crm, warehouse = _checked_crm(spark, data_dir), Warehouse(spark, output_dir)
-    for day in sorted(schedule):
-        if not release.is_reviewed(warehouse, day):
-            with staged(spark, _past_profiles(crm, day)) as profiles:
-                release.review(warehouse, profiles, crm.customers, day, min_gain)
+    scoring_day = max([as_of, *schedule])
+    with cached(_profiles(crm, scoring_day)) as everyone:
+        rescore = partial(release.write_scores, warehouse, profiles=everyone, customers=crm.customers, as_of=scoring_day)
+        for day in sorted(schedule):
+            if not release.is_reviewed(warehouse, day):
+                with staged(spark, _past_profiles(crm, day)) as profiles:
+                    release.review(warehouse, profiles, day, rescore, min_gain)
     return release.decisions(warehouse)
 
 

@@ -5,90 +5,77 @@ of them. Drafts are named after the input files and the observation date. A run
 takes over the finished ones, and never one that was made from other input.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subtide.functions.numbers import money, sum_money
 from subtide.operators.frames import aggregate, in_parallel, union_all
 from subtide.plans.attribution import jobs as attribution
+from subtide.plans.attribution.shares import touch_days
 from subtide.plans.churn import jobs as churn
-from subtide.plans.churn.release import SCORES, SCORES_BY_PLAN, note_new_model
+from subtide.plans.churn.release import SCORES, note_new_model
 from subtide.plans.churn.scoring import risk_band
 from subtide.plans.economics import jobs as economics
 from subtide.plans.retention import jobs as retention
+from subtide.plans.retention.cohorts import heatmap_by_plan
 from subtide.plans.totals import revenue_totals
+from subtide.plans.views import COMPARISON, CURVE, HEATMAP, SCORECARD, SCORES_BY_PLAN, commit_and_show
 from subtide.reporting import log
 from subtide.sources.crm import Crm
 from subtide.sources.schemas import CRM_TABLES
-from subtide.storage.scratch import staged
+from subtide.storage.scratch import cached
 from subtide.storage.warehouse import Warehouse
 
-# The tables behind the dashboard, all of which have a column plan_tier, and the views through which SQL reaches them.
-VIEWS = {
-    retention.CURVE: retention.CURVE_VIEW,
-    economics.SCORECARD: economics.SCORECARD_VIEW,
-    attribution.COMPARISON: attribution.COMPARISON_VIEW,
-    SCORES_BY_PLAN: "vw_churn_risk",
-}
+REVENUE_BY_CUSTOMER = "revenue_by_customer"
 
 
-def _finish(draft: Warehouse, write: Callable[..., None], *inputs: object, **options: object) -> Warehouse:
+def _finish(draft: Warehouse, write: Callable[..., None], *inputs: object) -> Warehouse:
     """Have `write` fill the draft, unless a stopped run has done so."""
     if draft.version:
         log.info("taken over from a stopped run: %s", ", ".join(draft.table_names()))
     else:
-        write(draft, *inputs, **options)
+        write(draft, *inputs)
         draft.commit()
     return draft
 
 
 def refresh(warehouse: Warehouse, crm: Crm, as_of: date) -> None:
-    """Run the four analyses side by side, on one pass over the revenue log, and publish their tables together."""
+    """Run the analyses side by side, on one pass over each log, and publish their tables together."""
     run = f"{warehouse.version + 1:08d}-{as_of}-{crm.fingerprint(*CRM_TABLES)}"
 
     def draft(step: str) -> Warehouse:
         return Warehouse(crm.spark, warehouse.root, draft=f"{run}/{step}")
 
-    with staged(crm.spark, revenue_totals(crm.revenue)) as totals:
+    revenue = _finish(draft("revenue"), Warehouse.replace, REVENUE_BY_CUSTOMER, revenue_totals(crm.revenue))
+    totals = revenue.read(REVENUE_BY_CUSTOMER)
+    # Kept partitioned by customer, the days serve attribution and economics without another shuffle.
+    with cached(touch_days(crm.touches, "channel", spend=sum_money("cost")).repartition("customer_id")) as days:
+        contacts = aggregate(days, ["customer_id", "channel"], touches="sum(touches)", spend=money(F.sum("spend")))
         steps = [
-            partial(_finish, draft("churn"), churn.train_and_score, crm, totals, as_of, by_plan=True),
-            partial(_finish, draft("attribution"), attribution.write_reports, crm, totals),
-            partial(_finish, draft("economics"), economics.write_reports, crm, totals, as_of),
+            partial(_finish, draft("churn"), churn.train_and_score, crm, totals, as_of),
+            partial(_finish, draft("attribution"), attribution.write_reports, crm, days, totals),
+            partial(_finish, draft("economics"), economics.write_reports, crm, contacts, totals, as_of),
             partial(_finish, draft("retention"), retention.write_reports, crm, as_of),
+            partial(_finish, draft("heatmap"), Warehouse.replace, HEATMAP, heatmap_by_plan(crm.customers, as_of)),
         ]
         finished = in_parallel(crm.spark, steps)
     note_new_model(warehouse, as_of)
-    for step in finished:
+    for step in (revenue, *finished):
         warehouse.adopt(step, *step.table_names())
-    warehouse.commit()
-
-
-def open_views(warehouse: Warehouse, tiers: Sequence[str] = ()) -> None:
-    """Create the `VIEWS` of the tables that are published, all from one version, optionally for some `tiers` only."""
-    for name, view in VIEWS.items():
-        if name in warehouse:
-            rows = warehouse.read(name)
-            (rows.where(F.col("plan_tier").isin(*tiers)) if tiers else rows).createOrReplaceTempView(view)
-
-
-def register_views(warehouse: Warehouse, database: str) -> None:
-    """Point lasting `VIEWS` in a database of the session's catalog at the published tables, one after another."""
-    for name, view in VIEWS.items():
-        if name in warehouse:
-            (folder,) = warehouse.folders(name)
-            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS SELECT * FROM parquet.`{folder}`")
+    commit_and_show(warehouse)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows and one checkable sum per data set and tier. For scores, that counts the properly banded ones."""
     score = F.col("churn_risk_score")
     controls = [
-        (retention.CURVE, retention.CURVE, F.col("retained_count")),
-        (economics.SCORECARD, economics.SCORECARD, F.col("total_spend")),
-        (attribution.COMPARISON, attribution.COMPARISON, F.col("attributed_revenue")),
+        (CURVE, CURVE, F.col("retained_count")),
+        (SCORECARD, SCORECARD, F.col("total_spend")),
+        (COMPARISON, COMPARISON, F.col("attributed_revenue")),
         (SCORES, SCORES_BY_PLAN, F.when(score.between(0, 100) & (F.col("risk_band") == risk_band(score)), 1)),
     ]
     rows = union_all(

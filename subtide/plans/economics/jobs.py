@@ -7,25 +7,23 @@ from pyspark.sql import functions as F
 
 from subtide.plans.economics import budget, prediction, scorecard, uncertainty, value
 from subtide.plans.totals import revenue_totals
+from subtide.plans.views import SCORECARD, commit_and_show
 from subtide.settings import AS_OF
 from subtide.sources.crm import Crm
 from subtide.sources.schemas import CRM_TABLES, CUSTOMERS, REVENUE, TOUCHES
 from subtide.storage.scratch import cached
 from subtide.storage.warehouse import Warehouse
 
-SCORECARD = "unit_economics_by_channel_plan"
-SCORECARD_VIEW = "vw_unit_economics"
-
 
 def _values(crm: Crm, as_of: date = AS_OF) -> DataFrame:
     return value.lifetime_values(crm.customers, revenue_totals(crm.revenue), as_of)
 
 
-def write_reports(warehouse: Warehouse, crm: Crm, totals: DataFrame, as_of: date) -> None:
-    """Write the scorecard and its two companion reports from one pass over each input; the caller commits."""
+def write_reports(warehouse: Warehouse, crm: Crm, contacts: DataFrame, totals: DataFrame, as_of: date) -> None:
+    """Write the scorecard and its two companion reports, reading `channel_contacts` once; the caller commits."""
     with (
         cached(value.lifetime_values(crm.customers, totals, as_of)) as values,
-        cached(scorecard.acquisition_cells(crm.touches, values)) as cells,
+        cached(scorecard.contact_cells(contacts, values)) as cells,
     ):
         warehouse.replace_all(
             {
@@ -45,9 +43,9 @@ def unit_economics_by_channel_plan(
     `vw_unit_economics`.
     """
     crm, warehouse = Crm(spark, data_dir).check_schemas(CUSTOMERS, TOUCHES, REVENUE), Warehouse(spark, output_dir)
-    write_reports(warehouse, crm, revenue_totals(crm.revenue), as_of)
-    warehouse.commit()
-    return warehouse.view(SCORECARD, SCORECARD_VIEW)
+    write_reports(warehouse, crm, scorecard.channel_contacts(crm.touches), revenue_totals(crm.revenue), as_of)
+    commit_and_show(warehouse)
+    return warehouse.read(SCORECARD)
 
 
 def unit_economics_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:

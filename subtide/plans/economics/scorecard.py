@@ -30,9 +30,13 @@ def acquisition_cells(touches: DataFrame, values: DataFrame, with_leads: bool =
     `values` are the customers' `lifetime_values`. `with_leads` adds the touches of other ids and of
     anonymous visitors.
     """
-    contacts = channel_contacts(touches).join(values, "customer_id", "left" if with_leads else "inner")
+    return contact_cells(channel_contacts(touches), values, with_leads)
+
+
+def contact_cells(contacts: DataFrame, values: DataFrame, with_leads: bool = False) -> DataFrame:
+    """`acquisition_cells` from touches that are already summed up as `channel_contacts`."""
     return aggregate(
-        contacts,
+        contacts.join(values, "customer_id", "left" if with_leads else "inner"),
         ["channel", "plan_tier", F.col("cohort_month").alias("acquisition_month")],
         spend="sum(spend)",
         acquired="count(customer_id)",

@@ -69,6 +69,11 @@ def retention_heatmap(customers: DataFrame, as_of: date = AS_OF, last_month: int
     return _percent_columns(_members(customers, as_of), ["cohort_month"], "m", range(last_month + 1))
 
 
+def heatmap_by_plan(customers: DataFrame, as_of: date = AS_OF, last_month: int = LAST_MONTH) -> DataFrame:
+    """`retention_heatmap` with a row per signup month and plan tier. Weigh rows by `cohort_size` to join tiers."""
+    return _percent_columns(_members(customers, as_of), COHORT, "m", range(last_month + 1))
+
+
 def curve_preview(curve: DataFrame, rows: int) -> DataFrame:
     """The first rows of the curve, leaving out the customers whose signup date is unknown."""
     return curve.where("cohort_month IS NOT NULL").orderBy(*CURVE_KEY).limit(rows)

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtide.plans.retention import attrition, cohorts
 from subtide.plans.totals import revenue_totals
+from subtide.plans.views import CURVE, commit_and_show
 from subtide.settings import AS_OF
 from subtide.sources.crm import Crm
 from subtide.sources.schemas import CUSTOMERS
 from subtide.storage.warehouse import Warehouse
 
-CURVE = "cohort_retention_curve"
-CURVE_VIEW = "vw_cohort_retention"
-
 
 def write_reports(warehouse: Warehouse, crm: Crm, as_of: date) -> None:
     """Write the retention curve and the two reports that go with it; the caller commits."""
@@ -36,8 +34,8 @@ def cohort_retention_curve(
     """
     warehouse = Warehouse(spark, output_dir)
     write_reports(warehouse, Crm(spark, data_dir).check_schemas(CUSTOMERS), as_of)
-    warehouse.commit()
-    return warehouse.view(CURVE, CURVE_VIEW)
+    commit_and_show(warehouse)
+    return warehouse.read(CURVE)
 
 
 def cohort_retention_milestones(
@@ -52,9 +50,12 @@ def cohort_retention_top10(spark: SparkSession, data_dir: str, as_of: date = AS_
     return cohorts.curve_preview(cohorts.retention_curve(Crm(spark, data_dir).customers, as_of), 10)
 
 
-def cohort_retention_heatmap(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Retention over all plan tiers, as a matrix of signup month by months since signup."""
-    return cohorts.retention_heatmap(Crm(spark, data_dir).customers, as_of)
+def cohort_retention_heatmap(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, tiers: tuple[str, ...] = ()
+) -> DataFrame:
+    """Retention over all plan tiers, or over some `tiers`, as a matrix of signup month by months since signup."""
+    customers = Crm(spark, data_dir).customers
+    return cohorts.retention_heatmap(customers.where(customers.plan_tier.isin(*tiers)) if tiers else customers, as_of)
 
 
 def retention_by_first_channel(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -1,14 +1,36 @@
-"""Showing a job's small side results, such as a model's accuracy, in the log."""
+"""Showing results to people: reports in their reading order, and small side results in the log."""
 
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MAX_LOGGED_ROWS = 50
 
+# The order in which reports are read; a minus sign puts the largest first.
+READING_ORDER = {
+    "cohort_retention_milestones": ("cohort_month", "plan_tier"),
+    "cohort_retention_curve": ("cohort_month", "months_since_signup", "plan_tier"),
+    "churn_acceleration": ("plan_tier", "churn_month"),
+    "cac_by_channel_month": ("channel", "acquisition_month"),
+    "ltv_by_plan": ("-avg_ltv",),
+    "first_last_touch": ("model", "-attributed_revenue"),
+    "linear_attribution": ("-attributed_revenue",),
+    "time_decay_attribution": ("-attributed_revenue",),
+    "time_decay_attribution_1dp": ("-attributed_revenue",),
+    "attribution_comparison": ("attribution_model", "-attributed_revenue"),
+    "attribution_comparison_by_plan": ("attribution_model", "-attributed_revenue"),
+}
+
 log = logging.getLogger("subtide")
 
 
+def in_reading_order(name: str, rows: DataFrame) -> DataFrame:
+    """The result of job `name` in its `READING_ORDER`, and otherwise by its columns from the left; null is lowest."""
+    leading = [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in READING_ORDER.get(name, ())]
+    return rows.orderBy(*leading, *rows.columns)
+
+
 def log_table(title: str, rows: DataFrame) -> None:
     """Log a small table at level INFO; it isn't read if that level is off."""
     if log.isEnabledFor(logging.INFO):

@@ -6,8 +6,10 @@ import pytest
 
 from subtide import cli
 from subtide.catalog import jobs
+from subtide.reporting import READING_ORDER
 from subtide.storage.warehouse import Warehouse
-from tests.support.tables import customer
+from tests.support.compare import specified
+from tests.support.tables import customer, payment
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -35,3 +37,19 @@ def test_a_result_is_shown_and_can_be_saved(spark, export, output_dir, capsys):
     cli.main(["billing_schedule", folder, "--as-of", "2024-03-01", "--save", output_dir])
     assert "2024-02-14" in capsys.readouterr().out
     assert Warehouse(spark, output_dir).read("billing_schedule").count() == 2
+
+
+def test_reports_are_printed_in_reading_order(spark, export, capsys):
+    amounts = {"Growth": 300, "Enterprise": 200, "Starter": 100}
+    folder = export(
+        customers=[customer(number, tier=tier) for number, tier in enumerate([*amounts, "Unpaid"])],
+        revenue_events=[payment(number, number, "2024-02-01", paid) for number, paid in enumerate(amounts.values())],
+    )
+    cli.main(["ltv_by_plan", folder])
+    printed = [line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert printed == ["plan_tier", *amounts, "Unpaid"]
+
+
+def test_every_reading_order_names_columns_of_its_report(empty):
+    for name, keys in READING_ORDER.items():
+        assert {key.lstrip("-") for key in keys} <= set(specified(name, empty).columns)
