@@ -2,15 +2,15 @@
 
 One page alone can be misled, say by a discussion that is longer than its article. So each page only votes
 for the path of its best container, Spark counts the votes per host, and every page is then read again at
-its host's winning paths. Votes count distinct texts: neither copies of a page nor a long standing notice
-can win by repetition.
+its host's winning paths. Before the vote, the same count finds the fixtures: paths whose text hardly changes
+from page to page, such as a standing notice. Only different pages count, so copies gain nothing by number.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtide.llm.common.batches import with_computed
@@ -19,8 +19,10 @@ from subtide.llm.extraction.containers import Page, generalise
 from subtide.storage.scratch import materialize
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]*)"
-# A part inside the articles is a fixture of the template if it has at most one text for so many articles.
-ARTICLES_PER_FIXTURE_TEXT = 4
+# A path is a fixture if it has at most one text for so many different pages.
+PAGES_PER_FIXTURE_TEXT = 4
+
+Ballot = list[tuple[str, str]]
 
 
 def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0.25) -> DataFrame:
@@ -35,58 +37,57 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
     their result. Other columns are ignored, and an empty table gives no rows.
     """
     hosted = pages.select("page_id", "url", "html", F.regexp_extract(F.lower("url"), HOST, 1).alias("host"))
-    templates = host_templates(_ballots(hosted.where("host != ''")), min_votes, min_share)
 
-    def compute(htmls: pa.Array, winners: pa.Array, fixtures: pa.Array) -> Iterator[tuple]:
-        for html, paths, skipped in zip(htmls, winners, fixtures):
-            page = Page(html.as_py().decode("utf-8-sig", "replace"))
-            containers = page.follow(paths.as_py() or [])
-            yield page.text(containers, set(skipped.as_py() or [])), page.paths[containers[0]]
+    parts = _tally(hosted.selectExpr("*", "cast(NULL AS array<string>) AS fixtures"), Page.parts, min_share)
+    standing = parts.where(F.col("votes") >= PAGES_PER_FIXTURE_TEXT * F.col("texts"))
+    fixtures = materialize(standing.groupBy("host").agg(F.collect_list("path").alias("fixtures")))
+
+    votes = _tally(lookup_join(hosted, fixtures, "host"), _vote, min_share).where(F.col("votes") >= min_votes)
+    ranked = F.struct(-F.col("votes"), "path")
+    winners = votes.groupBy("host").agg(F.sort_array(F.collect_list(ranked))["path"].alias("winners"))
+
+    def read(page: Page, winning_paths: list[str]) -> tuple[str, str]:
+        containers = page.follow(winning_paths)
+        return page.text(containers), page.paths[containers[0]]
+
+    informed = lookup_join(hosted, fixtures.join(winners, "host", "full"), "host")
+    extracted = _with_parsed(informed, "text string, path string", read, F.col("winners"))
+    return extracted.select("page_id", "url", "text", "path")
 
-    informed = lookup_join(hosted, templates, "host")
-    read = with_computed(informed, "text string, path string", compute, utf8("html"), F.col("winners"), F.col("fixtures"))
-    return read.select("page_id", "url", "text", "path")
 
+def _vote(page: Page) -> Ballot:
+    """The path of the page's best container, as it is and generalised."""
+    best = page.best()
+    return [(page.paths[best], ""), (generalise(page.paths[best]), "")] if page.scores[best] else []
 
-def host_templates(ballots: DataFrame, min_votes: int, min_share: float) -> DataFrame:
-    """Per host, the `winners` among the paths of articles, best first, and the paths of `fixtures` inside them.
 
-    Ballots are counted before any list is made, and a listed path occurs in `min_share` of the host's
-    articles. The lists are therefore bounded by the size of a page, however many pages the host has.
+def _tally(hosted: DataFrame, fill_in: Callable[[Page], Ballot], min_share: float) -> DataFrame:
+    """For each host and path that `min_share` of its different pages name: those `votes`, and their different `texts`.
+
+    Only hashes are shuffled, and they are counted before any list is made. The paths that remain for a
+    host are bounded by the size of a page, however many pages the host has.
     """
-    ballots = materialize(ballots.distinct())
-    voters = ballots.where("part IS NULL").groupBy("host").agg(F.count_distinct("article").alias("voters"))
-    tally = ballots.groupBy("host", "path", F.isnull("part").alias("is_article")).agg(
-        F.count_distinct("article").alias("votes"), F.count_distinct("part").alias("texts")
-    )
-    contenders = tally.where(f"votes >= {min_votes} AND votes >= {ARTICLES_PER_FIXTURE_TEXT} * texts")
-    common = lookup_join(materialize(contenders), voters, "host").where(f"votes >= {min_share} * voters")
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), F.length("path").desc(), "path"))
-    return (
-        common.withColumn("place", place)
-        .groupBy("host")
-        .agg(
-            F.expr("sort_array(collect_list(struct(place, path)) FILTER (WHERE is_article)).path AS winners"),
-            F.expr("collect_list(path) FILTER (WHERE NOT is_article) AS fixtures"),
-        )
-    )
-
-
-def _ballots(hosted: DataFrame) -> DataFrame:
-    """Each page's best path, as it is and generalised, and the paths of its article's minor parts; texts as hashes."""
 
     def digest(text: str) -> int:
         return xxhash.xxh64_intdigest(text) >> 1
 
-    def vote(page: Page) -> list[tuple]:
-        best = page.best()
-        text = page.text([best])
-        article, path = digest(text), page.paths[best]
-        parts = [(where, article, digest(part)) for where, part in page.parts(best) if 2 * len(part) < len(text)]
-        return [(path, article, None), (generalise(path), article, None), *parts] if text else []
+    def cast(page: Page) -> tuple:
+        return digest(page.text([page.root])), [(path, digest(text)) for path, text in fill_in(page)]
+
+    filled = _with_parsed(hosted.where("host != ''"), "voter long, ballot array<struct<path: string, text: long>>", cast)
+    ballots = materialize(filled.select("host", "voter", F.inline_outer("ballot")).distinct())
+    voters = ballots.groupBy("host").agg(F.count_distinct("voter").alias("voters"))
+    counts = [F.count_distinct("voter").alias("votes"), F.count_distinct("text").alias("texts")]
+    counted = materialize(ballots.where("path IS NOT NULL").groupBy("host", "path").agg(*counts))
+    return lookup_join(counted, voters, "host").where(F.col("votes") >= min_share * F.col("voters"))
+
+
+def _with_parsed(pages: DataFrame, schema: str, describe: Callable[..., tuple], *lists: Column) -> DataFrame:
+    """Add what `describe` says about each page, read without its `fixtures`, given the row's other `lists`."""
 
-    def compute(htmls: pa.Array) -> Iterator[tuple]:
-        return ((vote(Page(html.as_py().decode("utf-8-sig", "replace"))),) for html in htmls)
+    def compute(*columns: pa.Array) -> Iterator[tuple]:
+        for html, *path_lists in zip(*columns):
+            fixtures, *others = (paths.as_py() or [] for paths in path_lists)
+            yield describe(Page(html.as_py().decode("utf-8-sig", "replace"), set(fixtures)), *others)
 
-    voted = with_computed(hosted, "votes array<struct<path: string, article: long, part: long>>", compute, utf8("html"))
-    return voted.select("host", F.inline("votes"))
+    return with_computed(pages, schema, compute, utf8("html"), F.col("fixtures"), *lists)

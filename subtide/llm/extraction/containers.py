@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Sequence
 
 from subtide.llm.extraction.markup import HEADINGS, Element, Markup
 
@@ -26,27 +26,36 @@ def generalise(path: str) -> str:
 
 
 class Page:
-    """The containers of a page that may hold its article, with their `scores` and tag-class `paths`."""
+    """The containers of a page that may hold its article, with their `scores` and tag-class `paths`.
 
-    def __init__(self, html: str):
+    Every block of text lies at the path of the nearest container or named element. Those at the paths in
+    `fixtures` are left out.
+    """
+
+    def __init__(self, html: str, fixtures: Collection[str] = ()):
         markup = Markup(html)
-        self._blocks = markup.blocks
+        self.root = markup.elements[0]
         self._elements = _without_furniture(markup)
-        self.scores = self._score()
-        steps = {None: ()}
+        self.paths, steps = {}, {None: ()}
         for element in self._elements:
             steps[element] = (*steps[element.parent][1 - PATH_STEPS :], ".".join([element.tag, *element.names]))
-        self.paths = {
-            element: "/".join(steps[element]) for element in self._elements if element in self.scores or element.names
-        }
+            has_own_path = element.names or element.tag not in TEXT_PARTS
+            self.paths[element] = "/".join(steps[element]) if has_own_path else self.paths[element.parent]
+        shown = {element for element, path in self.paths.items() if path not in fixtures}
+        self._blocks = [block for block in markup.blocks if block[0] in shown]
+        self.scores = self._score()
 
     def best(self) -> Element:
         """The container with the highest score; among equals, the last in the page."""
         return max(self.scores, key=self.scores.get)
 
     def follow(self, winning_paths: Sequence[str]) -> list[Element]:
-        """The containers at the first of the paths that the page has, or else the page's own best."""
-        for path in winning_paths:
+        """The containers at the first of the paths that the page has, or else the page's own best.
+
+        A generalised path gathers the votes of all its variants, so those that also win are tried just before it.
+        """
+        places = {path: place for place, path in enumerate(winning_paths)}
+        for path in sorted(places, key=lambda path: (places.get(generalise(path), 0), path == generalise(path))):
             exact = [element for element in self.scores if self.paths[element] == path]
             # Containers of one class are parts of one article; nameless or generalised ones need not be related.
             if exact and exact[0].names:
@@ -55,26 +64,19 @@ class Page:
                 return [max(similar, key=self.scores.get)]
         return [self.best()]
 
-    def text(self, containers: Collection[Element], skipped_paths: Collection[str] = ()) -> str:
-        inside = self._within(containers, skipped_paths)
-        return "\n".join(text for element, text, _ in self._blocks if element in inside)
-
-    def parts(self, container: Element) -> Iterator[tuple[str, str]]:
-        """The paths below `container`, each with the text that lies nearest to it."""
-        inside, nearest, texts = self._within([container]), {}, defaultdict(list)
-        for element in self._elements:
-            nearest[element] = element if element in self.paths else nearest[element.parent]
-        for element, text, _ in self._blocks:
-            if element in inside and nearest[element] is not container:
-                texts[self.paths[nearest[element]]].append(text)
-        return ((path, "\n".join(lines)) for path, lines in texts.items())
-
-    def _within(self, containers: Collection[Element], skipped_paths: Collection[str] = ()) -> set[Element]:
+    def text(self, containers: Collection[Element]) -> str:
         inside = set(containers)
         for element in self._elements:
-            if element.parent in inside and self.paths.get(element) not in skipped_paths:
+            if element.parent in inside:
                 inside.add(element)
-        return inside
+        return "\n".join(text for element, text, _ in self._blocks if element in inside)
+
+    def parts(self) -> list[tuple[str, str]]:
+        """The text at each path, but for that of an element that calls itself an article."""
+        articles, texts = {self.paths[element] for element in self._elements if element.is_article}, defaultdict(list)
+        for element, text, _ in self._blocks:
+            texts[self.paths[element]].append(text)
+        return [(path, "\n".join(blocks)) for path, blocks in texts.items() if path not in articles]
 
     def _score(self) -> dict[Element, float]:
         """Characters outside links, handed up from the leaves with decay."""
@@ -84,7 +86,8 @@ class Page:
         for element in reversed(self._elements):
             is_container = element.tag not in TEXT_PARTS
             prose[element.parent] += prose[element] * (DECAY if is_container else 1)
-            if element.tag == "h1" or (element in headed and not (is_container and prose[element] >= BODY_CHARS)):
+            keeps_headline = is_container and prose[element] >= BODY_CHARS
+            if (element.tag == "h1" and prose[element]) or (element in headed and not keeps_headline):
                 headed.add(element.parent)
             if is_container:
                 headline = HEADLINE_BONUS if element in headed and element.parent else 1
