@@ -10,6 +10,8 @@ MOMENTUM, SECOND_MOMENTUM = 0.9, 0.999
 # One in so many examples is kept out of training, to choose the temperature on.
 CALIBRATION_EVERY = 5
 TEMPERATURES = np.geomspace(0.2, 20, 201)
+# Features are not scaled up to unit deviation in full, or the noise in many faint ones would drown a few strong ones.
+LEAST_SCALE = 0.25
 
 
 class Network(NamedTuple):
@@ -39,8 +41,7 @@ def fit_network(features: np.ndarray, labels: np.ndarray, hidden_units: int, see
     aside = np.zeros(len(labels), bool)
     for is_good in (True, False):
         aside[np.flatnonzero((labels >= 0.5) == is_good)[CALIBRATION_EVERY - 1 :: CALIBRATION_EVERY]] = True
-    # The floor keeps a feature that hardly varies among the examples from blowing up on other texts.
-    network = Network(features[~aside].mean(axis=0), features[~aside].std(axis=0) + 0.02, layers)
+    network = Network(features[~aside].mean(axis=0), np.maximum(features[~aside].std(axis=0), LEAST_SCALE), layers)
     _train(layers, (features[~aside] - network.mean) / network.scale, labels[~aside], rng)
     return network._replace(temperature=best_temperature(network.logits(features[aside]), labels[aside]))
 

@@ -93,5 +93,11 @@ def pooled_features(texts: pa.Array, vectors: np.ndarray) -> Iterator[np.ndarray
 
 
 def fit_word_vectors(docs: DataFrame, word_lines: int = 1 << 15, dimensions: int = 64, seed: int = 0) -> np.ndarray:
-    """The `context_vectors` of all texts of `docs`, at unit length. Their size does not grow with the corpus."""
-    return unit_rows(context_vectors(docs, word_lines, dimensions, seed).astype(float)).astype(np.float32)
+    """Unit vectors from all texts of `docs`; their size does not grow with the corpus.
+
+    Each is half context vector and half the word's own index vector, which keeps apart words that are used alike.
+    """
+    vectors = unit_rows(context_vectors(docs, word_lines, dimensions, seed).astype(float))
+    for entry, places in enumerate(index_vectors(len(vectors), dimensions, seed)):
+        vectors[np.arange(len(vectors)), places] += (-1) ** entry / np.sqrt(INDEX_ENTRIES)
+    return unit_rows(vectors).astype(np.float32)
