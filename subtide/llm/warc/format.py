@@ -2,7 +2,7 @@
 
 import struct
 from collections.abc import Iterator
-from io import BufferedReader
+from io import BufferedReader, BytesIO, RawIOBase
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -14,6 +14,7 @@ DICTIONARY_MAGIC = 0x184D2A5D
 SKIPPABLE_HEADER = "<II"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END_OF_HEADERS = b"\r\n\r\n"
+READ_BYTES = 1 << 16
 
 
 class Record(NamedTuple):
@@ -41,7 +42,7 @@ def read_records(file: BinaryIO, offset: int | None = None) -> Iterator[Record]:
     decompressor = zstandard.ZstdDecompressor(dict_data=_read_dictionary(file))
     if offset is not None:
         file.seek(offset)
-    stream = BufferedReader(decompressor.stream_reader(file, read_across_frames=True, closefd=False))
+    stream = BufferedReader(_Frames(file, decompressor))
     while version := stream.readline():
         if not version.startswith(b"WARC/"):
             raise ValueError(f"expected a WARC record, not {version[:40]!r}")
@@ -53,6 +54,33 @@ def read_records(file: BinaryIO, offset: int | None = None) -> Iterator[Record]:
         yield Record(headers, block)
 
 
+class _Frames(RawIOBase):
+    """The content of consecutive frames. Unlike the library's own stream, it fails if the last one is cut short."""
+
+    def __init__(self, file: BinaryIO, decompressor: zstandard.ZstdDecompressor):
+        self._pieces, self._piece = self._decompress(file, decompressor), BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (size := self._piece.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._piece = BytesIO(piece)
+        return size
+
+    @staticmethod
+    def _decompress(file: BinaryIO, decompressor: zstandard.ZstdDecompressor) -> Iterator[bytes]:
+        pending = b""
+        while pending := pending or file.read(READ_BYTES):
+            frame = decompressor.decompressobj()
+            yield frame.decompress(pending)
+            while not frame.eof:
+                if not (more := file.read(READ_BYTES)):
+                    raise ValueError("the archive ends inside a frame")
+                yield frame.decompress(more)
+            pending = frame.unused_data
+
+
 def _read_dictionary(file: BinaryIO) -> zstandard.ZstdCompressionDict | None:
     magic, size = struct.unpack(SKIPPABLE_HEADER, file.read(struct.calcsize(SKIPPABLE_HEADER)))
     if magic != DICTIONARY_MAGIC:
