@@ -25,30 +25,30 @@ class Evidence(NamedTuple):
 
 
 class Item:
-    """A benchmark item as term numbers, with a bit mask of each term's places for the bit-parallel algorithms."""
+    """A benchmark item, or an excerpt of a long one, as term numbers."""
 
     def __init__(self, terms: Sequence[int], answer: Sequence[int] = ()):
         self.length, self.answer = len(terms), list(answer)
-        self._places: dict[int, int] = {}
+        self._places: dict[int, list[int]] = {}
         for place, term in enumerate(terms):
-            self._places[term] = self._places.get(term, 0) | 1 << place
+            self._places.setdefault(term, []).append(place)
+        self._masks = {term: sum(1 << place for place in places) for term, places in self._places.items()}
 
     def common_subsequence(self, region: list[int]) -> int:
-        """The length of the longest common subsequence with `region`."""
+        """The length of the longest common subsequence with `region`, with one bit per word of the item."""
         unmatched = everything = (1 << self.length) - 1
-        for places in filter(None, map(self._places.get, region)):
-            matched = unmatched & places
-            unmatched = (unmatched + matched | unmatched - matched) & everything
+        for mask in filter(None, map(self._masks.get, region)):
+            matched = unmatched & mask
+            unmatched = ((unmatched + matched) | (unmatched - matched)) & everything
         return self.length - unmatched.bit_count()
 
     def longest_quote(self, region: list[int]) -> int:
         """The length of the longest run of the item's words that stands in `region` unchanged."""
-        places = [self._places.get(term, 0) for term in region]
-        run_ends, length = places, 0
-        while any(run_ends):
-            length += 1
-            run_ends = [ends << 1 & following for ends, following in zip(run_ends, places[length:])]
-        return length
+        runs, longest = {}, 0
+        for term in region:
+            runs = {place: runs.get(place - 1, 0) + 1 for place in self._places.get(term, ())}
+            longest = max([longest, *runs.values()])
+        return longest
 
     def is_answered_in(self, region: list[int]) -> bool:
         size = len(self.answer)

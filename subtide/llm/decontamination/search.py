@@ -11,22 +11,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtide.llm.common.batches import with_computed
 from subtide.llm.common.rows import document_key, lookup_join, unused_name, utf8
-from subtide.llm.common.words import Words, WordSplitter
-from subtide.llm.decontamination.checks import Item, LeakRules
-from subtide.llm.decontamination.latent import PASSAGE_WORDS, embed, fit_term_vectors, passages, to_words
+from subtide.llm.common.words import WordSplitter
+from subtide.llm.decontamination.checks import LeakRules
+from subtide.llm.decontamination.index import ItemIndex, term_numbers
+from subtide.llm.decontamination.latent import fit_term_vectors, to_words
 from subtide.operators.frames import local_frame, union_all
 from subtide.storage.scratch import materialize, staged
 
 LEAK = "item_id long, lcs_share double, longest_quote int, answer_found boolean, cosine double"
-# An item without a stated answer is taken to end with it, in so many words.
-CLOSING_WORDS = 5
-COSINES_AT_ONCE = 1 << 18
 
 
 class Retrieval(NamedTuple):
@@ -49,7 +46,7 @@ def find_leaks(
 
     The columns are the document's `key` and those of `LEAK`, for the best place in the document. Words are
     runs of letters and digits in lower case, so layout and punctuation hide nothing. `answer` names the
-    benchmark's column of answers; without one, an item's last `CLOSING_WORDS` words stand in.
+    benchmark's column of answers; without one, an item's last five words stand in.
     """
     keyed = docs.select(document_key().alias("key"), utf8("text").alias("text"))
     answers = utf8(answer) if answer else F.lit(b"")
@@ -60,10 +57,7 @@ def find_leaks(
     found = [keyed.select("key").limit(0), local_frame(docs.sparkSession, [], LEAK)]
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number)
-        table = block.toArrow()
-        hashes = [words.values for name in ("text", "answer") for words in WordSplitter().split(table[name])]
-        if any(len(words.values) for words in WordSplitter().split(table["text"])):
-            found.append(_search_block(keyed, block, table, np.unique(np.concatenate(hashes)), rules, retrieval))
+        found.extend(_search_block(keyed, block, rules, retrieval))
     return union_all(found).distinct()
 
 
@@ -89,61 +83,14 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return docs.withColumn(key, document_key()).join(leaking, key, "left_anti").drop(key)
 
 
-def term_numbers(texts: pa.Array, vocabulary: np.ndarray) -> pa.ListArray:
-    """The words of each text as their places in `vocabulary`, counted from 1, and 0 for any other word."""
-    known = pa.array(vocabulary)
-    terms, lengths = [np.zeros(0, np.int32)], [[0]]
-    for words in WordSplitter().split(texts):
-        terms.append(pc.index_in(words.values, known).fill_null(-1).to_numpy() + 1)
-        lengths.append(np.diff(words.offsets))
-    return pa.ListArray.from_arrays(np.cumsum(np.concatenate(lengths), dtype=np.int32), np.concatenate(terms))
-
-
-class ItemIndex:
-    """The passages of a block of items in the latent space, and the items themselves for checking."""
-
-    def __init__(self, table: pa.Table, vocabulary: np.ndarray, term_vectors: np.ndarray):
-        texts, answers = (to_words(term_numbers(table[name], vocabulary)) for name in ("text", "answer"))
-        self._ids = table["item_id"].to_pylist()
-        self._items = [
-            Item(terms.tolist(), (answer if len(answer) else terms[-CLOSING_WORDS:]).tolist())
-            for terms, answer in zip(texts.by_text(), answers.by_text())
-        ]
-        self._term_vectors = term_vectors
-        parts = list(passages(texts))
-        self._places = [place for part in parts for place in zip(part.owners.tolist(), part.starts.tolist())]
-        self._vectors = np.concatenate([embed(part, term_vectors) for part in parts])
-
-    def candidates(self, texts: Words, min_cosine: float) -> Iterator[tuple[int, int, int, float]]:
-        """For every close pair of passages: the text, the item, the word where the item would start, the cosine."""
-        step = COSINES_AT_ONCE // len(self._vectors) + 1
-        for windows in passages(texts):
-            vectors = embed(windows, self._term_vectors)
-            for first in range(0, len(vectors), step):
-                cosines = vectors[first : first + step] @ self._vectors.T
-                rows, columns = np.divmod(np.flatnonzero(cosines >= min_cosine), len(self._vectors))
-                close = (windows.owners[first + rows], windows.starts[first + rows], columns, cosines[rows, columns])
-                for text, start, column, cosine in zip(*(values.tolist() for values in close)):
-                    item, start_in_item = self._places[column]
-                    yield text, item, start - start_in_item, cosine
-
-    def leaks(self, texts: Words, min_cosine: float, rules: LeakRules) -> list[list[tuple]]:
-        """For each text, the best `LEAK` of every item that it gives away."""
-        terms = texts.by_text()
-        best = [{} for _ in terms]
-        for text, number, start, cosine in self.candidates(texts, min_cosine):
-            item = self._items[number]
-            # The margin allows for passages that overlap only in part, and for words that a paraphrase inserts.
-            margin = PASSAGE_WORDS // 2 + item.length // 4
-            region = terms[text][max(start - margin, 0) : start + max(item.length, PASSAGE_WORDS) + margin]
-            if evidence := item.leak_in(region.tolist(), rules):
-                best[text][number] = max(best[text].get(number, ()), (*evidence, cosine))
-        return [[(self._ids[number], *evidence) for number, evidence in found.items()] for found in best]
-
-
-def _search_block(
-    docs: DataFrame, block: DataFrame, table: pa.Table, vocabulary: np.ndarray, rules: LeakRules, retrieval: Retrieval
-) -> DataFrame:
+def _search_block(docs: DataFrame, block: DataFrame, rules: LeakRules, retrieval: Retrieval) -> list[DataFrame]:
+    """The stored leaks of one block of items; nothing if the items have no words."""
+    table = block.toArrow()
+    in_texts, in_answers = ([words.values for words in WordSplitter().split(table[name])] for name in ("text", "answer"))
+    if not any(map(len, in_texts)):
+        return []
+    vocabulary = np.unique(np.concatenate(in_texts + in_answers))
+
     @F.arrow_udf("array<int>")
     def to_terms(texts: pa.Array) -> pa.Array:
         return term_numbers(texts, vocabulary)
@@ -157,4 +104,4 @@ def _search_block(
             return zip(index.leaks(to_words(terms), retrieval.min_cosine, rules))
 
         searched = with_computed(corpus, f"leaks array<struct<{LEAK}>>", compute, F.col("terms"))
-        return materialize(searched.select("key", F.inline("leaks")))
+        return [materialize(searched.select("key", F.inline("leaks")))]

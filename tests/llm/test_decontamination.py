@@ -112,6 +112,14 @@ def test_odd_documents_and_items(spark):
     assert_same_rows(drop_contaminated(docs, leaks).collect(), clean)
 
 
+def test_very_long_items_are_found_whole_edited_and_in_part(spark):
+    author = Author(seed=4)
+    book, drone = author.words(20_000), "ka " * 20_000
+    texts = [" ".join(words) for words in (book, paraphrase(author, book), book[-60:], author.words(20_000))] + [drone]
+    found = flags(spark, texts, [(0, " ".join(book)), (1, drone)])
+    assert [found[number].item_ids for number in range(5)] == [[0], [0], [0], [], [1]]
+
+
 def test_empty_tables_have_no_leaks(spark):
     text = Author().text(30)
     assert flags(spark, [], [(0, text)]) == {}
