@@ -12,7 +12,7 @@ TEXT_PARTS = HEADINGS | frozenset(
 )
 # The share of a container's prose that counts for the one around it, so that the tightest container wins.
 DECAY = 0.7
-HEADLINE_BONUS, ARTICLE_BONUS = 1.5, 3.0
+HEADLINE_BONUS, ARTICLE_BONUS = 2.0, 3.0
 # A headline belongs to the nearest container with so many characters of prose.
 BODY_CHARS = 200
 MENU_LINK_SHARE = 0.6
@@ -43,7 +43,9 @@ class Page:
             self.paths[element] = "/".join(steps[element]) if has_own_path else self.paths[element.parent]
         shown = {element for element, path in self.paths.items() if path not in fixtures}
         self._blocks = [block for block in markup.blocks if block[0] in shown]
-        self.scores = self._score()
+        prose = self._prose()
+        self._bonuses = self._markup_bonuses(prose)
+        self.scores = {container: prose[container] * bonus for container, bonus in self._bonuses.items()}
 
     def best(self) -> Element:
         """The container with the highest score; among equals, the last in the page."""
@@ -53,16 +55,15 @@ class Page:
         """The containers at the first of the paths that the page has, or else the page's own best.
 
         A generalised path gathers the votes of all its variants, so those that also win are tried just before it.
+        A path is passed over if it would lead away from the page's headline or article element; it then
+        belongs to another of the host's templates.
         """
-        places = {path: place for place, path in enumerate(winning_paths)}
+        best, places = self.best(), {path: place for place, path in enumerate(winning_paths)}
         for path in sorted(places, key=lambda path: (places.get(generalise(path), 0), path == generalise(path))):
-            exact = [element for element in self.scores if self.paths[element] == path]
-            # Containers of one class are parts of one article; nameless or generalised ones need not be related.
-            if exact and exact[0].names:
-                return exact
-            if similar := exact or [element for element in self.scores if generalise(self.paths[element]) == path]:
-                return [max(similar, key=self.scores.get)]
-        return [self.best()]
+            found = self._at(path)
+            if found and (self._bonuses[best] == 1 or max(map(self._bonuses.get, found)) > 1):
+                return found
+        return [best]
 
     def text(self, containers: Collection[Element]) -> str:
         inside = set(containers)
@@ -78,21 +79,39 @@ class Page:
             texts[self.paths[element]].append(text)
         return [(path, "\n".join(blocks)) for path, blocks in texts.items() if path not in articles]
 
-    def _score(self) -> dict[Element, float]:
+    def _at(self, path: str) -> list[Element]:
+        """Containers of one class are parts of one article. Of nameless or generalised ones only the best counts."""
+        exact = [container for container in self.scores if self.paths[container] == path]
+        if exact and exact[0].names:
+            return exact
+        similar = [found for found, score in self.scores.items() if score and generalise(self.paths[found]) == path]
+        return [max(exact + similar, key=self.scores.get)] if similar or any(map(self.scores.get, exact)) else []
+
+    def _prose(self) -> dict[Element, float]:
         """Characters outside links, handed up from the leaves with decay."""
-        prose, headed, scores = defaultdict(float), set(), {}
+        prose = defaultdict(float)
         for element, text, linked in self._blocks:
             prose[element] += len(text) - linked
         for element in reversed(self._elements):
-            is_container = element.tag not in TEXT_PARTS
-            prose[element.parent] += prose[element] * (DECAY if is_container else 1)
-            keeps_headline = is_container and prose[element] >= BODY_CHARS
-            if (element.tag == "h1" and prose[element]) or (element in headed and not keeps_headline):
+            prose[element.parent] += prose[element] * (1 if element.tag in TEXT_PARTS else DECAY)
+        return prose
+
+    def _markup_bonuses(self, prose: dict[Element, float]) -> dict[Element, float]:
+        """For each container, the factor that it earns by holding the headline or by calling itself an article."""
+        headings = {element for element, _, _ in self._blocks if element.tag in HEADINGS}
+        highest = min((heading.tag for heading in headings), default="")
+        headed = {heading for heading in headings if heading.tag == highest}
+        if highest != "h1" and len(headed) > 1:
+            headed.clear()
+
+        bonuses = {}
+        for element in reversed(self._elements):
+            is_container, has_headline = element.tag not in TEXT_PARTS, element in headed and element is not self.root
+            if has_headline and (not is_container or element.tag == "section" or prose[element] < BODY_CHARS):
                 headed.add(element.parent)
             if is_container:
-                headline = HEADLINE_BONUS if element in headed and element.parent else 1
-                scores[element] = prose[element] * headline * (ARTICLE_BONUS if element.is_article else 1)
-        return scores
+                bonuses[element] = HEADLINE_BONUS**has_headline * ARTICLE_BONUS**element.is_article
+        return bonuses
 
 
 def _without_furniture(markup: Markup) -> list[Element]:

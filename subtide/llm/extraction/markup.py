@@ -22,9 +22,12 @@ ENDS["tr"] = ("td", "th", "tr")
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar""".split()
+    cookies copyright foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup
+    promo recommended related replies reply share sharing side sidebar signup social sponsor sponsored subscribe
+    toolbar topbar trending""".split()
 )
+# Words in classes and ids that mark an article, inside which a header is the article's own.
+ARTICLE_WORDS = frozenset("article content entry post story".split())
 
 ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 MARKUP = re.compile(
@@ -48,10 +51,11 @@ class Element:
         self.parent, self.tag = parent, tag
         self.names = sorted(attributes.get("class", "").split()) or attributes.get("id", "").split()
         self.is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
-        self.in_article = self.is_article or tag == "main" or (parent is not None and parent.in_article)
         self.is_furniture = tag in FURNITURE_TAGS or _is_hidden(attributes) or attributes.get("role") in FURNITURE_ROLES
         # The id of a heading is usually made of its text, and says nothing about its role.
         words = _name_words(attributes, ["class"] if tag in HEADINGS else ["class", "id"])
+        opens_article = self.is_article or tag == "main" or not ARTICLE_WORDS.isdisjoint(words)
+        self.in_article = opens_article or (parent is not None and parent.in_article)
         is_page_header = (tag == "header" or "header" in words) and not self.in_article
         self.is_suspect = tag == "form" or is_page_header or not FURNITURE_WORDS.isdisjoint(words)
 

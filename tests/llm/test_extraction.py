@@ -62,6 +62,7 @@ def site(template: str, host: str, first_id: int) -> list[tuple]:
         ("<p>a<span hidden>x</span><button>x</button><svg><text>x</text></svg><p style='display: none'>x", "a"),
         ("<pre><span class=comment># kept</span></pre><h2 id=related-work>Related</h2>", "# kept\nRelated"),
         ("<nav>x</nav><div class=ad>x</div><form>x</form><footer>x</footer>", ""),
+        ("<header>x</header><div class=post><header><h1>Title</h1></header><p>body</div>", "Title\nbody"),
         ("</div></p>plain<script>never closed", "plain"),
     ],
 )
@@ -91,6 +92,15 @@ def test_each_host_finds_its_articles_and_overrules_misled_pages(at_scale):
     assert_same_rows(extracted.select("page_id", "text").collect(), [(row[0], row[3]) for row in rows])
 
 
+def test_a_rare_template_is_not_read_at_the_path_of_the_common_one(spark):
+    author = Author()
+    articles = [author.text(60) for _ in range(10)]
+    markups = [f"<div>{author.text(3)}</div><div><p>{article}</div>" for article in articles[:8]]
+    markups += [f"<div>{author.text(9)}</div><article>{articles[8]}</article>", f"<div></div><main>{articles[9]}</main>"]
+    pages = local_frame(spark, [(number, "http://a.example/", markup) for number, markup in enumerate(markups)], PAGES)
+    assert [row.text for row in sorted(extract_main_text(pages).collect())] == articles
+
+
 def test_copies_of_a_misleading_page_do_not_outvote_the_others(spark):
     rows = site("nameless", "busy.example", 0)
     rows += rows[:1] * 1_200
