@@ -54,7 +54,8 @@ def write_archives(
         raise FileExistsError(folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    capture = F.struct(F.col("page_id").cast("long").alias("page_id"), "url", F.sha1(utf8("html")).alias("digest"))
+    # With the very type that it has when stored, the key is joined where it was grouped, without a second shuffle.
+    capture = F.struct("page_id", "url", F.sha1(utf8("html"))).cast("struct<page_id: long, url: string, digest: string>")
     captures = pages.select(capture.alias("capture"), utf8("html").alias("payload"))
     plan = materialize(_plan_revisits(captures, min_revisit_bytes))
     dictionary = _train_dictionary(captures, plan, date, dictionary_bytes, sample_records)
