@@ -1,6 +1,7 @@
 """Each corpus operator applied to its whole table, with the parameters meant for production."""
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from subtide.storage.scratch import session_folder
 # What a document takes up in a shard besides its text: an id and a length.
 RECORD_HEADER_BYTES = 16
 
+# The result of `page_archive`, stated for DuckDB.
+PAGE_ARCHIVE_SQL = resources.files(__package__).joinpath("sql/page_archive.sql").read_text(encoding="utf-8")
+
 
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a row's doc_id falls into the fold; a null id is in none."""

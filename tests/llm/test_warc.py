@@ -3,7 +3,6 @@
 import hashlib
 import struct
 from datetime import UTC, datetime
-from importlib import resources
 from io import BytesIO
 from pathlib import Path
 
@@ -26,7 +25,7 @@ CAPTURED = datetime(2024, 6, 30, tzinfo=UTC)
 def specified(pages) -> list[tuple]:
     connection = duckdb.connect()
     connection.register("pages", pages.select("page_id", "html").toArrow())
-    return connection.sql(resources.files("subtide.llm").joinpath("sql/page_archive.sql").read_text()).fetchall()
+    return connection.sql(jobs.PAGE_ARCHIVE_SQL).fetchall()
 
 
 @pytest.fixture(scope="module")
