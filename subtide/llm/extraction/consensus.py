@@ -6,24 +6,24 @@ its host's winning paths. Before the vote, the same count finds the fixtures: pa
 from page to page, such as a standing notice. Only different pages count, so copies gain nothing by number.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtide.llm.common.batches import with_computed
 from subtide.llm.common.rows import lookup_join, utf8
-from subtide.llm.extraction.containers import Page, generalise
-from subtide.storage.scratch import materialize
+from subtide.llm.extraction.outline import NODES, ROOT, Node, Outline, generalise
+from subtide.llm.extraction.page import Page
+from subtide.operators.frames import aggregate
+from subtide.storage.scratch import materialize, staged
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]*)"
 # A path is a fixture if it has at most one text for so many different pages.
 PAGES_PER_FIXTURE_TEXT = 4
 
-Ballot = list[tuple[str, str]]
-
 
 def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0.25) -> DataFrame:
     """For each row of `pages` (page_id, url, html): page_id, url, text, and the `path` where the text was found.
@@ -37,57 +37,66 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
     their result. Other columns are ignored, and an empty table gives no rows.
     """
     hosted = pages.select("page_id", "url", "html", F.regexp_extract(F.lower("url"), HOST, 1).alias("host"))
+    with staged(pages.sparkSession, _outlines(hosted.where("host != ''"))) as outlines:
+        quorums = materialize(aggregate(outlines, ["host"], quorum=min_share * F.count_distinct("voter")))
+        fixtures = materialize(_fixtures(outlines, quorums))
+        winners = _winners(lookup_join(outlines.drop("parts"), fixtures, "host"), quorums, min_votes)
+        informed = lookup_join(hosted, fixtures.join(winners, "host", "full"), "host")
 
-    parts = _tally(hosted.selectExpr("*", "cast(NULL AS array<string>) AS fixtures"), Page.parts, min_share)
-    standing = parts.where(F.col("votes") >= PAGES_PER_FIXTURE_TEXT * F.col("texts"))
-    fixtures = materialize(standing.groupBy("host").agg(F.collect_list("path").alias("fixtures")))
+    def read(*columns: pa.Array) -> Iterator[tuple]:
+        for html, fixture_paths, winning_paths in zip(*columns):
+            page, skipped = _parse(html), set(fixture_paths.as_py() or [])
+            containers = Outline(page.nodes, skipped).follow(winning_paths.as_py() or [])
+            yield page.text(containers, skipped), page.nodes[containers[0]].path
 
-    votes = _tally(lookup_join(hosted, fixtures, "host"), _vote, min_share).where(F.col("votes") >= min_votes)
-    ranked = F.struct(-F.col("votes"), "path")
-    winners = votes.groupBy("host").agg(F.sort_array(F.collect_list(ranked))["path"].alias("winners"))
+    inputs = utf8("html"), F.col("fixtures"), F.col("winners")
+    return with_computed(informed, "text string, path string", read, *inputs).select("page_id", "url", "text", "path")
 
-    def read(page: Page, winning_paths: list[str]) -> tuple[str, str]:
-        containers = page.follow(winning_paths)
-        return page.text(containers), page.paths[containers[0]]
 
-    informed = lookup_join(hosted, fixtures.join(winners, "host", "full"), "host")
-    extracted = _with_parsed(informed, "text string, path string", read, F.col("winners"))
-    return extracted.select("page_id", "url", "text", "path")
+def _parse(html: pa.BinaryScalar) -> Page:
+    return Page(html.as_py().decode("utf-8-sig", "replace"))
 
 
-def _vote(page: Page) -> Ballot:
-    """The path of the page's best container, as it is and generalised."""
-    best = page.best()
-    return [(page.paths[best], ""), (generalise(page.paths[best]), "")] if page.scores[best] else []
+def _outlines(hosted: DataFrame) -> DataFrame:
+    """What the vote needs of each page: its `nodes`, and hashes of its whole text (`voter`) and of its `parts`."""
 
+    def digest(text: str) -> int:
+        return xxhash.xxh64_intdigest(text) >> 1
 
-def _tally(hosted: DataFrame, fill_in: Callable[[Page], Ballot], min_share: float) -> DataFrame:
-    """For each host and path that `min_share` of its different pages name: those `votes`, and their different `texts`.
+    def compute(htmls: pa.Array) -> Iterator[tuple]:
+        for page in map(_parse, htmls):
+            yield digest(page.text([ROOT])), page.nodes, [(path, digest(text)) for path, text in page.parts()]
 
-    Only hashes are shuffled, and they are counted before any list is made. The paths that remain for a
-    host are bounded by the size of a page, however many pages the host has.
-    """
+    schema = f"voter long, nodes {NODES}, parts array<struct<path: string, text: long>>"
+    return with_computed(hosted, schema, compute, utf8("html")).select("host", "voter", "nodes", "parts")
 
-    def digest(text: str) -> int:
-        return xxhash.xxh64_intdigest(text) >> 1
 
-    def cast(page: Page) -> tuple:
-        return digest(page.text([page.root])), [(path, digest(text)) for path, text in fill_in(page)]
+def _fixtures(outlines: DataFrame, quorums: DataFrame) -> DataFrame:
+    parts = _tally(outlines.select("host", "voter", F.inline("parts")), quorums, texts="count(DISTINCT text)")
+    standing = parts.where(F.col("votes") >= PAGES_PER_FIXTURE_TEXT * F.col("texts"))
+    return aggregate(standing, ["host"], fixtures="collect_list(path)")
+
 
-    filled = _with_parsed(hosted.where("host != ''"), "voter long, ballot array<struct<path: string, text: long>>", cast)
-    ballots = materialize(filled.select("host", "voter", F.inline_outer("ballot")).distinct())
-    voters = ballots.groupBy("host").agg(F.count_distinct("voter").alias("voters"))
-    counts = [F.count_distinct("voter").alias("votes"), F.count_distinct("text").alias("texts")]
-    counted = materialize(ballots.where("path IS NOT NULL").groupBy("host", "path").agg(*counts))
-    return lookup_join(counted, voters, "host").where(F.col("votes") >= min_share * F.col("voters"))
+def _winners(outlines: DataFrame, quorums: DataFrame, min_votes: int) -> DataFrame:
+    """Each host's winning paths, most votes first. A page votes for its best path as it is and generalised."""
 
+    def vote(*columns: pa.Array) -> Iterator[tuple]:
+        for nodes, fixtures in zip(*columns):
+            outline = Outline([Node(**node) for node in nodes.as_py()], set(fixtures.as_py() or []))
+            best = outline.best()
+            path = outline.nodes[best].path
+            yield ([path, generalise(path)] if outline.scores[best] else [],)
 
-def _with_parsed(pages: DataFrame, schema: str, describe: Callable[..., tuple], *lists: Column) -> DataFrame:
-    """Add what `describe` says about each page, read without its `fixtures`, given the row's other `lists`."""
+    ballots = with_computed(outlines, "paths array<string>", vote, F.col("nodes"), F.col("fixtures"))
+    votes = _tally(ballots.select("host", "voter", F.explode("paths").alias("path")), quorums)
+    ranking = "sort_array(collect_list(struct(-votes, path))).path"
+    return aggregate(votes.where(F.col("votes") >= min_votes), ["host"], winners=ranking)
 
-    def compute(*columns: pa.Array) -> Iterator[tuple]:
-        for html, *path_lists in zip(*columns):
-            fixtures, *others = (paths.as_py() or [] for paths in path_lists)
-            yield describe(Page(html.as_py().decode("utf-8-sig", "replace"), set(fixtures)), *others)
 
-    return with_computed(pages, schema, compute, utf8("html"), F.col("fixtures"), *lists)
+def _tally(ballots: DataFrame, quorums: DataFrame, **measures: str) -> DataFrame:
+    """The `votes` of different pages for each path that reaches its host's quorum.
+
+    The paths that remain for a host are bounded by the size of a page, however many pages the host has.
+    """
+    counted = materialize(aggregate(ballots, ["host", "path"], votes="count(DISTINCT voter)", **measures))
+    return lookup_join(counted, quorums, "host").where("votes >= quorum")

@@ -10,13 +10,15 @@ from hypothesis import strategies as st
 
 from subtide.llm import jobs
 from subtide.llm.extraction.consensus import extract_main_text
-from subtide.llm.extraction.containers import Page
+from subtide.llm.extraction.outline import Outline
+from subtide.llm.extraction.page import Page
 from subtide.operators.frames import local_frame
 from tests.llm.support import Author, table_rows, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
 PAGES = "page_id long, url string, html string"
 MENU = "<ul>" + "<li><a href='/x'>Another section</a>" * 5 + "</ul>"
+SOUP = [*"<>/='\"& x", *"<p> </p> <li> <td> <a href=1> </a> <svg> </div> <div <!-- <h1>".split()]
 NOTICE = Author("sh").text(400)
 
 TEMPLATES = {
@@ -36,7 +38,7 @@ TEMPLATES = {
 
 def own_text(markup: str) -> str:
     page = Page(markup)
-    return page.text([page.best()])
+    return page.text([Outline(page.nodes).best()])
 
 
 def site(template: str, host: str, first_id: int) -> list[tuple]:
@@ -56,7 +58,8 @@ def site(template: str, host: str, first_id: int) -> list[tuple]:
     ("markup", "text"),
     [
         ("<p> a \n\t b&nbsp;&amp;lt; &#233;&#x41;&eacute; </p><p> </p><p>c", "a b &lt; éAé\nc"),
-        ("<p>un<b>bro</b>ken <a href=x>link</a>, 1 < 2<br>next<p><i>open<P>last", "unbroken link, 1 < 2\nnext\nopen\nlast"),
+        ("<p>un<b>bro</b>ken <a href=x>link</a>, 1 < 2", "unbroken link, 1 < 2"),
+        ("<p>first<br>next<p><i>open<P>last", "first\nnext\nopen\nlast"),
         ("<title>t</title><style>p{}</style><SCRIPT>a='</p><p>'</SCRIPT>x<!-- <p>y -->z<img alt='a>b'>", "xz"),
         ("<div>a<ul><li>b<li>c<ol><li>d</ol></ul>e<table><tr><td>f<td>g</table></div>", "a\nb\nc\nd\ne\nf\ng"),
         ("<p>a<span hidden>x</span><button>x</button><svg><text>x</text></svg><p style='display: none'>x", "a"),
@@ -71,7 +74,7 @@ def test_markup_becomes_blocks_of_text(markup, text):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/='\"& x", *"<p> </p> <li> <td> <a href=1> </a> <svg> </div> <div <!-- <h1>".split()])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_of_tags_gives_trimmed_blocks(parts):
     text = own_text("".join(parts))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n"))
@@ -96,7 +99,8 @@ def test_a_rare_template_is_not_read_at_the_path_of_the_common_one(spark):
     author = Author()
     articles = [author.text(60) for _ in range(10)]
     markups = [f"<div>{author.text(3)}</div><div><p>{article}</div>" for article in articles[:8]]
-    markups += [f"<div>{author.text(9)}</div><article>{articles[8]}</article>", f"<div></div><main>{articles[9]}</main>"]
+    markups += [f"<div>{author.text(9)}</div><article>{articles[8]}</article>"]
+    markups += [f"<div></div><main>{articles[9]}</main>"]
     pages = local_frame(spark, [(number, "http://a.example/", markup) for number, markup in enumerate(markups)], PAGES)
     assert [row.text for row in sorted(extract_main_text(pages).collect())] == articles
 
