@@ -7,6 +7,7 @@ verified by their exact cosine. The count required follows from the binomial law
 A window that is wide enough for near copies also holds a fixed share of all unrelated vectors, so sorting the
 whole table as one would take quadratic time. Random hyperplanes therefore cut it into cells that a task can
 sort, and the cut is repeated as often as the recall demands. A pair counts in the first cell that it shares.
+Only the projections, a byte each, go to every cell; a vector follows where it has a candidate to verify.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from subtide.llm.common.batches import to_matrix, with_computed
@@ -26,6 +27,8 @@ from subtide.storage.scratch import materialize
 
 # Half a window, in standard deviations of the gap between two vectors that are just similar enough.
 WINDOW_DEVIATIONS = 1.6
+# Projections are stored in steps of one over this. Windows are rounded outward, so that no collision is lost.
+STEPS_PER_UNIT = 25
 
 
 class SearchPlan(NamedTuple):
@@ -33,7 +36,7 @@ class SearchPlan(NamedTuple):
 
     threshold: float
     projections: int
-    half_window: float
+    half_window: int
     min_collisions: int
     hyperplanes: int
     cuts: int
@@ -55,7 +58,7 @@ def calibrate(vectors: int, threshold: float, recall: float, projections: int, t
     hyperplanes = ceil(log2(max(vectors / tile_rows, 1)))
     separated = 1 - (1 - acos(threshold) / pi) ** hyperplanes
     cuts = ceil(log(allowed) / log(separated)) if separated else 1
-    half_window = WINDOW_DEVIATIONS * sqrt(2 - 2 * threshold)
+    half_window = ceil(STEPS_PER_UNIT * WINDOW_DEVIATIONS * sqrt(2 - 2 * threshold))
     return SearchPlan(threshold, projections, half_window, min_collisions, hyperplanes, cuts, seed)
 
 
@@ -105,41 +108,58 @@ def embedding_groups(
 
 
 def _search(nodes: DataFrame, plan: SearchPlan, tile_rows: int) -> DataFrame:
-    """From each pair of tiles, the linked nodes with their number of `links` there and a `root` that they reach.
+    """From each pair of tiles, the linked nodes with their number of `links` there and a `root` that they reach."""
 
-    A crowded cell is dealt into several tiles, and each pair of those is a group of its own.
-    """
-    placed = materialize(_with_cells(nodes, plan)).select("*", F.posexplode("cells").alias("cut", "sides"))
-    placed = placed.withColumn("cell", F.struct("cut", F.size("embedding").alias("length"), "sides"))
+    def screen(table: pa.Table) -> pa.Table:
+        queries, points, _ = _candidates(table, plan)
+        return table.select(["node", "cell"]).take(np.union1d(queries, points))
+
+    def verify(table: pa.Table) -> pa.Table:
+        return _verified_links(table, plan)
+
+    sketches = materialize(_sketch(nodes, plan))
+    everywhere = sketches.select("node", "projected", "length", F.posexplode("cells").alias("cut", "sides"))
+    placed = everywhere.select("node", "projected", F.struct("cut", "length", "sides").alias("cell"))
+    suspects = _tile_pairs(placed, tile_rows).applyInArrow(screen, placed.select("node", "cell").schema)
+
+    wanted = suspects.groupBy("node").agg(F.collect_set("cell").alias("wanted_in"))
+    complete = materialize(wanted).join(sketches, "node").join(nodes, "node")
+    recalled = materialize(complete).withColumn("cell", F.explode("wanted_in")).drop("wanted_in", "length")
+    return _tile_pairs(recalled, tile_rows).applyInArrow(verify, "node long, links long, root long")
+
+
+def _tile_pairs(placed: DataFrame, tile_rows: int) -> GroupedData:
+    """The rows grouped by `cell`. A crowded cell is dealt into tiles, and each pair of those is a group of its own."""
     crowded = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("tiles")).where("tiles > 1")
-    paired = (
+    return (
         lookup_join(placed, crowded, "cell")
         .withColumn("tile", F.expr("pmod(xxhash64(node), coalesce(tiles, 1))"))
         .withColumn("partner", F.expr("explode(sequence(0, coalesce(tiles, 1) - 1))"))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .select("cell", "low", "high", "tile", "node", "copies", "cells", "embedding")
+        .drop("tiles", "partner")
+        .groupBy("cell", "low", "high")
     )
 
-    def search(table: pa.Table) -> pa.Table:
-        return _search_tiles(table, plan)
 
-    return paired.groupBy("cell", "low", "high").applyInArrow(search, "node long, links long, root long")
-
-
-def _with_cells(nodes: DataFrame, plan: SearchPlan) -> DataFrame:
-    """Add `cells`: for each cut, the bits that tell on which side of its hyperplanes the vector lies."""
+def _sketch(nodes: DataFrame, plan: SearchPlan) -> DataFrame:
+    """Each node's `length`, its `projected` values and, per cut, the bits that name its side of the hyperplanes."""
 
     def compute(embeddings: pa.Array) -> Iterator[tuple]:
         lengths = embeddings.value_lengths().to_numpy()
+        projected = np.zeros((len(embeddings), plan.projections), np.int8)
         cells = np.zeros((len(embeddings), plan.cuts), np.int64)
         for length in np.unique(lengths):
-            vectors = _scaled(embeddings.filter(lengths == length), length)
+            alike, dice = lengths == length, np.random.default_rng(plan.seed)
+            vectors = unit_rows(_scaled(embeddings.filter(alike), length))
+            values = vectors @ dice.standard_normal((length, plan.projections))
+            projected[alike] = np.floor(values * STEPS_PER_UNIT).clip(-128, 127)
             for cut in range(plan.cuts):
-                normals = np.random.default_rng([plan.seed, cut + 1]).standard_normal((length, plan.hyperplanes))
-                cells[lengths == length, cut] = (vectors @ normals > 0) @ (1 << np.arange(plan.hyperplanes))
-        return zip(cells.tolist())
+                sides = vectors @ dice.standard_normal((length, plan.hyperplanes)) > 0
+                cells[alike, cut] = sides @ (1 << np.arange(plan.hyperplanes))
+        return zip(lengths.tolist(), map(bytes, projected), cells.tolist())
 
-    return with_computed(nodes, "cells array<long>", compute, F.col("embedding"))
+    sketched = with_computed(nodes, "length int, projected binary, cells array<long>", compute, F.col("embedding"))
+    return sketched.select("node", "length", "projected", "cells")
 
 
 def _scaled(embeddings: pa.Array, length: int) -> np.ndarray:
@@ -162,22 +182,25 @@ def collision_counts(queries: np.ndarray, points: np.ndarray, half_window: float
     return counts
 
 
-def _search_tiles(table: pa.Table, plan: SearchPlan) -> pa.Table:
-    cell, low, high = (table[name][0].as_py() for name in ("cell", "low", "high"))
-    nodes, copies, tiles = (table[name].to_numpy() for name in ("node", "copies", "tile"))
-    vectors, cells = _scaled(table["embedding"], cell["length"]), to_matrix(table["cells"], plan.cuts)
+def _candidates(table: pa.Table, plan: SearchPlan) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of the two tiles that collide often enough with one of the other, and a matrix of which do."""
+    low, high, tiles = table["low"][0].as_py(), table["high"][0].as_py(), table["tile"].to_numpy()
     queries, points = np.flatnonzero(tiles == low), np.flatnonzero(tiles == high)
-
-    directions = np.random.default_rng([plan.seed, 0]).standard_normal((cell["length"], plan.projections))
-    projected = unit_rows(vectors) @ directions
+    projected = np.frombuffer(b"".join(table["projected"].to_pylist()), np.int8).reshape(len(table), -1).astype(int)
     passed = collision_counts(projected[queries], projected[points], plan.half_window) >= plan.min_collisions
     if low == high:
         passed = np.triu(passed, 1)
     asking, answering = passed.any(axis=1), passed.any(axis=0)
-    queries, points, passed = queries[asking], points[answering], passed[asking][:, answering]
-    for earlier in cells.T[: cell["cut"]]:
+    return queries[asking], points[answering], passed[asking][:, answering]
+
+
+def _verified_links(table: pa.Table, plan: SearchPlan) -> pa.Table:
+    cell, nodes, copies = table["cell"][0].as_py(), table["node"].to_numpy(), table["copies"].to_numpy()
+    queries, points, passed = _candidates(table, plan)
+    for earlier in to_matrix(table["cells"], plan.cuts).T[: cell["cut"]]:
         passed &= earlier[queries, None] != earlier[points]
 
+    vectors = _scaled(table["embedding"], cell["length"])
     lengths = np.linalg.norm(vectors, axis=1)
     cosines = vectors[queries] @ vectors[points].T / np.outer(lengths[queries], lengths[points])
     rows, columns = np.nonzero(passed & (cosines >= plan.threshold))
