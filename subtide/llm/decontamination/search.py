@@ -85,8 +85,8 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def _search_block(docs: DataFrame, block: DataFrame, rules: LeakRules, retrieval: Retrieval) -> list[DataFrame]:
     """The stored leaks of one block of items; nothing if the items have no words."""
-    table = block.toArrow()
-    in_texts, in_answers = ([words.values for words in WordSplitter().split(table[name])] for name in ("text", "answer"))
+    table, splitter = block.toArrow(), WordSplitter()
+    in_texts, in_answers = ([words.values for words in splitter.split(table[name])] for name in ("text", "answer"))
     if not any(map(len, in_texts)):
         return []
     vocabulary = np.unique(np.concatenate(in_texts + in_answers))

@@ -56,7 +56,7 @@ class FeistelPermutation:
             return F.when((taken > 0) & (value < self.size), value).otherwise(self._network(value, backward))
 
         def arrive(value: Column) -> Column:
-            return F.when(value < self.size, value).otherwise(F.raise_error("a cycle walk did not end; change the seed"))
+            return F.when(value < self.size, value).otherwise(F.raise_error("a cycle walk is too long for this seed"))
 
         return F.aggregate(F.sequence(F.lit(0), F.lit(self._longest_walk - 1)), start.cast("long"), step, arrive)
 

@@ -136,7 +136,8 @@ class Transducer:
         alone = grown[-1] if spanning else (character, "", 0)
         last, _, since = next((entry for entry in spanning if entry[0] in pieces and self._follows(*entry[:2])), alone)
         emitted = (1 if last in pieces else len(last.encode())) - since
-        under_way = [(text, before, since + emitted) for text, before, since in (*spanning, alone) if text in beginnings]
+        candidates = [*spanning, alone]
+        under_way = [(text, before, since + emitted) for text, before, since in candidates if text in beginnings]
         return (*under_way, ("", last, 0)), emitted
 
     def _follows(self, piece: str, before: str) -> bool:

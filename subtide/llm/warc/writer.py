@@ -22,6 +22,7 @@ from subtide.storage.scratch import materialize
 
 INDEX_FOLDER = "_index"
 INDEX = "page_id long, url string, record_type string, file string, offset long, length long"
+CAPTURE = "struct<page_id: long, url: string, digest: string>"
 # The trainer sees this much of a sampled payload, and needs about so many samples.
 SAMPLE_BYTES = 1 << 15
 FEWEST_SAMPLES = 32
@@ -55,7 +56,7 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     # With the very type that it has when stored, the key is joined where it was grouped, without a second shuffle.
-    capture = F.struct("page_id", "url", F.sha1(utf8("html"))).cast("struct<page_id: long, url: string, digest: string>")
+    capture = F.struct("page_id", "url", F.sha1(utf8("html"))).cast(CAPTURE)
     captures = pages.select(capture.alias("capture"), utf8("html").alias("payload"))
     plan = materialize(_plan_revisits(captures, min_revisit_bytes))
     dictionary = _train_dictionary(captures, plan, date, dictionary_bytes, sample_records)
@@ -95,7 +96,11 @@ def _train_dictionary(captures: DataFrame, plan: DataFrame, date: str, size: int
     return zstandard.train_dictionary(size, samples * -(-FEWEST_SAMPLES // len(samples)), k=512, d=8).as_bytes()
 
 
-def _records(date: str, capture: dict, payload: bytes, copies: int = 1, original: dict | None = None) -> Iterator[Record]:
+def _records(
+    date: str, capture: dict, payload: bytes, copies: int = 1, original: dict | None = None
+) -> Iterator[Record]:
+    """A record for each of the `copies` of a capture; all but that of the `original` are revisits, if there is one."""
+
     def record_id(of: dict, copy: int) -> str:
         return f"<{uuid5(NAMESPACE_URL, repr((date, *of.values(), copy))).urn}>"
 

@@ -20,10 +20,10 @@ SYLLABLES = {
 }
 
 # Names that the operators use for their results and working columns.
-CLASHING = """key node row first leader slice slices size count hot_key cell cells tile host path winners capture payload
-    digest content origin place part shift shard slot row_number score lang_pred languages fingerprint component_id
-    contaminated terms leaks probability sampled topic profile n_words n_tokens n_bytes chunk number copies label
-    draw features kept n_links col a.b""".split()
+CLASHING = """key node row first leader slice slices size count hot_key cell cells tile host path winners capture
+    payload digest content origin place part shift shard slot row_number score lang_pred languages fingerprint
+    component_id contaminated terms leaks probability sampled topic profile n_words n_tokens n_bytes chunk number
+    copies label draw features kept n_links fixtures voter col a.b""".split()
 
 
 class Author(random.Random):

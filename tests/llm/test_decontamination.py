@@ -70,7 +70,9 @@ def test_retrieval_finds_what_checking_every_pair_would(spark, items, block_byte
     author = Author()
     benchmark = [author.words(author.randint(15, 70)) for _ in range(items)]
     planted = benchmark[:75] + [paraphrase(author, words) for words in benchmark[75:150]]
-    texts = [" ".join(author.words(author.randrange(90)) + words + author.words(author.randrange(90))) for words in planted]
+    texts = [
+        " ".join(author.words(author.randrange(90)) + words + author.words(author.randrange(90))) for words in planted
+    ]
     texts += [author.text(300) for _ in range(300)]
     found = flags(spark, texts, enumerate(map(" ".join, benchmark)), retrieval=Retrieval(block_bytes=block_bytes))
 

@@ -54,7 +54,8 @@ def test_the_penalty_decides_whether_a_short_quotation_counts(spark, model):
 
 
 def test_the_end_of_a_long_text_counts_as_much_as_its_start(spark, model):
-    (row,) = identified(spark, model, [f"{KA.text(40_000)[:200_000]} {OU.text(60_000)[:300_000]}"])
+    text = f"{KA.text(40_000)[:200_000]} {'0 ' * 200_000}{OU.text(60_000)[:300_000]}"
+    (row,) = identified(spark, model, [text])
     assert dict(row.languages) == pytest.approx({"ou": 0.6, "ka": 0.4}, abs=0.001)
 
 

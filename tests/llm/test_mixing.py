@@ -72,7 +72,8 @@ def test_absent_excluded_and_contradictory_targets(spark, caplog):
     rows = [(0, "web", "ka", 0, 30), (1, "books", "sh", 0, 10), (2, "spam", "ka", 0, 50), (3, "web", "ka", 0, -5)]
     docs = local_frame(spark, rows, COUNTED)
     mixture = fit_mixture(docs, {"source": {"web": 0.25, "books": 0.25, "absent": 0.5}}, "tokens")
-    assert [row.probability for row in sorted(sample_mixture(docs, mixture).collect())] == pytest.approx([1 / 3, 1, 0, 1 / 3])
+    drawn = sorted(sample_mixture(docs, mixture).collect())
+    assert [row.probability for row in drawn] == pytest.approx([1 / 3, 1, 0, 1 / 3])
 
     impossible = {"source": {"web": 0.9, "books": 0.1}, "lang": {"ka": 0.5, "sh": 0.5}}
     assert fit_mixture(docs, impossible, "tokens").gap == pytest.approx(0.4) and "no mixture meets" in caplog.text

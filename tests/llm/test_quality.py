@@ -71,7 +71,7 @@ def test_the_temperature_undoes_overconfidence():
 
 def test_kinds_of_junk_are_told_from_prose_under_any_partitioning(spark):
     # The damage to these texts is made up for the test.
-    damages = [str, str, str, str.upper, lambda word: f"{word} |", lambda word: f"{word}###", lambda word: f"{word} " * 9]
+    damages = [str, str, str, str.upper, "{} |".format, "{}###".format, lambda word: f"{word} " * 9]
     author = Author()
     texts = [" ".join(map(damages[n % 7], author.words(author.randint(30, 200)))) for n in range(700)]
     docs, labels = documents(spark, texts), local_frame(spark, [(n, int(n % 7 < 3)) for n in range(500)], LABELS)

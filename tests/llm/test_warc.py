@@ -11,6 +11,7 @@ import pytest
 import zstandard
 
 from subtide.llm import jobs
+from subtide.llm.tables import read_table
 from subtide.llm.warc.format import Record, read_records
 from subtide.llm.warc.reader import payload_digests, read_archives
 from subtide.llm.warc.writer import ArchiveWriter, write_archives
@@ -35,7 +36,8 @@ def archived(spark, tmp_path_factory):
     pages = {number: f"<p>{author.text(40)}\r\n\r\nWARC/1.1\r\n</p>{frame}" for number in range(300)}
     rows = local_frame(spark, [(number, f"http://a.example/{number}", page) for number, page in pages.items()], PAGES)
     folder = tmp_path_factory.mktemp("warc") / "100% new"
-    return pages, folder, write_archives(rows, str(folder), CAPTURED, archive_bytes=30_000, sample_records=100).collect()
+    index = write_archives(rows, str(folder), CAPTURED, archive_bytes=30_000, sample_records=100)
+    return pages, folder, index.collect()
 
 
 def test_payloads_come_back_unchanged(spark, archived):
@@ -110,11 +112,12 @@ def test_revisits_among_odd_rows_and_a_flood_of_copies(at_scale, output_dir):
 
 def test_an_empty_table_gives_no_archive_and_no_folder_is_written_twice(spark, output_dir):
     pages = local_frame(spark, [], PAGES)
-    assert write_archives(pages, output_dir).collect() == payload_digests(read_archives(spark, output_dir)).collect() == []
+    assert write_archives(pages, output_dir).collect() == []
+    assert payload_digests(read_archives(spark, output_dir)).collect() == []
     assert not list(Path(output_dir).glob("*.warc.zst"))
     with pytest.raises(FileExistsError):
         write_archives(pages, output_dir)
 
 
 def test_job_agrees_with_its_sql(spark, sample):
-    assert_same_rows(jobs.page_archive(spark, sample).collect(), specified(spark.read.parquet(f"{sample}/pages.parquet")))
+    assert_same_rows(jobs.page_archive(spark, sample).collect(), specified(read_table(spark, sample, "pages")))
