@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from subtide.operators.frames import aggregate
-from subtide.operators.skew import hot_keys, salted_join
+from subtide.operators.skew import condensed_by_key, hot_keys, salted_join
 
 # A touch this many days before the signup weighs half as much as one on the day.
 HALF_LIFE_DAYS = 7
@@ -88,17 +88,27 @@ def decay_share(half_life_days: float = HALF_LIFE_DAYS, decimals: int | None = N
     return F.try_divide(weight, F.sum(weight).over(_journey()))
 
 
+def _named(touches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The touches that have an id, and the ids that have very many."""
+    named = touches.where("customer_id IS NOT NULL")
+    return named, hot_keys(named, ["customer_id"])
+
+
+def _journey_days(touches: DataFrame) -> DataFrame:
+    return condensed_by_key(*_named(touches), "customer_id", touch_days)
+
+
 def _touches_with(totals: DataFrame, touches: DataFrame, *columns: str) -> DataFrame:
     """Each distinct touch, with its number of `copies`, next to its journey's `totals`."""
-    named = touches.where("customer_id IS NOT NULL")
+    named, hot = _named(touches)
     distinct = aggregate(named, ["touchpoint_id", "customer_id", "touchpoint_date", *columns], copies="count(*)")
-    return salted_join(distinct, totals, hot_keys(named, ["customer_id"]), ["customer_id"], "touchpoint_id")
+    return salted_join(distinct, totals, hot, ["customer_id"], "touchpoint_id")
 
 
 def touch_shares(customers: DataFrame, touches: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
     """Every distinct touch of a customer with its four shares, added up over its copies."""
     totals = aggregate(
-        with_signups(touch_days(touches), customers),
+        with_signups(_journey_days(touches), customers),
         ["customer_id", "signup_date", "least_days"],
         opening_id=_opening_id(),
         closing_id=_closing_id(),
@@ -118,7 +128,7 @@ def touch_shares(customers: DataFrame, touches: DataFrame, half_life_days: float
 
 def converting_touches(customers: DataFrame, touches: DataFrame) -> DataFrame:
     """Every distinct touch of a customer, flagged if it is on their last touched day up to the signup."""
-    days = touch_days(touches).join(customers, "customer_id")
+    days = _journey_days(touches).join(customers, "customer_id")
     totals = aggregate(
         days,
         ["customer_id", "signup_date"],

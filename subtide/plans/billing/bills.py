@@ -9,7 +9,7 @@ from subtide.functions.dates import end_of_service, month_start
 from subtide.functions.events import is_payment
 from subtide.functions.numbers import money_or_zero, or_zero, sum_money
 from subtide.operators.frames import aggregate, union_all
-from subtide.operators.skew import as_of_join, hot_keys
+from subtide.operators.skew import as_of_join, condensed_by_key, hot_keys
 from subtide.plans.billing.mrr import daily_states
 from subtide.settings import AS_OF, BILLING_DAYS, SKETCH_BITS
 
@@ -37,8 +37,12 @@ def schedule(customers: DataFrame, as_of: date = AS_OF, billing_days: int = BILL
 
 def _payments_per_period(billed: DataFrame, revenue: DataFrame, billing_days: int) -> DataFrame:
     """The distinct `payments` per billed customer and paid `period`, from 0; it is null for payments outside of all."""
-    payments = revenue.where(is_payment())
-    paid_days = aggregate(payments, ["customer_id", "event_date"], payments="count(DISTINCT event_id)")
+
+    def per_day(rows: DataFrame) -> DataFrame:
+        return aggregate(rows, ["customer_id", "event_date"], payments="count(DISTINCT event_id)")
+
+    payments = revenue.where(is_payment()).select("event_id", "customer_id", "event_date")
+    paid_days = condensed_by_key(payments, hot_keys(payments, ["customer_id"]), "customer_id", per_day)
     number = F.floor(F.datediff("event_date", "signup_date") / billing_days)
     period = F.when(number.between(0, F.col("periods_due") - 1), number).alias("period")
     return aggregate(billed.join(paid_days, "customer_id", "left"), [*billed.columns, period], payments="sum(payments)")

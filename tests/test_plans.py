@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from subtide.catalog import jobs, specifications
-from subtide.operators.skew import hot_keys, salted_join
+from subtide.operators.skew import condensed_by_key, hot_keys, salted_join
 from subtide.plans.attribution import shares
+from tests.support.compare import assert_as_specified
 
 AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -66,6 +67,20 @@ def test_three_tables_are_read_once_each(plan_of, name):
     assert plan_of(name).count("FileScan") == 3
 
 
+@pytest.mark.parametrize("name", ["billing_reconciliation", "channel_funnel_roles", "conversion_flag", "touch_credits"])
+def test_hot_and_ordinary_ids_meet_again_after_their_separate_shuffles(large, sample, messy, name):
+    for folder in (sample, messy):
+        assert_as_specified(jobs()[name](large, folder), name, folder)
+
+
+def test_a_flood_of_copies_is_condensed_before_its_id_is_gathered(large, capsys):
+    rows = large.range(150_000).selectExpr("if(id % 3 = 0, 0, id) AS id").selectExpr("id", "id % 1000 AS key")
+    distinct = condensed_by_key(rows, hot_keys(rows, ["key"]), "key", lambda some: some.distinct())
+    assert distinct.count() == 100_001 and largest_share(distinct) < 2 / 16
+    distinct.groupBy("key").count().explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("Union")[0]
+
+
 def test_salting_spreads_a_key_that_holds_a_third_of_the_rows(large):
     facts = large.range(150_000).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
     lookup = large.range(1_000).selectExpr("id AS key")
