@@ -1,10 +1,10 @@
 """Expected visits in a Markov chain whose walks all end, by repeated squaring.
 
-The visits are the sum of all powers of the matrix of chances. Each round doubles the length of the walks
+The visits are the sum of all powers of the matrix of chances. Each pass doubles the length of the walks
 that have been summed, until the walks still under way weigh less than `TOLERANCE`. Journeys of a billion
-steps thus need some 35 rounds, and ordinary ones 8.
+steps thus need some 35 passes, and ordinary ones 8.
 
-The matrix is a table with a row per line of a block, and every round is one distributed block product that
+The matrix is a table with a row per line of a block, and every pass is one distributed block product that
 is written to shared storage. The work depends on the number of states alone, and grows with its cube.
 """
 
@@ -22,6 +22,7 @@ from subtide.operators.skew import shuffle_partitions
 from subtide.storage.scratch import materialize
 
 TOLERANCE = 1e-12
+MAX_DOUBLINGS = 64
 STATES_PER_BLOCK = 1_500
 LINES = "row_block int, column_block int, line int, power array<double>, total array<double>, mass double"
 
@@ -34,10 +35,12 @@ def expected_visits(moves: DataFrame, start: str, end: str, states_per_block: in
     """
     states, blocks, side = _place_states(moves, states_per_block)
     lines = _first_power(moves, states, side)
-    under_way = float(side)
-    while under_way > TOLERANCE:
+    for _ in range(MAX_DOUBLINGS):
         lines = materialize(_double(lines, blocks, side))
-        under_way = lines.agg(F.sum("mass")).first()[0]
+        if (lines.agg(F.sum("mass")).first()[0] or 0) <= TOLERANCE:
+            break
+    else:
+        raise ArithmeticError("some walks of the chain never end")
 
     def place_of(state: str) -> tuple[int, int]:
         return states.where(F.col("state") == state).select("block", "place").first() or (-1, 0)

@@ -283,9 +283,9 @@ def churn_model_promotion(
     Days that have been reviewed are skipped, so a stopped run resumes. Returns the log of decisions.
     """
     crm, warehouse = _checked_crm(spark, data_dir), Warehouse(spark, output_dir)
-    scoring_day = max([as_of, *schedule])
-    with cached(_profiles(crm, scoring_day)) as everyone:
-        rescore = partial(release.write_scores, warehouse, profiles=everyone, customers=crm.customers, as_of=scoring_day)
+    latest = max([as_of, *schedule])
+    with cached(_profiles(crm, latest)) as everyone:
+        rescore = partial(release.write_scores, warehouse, profiles=everyone, customers=crm.customers, as_of=latest)
         for day in sorted(schedule):
             if not release.is_reviewed(warehouse, day):
                 with staged(spark, _past_profiles(crm, day)) as profiles:

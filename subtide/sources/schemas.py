@@ -31,7 +31,7 @@ class Table:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
     def check(self, found: StructType, file: str | None = None) -> None:
-        """Fail if `found`, the schema of the table or of one `file`, lacks a declared column or holds it in another type."""
+        """Fail if the schema `found` in the table, or in one `file`, lacks a column or has another type for it."""
         kinds = {field.name: field.dataType.simpleString() for field in found}
         problems = [
             f"{name} is {kinds.get(name, 'missing')}, expected {kind}"

@@ -253,7 +253,7 @@ def test_a_second_closing_keeps_the_first_figures_and_folders(spark, export, out
     first_folders = Warehouse(spark, output_dir).folders(books.BOOKS)
 
     recorded = ["2024-07-31 23:59:59", "2024-08-01"]
-    add_file(folder, REVENUE, [payment(4 + n, 1, "2024-07-05", 20, recorded=moment) for n, moment in enumerate(recorded)])
+    add_file(folder, REVENUE, [payment(4 + n, 1, "2024-07-05", 20, recorded=at) for n, at in enumerate(recorded)])
     report = jobs.revenue_restatement(spark, folder, output_dir, as_of=date(2024, 7, 31))
     assert_same_rows(report.collect(), [*first_report, (date(2024, 7, 1), 20, 1, 40, True)])
     assert set(first_folders) < set(Warehouse(spark, output_dir).folders(books.BOOKS))

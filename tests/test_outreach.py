@@ -100,11 +100,9 @@ def test_drift_is_zero_for_a_steady_predictor_and_major_for_one_that_changes_bin
 
 
 def test_scoring_a_day_again_replaces_only_that_day(spark, on_the_edges, output_dir):
-    def history():
-        return Warehouse(spark, output_dir).read(jobs.SCORE_HISTORY).selectExpr("month(scored_date)", "churn_risk_score")
-
     moves = jobs.risk_band_migration(spark, on_the_edges, output_dir, weights=BY_REVENUE)
     assert_same_rows(moves.collect(), [(band, band, 2, 0.0) for band in ("Low", "Medium", "High")])
 
     jobs.risk_band_migration(spark, on_the_edges, output_dir, TODAY, date(2024, 7, 31), weights=(0,) * 7)
-    assert_same_rows(history().collect(), [(3, score) for score in REVENUE_FOR_SCORE] + [(6, 50), (7, 50)] * 6)
+    history = Warehouse(spark, output_dir).read(jobs.SCORE_HISTORY).selectExpr("month(scored_date)", "churn_risk_score")
+    assert_same_rows(history.collect(), [(3, score) for score in REVENUE_FOR_SCORE] + [(6, 50), (7, 50)] * 6)
