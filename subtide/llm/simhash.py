@@ -72,8 +72,10 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 2, t
     """
     key = unused_name(docs, "key")
     groups = _groups(_fingerprints(docs, shingle_words), radius, tile_rows)
-    leaders = groups.where("leader = first").select(F.col("leader").alias(key))
-    return docs.withColumn(key, document_key()).dropDuplicates([key]).join(leaders, key, "left_semi").drop(key)
+    leaders = materialize(groups.where("leader = first").select(F.col("leader").alias(key)))
+    # With the very type that it has when stored, the key is joined where it was grouped, without a second shuffle.
+    keyed = docs.withColumn(key, document_key().cast(leaders.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(leaders, key, "left_semi").drop(key)
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
