@@ -123,9 +123,12 @@ def _search(nodes: DataFrame, plan: SearchPlan, tile_rows: int) -> DataFrame:
     suspects = _tile_pairs(placed, tile_rows).applyInArrow(screen, placed.select("node", "cell").schema)
 
     wanted = suspects.groupBy("node").agg(F.collect_set("cell").alias("wanted_in"))
-    complete = materialize(wanted).join(sketches, "node").join(nodes, "node")
-    recalled = materialize(complete).withColumn("cell", F.explode("wanted_in")).drop("wanted_in", "length")
-    return _tile_pairs(recalled, tile_rows).applyInArrow(verify, "node long, links long, root long")
+    complete = materialize(materialize(wanted).join(sketches, "node").join(nodes, "node"))
+    recalled = complete.withColumn("cell", F.explode("wanted_in")).drop("wanted_in", "length")
+    # Most cells have few vectors left, so cells are pooled by hash until they fill a tile again.
+    pool = F.pmod(F.xxhash64("cell.sides"), F.lit(complete.count() // tile_rows + 1))
+    pooled = recalled.withColumn("cell", F.col("cell").withField("sides", pool))
+    return _tile_pairs(pooled, tile_rows).applyInArrow(verify, "node long, links long, root long")
 
 
 def _tile_pairs(placed: DataFrame, tile_rows: int) -> GroupedData:
@@ -197,7 +200,9 @@ def _candidates(table: pa.Table, plan: SearchPlan) -> tuple[np.ndarray, np.ndarr
 def _verified_links(table: pa.Table, plan: SearchPlan) -> pa.Table:
     cell, nodes, copies = table["cell"][0].as_py(), table["node"].to_numpy(), table["copies"].to_numpy()
     queries, points, passed = _candidates(table, plan)
-    for earlier in to_matrix(table["cells"], plan.cuts).T[: cell["cut"]]:
+    *earlier_cuts, this_cut = to_matrix(table["cells"], plan.cuts).T[: cell["cut"] + 1]
+    passed &= this_cut[queries, None] == this_cut[points]
+    for earlier in earlier_cuts:
         passed &= earlier[queries, None] != earlier[points]
 
     vectors = _scaled(table["embedding"], cell["length"])
