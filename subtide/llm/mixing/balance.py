@@ -35,7 +35,7 @@ def keep_balanced(
     """
     _, model, mixture = _fit(docs, targets or {}, exponent, topics, seed)
     packed = docs.select(F.struct("*").alias("row"), document_key().alias("key"), "source", "lang", "text")
-    drawn = sample_mixture(with_topics(with_profiles(packed), model), mixture, seed, "key")
+    drawn = sample_mixture(with_topics(packed, model), mixture, seed, "key")
     return drawn.where("sampled").select("row.*")
 
 
@@ -45,6 +45,6 @@ def _fit(
     keyed = docs.select(document_key().alias("key"), "source", "lang", "text")
     with staged(docs.sparkSession, with_profiles(keyed).drop("text")) as profiled:
         model = fit_topics(profiled, topics, seed=seed)
-        described = materialize(with_topics(profiled, model))
+        described = materialize(with_topics(profiled, model).drop("profile"))
     tempered = tempered_targets(described, [name for name in DIMENSIONS if name not in targets], "n_words", exponent)
     return described, model, fit_mixture(described, {**tempered, **targets}, "n_words")

@@ -18,33 +18,31 @@ from subtide.llm.common.words import WordSplitter, unit_rows
 
 DIMENSIONS = 64
 LANGUAGE_BUCKETS = 4096
-# Profiles are kept as whole numbers of this length, so their sums do not depend on the order of adding.
-PROFILE_LENGTH = 100
+# Shares and directions are kept as whole numbers of so many parts, so their sums don't depend on the order of adding.
+PARTS = 10_000
 
 
 class TopicModel(NamedTuple):
     language_means: np.ndarray
     centres: np.ndarray
 
-    def deviations(self, profiles: pa.Array, languages: pa.Array) -> np.ndarray:
-        """The direction in which each profile departs from its language's mean."""
-        return unit_rows(to_matrix(profiles, DIMENSIONS) - self.language_means[languages.to_numpy()])
+    def deviations(self, profiles: np.ndarray, languages: pa.Array) -> np.ndarray:
+        """The direction in which each profile departs from its language's mean, with chance alike in all buckets."""
+        expected = self.language_means[languages.to_numpy()]
+        return unit_rows((profiles - expected) / np.sqrt(expected + 1))
 
     def nearest(self, deviations: np.ndarray) -> np.ndarray:
         return np.argmax(deviations @ self.centres.T, axis=1)
 
 
 def with_profiles(docs: DataFrame) -> DataFrame:
-    """Add `n_words` and the `profile` of each whole text: the square roots of its words' shares per hash bucket."""
+    """Add `n_words` and the `profile` of each whole text: its words' shares per hash bucket."""
 
     def compute(texts: pa.Array) -> Iterator[tuple]:
-        for words in WordSplitter().split(texts):
-            lengths = np.diff(words.offsets)
-            cells = words.owners() * DIMENSIONS + (words.values % DIMENSIONS).view(np.int64)
-            counts = np.bincount(cells, minlength=len(lengths) * DIMENSIONS).reshape(-1, DIMENSIONS)
-            yield from zip(lengths.tolist(), np.rint(PROFILE_LENGTH * unit_rows(np.sqrt(counts))).astype(np.int8))
+        lengths, profiles = _profiles(texts)
+        return zip(lengths.tolist(), profiles)
 
-    return with_computed(docs, "n_words long, profile array<tinyint>", compute, utf8("text"))
+    return with_computed(docs, "n_words long, profile array<smallint>", compute, utf8("text"))
 
 
 def fit_topics(profiled: DataFrame, topics: int = 8, passes: int = 4, seed: int = 0) -> TopicModel:
@@ -63,19 +61,32 @@ def fit_topics(profiled: DataFrame, topics: int = 8, passes: int = 4, seed: int
     return model
 
 
-def with_topics(profiled: DataFrame, model: TopicModel) -> DataFrame:
-    """Replace the `profile` by the number of the nearest `topic`. Texts without words get one like any other."""
+def with_topics(docs: DataFrame, model: TopicModel) -> DataFrame:
+    """Add the nearest `topic`, from a row's `text` or else from its `profile`. Texts without words get one too."""
+    from_text = "text" in docs.columns
 
-    def compute(profiles: pa.Array, languages: pa.Array) -> Iterator[tuple]:
+    def compute(values: pa.Array, languages: pa.Array) -> Iterator[tuple]:
+        profiles = _profiles(values)[1] if from_text else to_matrix(values, DIMENSIONS)
         return zip(model.nearest(model.deviations(profiles, languages)).tolist())
 
-    return with_computed(profiled, "topic int", compute, F.col("profile"), _language_bucket()).drop("profile")
+    described = utf8("text") if from_text else F.col("profile")
+    return with_computed(docs, "topic int", compute, described, _language_bucket())
+
+
+def _profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    counts = [np.zeros((0, DIMENSIONS), np.int64)]
+    for words in WordSplitter().split(texts):
+        cells = words.owners() * DIMENSIONS + (words.values % DIMENSIONS).view(np.int64)
+        counts.append(np.bincount(cells, minlength=(len(words.offsets) - 1) * DIMENSIONS).reshape(-1, DIMENSIONS))
+    buckets = np.concatenate(counts)
+    lengths = buckets.sum(axis=1)
+    return lengths, np.rint(PARTS * buckets / np.maximum(lengths, 1)[:, None]).astype(np.int16)
 
 
 def _refine(model: TopicModel, rows: DataFrame) -> TopicModel:
     def add_members(sums: np.ndarray, batch: pa.RecordBatch) -> None:
-        deviations = model.deviations(batch["profile"], batch["language"])
-        _add_by_line(sums, model.nearest(deviations), np.rint(PROFILE_LENGTH * deviations).astype(np.int64))
+        deviations = model.deviations(to_matrix(batch["profile"], DIMENSIONS), batch["language"])
+        _add_by_line(sums, model.nearest(deviations), np.rint(PARTS * deviations).astype(np.int64))
 
     sums = summed_matrix(rows, model.centres.shape, add_members)
     return model._replace(centres=unit_rows(np.where(sums.any(axis=1, keepdims=True), sums, model.centres)))
