@@ -73,21 +73,26 @@ def embed(windows: Passages, term_vectors: np.ndarray) -> np.ndarray:
     return unit_rows(sum_rows(term_vectors, windows.terms, windows.sizes))
 
 
-def fit_term_vectors(corpus: DataFrame, items: DataFrame, terms: int, rank: int, seed: int) -> np.ndarray:
+def fit_term_vectors(
+    corpus: DataFrame, items: DataFrame, terms: int, rank: int, seed: int, power_iterations: int = 0
+) -> np.ndarray:
     """For each of the `terms`, its IDF times its row of the leading right singular vectors of the passage matrix.
 
     The matrix A has a row of unit length for every passage of `corpus` and of `items`, both with a column
     `terms`. Each side gets the same total weight, or the corpus would drown what the items are about.
     One pass counts passage frequencies, and one sums A'A times a random matrix. The singular vectors
-    follow from that sketch, which has a line per term, by the Nystroem method.
+    follow from that sketch, which has a line per term, by the Nystroem method. Each of the
+    `power_iterations` takes one more pass, with the last sketch in the random matrix's place.
     """
     corpus_counts, item_counts = (_passage_frequencies(texts, terms) for texts in (corpus, items))
     counts = corpus_counts + item_counts
     idf = np.log1p(counts[0] / counts).astype(np.float32)
 
     width = min(rank + OVERSAMPLING, terms)
-    probes = np.linalg.qr(np.random.default_rng(seed).standard_normal((terms, width)))[0]
-    sketch = _sketch(corpus, idf, probes) / max(corpus_counts[0], 1) + _sketch(items, idf, probes) / item_counts[0]
+    sketch = np.random.default_rng(seed).standard_normal((terms, width))
+    for _ in range(1 + power_iterations):
+        probes = np.linalg.qr(sketch)[0]
+        sketch = _sketch(corpus, idf, probes) / max(corpus_counts[0], 1) + _sketch(items, idf, probes) / item_counts[0]
     return np.ascontiguousarray(idf[:, None] * singular_vectors(sketch, probes)[:, :rank], np.float32)
 
 

@@ -33,6 +33,7 @@ class Retrieval(NamedTuple):
     min_cosine: float = 0.55
     block_bytes: int = 1 << 18
     seed: int = 0
+    power_iterations: int = 0
 
 
 def find_leaks(
@@ -97,7 +98,9 @@ def _search_block(docs: DataFrame, block: DataFrame, rules: LeakRules, retrieval
 
     with staged(docs.sparkSession, docs.select("key", to_terms("text").alias("terms"))) as corpus:
         items = block.select(to_terms("text").alias("terms"))
-        term_vectors = fit_term_vectors(corpus, items, len(vocabulary) + 1, retrieval.rank, retrieval.seed)
+        term_vectors = fit_term_vectors(
+            corpus, items, len(vocabulary) + 1, retrieval.rank, retrieval.seed, retrieval.power_iterations
+        )
         index = ItemIndex(table, vocabulary, term_vectors)
 
         def compute(terms: pa.Array) -> Iterator[tuple]:

@@ -52,13 +52,14 @@ def test_passages_cover_every_run_of_half_their_length(length):
     assert all(0 < gap <= latent.STRIDE for gap in np.diff(starts))
 
 
-def test_the_distributed_svd_finds_the_leading_singular_vectors(spark):
+@pytest.mark.parametrize(("terms", "power_iterations"), [(20, 0), (60, 5)])
+def test_the_distributed_svd_finds_the_leading_singular_vectors(spark, terms, power_iterations):
     dice = np.random.default_rng(0)
-    sides = [[dice.integers(0, 20, dice.integers(1, 9)).tolist() for _ in range(size)] for size in (300, 12)]
+    sides = [[dice.integers(0, terms, dice.integers(1, 9)).tolist() for _ in range(size)] for size in (300, 12)]
     frames = [local_frame(spark, zip(texts), "terms array<int>") for texts in sides]
-    found = latent.fit_term_vectors(*frames, terms=20, rank=5, seed=0)[1:]
+    found = latent.fit_term_vectors(*frames, terms, rank=5, seed=0, power_iterations=power_iterations)[1:]
 
-    present = np.array([[term in text for term in range(1, 20)] for texts in sides for text in texts], float)
+    present = np.array([[term in text for term in range(1, terms)] for texts in sides for text in texts], float)
     idf = np.log1p(len(present) / present.sum(axis=0))
     rows = present * idf / np.maximum(np.linalg.norm(present * idf, axis=1, keepdims=True), 1e-9)
     expected = np.linalg.svd(rows / np.sqrt([300] * 300 + [12] * 12)[:, None])[2][:5]
