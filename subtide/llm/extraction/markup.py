@@ -46,6 +46,8 @@ ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 GENERATED_NAME = re.compile(r"(?<![^\W_])[a-zA-Z]*+\d++[a-zA-Z][^\W_]*")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits, and none so long names a character.
+OVERLONG_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 
 class Element:
@@ -75,7 +77,7 @@ class Markup:
         self._depths = Counter()
         self._texts, self._linked = [], 0
 
-        parts = MARKUP.split(html)
+        parts = MARKUP.split(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         self._add_text(parts[0])
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if closing:

@@ -80,6 +80,10 @@ def test_any_soup_of_tags_gives_trimmed_blocks(parts):
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n"))
 
 
+def test_a_reference_of_thousands_of_digits_is_an_unknown_character():
+    assert own_text(f"a&#{'9' * 5_000};b") == "a\N{REPLACEMENT CHARACTER}b"
+
+
 @pytest.mark.parametrize("piece", ["<div>x", "<b>x</i>", "<a href='", "<!--", "<script ", "<p a=", "<", "<script/>"])
 def test_hostile_pages_take_linear_time(piece):
     start = time.process_time()
@@ -115,7 +119,7 @@ def test_copies_of_a_misleading_page_do_not_outvote_the_others(spark):
 def test_odd_rows_each_get_their_text(spark):
     url, long_text = "http://odd.example/", Author().text(100_000)
     rows = [(None, None, None), (1, url, ""), (2, None, "<p>a"), (2, "no url", "b"), (3, url, f"<p>{long_text}")]
-    rows += [(4, url, "﻿<p>c")] * 2
+    rows += [(4, url, "\ufeff<p>c")] * 2
     extracted = extract_main_text(with_clashing_columns(local_frame(spark, rows, PAGES)))
     expected = [(*row[:2], text) for row, text in zip(rows, ["", "", "a", "b", long_text, "c", "c"])]
     assert_same_rows(extracted.drop("path").collect(), expected)

@@ -60,7 +60,7 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_start(spark, model):
 
 
 def test_texts_without_letters_are_undetermined_and_unknown_scripts_score_low(spark, model):
-    *blank, foreign = identified(spark, model, [None, "", " 12 -- ²½ _ ́", "Совсем другой язык и другие буквы"])
+    *blank, foreign = identified(spark, model, [None, "", " 12 -- ²½ _ \u0301", "Совсем другой язык и буквы"])
     assert {(row.lang_pred, row.score) for row in blank} == {("und", 0.0)}
     assert foreign.lang_pred in SYLLABLES and foreign.score < 0.05
 

@@ -21,7 +21,7 @@ AWKWARD = [
     "<s>special</s> <unk> <0x0A>",
     "a" * 301 + "-" * 99 + "=" * 64,
     "line\r\n\n\tnext\0\x85 ▁marked▁▁",
-    "東京都 \U0001f469‍\U0001f52c naïve ﬁ Ｗide 12345.678",
+    "東京都 \U0001f469\u200d\U0001f52c naïve ﬁ Ｗide 12345.678",
     "def internationalization(self):\n        return unrepresentative",
 ]
 
