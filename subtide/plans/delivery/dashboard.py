@@ -17,13 +17,13 @@ from subtide.operators.frames import aggregate, in_parallel, union_all
 from subtide.plans.attribution import jobs as attribution
 from subtide.plans.attribution.shares import touch_days
 from subtide.plans.churn import jobs as churn
-from subtide.plans.churn.release import SCORES, note_new_model
+from subtide.plans.churn import release
 from subtide.plans.churn.scoring import risk_band
 from subtide.plans.economics import jobs as economics
 from subtide.plans.retention import jobs as retention
 from subtide.plans.retention.cohorts import heatmap_by_plan
 from subtide.plans.totals import revenue_totals
-from subtide.plans.views import COMPARISON, CURVE, HEATMAP, SCORECARD, SCORES_BY_PLAN, commit_and_show
+from subtide.plans.views import COMPARISON, CURVE, HEATMAP, SCORECARD, SCORES_BY_PLAN
 from subtide.reporting import log
 from subtide.sources.crm import Crm
 from subtide.sources.schemas import CRM_TABLES
@@ -63,10 +63,10 @@ def refresh(warehouse: Warehouse, crm: Crm, as_of: date) -> None:
             partial(_finish, draft("heatmap"), Warehouse.replace, HEATMAP, heatmap_by_plan(crm.customers, as_of)),
         ]
         finished = in_parallel(crm.spark, steps)
-    note_new_model(warehouse, as_of)
+    release.note_new_model(warehouse, as_of)
     for step in (revenue, *finished):
         warehouse.adopt(step, *step.table_names())
-    commit_and_show(warehouse)
+    release.commit(warehouse)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
@@ -76,7 +76,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         (CURVE, CURVE, F.col("retained_count")),
         (SCORECARD, SCORECARD, F.col("total_spend")),
         (COMPARISON, COMPARISON, F.col("attributed_revenue")),
-        (SCORES, SCORES_BY_PLAN, F.when(score.between(0, 100) & (F.col("risk_band") == risk_band(score)), 1)),
+        (release.SCORES, SCORES_BY_PLAN, F.when(score.between(0, 100) & (F.col("risk_band") == risk_band(score)), 1)),
     ]
     rows = union_all(
         warehouse.read(table).select(F.lit(name).alias("dataset"), "plan_tier", control.cast("double").alias("control"))

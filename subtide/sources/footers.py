@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from subtide.sources.schemas import Table
+from subtide.storage.files import Location
 
 # For each type, a value that lies outside the range of ordinary data.
 STAND_INS = {
@@ -29,6 +30,9 @@ def check_files(spark: SparkSession, table: Table, paths: Sequence[str]) -> None
     if not table.columns.keys() <= set(in_files.names):
         in_folders = [field for field in spark.read.parquet(*paths).schema if field.name not in in_files.names]
     table.check(StructType([*in_files, *in_folders]))
+    is_one_file = len(paths) == 1 and not Location(spark, paths[0]).is_folder()
+    if is_one_file:
+        return
 
     for file in _suspects(spark, table, [field for field in in_files if field.name in table.columns], paths):
         table.check(StructType([*spark.read.parquet(file).schema, *in_folders]), file)

@@ -45,6 +45,7 @@ def test_a_stopped_load_shows_nothing_and_reruns_store_each_row_once(spark, mess
 def test_other_jobs_can_read_a_loaded_warehouse(spark, messy, output_dir):
     jobs.crm_load(spark, messy, output_dir)
     assert_as_specified(churn_by_plan_industry(spark, output_dir), "churn_by_plan_industry", messy)
+    assert_as_specified(jobs.customer_ltv_incremental(spark, output_dir), "customer_ltv_incremental", messy)
 
 
 @pytest.mark.parametrize(
