@@ -14,7 +14,8 @@ from subtide.llm.decontamination.latent import PASSAGE_WORDS, embed, passages, t
 CLOSING_WORDS = 5
 # A passage is checked against its own section of an item and the two beside it, which is all of an ordinary item.
 SECTION_WORDS = 128
-COSINES_AT_ONCE = 1 << 18
+# So many passages are compared with all items at a time.
+QUERIES_AT_ONCE = 512
 
 
 def term_numbers(texts: pa.Array, vocabulary: np.ndarray) -> pa.ListArray:
@@ -41,11 +42,10 @@ class ItemIndex:
 
     def candidates(self, texts: Words, min_cosine: float) -> Iterator[tuple[int, int, int, float]]:
         """For every close pair of passages: the text, the passage's start in it, the item's passage, the cosine."""
-        step = COSINES_AT_ONCE // len(self._vectors) + 1
         for windows in passages(texts):
             vectors = embed(windows, self._term_vectors)
-            for first in range(0, len(vectors), step):
-                cosines = vectors[first : first + step] @ self._vectors.T
+            for first in range(0, len(vectors), QUERIES_AT_ONCE):
+                cosines = vectors[first : first + QUERIES_AT_ONCE] @ self._vectors.T
                 rows, columns = np.divmod(np.flatnonzero(cosines >= min_cosine), len(self._vectors))
                 close = (windows.owners[first + rows], windows.starts[first + rows], columns, cosines[rows, columns])
                 yield from zip(*(values.tolist() for values in close))

@@ -31,7 +31,7 @@ class Retrieval(NamedTuple):
 
     rank: int = 128
     min_cosine: float = 0.55
-    block_bytes: int = 1 << 18
+    block_bytes: int = 1 << 21
     seed: int = 0
     power_iterations: int = 0
 

@@ -66,7 +66,7 @@ def test_the_distributed_svd_finds_the_leading_singular_vectors(spark, terms, po
     assert np.abs(expected @ (found / idf[:, None])) == pytest.approx(np.eye(5), abs=1e-3)
 
 
-@pytest.mark.parametrize(("items", "block_bytes"), [(150, 1 << 18), (150, 20_000), (850, 1 << 18)])
+@pytest.mark.parametrize(("items", "block_bytes"), [(150, 1 << 18), (150, 20_000), (850, 1 << 18), (7_000, 1 << 21)])
 def test_retrieval_finds_what_checking_every_pair_would(spark, items, block_bytes):
     author = Author()
     benchmark = [author.words(author.randint(15, 70)) for _ in range(items)]
