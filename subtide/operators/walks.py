@@ -14,17 +14,16 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtide.operators.frames import aggregate, union_all
-from subtide.operators.skew import shuffle_partitions
 from subtide.storage.scratch import materialize
 
 TOLERANCE = 1e-12
 MAX_DOUBLINGS = 64
 STATES_PER_BLOCK = 1_500
-LINES = "row_block int, column_block int, line int, power array<double>, total array<double>, mass double"
+LINES = "row_block int, column_block int, line int, power binary, total binary, mass double"
 
 
 def expected_visits(moves: DataFrame, start: str, end: str, states_per_block: int = STATES_PER_BLOCK) -> DataFrame:
@@ -46,6 +45,7 @@ def expected_visits(moves: DataFrame, start: str, end: str, states_per_block: in
         return states.where(F.col("state") == state).select("block", "place").first() or (-1, 0)
 
     (start_block, start_place), (end_block, end_place) = place_of(start), place_of(end)
+    lines = lines.withColumn("total", _numbers("total"))
     of_start = lines.where(f"row_block = {start_block} AND line = {start_place}")
     entries = [
         states,
@@ -82,7 +82,25 @@ def _first_power(moves: DataFrame, states: DataFrame, side: int) -> DataFrame:
     by_line = ["row_block", "column_block", "line"]
     sparse = aggregate(cells, by_line, chances="map_from_entries(collect_list(struct(place, chance)))")
     dense = F.expr(f"transform(sequence(0, {side - 1}), place -> coalesce(chances[place], 0))")
-    return sparse.select(*by_line, dense.alias("power")).withColumn("total", F.col("power"))
+    return sparse.select(*by_line, _packed(dense).alias("power")).withColumn("total", F.col("power"))
+
+
+def _packed(numbers: Column) -> Column:
+    """An array of doubles as bytes, which Spark stores and hands to Python without visiting each number."""
+
+    @F.arrow_udf("binary")
+    def pack(lines: pa.Array) -> pa.Array:
+        return pa.array([line.values.to_numpy().tobytes() for line in lines], pa.binary())
+
+    return pack(numbers)
+
+
+def _numbers(packed: str) -> Column:
+    @F.arrow_udf("array<double>")
+    def unpack(lines: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(line.as_py()) for line in lines], pa.list_(pa.float64()))
+
+    return unpack(packed)
 
 
 def _double(lines: DataFrame, blocks: int, side: int) -> DataFrame:
@@ -90,7 +108,10 @@ def _double(lines: DataFrame, blocks: int, side: int) -> DataFrame:
     every_block = f"explode(sequence(0, {blocks - 1}))"
     left = lines.selectExpr("row_block AS i", f"{every_block} AS j", "column_block AS k", "line", "power")
     right = lines.selectExpr(f"{every_block} AS i", "column_block AS j", "row_block AS k", "line", "power", "total")
-    factors = union_all([left, right]).repartition(min(blocks**2, shuffle_partitions(lines.sparkSession)), "i", "j")
+    factors = union_all([left, right]).repartitionById(blocks**2, F.col("i") * blocks + F.col("j"))
+
+    def numbers(line: pa.BinaryScalar) -> np.ndarray:
+        return np.frombuffer(line.as_buffer())
 
     def block_product(i: int, rows: Iterable[pa.StructScalar]) -> tuple[np.ndarray, np.ndarray]:
         """One pair of blocks is in memory at a time."""
@@ -100,9 +121,9 @@ def _double(lines: DataFrame, blocks: int, side: int) -> DataFrame:
             for row in pair:
                 line = row["line"].as_py()
                 if row["total"].is_valid:
-                    second[line], second_total[line] = row["power"].values, row["total"].values
+                    second[line], second_total[line] = numbers(row["power"]), numbers(row["total"])
                 else:
-                    first[line] = row["power"].values
+                    first[line] = numbers(row["power"])
             power += first @ second
             total += first @ second_total + (k == i) * second_total
         return power, total
@@ -113,6 +134,7 @@ def _double(lines: DataFrame, blocks: int, side: int) -> DataFrame:
             power, total = block_product(i, of_block)
             row_block, column_block, line = np.array([[i] * side, [j] * side, range(side)], np.int32)
             position = {"row_block": row_block, "column_block": column_block, "line": line}
-            yield pa.record_batch({**position, "power": list(power), "total": list(total), "mass": power.sum(axis=1)})
+            packed = {"power": list(map(bytes, power)), "total": list(map(bytes, total))}
+            yield pa.record_batch({**position, **packed, "mass": power.sum(axis=1)})
 
     return factors.sortWithinPartitions("i", "j", "k").mapInArrow(multiply, LINES)
