@@ -52,12 +52,13 @@ def _draw_next(points: DataFrame, key: str, coordinates: Sequence[str], trials:
     The draw is a race of exponential waiting times, which come from a hash of the key. It therefore doesn't
     depend on the order or the partitioning of the rows.
     """
-    pulled = _measured(points, coordinates, trials).selectExpr("*", "coalesce(array_min(squares), 1) AS pull")
     chance = f"(shiftrightunsigned(xxhash64({key}, trial, size(centres)), 11) + 1) / {2**53}"
-    waiting = pulled.where("pull > 0").selectExpr("*", f"-ln({chance}) / pull AS wait")
+    # A point that is a centre already waits for ever, and if all do, none is drawn.
+    wait = F.expr(f"try_divide(-ln({chance}), coalesce(array_min(squares), 1))")
+    waiting = _measured(points, coordinates, trials).withColumn("wait", wait)
     winner = F.array(*[F.min_by(name, "wait") for name in coordinates])
-    drawn = dict(aggregate(waiting, ["trial"], point=winner).collect())
-    return [[*centres, drawn[trial]] if trial in drawn else centres for trial, centres in enumerate(trials)]
+    drawn = sorted(aggregate(waiting, ["trial"], point=winner).collect())
+    return [trials[trial] if None in point else [*trials[trial], point] for trial, point in drawn]
 
 
 def _move_to_means(points: DataFrame, coordinates: Sequence[str], trials: Sequence[Centres]) -> list[Centres]:
