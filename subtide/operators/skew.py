@@ -41,15 +41,13 @@ def mark_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(F.broadcast(renamed), same_key, "left").drop(*[f"hot_{key}" for key in keys])
 
 
-def condensed_by_key(
-    rows: DataFrame, hot: DataFrame, key: str, condense: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def condensed_by_key(rows: DataFrame, key: str, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """`condense(rows)`, partitioned by `key`, where `condense` only ever combines rows of the same key.
 
-    Condensing first and partitioning afterwards is safe for `hot` keys, but shuffles all other rows once
+    Condensing first and partitioning afterwards is safe for hot keys, but shuffles all other rows once
     for each step and hardly makes them fewer. So those are partitioned first, and condensed where they lie.
     """
-    marked = mark_hot(rows, hot, [key])
+    marked = mark_hot(rows, hot_keys(rows, [key]), [key])
     ordinary = condense(marked.where("slices IS NULL").select(*rows.columns).repartition(key))
     return ordinary.union(condense(marked.where("slices IS NOT NULL").select(*rows.columns)).repartition(key))
 

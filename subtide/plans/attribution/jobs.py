@@ -36,7 +36,7 @@ def attribution_comparison_by_plan(
     `vw_attribution_comparison`.
     """
     crm, warehouse = Crm(spark, data_dir).check_schemas(CUSTOMERS, TOUCHES, REVENUE), Warehouse(spark, output_dir)
-    days = shares.touch_days(crm.touches, "channel")
+    days = shares.journey_days(crm.touches, "channel")
     write_reports(warehouse, crm, days, revenue_totals(crm.revenue), half_life_days)
     commit_and_show(warehouse)
     return warehouse.read(COMPARISON)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from subtide.functions.numbers import money_or_zero
 from subtide.learning.indicators import odds_ratios
 from subtide.operators.frames import aggregate
-from subtide.operators.skew import condensed_by_key, hot_keys
+from subtide.operators.skew import condensed_by_key
 from subtide.plans.attribution import shares
 from subtide.storage.scratch import materialize
 
@@ -53,9 +53,7 @@ def paths(customers: DataFrame, touches: DataFrame, totals: DataFrame) -> DataFr
 def funnel_roles(customers: DataFrame, touches: DataFrame) -> DataFrame:
     """Each channel's distinct touches up to the signup, counted as sole touches, openers, assists and closers."""
     rows = touches.select("touchpoint_id", "customer_id", "channel", "touchpoint_date")
-    all_days = condensed_by_key(
-        rows, hot_keys(rows, ["customer_id"]), "customer_id", lambda some: shares.touch_days(some.distinct(), "channel")
-    )
+    all_days = condensed_by_key(rows, "customer_id", lambda some: shares.touch_days(some.distinct(), "channel"))
     days = all_days.join(customers, "customer_id").where("touchpoint_date <= signup_date")
     placed = days.withColumns(
         {

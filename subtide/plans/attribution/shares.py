@@ -49,6 +49,12 @@ def touch_days(touches: DataFrame, *also_by: str, **measures: Column) -> DataFra
     )
 
 
+def journey_days(touches: DataFrame, *also_by: str, **measures: Column) -> DataFrame:
+    """The `touch_days` of touches that have an id, partitioned by it. Two more scans spare a shuffle of the log."""
+    named = touches.where("customer_id IS NOT NULL")
+    return condensed_by_key(named, "customer_id", lambda rows: touch_days(rows, *also_by, **measures))
+
+
 def with_signups(days: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
     """Add what the time-decay rule needs to `touch_days`: the signup, and how near to it the journey ends."""
     accounts = customers.selectExpr("customer_id", "signup_date", "plan_tier", "true AS is_customer")
@@ -88,27 +94,17 @@ def decay_share(half_life_days: float = HALF_LIFE_DAYS, decimals: int | None = N
     return F.try_divide(weight, F.sum(weight).over(_journey()))
 
 
-def _named(touches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The touches that have an id, and the ids that have very many."""
-    named = touches.where("customer_id IS NOT NULL")
-    return named, hot_keys(named, ["customer_id"])
-
-
-def _journey_days(touches: DataFrame) -> DataFrame:
-    return condensed_by_key(*_named(touches), "customer_id", touch_days)
-
-
 def _touches_with(totals: DataFrame, touches: DataFrame, *columns: str) -> DataFrame:
     """Each distinct touch, with its number of `copies`, next to its journey's `totals`."""
-    named, hot = _named(touches)
+    named = touches.where("customer_id IS NOT NULL")
     distinct = aggregate(named, ["touchpoint_id", "customer_id", "touchpoint_date", *columns], copies="count(*)")
-    return salted_join(distinct, totals, hot, ["customer_id"], "touchpoint_id")
+    return salted_join(distinct, totals, hot_keys(named, ["customer_id"]), ["customer_id"], "touchpoint_id")
 
 
 def touch_shares(customers: DataFrame, touches: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
     """Every distinct touch of a customer with its four shares, added up over its copies."""
     totals = aggregate(
-        with_signups(_journey_days(touches), customers),
+        with_signups(journey_days(touches), customers),
         ["customer_id", "signup_date", "least_days"],
         opening_id=_opening_id(),
         closing_id=_closing_id(),
@@ -128,7 +124,7 @@ def touch_shares(customers: DataFrame, touches: DataFrame, half_life_days: float
 
 def converting_touches(customers: DataFrame, touches: DataFrame) -> DataFrame:
     """Every distinct touch of a customer, flagged if it is on their last touched day up to the signup."""
-    days = _journey_days(touches).join(customers, "customer_id")
+    days = journey_days(touches).join(customers, "customer_id")
     totals = aggregate(
         days,
         ["customer_id", "signup_date"],

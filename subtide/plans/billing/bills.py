@@ -42,7 +42,7 @@ def _payments_per_period(billed: DataFrame, revenue: DataFrame, billing_days: in
         return aggregate(rows, ["customer_id", "event_date"], payments="count(DISTINCT event_id)")
 
     payments = revenue.where(is_payment()).select("event_id", "customer_id", "event_date")
-    paid_days = condensed_by_key(payments, hot_keys(payments, ["customer_id"]), "customer_id", per_day)
+    paid_days = condensed_by_key(payments, "customer_id", per_day)
     number = F.floor(F.datediff("event_date", "signup_date") / billing_days)
     period = F.when(number.between(0, F.col("periods_due") - 1), number).alias("period")
     return aggregate(billed.join(paid_days, "customer_id", "left"), [*billed.columns, period], payments="sum(payments)")

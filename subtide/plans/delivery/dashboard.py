@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from subtide.functions.numbers import money, sum_money
 from subtide.operators.frames import aggregate, in_parallel, union_all
 from subtide.plans.attribution import jobs as attribution
-from subtide.plans.attribution.shares import touch_days
+from subtide.plans.attribution.shares import journey_days
 from subtide.plans.churn import jobs as churn
 from subtide.plans.churn import release
 from subtide.plans.churn.scoring import risk_band
@@ -53,7 +53,7 @@ def refresh(warehouse: Warehouse, crm: Crm, as_of: date) -> None:
     revenue = _finish(draft("revenue"), Warehouse.replace, REVENUE_BY_CUSTOMER, revenue_totals(crm.revenue))
     totals = revenue.read(REVENUE_BY_CUSTOMER)
     # Kept partitioned by customer, the days serve attribution and economics without another shuffle.
-    with cached(touch_days(crm.touches, "channel", spend=sum_money("cost")).repartition("customer_id")) as days:
+    with cached(journey_days(crm.touches, "channel", spend=sum_money("cost"))) as days:
         contacts = aggregate(days, ["customer_id", "channel"], touches="sum(touches)", spend=money(F.sum("spend")))
         steps = [
             partial(_finish, draft("churn"), churn.train_and_score, crm, totals, as_of),

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subtide.operators.skew import condensed_by_key
 from subtide.plans.economics import budget, prediction, scorecard, uncertainty, value
 from subtide.plans.totals import revenue_totals
 from subtide.plans.views import SCORECARD, commit_and_show
@@ -43,7 +44,8 @@ def unit_economics_by_channel_plan(
     `vw_unit_economics`.
     """
     crm, warehouse = Crm(spark, data_dir).check_schemas(CUSTOMERS, TOUCHES, REVENUE), Warehouse(spark, output_dir)
-    write_reports(warehouse, crm, scorecard.channel_contacts(crm.touches), revenue_totals(crm.revenue), as_of)
+    contacts = condensed_by_key(crm.touches, "customer_id", scorecard.channel_contacts)
+    write_reports(warehouse, crm, contacts, revenue_totals(crm.revenue), as_of)
     commit_and_show(warehouse)
     return warehouse.read(SCORECARD)
 

@@ -75,7 +75,7 @@ def test_hot_and_ordinary_ids_meet_again_after_their_separate_shuffles(large, sa
 
 def test_a_flood_of_copies_is_condensed_before_its_id_is_gathered(large, capsys):
     rows = large.range(150_000).selectExpr("if(id % 3 = 0, 0, id) AS id").selectExpr("id", "id % 1000 AS key")
-    distinct = condensed_by_key(rows, hot_keys(rows, ["key"]), "key", lambda some: some.distinct())
+    distinct = condensed_by_key(rows, "key", lambda some: some.distinct())
     assert distinct.count() == 100_001 and largest_share(distinct) < 2 / 16
     distinct.groupBy("key").count().explain()
     assert "Exchange" not in capsys.readouterr().out.partition("Union")[0]
