@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtide.plans.billing import bills, lifecycle, mrr
+from subtide.plans.billing import accruals, bills, lifecycle, mrr
 from subtide.settings import AS_OF, BILLING_DAYS, HISTORY_START
 from subtide.sources.crm import Crm
 
@@ -24,6 +24,22 @@ def billing_reconciliation(
     return bills.reconciliation(crm.customers, crm.revenue, as_of, billing_days)
 
 
+def receivables_aging(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, billing_days: int = BILLING_DAYS
+) -> DataFrame:
+    """Settle each customer's bills with the money received, oldest first, and show what is still owed, by age."""
+    crm = Crm(spark, data_dir)
+    return accruals.aging(crm.customers, crm.subscriptions, crm.revenue, as_of, billing_days)
+
+
+def revenue_recognition(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, service_days: int = BILLING_DAYS
+) -> DataFrame:
+    """Spread each payment over the days of service it buys: earned and deferred revenue per month and plan tier."""
+    crm = Crm(spark, data_dir)
+    return accruals.recognition(crm.customers, crm.revenue, as_of, service_days)
+
+
 def payment_mrr_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare payments with the MRR in force on their day, to reveal under-billing and charges without a plan."""
     crm = Crm(spark, data_dir)
