@@ -2,7 +2,7 @@
 
 Spark writes every result to a new folder, and a manifest says which folders make up each table.
 Creating the next manifest is the only step that readers can notice, so a job that stops at any other
-point has published nothing and can simply run again. No file is overwritten or removed.
+point has published nothing and can simply run again. No published file is overwritten or removed.
 
     <root>/_manifests/00000002.json
     <root>/<table>/write=<random>/[<partition column>=<value>/]part-*.parquet
@@ -15,14 +15,14 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import chain
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from subtide.operators import upserts
 from subtide.operators.frames import in_parallel, local_frame
 from subtide.reporting import log
-from subtide.storage.files import Location
+from subtide.storage.files import Location, OwnFolder
+from subtide.storage.keys import require_key
 from subtide.storage.manifests import Manifest, ManifestSeries, StoredTable
 from subtide.storage.scratch import session_folder
 
@@ -43,9 +43,15 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, root or session_folder(spark)).absolute()
         self._series = ManifestSeries(spark, self._path(f"_drafts/{draft}" if draft else "_manifests"))
-        self.version = self._series.latest_version() if version is None else version
+        self.version = self._series.latest_version()
         manifest = self._series.read(self.version)
-        self._tables = manifest.tables
+        if version is not None:
+            if version < manifest.notes.get("history_from", 0):
+                raise LookupError(f"version {version} of {self.root} was closed by an erasure")
+            self.version, manifest = version, self._series.read(version)
+        self._tables, self._committed = manifest.tables, dict(manifest.tables)
+        self._unpublished: dict[str, OwnFolder] = {}
+        self._checked_keys = dict(manifest.notes.get("keys", {}))
         self.notes = manifest.notes
 
     def __contains__(self, name: str) -> bool:
@@ -68,6 +74,23 @@ class Warehouse:
         }
         return sorted(used_before.difference(*map(self.folders, self._tables)))
 
+    def unused_folders(self, name: str) -> list[str]:
+        """The folders that lie under a table's name and that this version doesn't use, whoever wrote them."""
+        used = self._used_folders()
+
+        def below(parent: str) -> list[str]:
+            location = Location(self.spark, self._path(parent))
+            found = [f"{parent}/{child}" for child in location.subfolders()] if location.exists() else []
+            return [folder for folder in found if folder not in used]
+
+        partly_used = set(map(_write_of, used))
+        unused = chain(*[below(write) if write in partly_used else [write] for write in below(name)])
+        return [self._path(folder) for folder in unused]
+
+    def is_changed(self, *names: str) -> bool:
+        """Whether the next commit changes any of these tables."""
+        return any(self._tables.get(name) != self._committed.get(name) for name in names)
+
     def read(self, name: str, partitions: Sequence | None = None) -> DataFrame:
         """A table's rows, or those of some `partitions`, as they are now; later changes don't affect the DataFrame."""
         table = self._table(name)
@@ -85,6 +108,10 @@ class Warehouse:
         """Start a table without rows, unless it exists."""
         self._tables.setdefault(name, StoredTable(dict(like.dtypes)))
 
+    def declare_key(self, name: str, column: str, references: str) -> None:
+        """Make `column` a table's primary key, and a foreign key to another table. Every later commit checks both."""
+        self.notes.setdefault("keys", {})[name] = {"column": column, "references": references}
+
     def drop(self, name: str) -> None:
         """Leave a table, if there is one, out of the next version. Its files stay."""
         self._tables.pop(name, None)
@@ -93,6 +120,11 @@ class Warehouse:
         """Make `rows` the whole table."""
         self._tables[name] = StoredTable(dict(rows.dtypes), self._write(name, rows, partition_by), partition_by)
 
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Make `rows` the whole table, with the columns and partitioning that it has."""
+        table = self._table(name)
+        self.replace(name, rows.select(*table.columns), table.partition_by)
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, with their Spark jobs running side by side."""
         in_parallel(self.spark, [partial(self.replace, name, rows) for name, rows in tables.items()])
@@ -139,10 +171,27 @@ class Warehouse:
         """Take tables from a draft or an earlier version of the same warehouse, without copying data."""
         self._tables.update({name: other._table(name) for name in names})
 
+    def close_history(self) -> None:
+        """From the next commit on, refuse to open any version before it."""
+        self.notes["history_from"] = self.version + 1
+
+    def discard_unpublished(self) -> None:
+        """Undo the changes to tables since the last commit, and remove what this object wrote and never published."""
+        self._tables = dict(self._committed)
+        while self._unpublished:
+            self._unpublished.popitem()[1].remove()
+
     def commit(self) -> None:
-        """Show all changes to readers at once; fails if another writer has committed in the meantime."""
+        """Show all changes to readers at once; fails if they break a key, or another writer has committed since."""
+        for name, key in self.notes.get("keys", {}).items():
+            if self.is_changed(name, parent := key["references"]) or key != self._checked_keys.get(name):
+                require_key(name, self.read(name), key["column"], parent, self.read(parent))
+                self._checked_keys[name] = key
+        # Done first, since a manifest may be in place even if creating it seems to fail.
+        for folder in self._used_folders():
+            self._unpublished.pop(_write_of(folder), None)
         self._series.create(self.version + 1, Manifest(self._tables, self.notes))
-        self.version += 1
+        self.version, self._committed = self.version + 1, dict(self._tables)
         log.info("%s, version %d: %s", self._series.folder, self.version, ", ".join(self.table_names()))
 
     def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -156,6 +205,9 @@ class Warehouse:
             raise LookupError(f"no table {name} in version {self.version} of {self.root}")
         return self._tables[name]
 
+    def _used_folders(self) -> set[str]:
+        return {folder for table in self._tables.values() for folder in table.all_folders}
+
     def _stored_folders(self, name: str) -> list[str]:
         return list(self._tables[name].folders) if name in self else []
 
@@ -185,7 +237,9 @@ class Warehouse:
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> list[str]:
         """Write `rows` to a new folder and return it, or the folders of its partitions."""
-        folder = f"{name}/write=w{uuid4().hex}"
+        own = OwnFolder(self.spark, self._path(name), "write=w")
+        folder = own.path.removeprefix(self._path(""))
+        self._unpublished[folder] = own
         # Rows that were made in Python, such as a model's terms, are few and belong in one file.
         rows = rows.coalesce(1) if rows.isLocal() else rows
         rows.write.parquet(self._path(folder), partitionBy=partition_by)
@@ -210,6 +264,11 @@ class Warehouse:
         return f"{self.root}/{folder}"
 
 
+def _write_of(folder: str) -> str:
+    """The folder of the write that made `folder`, which may be one of its partitions."""
+    return "/".join(folder.split("/")[:2])
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
