@@ -1,6 +1,6 @@
 """Calendar arithmetic in whole months."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,12 @@ def month_number_of(day: date) -> int:
     return day.year * 12 + day.month - 1
 
 
+def next_month_end(day: date) -> date:
+    """The last day of the month after that of `day`."""
+    year, month = divmod(month_number_of(day) + 2, 12)
+    return date(year, month + 1, 1) - timedelta(days=1)
+
+
 def month_from_number(number: Column | str) -> Column:
     """The first day of the month with this `month_number`."""
     return F.add_months(F.make_date(F.lit(0), F.lit(1), F.lit(1)), number)

@@ -5,26 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from subtide.plans.attribution import credit, journeys, markov, shares
 from subtide.plans.attribution.shares import HALF_LIFE_DAYS
 from subtide.plans.totals import revenue_totals
-from subtide.plans.views import COMPARISON, commit_and_show
+from subtide.plans.views import COMPARISON, CREDIT, commit_and_show
 from subtide.sources.crm import Crm
 from subtide.sources.schemas import CUSTOMERS, REVENUE, TOUCHES
-from subtide.storage.scratch import staged
 from subtide.storage.warehouse import Warehouse
 
 
 def write_reports(
     warehouse: Warehouse, crm: Crm, days: DataFrame, totals: DataFrame, half_life_days: float = HALF_LIFE_DAYS
 ) -> None:
-    """Write the comparison and its two companion reports from `touch_days` by channel; the caller commits."""
-    with staged(crm.spark, credit.credit_of_days(crm.customers, days, totals, half_life_days)) as everyone:
-        of_customers = everyone.where("is_customer")
-        warehouse.replace_all(
-            {
-                COMPARISON: credit.comparison(of_customers, ["channel", "plan_tier"]),
-                "first_last_touch": credit.first_last_report(of_customers),
-                "linear_attribution": credit.linear_report(everyone),
-            }
-        )
+    """Write the credit table and its three reports from `touch_days` by channel; the caller commits."""
+    warehouse.replace(CREDIT, credit.credit_of_days(crm.customers, days, totals, half_life_days))
+    everyone = warehouse.read(CREDIT)
+    of_customers = everyone.where("is_customer")
+    warehouse.replace_all(
+        {
+            COMPARISON: credit.comparison(of_customers, ["channel", "plan_tier"]),
+            "first_last_touch": credit.first_last_report(of_customers),
+            "linear_attribution": credit.linear_report(everyone),
+        }
+    )
 
 
 def attribution_comparison_by_plan(

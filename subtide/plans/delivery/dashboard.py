@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtide.functions.numbers import money, sum_money
+from subtide.functions.numbers import sum_money
 from subtide.operators.frames import aggregate, in_parallel, union_all
 from subtide.plans.attribution import jobs as attribution
 from subtide.plans.attribution.shares import journey_days
@@ -20,11 +20,13 @@ from subtide.plans.churn import jobs as churn
 from subtide.plans.churn import release
 from subtide.plans.churn.scoring import risk_band
 from subtide.plans.economics import jobs as economics
+from subtide.plans.economics.scorecard import contacts_of_days
+from subtide.plans.loading.jobs import count_rows
 from subtide.plans.retention import jobs as retention
 from subtide.plans.retention.cohorts import heatmap_by_plan
 from subtide.plans.totals import revenue_totals
 from subtide.plans.views import COMPARISON, CURVE, HEATMAP, SCORECARD, SCORES_BY_PLAN
-from subtide.reporting import log
+from subtide.reporting import log, log_table
 from subtide.sources.crm import Crm
 from subtide.sources.schemas import CRM_TABLES
 from subtide.storage.scratch import cached
@@ -45,6 +47,8 @@ def _finish(draft: Warehouse, write: Callable[..., None], *inputs: object) -> Wa
 
 def refresh(warehouse: Warehouse, crm: Crm, as_of: date) -> None:
     """Run the analyses side by side, on one pass over each log, and publish their tables together."""
+    warehouse.replace("row_count_summary", count_rows(crm))
+    log_table("row_count_summary", warehouse.read("row_count_summary"))
     run = f"{warehouse.version + 1:08d}-{as_of}-{crm.fingerprint(*CRM_TABLES)}"
 
     def draft(step: str) -> Warehouse:
@@ -54,7 +58,7 @@ def refresh(warehouse: Warehouse, crm: Crm, as_of: date) -> None:
     totals = revenue.read(REVENUE_BY_CUSTOMER)
     # Kept partitioned by customer, the days serve attribution and economics without another shuffle.
     with cached(journey_days(crm.touches, "channel", spend=sum_money("cost"))) as days:
-        contacts = aggregate(days, ["customer_id", "channel"], touches="sum(touches)", spend=money(F.sum("spend")))
+        contacts = contacts_of_days(days)
         steps = [
             partial(_finish, draft("churn"), churn.train_and_score, crm, totals, as_of),
             partial(_finish, draft("attribution"), attribution.write_reports, crm, days, totals),
@@ -69,17 +73,18 @@ def refresh(warehouse: Warehouse, crm: Crm, as_of: date) -> None:
     release.commit(warehouse)
 
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
-    """Rows and one checkable sum per data set and tier. For scores, that counts the properly banded ones."""
+def control_totals(read: Callable[[str], DataFrame], as_of: date) -> DataFrame:
+    """Rows and one checkable sum per data set and tier. For scores, that counts the properly banded ones of `as_of`."""
     score = F.col("churn_risk_score")
+    is_proper = score.between(0, 100) & (F.col("risk_band") == risk_band(score)) & (F.col("scored_date") == as_of)
     controls = [
         (CURVE, CURVE, F.col("retained_count")),
         (SCORECARD, SCORECARD, F.col("total_spend")),
         (COMPARISON, COMPARISON, F.col("attributed_revenue")),
-        (release.SCORES, SCORES_BY_PLAN, F.when(score.between(0, 100) & (F.col("risk_band") == risk_band(score)), 1)),
+        (release.SCORES, SCORES_BY_PLAN, F.when(is_proper, 1)),
     ]
     rows = union_all(
-        warehouse.read(table).select(F.lit(name).alias("dataset"), "plan_tier", control.cast("double").alias("control"))
+        read(table).select(F.lit(name).alias("dataset"), "plan_tier", control.cast("double").alias("control"))
         for name, table, control in controls
     )
     return aggregate(rows, ["dataset", "plan_tier"], row_count="count(*)", control_total="sum(control)")

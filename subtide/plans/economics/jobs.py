@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from subtide.operators.skew import condensed_by_key
 from subtide.plans.economics import budget, prediction, scorecard, uncertainty, value
 from subtide.plans.totals import revenue_totals
-from subtide.plans.views import SCORECARD, commit_and_show
+from subtide.plans.views import CELLS, SCORECARD, commit_and_show
 from subtide.settings import AS_OF
 from subtide.sources.crm import Crm
 from subtide.sources.schemas import CRM_TABLES, CUSTOMERS, REVENUE, TOUCHES
@@ -22,10 +22,9 @@ def _values(crm: Crm, as_of: date = AS_OF) -> DataFrame:
 
 def write_reports(warehouse: Warehouse, crm: Crm, contacts: DataFrame, totals: DataFrame, as_of: date) -> None:
     """Write the scorecard and its two companion reports, reading `channel_contacts` once; the caller commits."""
-    with (
-        cached(value.lifetime_values(crm.customers, totals, as_of)) as values,
-        cached(scorecard.contact_cells(contacts, values)) as cells,
-    ):
+    with cached(value.lifetime_values(crm.customers, totals, as_of)) as values:
+        warehouse.replace(CELLS, scorecard.contact_cells(contacts, values))
+        cells = warehouse.read(CELLS)
         warehouse.replace_all(
             {
                 SCORECARD: scorecard.unit_economics(cells, ["channel", "plan_tier"]),

@@ -24,6 +24,11 @@ def channel_contacts(touches: DataFrame) -> DataFrame:
     return aggregate(touches, ["customer_id", "channel"], touches="count(*)", spend=sum_money("cost"))
 
 
+def contacts_of_days(days: DataFrame) -> DataFrame:
+    """`channel_contacts` from touches that are already counted per day and channel, with their spend."""
+    return aggregate(days, ["customer_id", "channel"], touches="sum(touches)", spend=money(F.sum("spend")))
+
+
 def acquisition_cells(touches: DataFrame, values: DataFrame, with_leads: bool = False) -> DataFrame:
     """Sums per channel, tier and signup month, from which every report here can be rolled up.
 

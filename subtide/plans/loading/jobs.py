@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtide.operators.frames import aggregate, in_parallel, union_all
-from subtide.plans.loading import books, changes, increments, quality
+from subtide.plans.loading import books, changes, erasure, increments, quality
 from subtide.plans.loading.quality import ACCEPTED
 from subtide.settings import AS_OF
 from subtide.sources.crm import Crm
@@ -35,6 +35,13 @@ def count_rows(crm: Crm) -> DataFrame:
     )
 
 
+def load_unchanged(warehouse: Warehouse, crm: Crm) -> None:
+    """Replace the four CRM tables in one commit, and forget which changes were merged into the old ones."""
+    warehouse.replace_all({table.name: crm.read(table) for table in CRM_TABLES})
+    warehouse.drop(changes.VERSIONS)
+    warehouse.commit()
+
+
 def row_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the four CRM tables, to check a load."""
     return count_rows(Crm(spark, data_dir))
@@ -49,9 +56,7 @@ def dq_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def crm_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the four CRM tables unchanged, all or none, and return control totals of what was stored."""
     crm, warehouse = Crm(spark, data_dir).check_schemas(*CRM_TABLES), Warehouse(spark, output_dir)
-    warehouse.replace_all({table.name: crm.read(table) for table in CRM_TABLES})
-    warehouse.drop(changes.VERSIONS)
-    warehouse.commit()
+    load_unchanged(warehouse, crm)
     return quality.table_profiles([(table, warehouse.read(table.name)) for table in CRM_TABLES])
 
 
@@ -88,6 +93,24 @@ def customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     return warehouse.read(CUSTOMERS.name)
 
 
+def customer_erasure(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Erase the accounts that the change feed deletes from the stored CRM tables and scores, all at once.
+
+    Tables that the warehouse lacks are first stored from the export, and scored for `as_of`; these copies are
+    gone when the job ends. Files of earlier runs can't be opened as versions any more, but stay on storage until
+    you delete what `folders_to_purge` lists. From then on, no commit can leave a score without its customer.
+    """
+    crm, warehouse = Crm(spark, data_dir).check_schemas(CUSTOMER_UPDATES), Warehouse(spark, output_dir)
+    try:
+        erasure.store_missing(warehouse, crm, as_of)
+        findings = erasure.erase(warehouse, erasure.deleted_ids(crm.customer_updates))
+    finally:
+        warehouse.discard_unpublished()
+    return erasure.erasure_report(warehouse, findings)
+
+
 def customer_plan_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a dated history of each customer's plan tier, so that reports can use the tier of the time."""
     crm = Crm(spark, data_dir).check_schemas(CUSTOMERS, CUSTOMER_UPDATES)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 MAX_LOGGED_ROWS = 50
 
+# Figures are ranked by so many decimals, so that the order in which Spark adds them up decides no tie.
+RANKED_DECIMALS = 4
+
 # The order in which reports are read; a minus sign puts the largest first.
 READING_ORDER = {
     "cohort_retention_milestones": ("cohort_month", "plan_tier"),
@@ -27,7 +30,8 @@ log = logging.getLogger("subtide")
 
 def in_reading_order(name: str, rows: DataFrame) -> DataFrame:
     """The result of job `name` in its `READING_ORDER`, and otherwise by its columns from the left; null is lowest."""
-    leading = [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in READING_ORDER.get(name, ())]
+    keys = READING_ORDER.get(name, ())
+    leading = [F.round(key[1:], RANKED_DECIMALS).desc() if key.startswith("-") else F.asc(key) for key in keys]
     return rows.orderBy(*leading, *rows.columns)
 
 
