@@ -1,8 +1,8 @@
 """Token counts of whole texts, from the state maps of their chunks.
 
 Spark cuts every text into chunks at fixed distances, even inside a word. Each chunk is reduced to its state
-map without regard to its neighbours. Only these few bytes per chunk are shuffled, and a prefix scan
-composes them per document.
+map without regard to its neighbours. Only these few bytes per chunk are stored and shuffled, and a parallel
+prefix scan composes them.
 """
 
 from collections.abc import Iterator
@@ -12,21 +12,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtide.llm.common.batches import with_computed
-from subtide.llm.common.rows import document_key, utf8
-from subtide.llm.tokens.transducer import SPACE_MARK, START, StateMap, Transducer, load_vocabulary, prefix_scan
+from subtide.llm.common.rows import document_key, lookup_join, utf8
+from subtide.llm.tokens.scan import STATE_MAP, prefix_scan
+from subtide.llm.tokens.transducer import Transducer, load_vocabulary
+from subtide.operators.frames import aggregate
+from subtide.storage.scratch import materialize
 
 
-def count_tokens(docs: DataFrame, model_file: str, chunk_chars: int = 1024, spread: bool = False) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, model_file: str, chunk_chars: int = 1024, spread: bool = False, block_size: int = 64
+) -> DataFrame:
     """For each row of `docs` (doc_id, text): doc_id, n_bytes, n_tokens and prefix_tokens.
 
     n_tokens is what SentencePiece gives for the whole text under the BPE model in `model_file`, without
     begin or end tokens. prefix_tokens[k] is the count if the text were cut after k + 1 chunks of
     `chunk_chars` characters, which tells where to cut it for a context window. `spread` deals the chunks
-    over the cluster first; that pays for a corpus of a few huge texts.
+    over the cluster first; that pays for a corpus of a few huge texts. Each level of the scan composes
+    `block_size` maps into one. None of these three changes n_tokens.
 
     Null and empty texts have no bytes and no tokens. Rows with null or repeated ids, and repeated rows,
     each get their result. Other columns are ignored, and an empty table gives no rows.
     """
+    if chunk_chars < 1 or block_size < 2:
+        raise ValueError("a chunk needs at least one character, and a block at least two maps")
     transducer = Transducer(load_vocabulary(model_file))
     pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_chars}}}"), 0)
     n_bytes = F.length(utf8("text")).cast("long")
@@ -35,48 +43,17 @@ def count_tokens(docs: DataFrame, model_file: str, chunk_chars: int = 1024, spre
     if spread:
         chunks = chunks.repartition("key", "number")
 
-    # Repeats of a row have the same maps, so the set holds one map per chunk of one text.
-    gathered = (
-        _with_state_maps(chunks, transducer)
-        .groupBy("key", "n_bytes")
-        .agg(
-            F.expr("sort_array(collect_set(struct(number, head, tokens, tail)) FILTER (WHERE n_bytes > 0)) AS maps"),
-            F.expr("count_if(coalesce(number, 0) = 0) AS copies"),
-        )
-    )
-    counted = _with_prefix_counts(gathered, transducer).withColumn("copy", F.expr("explode(sequence(1, copies))"))
-    return counted.select("key.doc_id", "n_bytes", "n_tokens", "prefix_tokens")
-
-
-def _with_state_maps(chunks: DataFrame, transducer: Transducer) -> DataFrame:
-    """Tasks number their states differently, so the exit state travels as the `tail` of text that leads to it."""
-
     def compute(texts: pa.Array) -> Iterator[tuple]:
-        transducer.trim()
-        heads, bodies, tails = [], [], []
-        for text in texts.to_pylist():
-            text = (text or "").replace(" ", SPACE_MARK)
-            first = transducer.vocabulary.first_break(text, range(1, len(text)))
-            last = first and transducer.vocabulary.first_break(text, range(len(text) - 1, 0, -1))
-            heads.append(text[:first])
-            bodies.append(text[first:] if first else "")
-            tails.append(text[last:] if first else None)
-        return zip(heads, transducer.count_all(bodies).tolist(), tails)
-
-    return with_computed(chunks, "head string, tokens long, tail string", compute, F.col("chunk"))
-
-
-def _with_prefix_counts(documents: DataFrame, transducer: Transducer) -> DataFrame:
-    def restore(chunk: dict) -> StateMap:
-        tail = chunk["tail"]
-        return StateMap(chunk["head"], chunk["tokens"], None if tail is None else transducer.run(START, tail)[0])
-
-    def compute(documents: pa.Array) -> Iterator[tuple]:
-        for chunks in documents:
-            transducer.trim()
-            state, tokens = transducer.run(START, SPACE_MARK)
-            maps = [StateMap("", tokens, state), *map(restore, chunks.as_py())]
-            counts = [prefix.tokens for prefix in prefix_scan(maps, transducer)[1:]]
-            yield counts[-1] if counts else 0, counts
-
-    return with_computed(documents, "n_tokens long, prefix_tokens array<long>", compute, F.col("maps"))
+        return zip(transducer.state_maps(texts.fill_null("").to_pylist()))
+
+    maps = materialize(with_computed(chunks, f"map {STATE_MAP}", compute, F.col("chunk")).drop("chunk"))
+    longest = maps.selectExpr("coalesce(max(number) + 1, 0)").first()[0]
+    prefixes = prefix_scan(maps.where("n_bytes > 0"), longest, block_size, transducer)
+    counts = aggregate(prefixes, ["key"], counts="sort_array(collect_list(struct(number, prefix.tokens))).tokens")
+    rows = maps.where("coalesce(number, 0) = 0").select("key", "n_bytes")
+    return lookup_join(rows, counts, "key").selectExpr(
+        "key.doc_id",
+        "n_bytes",
+        "coalesce(element_at(counts, -1), 0) AS n_tokens",
+        "coalesce(counts, array()) AS prefix_tokens",
+    )

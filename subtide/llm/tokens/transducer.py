@@ -10,6 +10,7 @@ There are finitely many states, but far more than any corpus reaches, so each tr
 it is first taken.
 """
 
+import json
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,18 @@ KEPT_TRANSITIONS = 400_000
 PROBE = "  Tokenizers  split\tTEXT,\n１２ 345 ﬁne café 東京 \U0001f9ec <s> internationalization "
 
 
+class StateMap(NamedTuple):
+    """What a chunk of text does to any state in which it is entered.
+
+    The `head`, up to the first place that no piece spans, is run from that state. The rest emits `tokens`
+    and ends in the state named `exit`, whatever came before. A chunk without such a place is all head.
+    """
+
+    head: str
+    tokens: int
+    exit: str | None
+
+
 class Vocabulary:
     """The pieces of a SentencePiece BPE model that keeps its text as it is and falls back to bytes."""
 
@@ -66,7 +79,10 @@ def load_vocabulary(model_file: str) -> Vocabulary:
 
 
 class Transducer:
-    """Runs texts through the transitions of a vocabulary. States are numbers that only this object knows."""
+    """Runs texts through the transitions of a vocabulary.
+
+    States are numbers that only this object knows. A `StateMap` spells its state out, so it holds in any task.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -76,6 +92,8 @@ class Transducer:
         # A state is a tuple of (beginning of a piece, token before it, tokens counted since it began).
         self._states = [(("", "", 0),)]
         self._numbers = {self._states[START]: START}
+        self._names: dict[int, str] = {}
+        self._named: dict[str, int] = {}
         self._fits: dict[tuple[str, str], bool] = {}
         # From state and code point to the next state and, in the low byte, the signed count emitted.
         self._transitions: dict[int, int] = {}
@@ -83,7 +101,7 @@ class Transducer:
 
     def trim(self) -> None:
         """Forget all states if there are very many. Call it only while no state number is in use."""
-        if len(self._transitions) > KEPT_TRANSITIONS:
+        if len(self._transitions) + len(self._named) > KEPT_TRANSITIONS:
             self._clear()
 
     def run(self, state: int, text: str) -> tuple[int, int]:
@@ -107,6 +125,48 @@ class Transducer:
             sums[:running] += transitions & 255
         return sums[np.argsort(longest_first)] - 128 * lengths
 
+    def state_maps(self, chunks: list[str]) -> list[StateMap]:
+        """The map of each chunk of plain text, found without knowing what comes before it."""
+        self.trim()
+        heads, bodies, exits = [], [], []
+        for chunk in chunks:
+            text = chunk.replace(" ", SPACE_MARK)
+            first = self.vocabulary.first_break(text, range(1, len(text)))
+            last = first and self.vocabulary.first_break(text, range(len(text) - 1, 0, -1))
+            heads.append(text[:first])
+            bodies.append(text[first:] if first else "")
+            exits.append(self._name_of(self.run(START, text[last:])[0]) if first else None)
+        return list(map(StateMap, heads, self.count_all(bodies).tolist(), exits))
+
+    def opening(self) -> StateMap:
+        """The map that comes before the first chunk of every text."""
+        state, tokens = self.run(START, SPACE_MARK)
+        return StateMap("", tokens, self._name_of(state))
+
+    def compose(self, earlier: StateMap, later: StateMap) -> StateMap:
+        """The map of one stretch of text followed by another. The operation is associative."""
+        if earlier.exit is None:
+            return later._replace(head=earlier.head + later.head)
+        self.trim()
+        state, emitted = self.run(self._state_named(earlier.exit), later.head)
+        return StateMap(earlier.head, earlier.tokens + emitted + later.tokens, later.exit or self._name_of(state))
+
+    def _name_of(self, number: int) -> str:
+        if number not in self._names:
+            self._names[number] = json.dumps(self._states[number], ensure_ascii=False, separators=(",", ":"))
+        return self._names[number]
+
+    def _state_named(self, name: str) -> int:
+        if name not in self._named:
+            self._named[name] = self._number_of(tuple(map(tuple, json.loads(name))))
+        return self._named[name]
+
+    def _number_of(self, state: tuple) -> int:
+        number = self._numbers.setdefault(state, len(self._states))
+        if number == len(self._states):
+            self._states.append(state)
+        return number
+
     def _look_up(self, keys: np.ndarray) -> np.ndarray:
         """Many transitions at once, through a hash table in which a newer entry displaces an older one."""
         if self._table is None:
@@ -122,10 +182,7 @@ class Transducer:
     def _transition(self, key: int) -> int:
         if key not in self._transitions:
             state, emitted = self._compile(self._states[key >> POINT_BITS], chr(key % (1 << POINT_BITS)))
-            number = self._numbers.setdefault(state, len(self._states))
-            if number == len(self._states):
-                self._states.append(state)
-            self._transitions[key] = number << 8 | emitted + 128
+            self._transitions[key] = self._number_of(state) << 8 | emitted + 128
         return self._transitions[key]
 
     def _compile(self, state: tuple, character: str) -> tuple[tuple, int]:
@@ -144,33 +201,3 @@ class Transducer:
         if (before, piece) not in self._fits:
             self._fits[before, piece] = self.vocabulary.merge(before + piece)[-1] == piece
         return self._fits[before, piece]
-
-
-class StateMap(NamedTuple):
-    """What a chunk of text does to any state in which it is entered.
-
-    The `head`, up to the first place that no piece spans, is run from that state. The rest emits `tokens`
-    and ends in `exit`, whatever the state was. A chunk without such a place is all head and has no exit.
-    """
-
-    head: str
-    tokens: int
-    exit: int | None
-
-    def then(self, later: "StateMap", transducer: Transducer) -> "StateMap":
-        """The map of this chunk followed by another. The operation is associative."""
-        if self.exit is None:
-            return StateMap(self.head + later.head, later.tokens, later.exit)
-        state, emitted = transducer.run(self.exit, later.head)
-        return StateMap(self.head, self.tokens + emitted + later.tokens, state if later.exit is None else later.exit)
-
-
-def prefix_scan(maps: list[StateMap], transducer: Transducer) -> list[StateMap]:
-    """The composition of every prefix of `maps`, in log2(n) levels whose steps do not depend on one another."""
-    if len(maps) < 2:
-        return maps
-    pairs = prefix_scan([one.then(other, transducer) for one, other in zip(maps[::2], maps[1::2])], transducer)
-    scanned = list(maps)
-    scanned[1::2] = pairs
-    scanned[2::2] = [prefix.then(last, transducer) for prefix, last in zip(pairs, maps[2::2])]
-    return scanned

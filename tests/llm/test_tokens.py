@@ -66,9 +66,20 @@ def test_forgetting_the_states_changes_no_count(transducer, monkeypatch):
     assert (transducer.count_all(AWKWARD) == before).all()
 
 
-@pytest.mark.parametrize(("chunk_chars", "spread"), [(1, False), (3, True), (17, False), (1024, False)])
-def test_chunks_compose_to_the_count_of_every_prefix(spark, model_file, library_count, chunk_chars, spread):
-    counted = sorted(count_tokens(documents(spark, AWKWARD), model_file, chunk_chars, spread).collect())
+@settings(deadline=None, database=None, max_examples=300)
+@given(chunks=st.lists(st.text("aeinrst -=東\0", min_size=1, max_size=12), min_size=3, max_size=3))
+def test_maps_compose_alike_in_any_bracketing(transducer, library_count, chunks):
+    (one, two, three), compose = transducer.state_maps(chunks), transducer.compose
+    whole = compose(one, compose(two, three))
+    assert whole == compose(compose(one, two), three)
+    assert compose(transducer.opening(), whole).tokens == library_count("".join(chunks))
+
+
+@pytest.mark.parametrize(
+    ("chunk_chars", "spread", "block"), [(1, False, 8), (3, True, 64), (17, False, 3), (1024, False, 64)]
+)
+def test_chunks_compose_to_the_count_of_every_prefix(spark, model_file, library_count, chunk_chars, spread, block):
+    counted = sorted(count_tokens(documents(spark, AWKWARD), model_file, chunk_chars, spread, block).collect())
     for text, row in zip(AWKWARD, counted, strict=True):
         assert (row.n_bytes, row.n_tokens) == (len(text.encode()), library_count(text))
         ends = range(chunk_chars, len(text) + chunk_chars, chunk_chars)
@@ -81,6 +92,13 @@ def test_odd_rows_each_get_their_count(spark, model_file, library_count):
     assert count_tokens(documents(spark, []), model_file).collect() == []
 
 
+def test_a_flood_of_one_repeated_row_is_spread_over_the_tasks(at_scale, model_file, library_count):
+    docs = at_scale.range(24_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "'again' AS text")
+    counted = count_tokens(docs, model_file).selectExpr("n_tokens", "spark_partition_id() AS task").toPandas()
+    assert counted.n_tokens.tolist() == [library_count("again")] * 24_000
+    assert counted.task.value_counts(normalize=True).max() < 1 / 4
+
+
 def test_job_agrees_with_the_library(spark, sample, library_count):
     rows = [(row["doc_id"], row["text"], library_count(row["text"])) for row in table_rows(sample, "documents")]
     expected = [(number, len(text.encode()), count, count > 4096) for number, text, count in rows]
