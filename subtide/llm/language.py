@@ -32,7 +32,9 @@ LONGEST_NGRAM = 4
 SPAN_CHARS = 24
 SMOOTHING = 0.05
 MAX_LANGUAGES = 512
-EM_STEPS = 6
+# EM has converged for a text when no share moves by more than this in a step; the limit only ends a very slow drift.
+EM_TOLERANCE = 1e-4
+MAX_EM_STEPS = 500
 PREDICTION = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
 
@@ -163,9 +165,16 @@ def _spans(group: list[str], model: LanguageModel) -> Spans:
 
 
 def _fit_shares(spans: Spans, allowed: np.ndarray) -> np.ndarray:
-    shares = allowed / allowed.sum(axis=0)
-    for _ in range(EM_STEPS):
-        shares = spans.reestimate(shares)
+    """EM among the `allowed` components. Each text stops when it has converged, whatever else is in its batch."""
+    shares, moving = allowed / allowed.sum(axis=0), np.arange(len(spans.counts))
+    for _ in range(MAX_EM_STEPS):
+        improved = spans.reestimate(shares[:, moving])
+        unsettled = np.abs(improved - shares[:, moving]).max(axis=0) > EM_TOLERANCE
+        shares[:, moving] = improved
+        if not unsettled.any():
+            break
+        if not unsettled.all():
+            moving, spans = moving[unsettled], spans.of_texts(unsettled)
     return shares
 
 

@@ -35,6 +35,14 @@ def test_em_reaches_the_proportions_that_a_grid_search_finds():
     assert shares[:, 0] == pytest.approx([best, 1 - best], abs=0.001)
 
 
+def test_em_converges_where_two_languages_are_hard_to_tell_apart():
+    # With spans that favour their language by only 2 to 1, six in ten for the first mean a share of 0.8.
+    likelihoods = np.repeat([[1, 0.5, 1], [0.5, 1, 1e-9]], [6_000, 4_000, 50], axis=1)
+    together = select_mixture(Spans(likelihoods, np.full(10_050, 24), np.array([10_000, 50])), penalty=1)
+    alone = select_mixture(Spans(likelihoods[:, :10_000], np.full(10_000, 24), np.array([10_000])), penalty=1)
+    assert together[0] == pytest.approx([0.8, 1], abs=0.002) and (together[:, :1] == alone).all()
+
+
 def test_the_set_and_the_proportions_of_a_mixture_are_recovered(spark, model):
     mixtures = [{"ou": 1.0}, {"ka": 0.7, "sh": 0.3}, {"sh": 0.5, "ou": 0.3, "ka": 0.2}, {"ka": 0.95, "ou": 0.05}]
     texts = [
