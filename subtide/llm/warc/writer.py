@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from subtide.llm.common.rows import lookup_join, uniform, utf8
 from subtide.llm.warc.format import REVISIT_PROFILE, Record, dictionary_frame, locate
+from subtide.operators.skew import shuffle_partitions
 from subtide.storage.files import Location
 from subtide.storage.scratch import materialize
 
@@ -37,6 +38,7 @@ def write_archives(
     dictionary_bytes: int = 112_640,
     sample_records: int = 1000,
     level: int = 3,
+    run_records: int = 10_000,
 ) -> DataFrame:
     """Write a record per row of `pages` (page_id, url, html) into the new `folder`, and return their `INDEX`.
 
@@ -46,8 +48,9 @@ def write_archives(
     Arrow reaches. The index is stored last, in the subfolder `_index`, and tells where each frame lies.
 
     Null html is an empty payload, a null url is `about:blank`, and a null id ranks lowest. Ties go to the
-    larger url. Each repeat of a row gets a record of its own, and only the first can be revisited. Long
-    pages are written whole, other columns are ignored, and an empty table gives no archive.
+    larger url. Each repeat of a row gets a record of its own, and only the first can be revisited; repeats
+    are dealt over the tasks in runs of `run_records`. Long pages are written whole, other columns are
+    ignored, and an empty table gives no archive.
     """
     spark = pages.sparkSession
     target = Location(spark, folder)
@@ -70,7 +73,8 @@ def write_archives(
             yield pa.record_batch([list(column) for column in zip(*entries)], schema=index_schema)
 
     # In a fixed order, a task that runs twice writes the same bytes under the same names.
-    planned = captures.dropDuplicates(["capture"]).join(plan, "capture").sortWithinPartitions("capture")
+    runs = _in_runs(captures.dropDuplicates(["capture"]).join(plan, "capture"), run_records)
+    planned = runs.sortWithinPartitions("capture", "first_copy")
     planned.mapInArrow(write_partition, INDEX).write.parquet(f"{folder}/{INDEX_FOLDER}/records")
     return spark.read.schema(INDEX).parquet(f"{folder}/{INDEX_FOLDER}/records")
 
@@ -84,6 +88,17 @@ def _plan_revisits(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return lookup_join(sizes, originals, "digest").select("capture", "copies", "original")
 
 
+def _in_runs(planned: DataFrame, run_records: int) -> DataFrame:
+    """Each capture's `copies` from a `first_copy` on. Only captures with more than one run are shuffled again."""
+    single = planned.where(F.col("copies") <= run_records).withColumn("first_copy", F.lit(0).cast("long"))
+    floods = (
+        planned.where(F.col("copies") > run_records)
+        .withColumn("first_copy", F.expr(f"explode(sequence(0, copies - 1, {run_records}))"))
+        .withColumn("copies", F.expr(f"least(copies - first_copy, {run_records})"))
+    )
+    return single.unionByName(floods.repartition(shuffle_partitions(planned.sparkSession), "capture", "first_copy"))
+
+
 def _train_dictionary(captures: DataFrame, plan: DataFrame, date: str, size: int, sample_records: int) -> bytes:
     """Sample among the responses, so that a page with a million copies teaches no more than any other."""
     responses = plan.where("original IS NULL OR original = capture").select("capture")
@@ -97,7 +112,7 @@ def _train_dictionary(captures: DataFrame, plan: DataFrame, date: str, size: int
 
 
 def _records(
-    date: str, capture: dict, payload: bytes, copies: int = 1, original: dict | None = None
+    date: str, capture: dict, payload: bytes, copies: int = 1, original: dict | None = None, first_copy: int = 0
 ) -> Iterator[Record]:
     """A record for each of the `copies` of a capture; all but that of the `original` are revisits, if there is one."""
 
@@ -108,7 +123,7 @@ def _records(
         return quote(of["url"] or "about:blank", safe=punctuation)
 
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
-    for copy in range(copies):
+    for copy in range(first_copy, first_copy + copies):
         is_revisit = original is not None and (copy > 0 or original != capture)
         headers = {
             "WARC-Type": "revisit" if is_revisit else "response",

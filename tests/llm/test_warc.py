@@ -121,3 +121,13 @@ def test_an_empty_table_gives_no_archive_and_no_folder_is_written_twice(spark, o
 
 def test_job_agrees_with_its_sql(spark, sample):
     assert_same_rows(jobs.page_archive(spark, sample).collect(), specified(read_table(spark, sample, "pages")))
+
+
+def test_a_flood_of_one_repeated_row_is_written_by_many_tasks(spark, output_dir):
+    pages = spark.range(2_005).selectExpr("1L AS page_id", "'http://example.org/' AS url", "repeat('x', 1000) AS html")
+    index = write_archives(pages, output_dir, run_records=20)
+    assert max(size for _, size in index.groupBy("file").count().collect()) < 2_005 / 3
+    records = read_archives(spark, output_dir).collect()
+    (response,) = [record.record_id for record in records if record.record_type == "response"]
+    assert len({record.record_id for record in records}) == len(records) == 2_005
+    assert {record.refers_to_record for record in records} == {None, response}
