@@ -39,7 +39,7 @@ def count_tokens(
     pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_chars}}}"), 0)
     n_bytes = F.length(utf8("text")).cast("long")
     sized = docs.select(document_key().alias("key"), n_bytes.alias("n_bytes"), pieces.alias("chunks"))
-    chunks = sized.select("key", "n_bytes", F.posexplode_outer("chunks").alias("number", "chunk"))
+    chunks = sized.selectExpr("key", "n_bytes", "size(chunks) AS length", "posexplode_outer(chunks) AS (number, chunk)")
     if spread:
         chunks = chunks.repartition("key", "number")
 

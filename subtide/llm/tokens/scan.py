@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from subtide.llm.common.batches import with_computed
 from subtide.llm.tokens.transducer import StateMap, Transducer
+from subtide.operators.frames import aggregate
 
 STATE_MAP = "struct<head: string, tokens: long, exit: string>"
 
 
 def prefix_scan(maps: DataFrame, longest: int, block_size: int, transducer: Transducer) -> DataFrame:
-    """For each distinct row of `maps` (key, number, map), the `prefix`: the map of its text up to and with it.
+    """For each distinct row of `maps` (key, length, number, map), the `prefix`: its text's map up to and with it.
 
-    A text's maps are numbered from 0, and no text has more than `longest`.
+    A text has `length` maps, numbered from 0, and none has more than `longest`.
     """
 
     def compose(blocks: pa.Array) -> Iterator[tuple]:
@@ -35,15 +36,13 @@ def prefix_scan(maps: DataFrame, longest: int, block_size: int, transducer: Tran
             before = StateMap(**entry) if entry else opening
             yield (list(accumulate(_maps_of(block), transducer.compose, initial=before))[1:],)
 
-    # Repeats of a row have the same maps, so the set holds no more than a block of them.
-    blocks = maps.groupBy("key", F.expr(f"number div {block_size} AS block")).agg(
-        F.expr("sort_array(collect_set(struct(number, map))).map AS maps")
-    )
+    blocks = _in_blocks(maps, block_size)
     if longest > block_size:
-        # Only a full block can have another after it.
-        full = blocks.where(F.size("maps") == block_size).withColumnRenamed("block", "number")
-        upper = with_computed(full, f"map {STATE_MAP}", compose, F.col("maps"))
-        entries = prefix_scan(upper, longest // block_size, block_size, transducer)
+        # Only the blocks that have another after them go up a level, which leaves out most texts.
+        followed = maps.withColumn("length", F.expr(f"(length - 1) div {block_size}"))
+        followed = _in_blocks(followed.where(f"number div {block_size} < length"), block_size)
+        upper = with_computed(followed, f"map {STATE_MAP}", compose, F.col("maps")).withColumnRenamed("block", "number")
+        entries = prefix_scan(upper, (longest - 1) // block_size, block_size, transducer)
         entries = entries.selectExpr("key", "number + 1 AS block", "prefix AS entry")
         entered = blocks.join(entries, ["key", "block"], "left")
     else:
@@ -53,5 +52,15 @@ def prefix_scan(maps: DataFrame, longest: int, block_size: int, transducer: Tran
     return unfolded.selectExpr("key", f"block * {block_size} + place AS number", "prefix")
 
 
+def _in_blocks(maps: DataFrame, block_size: int) -> DataFrame:
+    """Each `block` of a text with its `maps` in order. Repeats of a row have the same maps, and add none."""
+    return aggregate(
+        maps,
+        ["key", F.expr(f"number div {block_size} AS block")],
+        length="max(length)",
+        maps="sort_array(collect_set(struct(number, map))).map",
+    )
+
+
 def _maps_of(block: pa.ListScalar) -> list[StateMap]:
     return [StateMap(**fields) for fields in block.as_py()]
