@@ -1,6 +1,7 @@
-"""The items of a benchmark in the latent space, and the search of many texts for them."""
+"""The items of a benchmark in the latent space and as runs of words, and the search of many texts for them."""
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pyarrow.compute as pc
 from subtide.llm.common.words import Words, WordSplitter
 from subtide.llm.decontamination.checks import Evidence, Item, LeakRules
 from subtide.llm.decontamination.latent import PASSAGE_WORDS, embed, passages, to_words
+from subtide.llm.decontamination.runs import RunIndex
 
 # An item without a stated answer is taken to end with it, in so many words.
 CLOSING_WORDS = 5
@@ -16,6 +18,7 @@ CLOSING_WORDS = 5
 SECTION_WORDS = 128
 # So many passages are compared with all items at a time.
 QUERIES_AT_ONCE = 512
+REMEMBERED_CHECKS = 1 << 15
 
 
 def term_numbers(texts: pa.Array, vocabulary: np.ndarray) -> pa.ListArray:
@@ -29,12 +32,13 @@ def term_numbers(texts: pa.Array, vocabulary: np.ndarray) -> pa.ListArray:
 
 
 class ItemIndex:
-    """The passages of a `table` of items (item_id, text, answer) as latent vectors, and the items for checking."""
+    """A `table` of items (item_id, text, answer) as latent vectors and hashed runs, and for checking by `rules`."""
 
-    def __init__(self, table: pa.Table, vocabulary: np.ndarray, term_vectors: np.ndarray):
+    def __init__(self, table: pa.Table, vocabulary: np.ndarray, term_vectors: np.ndarray, rules: LeakRules):
         texts, answers = (to_words(term_numbers(table[name], vocabulary)) for name in ("text", "answer"))
         self._ids, self._texts, self._answers = table["item_id"].to_pylist(), texts.by_text(), answers.by_text()
-        self._term_vectors = term_vectors
+        self._term_vectors, self._rules = term_vectors, rules
+        self._runs = RunIndex(texts, max(min(rules.min_words, rules.quoted_words), 1), SECTION_WORDS)
         parts = list(passages(texts))
         self._places = [place for part in parts for place in zip(part.owners.tolist(), part.starts.tolist())]
         self._vectors = np.concatenate([embed(part, term_vectors) for part in parts])
@@ -50,20 +54,38 @@ class ItemIndex:
                 close = (windows.owners[first + rows], windows.starts[first + rows], columns, cosines[rows, columns])
                 yield from zip(*(values.tolist() for values in close))
 
-    def leaks(self, texts: Words, min_cosine: float, rules: LeakRules) -> list[list[tuple]]:
+    def leaks(self, texts: Words, min_cosine: float) -> list[list[tuple]]:
         """For each text and every item that it gives away: the item's id, the best `Evidence`, and its cosine."""
         terms = texts.by_text()
         best: list[dict[int, tuple[Evidence, float]]] = [{} for _ in terms]
+
+        def is_complete(text: int, item: int) -> bool:
+            return item in best[text] and best[text][item][0].lcs_share == 1
+
+        # All runs of one quotation lead to the same region.
+        @lru_cache(REMEMBERED_CHECKS)
+        def check(text: int, excerpt: Item, begins: int, ends: int) -> Evidence | None:
+            return excerpt.leak_in(terms[text][begins:ends].tolist(), self._rules)
+
         for text, start, passage, cosine in self.candidates(texts, min_cosine):
             item, start_in_item = self._places[passage]
             known = best[text].get(item)
-            is_complete = known and known[0].lcs_share == 1
-            if evidence := known[0] if is_complete else self._check(terms[text], start, item, start_in_item, rules):
+            if is_complete(text, item):
+                best[text][item] = max(known, (known[0], cosine))
+            elif evidence := check(text, *self._overlay(len(terms[text]), start, item, start_in_item)):
                 best[text][item] = max(known or (), (evidence, cosine))
+
+        for text, start, item, starts_in_item in self._runs.matches(texts):
+            for start_in_item in map(int, starts_in_item):
+                if is_complete(text, item):
+                    break
+                evidence = check(text, *self._overlay(len(terms[text]), start, item, start_in_item))
+                if evidence and (item not in best[text] or evidence > best[text][item][0]):
+                    best[text][item] = evidence, self._cosine(terms[text], start, item, start_in_item)
         return [[(self._ids[item], *found, cosine) for item, (found, cosine) in items.items()] for items in best]
 
-    def _check(self, terms: np.ndarray, start: int, item: int, start_in_item: int, rules: LeakRules) -> Evidence | None:
-        """Lay the item over the text so that the two passages meet, and compare what lies there."""
+    def _overlay(self, length: int, start: int, item: int, start_in_item: int) -> tuple[Item, int, int]:
+        """Lay the item over a text of `length` words so that the starts meet: its excerpt, and the region below."""
         section = start_in_item // SECTION_WORDS
         first = max(section - 1, 0) * SECTION_WORDS
         if (item, section) not in self._excerpts:
@@ -72,6 +94,12 @@ class ItemIndex:
             self._excerpts[item, section] = Item(words, (answer if len(answer) else whole[-CLOSING_WORDS:]).tolist())
         excerpt, begins = self._excerpts[item, section], start - start_in_item + first
         # The margin allows for passages that overlap only in part, and for words that a paraphrase inserts.
-        margin = PASSAGE_WORDS // 2 + excerpt.length // 4
+        margin = max(PASSAGE_WORDS // 2, self._rules.quoted_words) + excerpt.length // 4
         ends = begins + max(excerpt.length, PASSAGE_WORDS) + len(self._answers[item])
-        return excerpt.leak_in(terms[max(begins - margin, 0) : ends + margin].tolist(), rules)
+        return excerpt, max(begins - margin, 0), min(ends + margin, length)
+
+    def _cosine(self, terms: np.ndarray, start: int, item: int, start_in_item: int) -> float:
+        """The cosine of the passages that begin at these places of a text and an item."""
+        ours, theirs = terms[start:][:PASSAGE_WORDS], self._texts[item][start_in_item:][:PASSAGE_WORDS]
+        pair = Words(np.concatenate([ours, theirs]), np.cumsum([0, len(ours), len(theirs)]))
+        return float(np.dot(*embed(next(passages(pair)), self._term_vectors)))

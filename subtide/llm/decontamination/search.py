@@ -2,7 +2,9 @@
 
 The benchmark is taken in blocks of bounded size. For each, the corpus is written once as numbers of the
 block's words, the latent space is fitted on all passages, and each passage is compared with the block's
-passages by cosine. The surroundings of every close pair are then checked exactly. No text is shuffled.
+passages by cosine. A short quotation hardly moves the cosine of its passage, so every run of words is also
+looked up among the items' runs. The surroundings of every close pair and of every shared run are then
+checked exactly. No text is shuffled.
 """
 
 from collections.abc import Iterator
@@ -47,7 +49,8 @@ def find_leaks(
 
     The columns are the document's `key` and those of `LEAK`, for the best place in the document. Words are
     runs of letters and digits in lower case, so layout and punctuation hide nothing. `answer` names the
-    benchmark's column of answers; without one, an item's last five words stand in.
+    benchmark's column of answers; without one, an item's last five words stand in. Items and quotations that
+    stand word for word are found under any `retrieval`, so their cosine may be below its `min_cosine`.
     """
     keyed = docs.select(document_key().alias("key"), utf8("text").alias("text"))
     answers = utf8(answer) if answer else F.lit(b"")
@@ -101,10 +104,10 @@ def _search_block(docs: DataFrame, block: DataFrame, rules: LeakRules, retrieval
         term_vectors = fit_term_vectors(
             corpus, items, len(vocabulary) + 1, retrieval.rank, retrieval.seed, retrieval.power_iterations
         )
-        index = ItemIndex(table, vocabulary, term_vectors)
+        index = ItemIndex(table, vocabulary, term_vectors, rules)
 
         def compute(terms: pa.Array) -> Iterator[tuple]:
-            return zip(index.leaks(to_words(terms), retrieval.min_cosine, rules))
+            return zip(index.leaks(to_words(terms), retrieval.min_cosine))
 
         searched = with_computed(corpus, f"leaks array<struct<{LEAK}>>", compute, F.col("terms"))
         return [materialize(searched.select("key", F.inline("leaks")))]

@@ -83,6 +83,27 @@ def test_retrieval_finds_what_checking_every_pair_would(spark, items, block_byte
     assert not any(found[number].contaminated for number in range(150, 450))
 
 
+def test_short_items_and_quotations_are_all_found_in_a_full_block(spark):
+    author = Author(seed=7)
+    benchmark = [author.words(8 + number % 7) for number in range(210)] + [author.words(45) for _ in range(6_700)]
+    items = list(enumerate(map(" ".join, benchmark)))
+    assert 0.9 < sum(len(text) for _, text in items) / Retrieval().block_bytes <= 1
+    planted = benchmark[:210] + [words[number % 33 :][:13] for number, words in enumerate(benchmark[210:400])]
+    texts = [" ".join(author.words(author.randint(20, 60)) + words + author.words(40)) for words in planted]
+    found = flags(spark, texts + [author.text(100) for _ in range(100)], items)
+    assert sum(number in found[number].item_ids for number in range(400)) == 400
+    assert not any(found[number].contaminated for number in range(400, 500))
+
+
+def test_verbatim_text_needs_no_close_passage_but_must_meet_the_rules(spark):
+    short, long_item = [f"s{number}" for number in range(8)], [f"w{number}" for number in range(600)]
+    leaking = [short, ["zzz"] * 32_757 + short, long_item[:13], long_item[250:263], long_item[-13:]]
+    clean = [short[:4], short[4:], long_item[300:312]]
+    items = enumerate(map(" ".join, [short, long_item]))
+    found = flags(spark, map(" ".join, leaking + clean), items, retrieval=Retrieval(min_cosine=2))
+    assert [found[number].item_ids for number in range(8)] == [[0], [0], [1], [1], [1], [], [], []]
+
+
 def test_layout_quotations_answers_and_mere_shared_words(spark):
     author = Author(seed=3)
     question, long_item, answer = author.words(40), author.words(300), "forty two kilograms"
