@@ -7,85 +7,94 @@ A cell's raked tokens over its own tokens, times one common factor, is its docum
 """
 
 from collections.abc import Mapping, Sequence
-from math import prod
+from contextlib import ExitStack
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtide.llm.common.batches import quoted
 from subtide.llm.common.rows import uniform, unused_name
+from subtide.operators.frames import aggregate, local_frame, union_all
 from subtide.reporting import log
+from subtide.storage.scratch import materialize, staged
 
-MAX_CELLS = 4_000_000
+# Up to so many cells are raked in memory, which spares several Spark jobs per sweep and gives the same shares.
+LOCAL_CELLS = 250_000
 MAX_SWEEPS = 2000
 TOLERANCE = 1e-9
+# Under contradictory targets the gap never closes, but a sweep comes to move the shares by less than this in all.
+STANDSTILL = 1e-12
 
-Targets = Mapping[str, Mapping[str, float]]
+Shares = Mapping[str, float] | DataFrame
+Targets = Mapping[str, Shares]
 
 
 class Mixture(NamedTuple):
-    """The `probabilities` of the numbered `cells`, and the largest `gap` left between a share and its target."""
+    """The table of `rates` (cell, probability), and the largest `gap` left between a share and its target."""
 
     targets: Targets
-    cells: np.ndarray
-    probabilities: np.ndarray
+    rates: DataFrame
     expected_tokens: float
     gap: float
 
 
-def tempered_targets(
-    docs: DataFrame, dimensions: Sequence[str], tokens: str, exponent: float = 0.7, named_values: int = 100
-) -> Targets:
+def tempered_targets(docs: DataFrame, dimensions: Sequence[str], tokens: str, exponent: float = 0.7) -> Targets:
     """Shares in proportion to each value's tokens to the power `exponent`, which lifts the small ones.
 
-    The `named_values` largest values of a dimension get a share each. All others, and null, keep the share
-    that they have together, so a dimension may have any number of values.
+    Each dimension gets a table (value, share) of all its values with tokens, however many. Null keeps the
+    share that it has.
     """
     targets = {}
-    total = docs.select(F.sum(_weight(tokens))).first()[0]
+    tempered = F.when(F.isnotnull("value"), F.pow("size", F.lit(exponent)))
     for dimension in dimensions:
-        totals = docs.groupBy(quoted(dimension).cast("string").alias("value")).agg(F.sum(_weight(tokens)).alias("size"))
-        largest = totals.where("value IS NOT NULL AND size > 0").orderBy(F.desc("size"), "value").take(named_values)
-        named, tempered = sum(row.size for row in largest), sum(row.size**exponent for row in largest)
-        targets[dimension] = {row.value: row.size**exponent / tempered * named / total for row in largest}
+        totals = aggregate(docs, [quoted(dimension).cast("string").alias("value")], size=F.sum(_weight(tokens)))
+        totals = materialize(totals.where("size > 0"))
+        sums = totals.select(F.sum("size"), F.sum(F.when(F.isnotnull("value"), F.col("size"))), F.sum(tempered))
+        total, named, all_tempered = (F.lit(number).cast("double") for number in sums.first())
+        share = F.coalesce(tempered / all_tempered * named, "size") / total
+        targets[dimension] = totals.select("value", share.alias("share"))
     return targets
 
 
 def fit_mixture(docs: DataFrame, targets: Targets, tokens: str, token_budget: float | None = None) -> Mixture:
     """Rake the column `tokens` of `docs` to `targets`: for each dimension, shares by value that add up to 1 at most.
 
-    Values that are not named, null included, form one group that gets the share left over. The targets
-    thus bound the number of cells, which are all that is collected. Shares of values without tokens go
-    to the others in proportion, and null or negative token counts are 0. The mixture is as large as it can
-    be without taking a document twice, or `token_budget` if that is less. If no mixture has these
-    marginals, a warning gives the gap, and the last dimension is the one that holds.
+    Values that a mapping does not name, null included, form one group that gets the share left over. A table
+    (value, share) has one row for every value to be drawn, null included. There may be any number of values
+    and cells. Shares of values without tokens go to the others in proportion, and null or negative token
+    counts are 0. The mixture is as large as it can be without taking a document twice, or `token_budget` if
+    that is less. If no mixture has these marginals, a warning gives the gap, and the last dimension is the
+    one that holds.
     """
-    sizes = [len(shares) + 1 for shares in targets.values()]
-    if prod(sizes) > MAX_CELLS:
-        raise ValueError(f"the targets make more than {MAX_CELLS:,} cells")
-    if any(min(shares.values(), default=0) < 0 or sum(shares.values()) > 1 + TOLERANCE for shares in targets.values()):
-        raise ValueError("the shares of a dimension must not be negative, nor add up to more than 1")
-
-    totals = docs.groupBy(_cell(targets).alias("cell")).agg(F.sum(_weight(tokens)).cast("double").alias("tokens"))
-    table = totals.where("tokens > 0").toArrow().sort_by("cell")
-    cells, available = table["cell"].to_numpy(), table["tokens"].to_numpy()
-    marginals = [np.array([*shares.values(), max(1 - sum(shares.values()), 0)]) for shares in targets.values()]
-    raked, gap = rake(available, np.unravel_index(cells, sizes), marginals)
+    columns = {f"value_{number}": f"target_{number}" for number in range(len(targets))}
+    tables = [_share_table(docs.sparkSession, shares) for shares in targets.values()]
+    keys = [value.alias(name) for value, name in zip(_values(targets), columns)]
+    cells = aggregate(docs, keys, tokens=F.sum(_weight(tokens)).cast("double")).where("tokens > 0")
+    for (value, target), table in zip(columns.items(), tables):
+        cells = _join_by_value(cells, table.where("share > 0").toDF(value, target), value)
+    cells = materialize(cells)
+
+    is_small = cells.count() <= LOCAL_CELLS
+    raked, gap = (_rake_in_memory if is_small else _rake_by_joins)(cells, columns)
+    if raked.isEmpty() and not docs.where(_weight(tokens) > 0).isEmpty():
+        gap = 1.0
     if gap > TOLERANCE:
         log.warning("no mixture meets all targets: a share is off by %.3g", gap)
 
-    rates = raked / available
-    largest_mixture = 1 / rates.max() if rates.any() else 0.0
-    expected_tokens = largest_mixture if token_budget is None else min(largest_mixture, token_budget)
-    return Mixture(targets, cells, np.minimum(rates * expected_tokens, 1), float(expected_tokens), gap)
+    rate = F.col("share") / F.col("tokens")
+    highest_rate = raked.select(F.max(rate)).first()[0]
+    largest_mixture = 1 / highest_rate if highest_rate else 0.0
+    expected_tokens = float(largest_mixture if token_budget is None else min(largest_mixture, token_budget))
+    rates = raked.select(F.array(*columns), F.least(rate * expected_tokens, F.lit(1.0))).toDF("cell", "probability")
+    return Mixture(targets, F.broadcast(rates) if is_small else rates, expected_tokens, gap)
 
 
 def rake(tokens: np.ndarray, values: Sequence[np.ndarray], marginals: Sequence[np.ndarray]) -> tuple[np.ndarray, float]:
     """The cells' shares under the `marginals`, and the gap left; `values` has each cell's value in each dimension."""
-    shares = tokens * np.prod([marginal[value] > TOLERANCE for value, marginal in zip(values, marginals)], axis=0)
+    shares = tokens * np.prod([marginal[value] > 0 for value, marginal in zip(values, marginals)], axis=0)
     if not shares.any():
         return shares, float(len(shares) > 0)
 
@@ -108,26 +117,81 @@ def sample_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0, identity: C
 
     The draw is a hash of `seed` and the row's `identity`, so it is the same under any partitioning and
     after any retry; rows of equal identity, null included, share a draw. A cell without tokens has
-    probability 0. No row is shuffled, however large a source is, and an empty table gives no rows.
+    probability 0, and an empty table gives no rows. Rows are shuffled only if the cells are too many to
+    broadcast; adaptive execution then splits any crowded partition.
     """
     cell = unused_name(docs, "cell")
-    table = pa.table({cell: mixture.cells, "probability": mixture.probabilities})
-    rates = docs.sparkSession.createDataFrame(table, f"{cell} long, probability double")
-    placed = docs.withColumn(cell, _cell(mixture.targets)).drop("probability", "sampled")
-    rated = placed.join(F.broadcast(rates), cell, "left").drop(cell)
+    placed = docs.withColumn(cell, F.array(*_values(mixture.targets))).drop("probability", "sampled")
+    rated = placed.join(mixture.rates.withColumnRenamed("cell", cell), cell, "left").drop(cell)
     probability = F.coalesce("probability", F.lit(0.0))
     return rated.withColumns({"probability": probability, "sampled": uniform(F.lit(seed), identity) < probability})
 
 
+def _rake_in_memory(cells: DataFrame, columns: Mapping[str, str]) -> tuple[DataFrame, float]:
+    """The `cells` with their `share`, and the gap left; `columns` pairs each dimension's value with its target."""
+    table = cells.toArrow().sort_by([(value, "ascending") for value in columns])
+    values, marginals = [], []
+    for value, target in columns.items():
+        numbers = table[value].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        values.append(numbers)
+        marginals.append(table[target].to_numpy()[np.unique(numbers, return_index=True)[1]])
+    shares, gap = rake(table["tokens"].to_numpy(), values, marginals)
+    return cells.sparkSession.createDataFrame(table.append_column("share", pa.array(shares, pa.float64()))), gap
+
+
+def _rake_by_joins(cells: DataFrame, columns: Mapping[str, str]) -> tuple[DataFrame, float]:
+    """The same as `_rake_in_memory`, by grouped sums and joins, so that only single numbers are collected."""
+    spark, goals = cells.sparkSession, {}
+    for value, target in columns.items():
+        goals[value] = F.col(target) / cells.select(value, target).distinct().select(F.sum(target)).first()[0]
+
+    raked = cells.withColumn("share", F.col("tokens"))
+    with ExitStack() as latest:
+        for _ in range(MAX_SWEEPS):
+            with latest.pop_all() as superseded:
+                raked = raked.withColumn("before", F.col("share"))
+                for value, goal in goals.items():
+                    factors = aggregate(raked, [value], factor=F.max(goal) / F.sum("share"))
+                    raked = _join_by_value(raked, superseded.enter_context(staged(spark, factors)), value)
+                    raked = raked.withColumn("share", F.expr("share * factor")).drop("factor")
+                raked = latest.enter_context(staged(spark, raked))
+            gaps = union_all(
+                aggregate(raked, [value], gap=F.abs(F.sum("share") - F.max(goal)), moved="sum(abs(share - before))")
+                for value, goal in goals.items()
+            )
+            gap, moved = gaps.select(F.max("gap"), F.sum("moved") / len(goals)).first()
+            if gap <= TOLERANCE or moved <= STANDSTILL:
+                break
+        return materialize(raked.drop("before")), gap
+
+
+def _share_table(spark: SparkSession, shares: Shares) -> DataFrame:
+    """The checked shares as (value, share). What a mapping leaves over stands under null, unless it is rounding."""
+    if isinstance(shares, DataFrame):
+        table = shares.select(F.col("value").cast("string"), F.col("share").cast("double"))
+        least, total = (number or 0 for number in table.select(F.min("share"), F.sum("share")).first())
+    else:
+        least, total = min(shares.values(), default=0), sum(shares.values())
+        rest = [(None, 1.0 - total)] if 1 - total > TOLERANCE else []
+        table = local_frame(spark, [*zip(map(str, shares), shares.values()), *rest], "value string, share double")
+    if least < 0 or total > 1 + TOLERANCE:
+        raise ValueError("the shares of a dimension must not be negative, nor add up to more than 1")
+    return table
+
+
+def _join_by_value(cells: DataFrame, lookup: DataFrame, value: str) -> DataFrame:
+    """An inner join on the column `value`, in which null meets null."""
+    return cells.join(lookup.withColumnRenamed(value, "other"), F.expr(f"{value} <=> other")).drop("other")
+
+
 def _weight(tokens: str) -> Column:
     return F.greatest(quoted(tokens), F.lit(0))
 
 
-def _cell(targets: Targets) -> Column:
-    """A row's places among the named values of all dimensions, as one number; unnamed values come last."""
-    number = F.lit(0).cast("long")
+def _values(targets: Targets) -> list[Column]:
+    """A row's value in each dimension; null for those that a mapping does not name."""
+    values = []
     for dimension, shares in targets.items():
-        names = F.lit(list(map(str, shares))).cast("array<string>")
-        place = F.coalesce(F.array_position(names, quoted(dimension).cast("string")), F.lit(0)) - 1
-        number = number * (len(shares) + 1) + F.pmod(place, F.lit(len(shares) + 1))
-    return number
+        value = quoted(dimension).cast("string")
+        values.append(value if isinstance(shares, DataFrame) else F.when(value.isin(list(map(str, shares))), value))
+    return values

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from subtide.llm import jobs
+from subtide.llm.mixing import raking
 from subtide.llm.mixing.balance import balance_report, keep_balanced
 from subtide.llm.mixing.raking import fit_mixture, rake, sample_mixture, tempered_targets
 from subtide.llm.mixing.topics import fit_topics, with_profiles, with_topics
@@ -63,9 +64,35 @@ def test_the_budget_is_met_and_only_the_seed_changes_the_sample(counted):
     assert first == drawn(counted.repartition(3), 0) != drawn(counted, 1)
 
 
-def test_values_beyond_the_largest_keep_their_share(spark):
+def test_every_value_is_tempered_and_null_keeps_its_share(spark):
     rows = local_frame(spark, [("a", 400), ("b", 100), ("c", 60), (None, 440), ("d", None)], "source string, n long")
-    assert tempered_targets(rows, ["source"], "n", 0.5, 2)["source"] == pytest.approx({"a": 1 / 3, "b": 1 / 6})
+    unit = 0.56 / (20 + 10 + 60**0.5)
+    expected = {"a": 20 * unit, "b": 10 * unit, "c": 60**0.5 * unit, None: 0.44}
+    assert dict(tempered_targets(rows, ["source"], "n", 0.5)["source"].collect()) == pytest.approx(expected)
+
+
+def test_a_thousand_small_sources_are_all_lifted_alike(spark):
+    rows = [(number, "ka ki", "ka", f"site {number}" if number < 1_000 else "hot") for number in range(1_500)]
+    table = balance_report(local_frame(spark, rows, DOCUMENTS), topics=1).toPandas()
+    reached = shares(table, "source", table.n_words * table.probability)
+    assert reached["hot"] == pytest.approx(500**0.7 / (500**0.7 + 1_000))
+    assert list(table.probability[table.source != "hot"]) == pytest.approx([1] * 1_000)
+
+
+@pytest.mark.parametrize("crossing", [20, 0], ids=["attainable", "contradictory"])
+def test_raking_by_joins_equals_raking_in_memory(at_scale, monkeypatch, crossing):
+    cells = [("web", "ka", 30), (None, "sh", 15), ("web", "sh", crossing), (None, "ka", crossing), ("spam", "ka", 9)]
+    docs = local_frame(at_scale, [(n, source, lang, 0, size) for n, (source, lang, size) in enumerate(cells)], COUNTED)
+    targets = {"source": {"web": 0.7, "spam": 0, "absent": 0.1}, **tempered_targets(docs, ["lang"], "tokens")}
+
+    def fitted():
+        mixture = fit_mixture(docs, targets, "tokens")
+        drawn = sorted(sample_mixture(docs, mixture).collect())
+        return [mixture.gap, mixture.expected_tokens, *(row.probability for row in drawn)]
+
+    in_memory = fitted()
+    monkeypatch.setattr(raking, "LOCAL_CELLS", 0)
+    assert fitted() == pytest.approx(in_memory, abs=1e-9)
 
 
 def test_absent_excluded_and_contradictory_targets(spark, caplog):
