@@ -2,11 +2,13 @@
 
 One page alone can be misled, say by a discussion that is longer than its article. So each page only votes
 for the path of its best container, Spark counts the votes per host, and every page is then read again at
-its host's winning paths. Before the vote, the same count finds the fixtures: paths whose text hardly changes
-from page to page, such as a standing notice. Only different pages count, so copies gain nothing by number.
+its host's winning paths. Before the vote, a like count finds the fixtures: texts that recur at a path where
+the text hardly changes from page to page, such as a standing notice. Any other text at that path stays, and
+so does a fixture that is a page's only article body. Such a page has no vote, and of the others only
+different pages count, so neither copies nor near copies gain by number.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import xxhash
@@ -21,7 +23,7 @@ from subtide.operators.frames import aggregate
 from subtide.storage.scratch import materialize, staged
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]*)"
-# A path is a fixture if it has at most one text for so many different pages.
+# A text is a fixture if so many different pages have it, at a path with at most one text for so many pages.
 PAGES_PER_FIXTURE_TEXT = 4
 
 
@@ -35,21 +37,23 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
     A page without a host, or without any winning path, is read at its own best container. Null or empty
     html gives an empty text, long pages are read in full, and rows with null or repeated ids each get
     their result. Other columns are ignored, and an empty table gives no rows.
+
+    A repeated article beside a date line looks just like a standing notice beside a short post. Where no
+    winning path tells which of the two is the article, both are kept.
     """
     hosted = pages.select("page_id", "url", "html", F.regexp_extract(F.lower("url"), HOST, 1).alias("host"))
+    hosted = hosted.withColumn("page", F.xxhash64("host", "html"))
     with staged(pages.sparkSession, _outlines(hosted.where("host != ''"))) as outlines:
-        quorums = materialize(aggregate(outlines, ["host"], quorum=min_share * F.count_distinct("voter")))
-        fixtures = materialize(_fixtures(outlines, quorums))
-        winners = _winners(lookup_join(outlines.drop("parts"), fixtures, "host"), quorums, min_votes)
-        informed = lookup_join(hosted, fixtures.join(winners, "host", "full"), "host")
+        standing, exempt = _fixtures(outlines, min_share)
+        voters = lookup_join(outlines.drop("parts"), standing, "host").join(exempt, "page", "left")
+        winners = _winners(voters, min_votes, min_share)
+        informed = lookup_join(hosted, standing.join(winners, "host", "full"), "host").join(exempt, "page", "left")
 
     def read(*columns: pa.Array) -> Iterator[tuple]:
-        for html, fixture_paths, winning_paths in zip(*columns):
-            page, skipped = _parse(html), set(fixture_paths.as_py() or [])
-            containers = Outline(page.nodes, skipped).follow(winning_paths.as_py() or [])
-            yield page.text(containers, skipped), page.nodes[containers[0]].path
+        for html, standing_paths, exempt_paths, winning_paths in zip(*columns):
+            yield _read(_parse(html), _page_fixtures(standing_paths, exempt_paths), winning_paths.as_py() or [])
 
-    inputs = utf8("html"), F.col("fixtures"), F.col("winners")
+    inputs = utf8("html"), F.col("standing"), F.col("exempt"), F.col("winners")
     return with_computed(informed, "text string, path string", read, *inputs).select("page_id", "url", "text", "path")
 
 
@@ -57,6 +61,36 @@ def _parse(html: pa.BinaryScalar) -> Page:
     return Page(html.as_py().decode("utf-8-sig", "replace"))
 
 
+def _page_fixtures(standing: pa.ListScalar, exempt: pa.ListScalar) -> dict[str, dict]:
+    """The paths at which a page holds a fixture, each with the `fewest` and `most` votes of the fixtures there."""
+    own = set(exempt.as_py() or [])
+    return {found["path"]: found for found in standing.as_py() or [] if found["path"] not in own}
+
+
+def _read(page: Page, fixtures: Mapping[str, dict], winning_paths: Sequence[str]) -> tuple[str, str]:
+    """The page's article and its path."""
+    outline = Outline(page.nodes, fixtures)
+    containers = outline.follow(winning_paths)
+    if not containers and outline.lacks_body():
+        containers = _body_among_fixtures(outline, fixtures, winning_paths)
+    containers, skipped = containers or [outline.best()], set(fixtures)
+    if body := outline.repeated_body(containers):
+        # What stands on more pages than the body's longest part belongs to the template.
+        copies = fixtures[max(body, key=body.get)]["most"]
+        skipped -= {path for path in body if fixtures[path]["fewest"] <= copies}
+    return page.text(containers, skipped), page.nodes[containers[0]].path
+
+
+def _body_among_fixtures(outline: Outline, fixtures: Mapping[str, dict], winning_paths: Sequence[str]) -> list[int]:
+    """The containers at a winning path as fixtures count again, the rarest first; else the best with and without."""
+    for copies in sorted({found["fewest"] for found in fixtures.values()}):
+        commoner = {path for path, found in fixtures.items() if found["fewest"] > copies}
+        if containers := Outline(outline.nodes, commoner).follow(winning_paths):
+            return containers
+    best = outline.best()
+    return [Outline(outline.nodes).best(), *([best] if outline.scores[best] else [])]
+
+
 def _outlines(hosted: DataFrame) -> DataFrame:
     """What the vote needs of each page: its `nodes`, and hashes of its whole text (`voter`) and of its `parts`."""
 
@@ -68,35 +102,51 @@ def _outlines(hosted: DataFrame) -> DataFrame:
             yield digest(page.text([ROOT])), page.nodes, [(path, digest(text)) for path, text in page.parts()]
 
     schema = f"voter long, nodes {NODES}, parts array<struct<path: string, text: long>>"
-    return with_computed(hosted, schema, compute, utf8("html")).select("host", "voter", "nodes", "parts")
+    return with_computed(hosted, schema, compute, utf8("html")).select("host", "page", "voter", "nodes", "parts")
+
 
+def _fixtures(outlines: DataFrame, min_share: float) -> tuple[DataFrame, DataFrame]:
+    """Each host's `standing` paths, which hold fixtures, and for a page with other text at some, those as `exempt`.
+
+    Both lists are bounded by the size of a page, however many pages and repeated texts a host has. Once written,
+    the exempt pages are broadcast if they are few; else adaptive execution splits any crowded partition.
+    """
+    parts, key = outlines.select("host", "page", "voter", F.inline("parts")), ["host", "path", "text"]
+    texts = materialize(aggregate(parts, key, copies="count(DISTINCT voter)"))
+    is_repeated = F.col("copies") >= PAGES_PER_FIXTURE_TEXT
+    copies = F.when(is_repeated, F.col("copies"))
+    paths = aggregate(texts, key[:2], votes="sum(copies)", texts="count(*)", fewest=F.min(copies), most=F.max(copies))
+    paths = _with_quorum(paths.where(F.col("votes") >= PAGES_PER_FIXTURE_TEXT * F.col("texts")), outlines, min_share)
 
-def _fixtures(outlines: DataFrame, quorums: DataFrame) -> DataFrame:
-    parts = _tally(outlines.select("host", "voter", F.inline("parts")), quorums, texts="count(DISTINCT text)")
-    standing = parts.where(F.col("votes") >= PAGES_PER_FIXTURE_TEXT * F.col("texts"))
-    return aggregate(standing, ["host"], fixtures="collect_list(path)")
+    rare = materialize(texts.where(~is_repeated).join(paths, key[:2], "left_semi"))
+    exempt = aggregate(parts.join(rare, key, "left_semi"), ["page"], exempt="collect_set(path)")
+    standing = aggregate(paths, ["host"], standing="collect_list(struct(path, fewest, most))")
+    return materialize(standing), materialize(exempt)
 
 
-def _winners(outlines: DataFrame, quorums: DataFrame, min_votes: int) -> DataFrame:
+def _winners(outlines: DataFrame, min_votes: int, min_share: float) -> DataFrame:
     """Each host's winning paths, most votes first. A page votes for its best path as it is and generalised."""
 
     def vote(*columns: pa.Array) -> Iterator[tuple]:
-        for nodes, fixtures in zip(*columns):
-            outline = Outline([Node(**node) for node in nodes.as_py()], set(fixtures.as_py() or []))
+        for nodes, standing, exempt in zip(*columns):
+            outline = Outline([Node(**node) for node in nodes.as_py()], _page_fixtures(standing, exempt))
             best = outline.best()
             path = outline.nodes[best].path
-            yield ([path, generalise(path)] if outline.scores[best] else [],)
+            yield [path, generalise(path)] if outline.scores[best] else [], outline.lacks_body()
 
-    ballots = with_computed(outlines, "paths array<string>", vote, F.col("nodes"), F.col("fixtures"))
-    votes = _tally(ballots.select("host", "voter", F.explode("paths").alias("path")), quorums)
-    ranking = "sort_array(collect_list(struct(-votes, path))).path"
-    return aggregate(votes.where(F.col("votes") >= min_votes), ["host"], winners=ranking)
+    inputs = F.col("nodes"), F.col("standing"), F.col("exempt")
+    voted = with_computed(outlines, "paths array<string>, abstains boolean", vote, *inputs)
+    with staged(outlines.sparkSession, voted.where("NOT abstains").select("host", "voter", "paths")) as ballots:
+        cast = ballots.select("host", "voter", F.explode("paths").alias("path"))
+        votes = aggregate(cast, ["host", "path"], votes="count(DISTINCT voter)")
+        won = _with_quorum(votes.where(F.col("votes") >= min_votes), ballots, min_share)
+    return aggregate(won, ["host"], winners="sort_array(collect_list(struct(-votes, path))).path")
 
 
-def _tally(ballots: DataFrame, quorums: DataFrame, **measures: str) -> DataFrame:
-    """The `votes` of different pages for each path that reaches its host's quorum.
+def _with_quorum(paths: DataFrame, voters: DataFrame, min_share: float) -> DataFrame:
+    """The `paths` whose `votes` are at least `min_share` of their host's different `voters`.
 
     The paths that remain for a host are bounded by the size of a page, however many pages the host has.
     """
-    counted = materialize(aggregate(ballots, ["host", "path"], votes="count(DISTINCT voter)", **measures))
-    return lookup_join(counted, quorums, "host").where("votes >= quorum")
+    quorums = aggregate(voters, ["host"], quorum=min_share * F.count_distinct("voter"))
+    return materialize(lookup_join(materialize(paths), quorums, "host").where("votes >= quorum"))

@@ -1,6 +1,7 @@
 """Scoring the containers of a page, and finding them by path, from an outline that holds none of its text."""
 
 import re
+from collections import Counter
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
@@ -33,11 +34,20 @@ def generalise(path: str) -> str:
     return NUMBERED.sub("", path)
 
 
+def within(nodes: Sequence[Node], containers: Collection[int]) -> set[int]:
+    """The `containers` and all nodes inside them."""
+    inside = set(containers)
+    for number, node in enumerate(nodes):
+        if node.parent in inside:
+            inside.add(number)
+    return inside
+
+
 class Outline:
     """The `nodes` of a page, parents first, and the `scores` of its containers. Text at `fixtures` doesn't count."""
 
     def __init__(self, nodes: Sequence[Node], fixtures: Collection[str] = ()):
-        self.nodes = nodes
+        self.nodes, self._fixtures = nodes, fixtures
         prose = [0 if node.path in fixtures else node.prose for node in nodes]
         for number in range(len(nodes) - 1, ROOT, -1):
             prose[nodes[number].parent] += prose[number] * (1 if nodes[number].tag in TEXT_PARTS else DECAY)
@@ -48,8 +58,23 @@ class Outline:
         """The container with the highest score; among equals, the last in the page."""
         return max(self.scores, key=self.scores.get)
 
+    def lacks_body(self) -> bool:
+        """Whether the fixtures leave the page no article body, and could themselves be one."""
+        best = self.best()
+        return bool(self.repeated_body([best], [best if self.nodes[best].is_article else ROOT]))
+
+    def repeated_body(self, containers: Collection[int], around: Collection[int] = ()) -> Counter[str]:
+        """The prose at each fixture in the `containers`, or `around` them, if it outweighs a rest short of a body."""
+        inside, repeated = within(self.nodes, containers), Counter()
+        rest = sum(self.nodes[number].prose for number in inside if self.nodes[number].path not in self._fixtures)
+        if rest < BODY_CHARS:
+            for number in sorted(inside | within(self.nodes, around)):
+                if self.nodes[number].path in self._fixtures:
+                    repeated[self.nodes[number].path] += self.nodes[number].prose
+        return repeated if repeated.total() > rest else Counter()
+
     def follow(self, winning_paths: Sequence[str]) -> list[int]:
-        """The containers at the first of the paths that the page has, or else the page's own best.
+        """The containers at the first of the paths that the page has, if any.
 
         A generalised path gathers the votes of all its variants, so those that also win are tried just before it.
         A path is passed over if it would lead away from the page's headline or article element; it then
@@ -60,7 +85,7 @@ class Outline:
             found = self._at(path)
             if found and (self._bonuses[best] == 1 or max(map(self._bonuses.get, found)) > 1):
                 return found
-        return [best]
+        return []
 
     def _at(self, path: str) -> list[int]:
         """Containers of one class are parts of one article. Of nameless or generalised ones only the best counts."""

@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Collection
 
 from subtide.llm.extraction.markup import HEADINGS, TEXT_PARTS, Element, Markup
-from subtide.llm.extraction.outline import Node
+from subtide.llm.extraction.outline import Node, within
 
 MENU_LINK_SHARE = 0.6
 # A path names an element and its nearest ancestors, so many in all.
@@ -40,11 +40,7 @@ class Page:
 
     def text(self, containers: Collection[int], fixtures: Collection[str] = ()) -> str:
         """The blocks inside the `containers`, but for those at the paths in `fixtures`."""
-        inside = set(containers)
-        for number, node in enumerate(self.nodes):
-            if node.parent in inside:
-                inside.add(number)
-        shown = {number for number in inside if self.nodes[number].path not in fixtures}
+        shown = {number for number in within(self.nodes, containers) if self.nodes[number].path not in fixtures}
         return "\n".join(text for number, text in self._blocks if number in shown)
 
     def parts(self) -> list[tuple[str, str]]:

@@ -116,6 +116,40 @@ def test_copies_of_a_misleading_page_do_not_outvote_the_others(spark):
     assert_same_rows(extracted.select("page_id", "text").collect(), [(row[0], row[3]) for row in rows])
 
 
+def test_near_copies_of_one_article_cost_no_page_its_body(at_scale):
+    layouts = {
+        "<div class=when>{day}</div><div class=entry><p>{body}<div class=c5>Read us every day</div></div>": "{body}",
+        "<div class=top><h1>News</h1><p>{day}</div><div><p>{body}</div><div class=c2>{notice}</div>": "{body}",
+        "<article><h1>News</h1><p>{day}<div class=entry><p>{body}</div></article>": "News\n{day}\n{body}",
+    }
+    author, rows = Author(), []
+    bodies = [author.text(80) for _ in range(100)] + [author.text(80)] * 400
+    for host, (layout, text) in enumerate(layouts.items()):
+        for number, body in enumerate(bodies):
+            parts = {"day": f"Day {number}", "body": body, "notice": NOTICE}
+            rows.append((len(rows), f"http://h{host}.example/", layout.format(**parts), text.format(**parts)))
+    extracted = extract_main_text(local_frame(at_scale, [row[:3] for row in rows], PAGES))
+    texts = dict(extracted.select("page_id", "text").collect())
+    assert sum(texts[row[0]] == row[3] for row in rows) == 1_500
+
+
+def test_only_the_repeated_texts_of_a_path_are_fixtures(spark):
+    author = Author()
+    bodies = [author.text(80) for _ in range(42)]
+    notes = ["A correction", "An update"] + [f"Slogan {number % 8}" for number in range(40)]
+    markups = [f"<div class=entry><p>{body}<div class=c5>{note}</div></div>" for body, note in zip(bodies, notes)]
+    pages = local_frame(spark, [(number, "http://a.example/", markup) for number, markup in enumerate(markups)], PAGES)
+    expected = [f"{body}\n{note}" for body, note in zip(bodies, notes[:2])] + bodies[2:]
+    assert [row.text for row in sorted(extract_main_text(pages).collect())] == expected
+
+
+def test_a_host_of_near_copies_alone_loses_neither_the_body_nor_what_differs(spark):
+    body = Author().text(80)
+    rows = [(n, "http://a.example/", f"<div class=c1>Day {n}</div><div class=c2>{body}</div>") for n in range(8)]
+    extracted = extract_main_text(local_frame(spark, rows, PAGES))
+    assert [row.text for row in sorted(extracted.collect())] == [f"Day {number}\n{body}" for number in range(8)]
+
+
 def test_odd_rows_each_get_their_text(spark):
     url, long_text = "http://odd.example/", Author().text(100_000)
     rows = [(None, None, None), (1, url, ""), (2, None, "<p>a"), (2, "no url", "b"), (3, url, f"<p>{long_text}")]
