@@ -7,6 +7,7 @@ already partitioned by the key, which is the usual shape here.
 """
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,19 +16,23 @@ from pyspark.sql import functions as F
 ROWS_PER_SLICE = 1_000
 SLICES_PER_PARTITION = 8
 
+# Aggregations, joins and windows on one key run in one task, and each holds the rows: together up to 1 KB for a row.
+ROWS_PER_TASK = 250_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str], *measures: Column, min_partitions: int = 1) -> DataFrame:
     """The heaviest keys, null included, with any `measures` and the `slices` to cut each into.
 
     There are at most eight per shuffle partition, which makes the list safe to broadcast and means
     that no key outside it can hold more than an eighth of an average partition, or one slice.
+    `min_partitions` keeps that true for a shuffle that is wider than the session's.
     """
-    limit = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    limit = SLICES_PER_PARTITION * max(shuffle_partitions(rows.sparkSession), min_partitions)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"), *measures)
     heaviest = sizes.where(f"size > {ROWS_PER_SLICE}").orderBy(F.desc("size"), *keys).limit(limit)
     slices = F.expr(f"int(least(ceil(size / {ROWS_PER_SLICE}), {limit}))")
@@ -46,10 +51,21 @@ def condensed_by_key(rows: DataFrame, key: str, condense: Callable[[DataFrame],
 
     Condensing first and partitioning afterwards is safe for hot keys, but shuffles all other rows once
     for each step and hardly makes them fewer. So those are partitioned first, and condensed where they lie.
+
+    The rows are counted at once, to give a task about `ROWS_PER_TASK` of them at most. Adaptive execution
+    sizes partitions by compressed bytes, which puts millions of narrow rows into one task, so it is left
+    to decide only when all rows would fit one. Tables joined to the result are partitioned like it, so
+    the shuffle is never narrower than the session's.
     """
-    marked = mark_hot(rows, hot_keys(rows, [key]), [key])
-    ordinary = condense(marked.where("slices IS NULL").select(*rows.columns).repartition(key))
-    return ordinary.union(condense(marked.where("slices IS NOT NULL").select(*rows.columns)).repartition(key))
+    tasks = ceil(rows.count() / ROWS_PER_TASK)
+    partitions = max(tasks, shuffle_partitions(rows.sparkSession))
+
+    def by_key(some: DataFrame) -> DataFrame:
+        return some.repartition(partitions, key) if tasks > 1 else some.repartition(key)
+
+    marked = mark_hot(rows, hot_keys(rows, [key], min_partitions=tasks), [key])
+    ordinary = condense(by_key(marked.where("slices IS NULL").select(*rows.columns)))
+    return ordinary.union(by_key(condense(marked.where("slices IS NOT NULL").select(*rows.columns))))
 
 
 def salted(
