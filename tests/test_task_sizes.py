@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from subtide.operators import skew
-from subtide.plans.billing import bills
+from subtide.plans.billing import accruals, bills
 
 TASK_ROWS = 1_000
 ACCOUNTS = 10_000
@@ -58,3 +58,16 @@ def test_a_wider_shuffle_sets_more_keys_apart_as_hot(spark):
     rows = spark.range(150_000).selectExpr("id % 100 AS key")
     assert skew.hot_keys(rows, ["key"]).count() == 64
     assert skew.hot_keys(rows, ["key"], min_partitions=20).count() == 100
+
+
+def test_recognition_takes_as_many_tasks_as_its_payments_need(spark, customers, revenue):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "recognition")
+    try:
+        months = sorted(accruals.recognition(customers, revenue).collect())
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup("recognition") for stage in tracker.getJobInfo(job).stageIds]
+    most_tasks = max(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
+    assert most_tasks >= 2 * ACCOUNTS / TASK_ROWS
+    assert months == [(date(2024, 5, 1), "Growth", 600_000, 600_000, 0), (date(2024, 6, 1), "Growth", 0, 0, 0)]
